@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -46,15 +47,15 @@ JOBS: dict[str, Job] = {
 def expected_sql(job: Job) -> str | None:
     """DuckDB SQL for a job's result with default arguments; None if the result isn't fixed.
 
-    The SQL lies beside the job's code in ``<job>.sql``. There ``${name}`` stands for the shared
-    subquery in ``plans/<name>.sql``.
+    The SQL lies beside the job's code in ``<job>.sql``. There ``${name}`` stands for the query in
+    ``<name>.sql``, in the same package or in ``plans``.
     """
-    path = files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
-    return _with_subqueries(path.read_text()) if path.is_file() else None
+    return _read_sql(job.__name__, files(inspect.getmodule(job).__package__))
 
 
-def _with_subqueries(sql: str) -> str:
+def _read_sql(name: str, folder: Traversable) -> str | None:
     def subquery(match: re.Match[str]) -> str:
-        return f"({_with_subqueries((files(plans) / f'{match[1]}.sql').read_text())})"
+        return "(" + (_read_sql(match[1], folder) or _read_sql(match[1], files(plans))) + ")"
 
-    return re.sub(r"\$\{(\w+)\}", subquery, sql)
+    path = folder / f"{name}.sql"
+    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text()) if path.is_file() else None

@@ -101,7 +101,11 @@ def orphans(
         return f"struct({parents.index(parent)} AS parent, {column} AS parent_id)"
 
     pointers = {rule: pointer(rule.parent, rule.columns[0]) for rule in foreign_keys}
-    wanted = _evaluate(records, pointers, "wanted", carry).select(*carry, "rule", "wanted.*")
+    wanted = (
+        _evaluate(records, pointers, "wanted", carry)
+        .select(*carry, "rule", "wanted.*")
+        .where(F.isnotnull("parent_id"))
+    )
     own_id = _by_table({name: pointer(name, STORED_TABLES[name].id_column) for name in parents})
     present = (
         records.where(F.col("table_name").isin(parents))

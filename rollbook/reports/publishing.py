@@ -71,7 +71,8 @@ def export_rosters(spark: SparkSession, source: Source, output_dir: str | None =
     """Export numbered class lists as CSV files, one folder per term, and return them as read back.
 
     Folders are named by the term's id, which unlike its name is always safe in a path. Quotes,
-    line breaks and padding in names survive, and an empty name stays apart from a null.
+    line breaks and padding survive. Every text in a roster is a required value, so an empty field
+    reads back as empty text, and only a grade can be null.
     """
     db = open_registry(spark, source)
     attendees = (
@@ -85,4 +86,4 @@ def export_rosters(spark: SparkSession, source: Source, output_dir: str | None =
         {"rosters": rosters.select(*_ROSTER_COLUMNS, "term_id")},
         layout=Layout("csv", LOSSLESS_CSV, partition_by=["term_id"]),
     )
-    return release["rosters"].drop("term_id")
+    return release["rosters"].drop("term_id").fillna("")
