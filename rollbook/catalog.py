@@ -13,6 +13,7 @@ from rollbook import (
     changes,
     curriculum,
     integrity,
+    listings,
     loading,
     plans,
     prediction,
@@ -35,6 +36,7 @@ JOB_PACKAGES = (
     curriculum,
     streaming,
     prediction,
+    listings,
 )
 
 JOBS: dict[str, Job] = {

@@ -1,16 +1,20 @@
 """Creating the stored tables and filling them from colleges' raw dumps."""
 
+from rollbook.loading.catalogue import admit_instructors, reserve_offering_ids, sync_courses
 from rollbook.loading.dumps import conform_load, full_refresh, refresh_and_report, salvage_load
 from rollbook.loading.students import admit_students, series_students
 from rollbook.loading.tables import rebuild_tables, renumber_keys
 
 __all__ = [
+    "admit_instructors",
     "admit_students",
     "conform_load",
     "full_refresh",
     "rebuild_tables",
     "refresh_and_report",
     "renumber_keys",
+    "reserve_offering_ids",
     "salvage_load",
     "series_students",
+    "sync_courses",
 ]

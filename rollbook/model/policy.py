@@ -1,5 +1,7 @@
 """Academic policy: the fixed values that reports and loads are defined by."""
 
+from datetime import datetime
+
 # The statuses that an enrollment may have.
 ENROLLED = "enrolled"
 COMPLETED = "completed"
@@ -13,6 +15,12 @@ PASS_MARK = 60
 LETTER_FLOORS = {"A": 90, "B": 80, "C": 70, "D": 60}
 FAILING_LETTER = "F"
 
+# What each letter is worth in a grade point average.
+LETTER_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
+
+# The load time of jobs whose caller names none: the start of the 2025 intake.
+INTAKE_TIME = datetime(2025, 7, 1)
+
 # Fullness labels, and the number of free seats at which an offering counts as nearly full.
 FULL = "AT/OVER CAPACITY"
 NEARLY_FULL = "NEAR CAPACITY"

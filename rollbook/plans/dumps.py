@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import TIME_OF_DAY, json_members, strict_cast
-from rollbook.model.rules import RULES
+from rollbook.model.rules import DOMAIN, NOT_NULL, ROW, RULES, rules_of
 from rollbook.model.tables import RECORD_COLUMNS, STORED_TABLES, TIME_OF_DAY_COLUMNS
 from rollbook.operators.constraints import rule_name, violations
+from rollbook.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
 BAD_VALUE = "bad_value"
@@ -58,6 +59,25 @@ def typed_only(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("fault"))
 
 
+def dumped_rows(load_rows: DataFrame, table: str, load_time: datetime | None = None) -> DataFrame:
+    """One table's typed records: ``row_id``, ``load_id``, its columns and ``omitted``."""
+    records = parse_records(load_rows, [table])
+    if load_time:
+        records = with_load_time(records, load_time)
+    columns = ["row_id", "load_id", *STORED_TABLES[table].columns, "omitted"]
+    return typed_only(materialize(records.select(*columns, "fault"))).select(columns)
+
+
+def meets_row_rules(table: str) -> Column:
+    """True for a row of `table` that has its required values and fails none of its checks."""
+    tests = [
+        f"({rule.check}) IS NOT FALSE" if rule.check else f"{rule.columns[0]} IS NOT NULL"
+        for rule in rules_of(NOT_NULL, DOMAIN, ROW)
+        if rule.table == table
+    ]
+    return F.expr(" AND ".join(tests))
+
+
 def load_faults(records: DataFrame) -> DataFrame:
     """One row per ``load_id``, ``row_id`` and ``reason``: a fault or the name of a broken rule."""
     untyped = records.where(F.isnotnull("fault")).selectExpr("load_id", "row_id", "fault AS reason")

@@ -5,6 +5,7 @@ from rollbook.provisioning.offerings import (
     expand_sessions,
     offering_catalog,
     plan_offerings,
+    repeat_offerings,
     round_robin_assign,
 )
 from rollbook.provisioning.prerequisites import resolve_prerequisites
@@ -17,6 +18,7 @@ __all__ = [
     "offering_catalog",
     "plan_offerings",
     "provision_terms",
+    "repeat_offerings",
     "resolve_prerequisites",
     "round_robin_assign",
 ]

@@ -8,7 +8,7 @@ from rollbook.model.tables import STORED_TABLES
 from rollbook.operators.frames import conform
 from rollbook.operators.merge import assign_ids
 from rollbook.operators.numbering import number_rows, number_within
-from rollbook.plans.terms import catalogued_offerings
+from rollbook.plans.terms import catalogued_offerings, term_offerings
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import latest_release, publish_table
 
@@ -46,6 +46,31 @@ def plan_offerings(
     return opened
 
 
+def repeat_offerings(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    term_id: int | None = None,
+    into_term_id: int | None = None,
+) -> DataFrame:
+    """Append a copy of a term's offerings under new ids, as the start of another term's plan.
+
+    The copies belong to `into_term_id`, or to no term until one is set. They are returned with
+    the offering that each was ``copied_from``.
+    """
+    db = open_registry(spark, source)
+    copies = (
+        term_offerings(db, term_id)
+        .withColumnRenamed("offering_id", "copied_from")
+        .withColumn("term_id", F.lit(into_term_id).cast("bigint"))
+    )
+    numbered = assign_ids(copies, db.offerings, "offering_id", ["copied_from"])
+    added = conform(numbered, STORED_TABLES["course_offerings"])
+    output = latest_release(spark, output_dir)
+    output.publish(db.copies_for(output, "course_offerings"), append={"course_offerings": added})
+    return numbered.select(*added.columns, "copied_from")
+
+
 def round_robin_assign(spark: SparkSession, source: Source) -> DataFrame:
     """Deal each term's offerings to all instructors in course-code order, wrapping round."""
     db = open_registry(spark, source)
