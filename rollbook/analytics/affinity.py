@@ -9,7 +9,6 @@ from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import course_choices, course_moves, student_enrollments_in
 from rollbook.plans.terms import dated_offerings
 from rollbook.sources.registry import Source, open_registry
-from rollbook.sources.scratch import materialize
 
 
 def course_flows(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,7 +17,7 @@ def course_flows(spark: SparkSession, source: Source) -> DataFrame:
     ``share`` is a flow's part of all flows out of its course.
     """
     db = open_registry(spark, source)
-    flows = course_moves(materialize(course_choices(db, dated_offerings(db))))
+    flows = course_moves(course_choices(db, dated_offerings(db)))
     outflows = flows.groupBy("from_course_id").agg(F.sum("movers").alias("outflow"))
     return join_totals(flows, outflows, "from_course_id").select(
         *flows.columns, (F.col("movers") / F.col("outflow")).alias("share")

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import hundredths, rounded_mean
 from rollbook.functions.statuses import is_graded, is_pass
-from rollbook.model.policy import PASS_MARK
+from rollbook.operators.merge import matching
 from rollbook.operators.numbering import number_within
 from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import enrollments_in, student_enrollments_in
 from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Registry, Source, open_registry
+from rollbook.sources.scratch import materialize
 
 CUT_OFFS = (5, 10, 25, 50, 75, 90, 95)
 
@@ -92,30 +93,34 @@ def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_registry(spark, source)
     taker = ["course_id", "student_id"]
-    attempt = F.struct(*TERM_ORDER, "enrollment_id", "final_grade")
-    attempts = student_enrollments_in(db, db.existing(dated_offerings(db), "courses"), is_graded())
-    records = attempts.groupBy(taker).agg(
-        F.min(attempt).alias("first"), F.count("*").alias("tries"), F.max(is_pass()).alias("passed")
-    )
-    failed = F.col("first.final_grade") < PASS_MARK
-    retook = failed & (F.col("tries") > 1)
-    seconds = (
-        join_totals(attempts, records.where(retook), taker)
-        .where(F.col("enrollment_id") != F.col("first.enrollment_id"))
+    order = [*TERM_ORDER, "enrollment_id"]
+    graded = student_enrollments_in(db, db.existing(dated_offerings(db), "courses"), is_graded())
+    attempts = materialize(graded.select(*taker, *order, "final_grade", is_pass().alias("passed")))
+    # The order of attempts matters only for the minority who have failed at some point.
+    struggles = matching(attempts, attempts.where(~F.col("passed")), taker)
+    grade = hundredths("final_grade")
+    failed_first = (
+        struggles.withColumn("nth", F.row_number().over(Window.partitionBy(taker).orderBy(order)))
+        .where(F.col("nth") <= 2)
         .groupBy(taker)
-        .agg(F.min(attempt).alias("second"))
-    )
-    gain = hundredths("second.final_grade") - hundredths("first.final_grade")
-    return (
-        records.join(seconds, taker, "left")
-        .groupBy("course_id")
         .agg(
-            F.count("*").alias("attempted"),
-            F.count_if(failed).alias("failed_first"),
-            F.count_if(retook).alias("retook"),
-            F.count_if(failed & F.col("passed")).alias("recovered"),
-            rounded_mean(F.sum(gain), F.count(gain), digits=7).alias("mean_gain"),
+            F.min_by("passed", "nth").alias("passed_first"),
+            F.when(F.count("*") > 1, F.max_by(grade, "nth") - F.min_by(grade, "nth")).alias("gain"),
         )
+        .where(~F.col("passed_first"))
+        .join(struggles.groupBy(taker).agg(F.max("passed").alias("passed_ever")), taker)
+    )
+    retakes = failed_first.groupBy("course_id").agg(
+        F.count("*").alias("failed_first"),
+        F.count("gain").alias("retook"),
+        F.count_if("passed_ever").alias("recovered"),
+        rounded_mean(F.sum("gain"), F.count("gain"), digits=7).alias("mean_gain"),
+    )
+    return (
+        attempts.groupBy("course_id")
+        .agg(F.count_distinct("student_id").alias("attempted"))
+        .join(retakes, "course_id", "left")
+        .fillna(0, ["failed_first", "retook", "recovered"])
     )
 
 
@@ -132,7 +137,7 @@ def grade_audit_sample(
     shuffled = number_within(
         graded.select("course_id", "enrollment_id", "final_grade"), ["course_id"], [lot], "draw"
     )
-    sizes = shuffled.groupBy("course_id").agg(F.count("*").alias("population"))
+    sizes = graded.groupBy("course_id").agg(F.count("*").alias("population"))
     return (
         join_totals(shuffled, sizes, "course_id")
         .where((F.col("draw") - 1) * one_in < F.col("population"))

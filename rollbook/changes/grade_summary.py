@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_graded, is_pass
 from rollbook.model.tables import SEAT
 from rollbook.operators.frames import union_all
-from rollbook.operators.merge import last_per_key
+from rollbook.operators.merge import last_per_key, matching
 from rollbook.plans.feed import EVENT_ORDER, grade_postings
-from rollbook.sources.registry import Registry, Source, open_registry
+from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.releases import latest_release
 from rollbook.sources.scratch import materialize
 
@@ -38,7 +38,9 @@ def refresh_grade_summary(
             {"grade_summary": db.existing(_totals(stored), "course_offerings")}
         )
 
-    postings = _with_seat_rows(db, grade_postings(db))
+    postings = materialize(grade_postings(db))
+    posted_rows = materialize(matching(db.enrollments, postings, SEAT))
+    postings = _with_seat_rows(postings, posted_rows)
     log = release["applied_postings"] if "applied_postings" in release else postings.limit(0)
     in_force = last_per_key(log, SEAT, EVENT_ORDER)
     fresh = materialize(
@@ -46,9 +48,8 @@ def refresh_grade_summary(
         .where(F.isnull("last") | (F.struct(*EVENT_ORDER) > F.col("last")))
         .drop("last")
     )
-    first_posted = fresh.join(in_force, SEAT, "left_anti")
     adjustments = [
-        _contribution(db.enrollments.join(first_posted, SEAT, "left_semi"), F.lit(-1)),
+        _contribution(posted_rows.join(in_force, SEAT, "left_anti"), F.lit(-1)),
         _contribution(in_force.join(fresh, SEAT, "left_semi"), -F.col("seat_rows")),
         _contribution(fresh, F.col("seat_rows")),
     ]
@@ -60,10 +61,10 @@ def refresh_grade_summary(
     return release["grade_summary"]
 
 
-def _with_seat_rows(db: Registry, postings: DataFrame) -> DataFrame:
+def _with_seat_rows(postings: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the number of rows that a posting sets: all stored rows of its seat, or one new row."""
-    stored = db.enrollments.groupBy(SEAT).agg(F.count("*").alias("seat_rows"))
-    return postings.join(stored, SEAT, "left").fillna({"seat_rows": 1})
+    copies = stored.groupBy(SEAT).agg(F.count("*").alias("seat_rows"))
+    return postings.join(copies, SEAT, "left").fillna({"seat_rows": 1})
 
 
 def _contribution(rows: DataFrame, times: Column) -> DataFrame:

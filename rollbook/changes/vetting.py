@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_completed
 from rollbook.model.tables import SEAT
+from rollbook.operators.merge import matching
 from rollbook.plans.feed import with_reasons
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.releases import latest_release
@@ -38,11 +39,12 @@ def check_grade_batches(spark: SparkSession, source: Source) -> DataFrame:
     a student twice, or names an unknown student or offering.
     """
     db = open_registry(spark, source)
+    completions = db.changes.where(is_completed() & F.isnotnull("offering_id"))
+    stored = matching(db.enrollments.select(SEAT), completions, SEAT).distinct()
     per_student = (
-        db.changes.where(is_completed() & F.isnotnull("offering_id"))
-        .groupBy(*SEAT, F.col("received_at").cast("date").alias("received_on"))
+        completions.groupBy(*SEAT, F.col("received_at").cast("date").alias("received_on"))
         .agg(F.count_distinct("change_id").alias("postings"))
-        .join(_flagged(db.enrollments.select(SEAT).distinct(), "is_stored"), SEAT, "left")
+        .join(_flagged(stored, "is_stored"), SEAT, "left")
         .join(_flagged(db.ids("students"), "is_known"), "student_id", "left")
     )
     named = F.isnotnull("student_id")

@@ -7,6 +7,7 @@ from rollbook.curriculum.structure import prerequisite_edges
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_active, is_enrolled, is_graded, is_pass
 from rollbook.operators.graph import reachable_avoiding
+from rollbook.operators.merge import matching
 from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import enrollments_in, passed_courses, student_enrollments_in
 from rollbook.plans.terms import dated_offerings, term_offerings
@@ -130,8 +131,6 @@ def transitive_prerequisite_gaps(
     taking = student_enrollments_in(db, term_offerings(db, term_id), is_active())
     starts = taking.selectExpr(*_TAKER, "course_id AS node").distinct()
     passed = passed_courses(db).withColumnRenamed("course_id", "node")
-    required = edges.selectExpr("dst AS node").distinct()
-    gaps = reachable_avoiding(
-        starts, edges, materialize(join_totals(passed, required, "node", "left_semi"))
-    )
+    barriers = materialize(matching(passed, edges.selectExpr("dst AS node"), ["node"]))
+    gaps = reachable_avoiding(starts, edges, barriers)
     return gaps.selectExpr(*_TAKER, "node AS missing_course_id", "hops")

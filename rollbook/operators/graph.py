@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.operators.frames import union_all
+from rollbook.operators.merge import matching
 from rollbook.operators.skew import join_totals
 from rollbook.sources.scratch import materialize
 
 STEPS_PER_WRITE = 4
 
+_ENDS = ("src", "dst")
+
 
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame]
@@ -63,22 +66,26 @@ def reachable_avoiding(starts: DataFrame, edges: DataFrame, barriers: DataFrame)
         Each search's nodes at one or more edges from its start, with the least number, ``hops``.
     """
     columns = starts.columns
+    owners = [column for column in barriers.columns if column != "node"]
     arcs = edges.select(F.col("src").alias("node"), "dst")
-    found: list[DataFrame] = []
-    frontier = starts
-    for first_hop in count(1, STEPS_PER_WRITE):
-        levels = []
-        for hops in range(first_hop, first_hop + STEPS_PER_WRITE):
-            entered = frontier.join(arcs, "node").withColumn("node", F.col("dst")).select(columns)
-            frontier = entered.join(barriers, barriers.columns, "left_anti").distinct()
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-        new = union_all(levels).groupBy(columns).agg(F.min("hops").alias("hops"))
-        if found:
-            new = new.join(union_all(found), columns, "left_anti")
-        found.append(materialize(new))
-        frontier = found[-1].where(F.col("hops") == hops).select(columns)
-        if frontier.isEmpty():
-            break
+
+    def advance(frontier: DataFrame, closed: DataFrame) -> DataFrame:
+        entered = frontier.join(arcs, "node").withColumns(
+            {"node": F.col("dst"), "hops": F.col("hops") + 1}
+        )
+        return entered.drop("dst").join(closed, closed.columns, "left_anti").distinct()
+
+    frontier = materialize(advance(starts.withColumn("hops", F.lit(0)), barriers))
+    found = [frontier]
+    depth = 1
+    while not frontier.isEmpty():
+        # Most searches end at once, and their barriers need not be shuffled again.
+        barriers = materialize(matching(barriers, frontier, owners))
+        levels = [frontier := advance(frontier, barriers) for _ in range(STEPS_PER_WRITE)]
+        depth += STEPS_PER_WRITE
+        nearest = union_all(levels).groupBy(columns).agg(F.min("hops").alias("hops"))
+        found.append(materialize(nearest.join(union_all(found), columns, "left_anti")))
+        frontier = found[-1].where(F.col("hops") == depth)
     return union_all(found)
 
 
@@ -115,12 +122,9 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         labels = _least_labels(edges)
         settled = F.col("ahead") == F.col("behind")
         groups.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
-        undecided = labels.where(~settled)
-        edges = materialize(
-            edges.join(undecided.withColumnRenamed("node", "src"), "src")
-            .join(undecided.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"])
-            .select("src", "dst")
-        )
+        sources, targets = (labels.where(~settled).withColumnRenamed("node", end) for end in _ENDS)
+        matching = join_totals(join_totals(edges, sources, "src"), targets, targets.columns)
+        edges = materialize(matching.select(*_ENDS))
         if edges.isEmpty():
             return union_all(groups)
 
@@ -145,11 +149,10 @@ def _least_labels(edges: DataFrame) -> DataFrame:
     for steps, known in iterate(nothing, spread):
         if known.where(F.col("best.hops") == steps).isEmpty():
             break
-    labels = known.groupBy("node").agg(
+    return known.groupBy("node").agg(
         F.min(F.when(F.col("forward"), F.col("best.label"))).alias("ahead"),
         F.min(F.when(~F.col("forward"), F.col("best.label"))).alias("behind"),
     )
-    return labels.hint("rebalance")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -163,12 +166,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.where("src <> dst").select("src", "dst")
     while not links.isEmpty():
         both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (old, neighbour)")
-        renaming = both_ways.groupBy("old").agg(
-            F.least(F.xxhash64("old"), F.min(F.xxhash64("neighbour"))).alias("new")
-        )
+        least_hash = F.least(F.xxhash64("old"), F.min(F.xxhash64("neighbour")))
+        renaming = materialize(both_ways.groupBy("old").agg(least_hash.alias("new")))
         renamings.append(renaming)
-        for end in ("src", "dst"):
-            renamed = join_totals(links, renaming.withColumnRenamed("old", end), end)
+        for end in _ENDS:
+            renamed = links.join(renaming.withColumnRenamed("old", end), end)
             links = renamed.withColumn(end, F.col("new")).drop("new")
         links = materialize(
             links.where("src <> dst")
@@ -204,7 +206,7 @@ def greedy_colouring(links: DataFrame) -> DataFrame:
     )
     seniority = F.struct(F.floor(F.log2("degree")), F.xxhash64("node"))
     ranked = links
-    for end in ("src", "dst"):
+    for end in _ENDS:
         ranks = degrees.select(F.col("node").alias(end), seniority.alias(f"{end}_rank"))
         ranked = ranked.join(ranks, end)
     seniors = materialize(ranked.where("src_rank < dst_rank").select("src", "dst"))

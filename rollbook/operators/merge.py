@@ -4,12 +4,15 @@ As under a SQL unique constraint, a key that holds a null conflicts with nothing
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.numbering import Order, number_rows
+from rollbook.operators.skew import join_totals
+from rollbook.session import run_together
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -38,9 +41,15 @@ def _pick_per_key(
     return picked.select(*key, "_row.*")
 
 
-def absent_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `target` lacks. Copies of a key in `target` fold before the shuffle."""
-    return rows.join(target.select(*key).distinct(), list(key), "left_anti")
+def matching(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `target` whose key is in `batch`. A small batch spares `target` a shuffle."""
+    return join_totals(target, batch.select(*key).distinct(), key, "left_semi")
+
+
+def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose key `target` lacks."""
+    present = matching(target.select(*key), batch, key).distinct()
+    return batch.join(present, list(key), "left_anti")
 
 
 def rows_to_insert(
@@ -54,8 +63,11 @@ def rows_to_insert(
 
 def assign_ids(batch: DataFrame, target: DataFrame, id_column: str, order: Order) -> DataFrame:
     """Give a batch consecutive ids after the greatest one in `target`; from 1 if that is empty."""
-    greatest = target.agg(F.max(id_column)).first()[0]
-    return number_rows(batch, order, id_column, start=(greatest or 0) + 1)
+    numbered, (greatest,) = run_together(
+        batch.sparkSession,
+        [partial(number_rows, batch, order, id_column), target.agg(F.max(id_column)).first],
+    )
+    return numbered.withColumn(id_column, F.col(id_column) + (greatest or 0))
 
 
 def upsert(
@@ -84,7 +96,14 @@ def upsert(
     Raises:
         RepeatedKeyError: If the batch repeats a key.
     """
-    repeated = batch.dropna(subset=list(key)).groupBy(*key).count().where("count > 1").first()
+    repeats = batch.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+    repeated, inserted = run_together(
+        batch.sparkSession,
+        [
+            repeats.first,
+            partial(assign_ids, absent_from(batch, target, key), target, id_column, insert_order),
+        ],
+    )
     if repeated:
         raise RepeatedKeyError(f"the batch holds a key more than once: {repeated.asDict()}")
 
@@ -99,6 +118,5 @@ def upsert(
             **{name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in values},
         }
     )
-    inserted = assign_ids(absent_from(batch, target, key), target, id_column, insert_order)
     merged = union_all([stored, inserted.withColumn("outcome", F.lit(INSERTED))])
     return merged.select(*target.columns, "outcome", "previous")

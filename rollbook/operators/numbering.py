@@ -7,7 +7,7 @@ sizes of the partitions before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import join_totals
@@ -15,6 +15,8 @@ from rollbook.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+HOT_GROUP_ROWS = 20_000
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from `start` as the bigint column `name`.
@@ -22,7 +24,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     Column names in `order` sort ascending with nulls last. The order must have no ties, or the
     numbers of tied rows depend on the layout of the input.
     """
-    sort_key = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+    sort_key = _sort_key(order)
     # Range boundaries are sampled anew on every evaluation, so the placement is written down.
     placed = materialize(
         rows.repartitionByRange(*sort_key)
@@ -39,9 +41,24 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return placed.withColumn(name, F.col("_place") + shift).drop("_part", "_place")
 
 
-def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1. The group columns must not hold nulls."""
-    return restart_numbers(number_rows(rows, [*group, *order], name), group, name)
+def number_within(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, hot_above: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Number the rows of each group from 1. The group columns must not hold nulls.
+
+    Groups of more than `hot_above` rows are spread over many tasks. The others are proven small,
+    and take the cheaper way of a window.
+    """
+    keys = list(group)
+    rows = materialize(rows)
+    hot = rows.groupBy(keys).count().where(F.col("count") > hot_above)
+    number = F.row_number().over(Window.partitionBy(keys).orderBy(_sort_key(order))).cast("bigint")
+    if hot.isEmpty():
+        return rows.withColumn(name, number)
+    hot = materialize(hot)
+    spread = number_rows(rows.join(hot, keys, "left_semi"), [*keys, *order], name)
+    windowed = rows.join(hot, keys, "left_anti").withColumn(name, number)
+    return windowed.unionByName(restart_numbers(spread, keys, name)).select(*rows.columns, name)
 
 
 def restart_numbers(numbered: DataFrame, group: Sequence[str], name: str) -> DataFrame:
@@ -65,3 +82,7 @@ def with_neighbour(
         (F.col(number) - offset).alias(number), F.struct(*columns).alias(name)
     )
     return numbered.join(neighbours, number, "left")
+
+
+def _sort_key(order: Order) -> list[Column]:
+    return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]

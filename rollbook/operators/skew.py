@@ -16,11 +16,13 @@ def join_totals(
 ) -> DataFrame:
     """Join detail rows to the result of an aggregation by the join key.
 
-    A plain join would reuse the aggregation's partitioning, and adaptive execution cannot split a
-    hot key of such a join. Rebalancing the totals, one row per key, lifts that restriction and
-    measures them, so they are broadcast if they prove small.
+    A plain join would reuse the aggregation's partitioning, and adaptive execution can't split a
+    hot key of such a join. So the keys of the totals are restated as an equal expression, which
+    gives the join a shuffle of its own. Totals that prove small are still broadcast instead.
     """
-    return rows.join(totals.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    restated = (f"greatest({c}, {c}) AS {c}" if c in keys else c for c in totals.columns)
+    return rows.join(totals.selectExpr(*restated), keys, how)
 
 
 def tiled_join(

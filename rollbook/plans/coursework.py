@@ -9,6 +9,7 @@ from rollbook.model.policy import PASS_MARK
 from rollbook.operators.skew import join_totals, tiled_join
 from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Registry
+from rollbook.sources.scratch import materialize
 
 
 def enrollments_in(db: Registry, offerings: DataFrame, condition: Column) -> DataFrame:
@@ -80,7 +81,7 @@ def unmet_prerequisites(db: Registry, takers: DataFrame, pass_mark: float = PASS
 def course_choices(db: Registry, offerings: DataFrame) -> DataFrame:
     """Each existing student, term and existing course that they take among dated `offerings`."""
     taken = student_enrollments_in(db, db.existing(offerings, "courses"), is_active())
-    return taken.select("student_id", *TERM_ORDER, "course_id").distinct()
+    return materialize(taken.select("student_id", *TERM_ORDER, "course_id").distinct())
 
 
 def course_moves(choices: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def course_moves(choices: DataFrame) -> DataFrame:
         "student_id", "next_term", "course_id AS from_course_id"
     )
     arrivals = choices.selectExpr("student_id", "term_id AS next_term", "course_id AS to_course_id")
-    return (
+    return materialize(
         tiled_join(arrivals, departures, ["student_id", "next_term"])
         .groupBy("from_course_id", "to_course_id")
         .agg(F.count_distinct("student_id").alias("movers"))

@@ -38,7 +38,7 @@ def with_meetings(db: Registry, rows: DataFrame, offering: str = "offering_id")
         .groupBy(db.key(offering, "day_of_week", "start_time", "end_time"))
         .agg(F.count("*").alias("session_rows"))
     )
-    return rows.join(meetings, db.key(offering))
+    return join_totals(rows, meetings, db.key(offering))
 
 
 def clashing_meetings(db: Registry, seats: DataFrame) -> DataFrame:

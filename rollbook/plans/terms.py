@@ -30,6 +30,13 @@ def term_offerings(db: Registry, term_id: int | None = None) -> DataFrame:
     return offerings.withColumn("term", F.lit(term.name).cast("string"))
 
 
+def term_timetable(db: Registry, term_id: int | None = None) -> Registry:
+    """The registry with its offerings and sessions narrowed to those of the reporting term."""
+    offerings = term_offerings(db, term_id)
+    sessions = db.sessions.join(offerings, db.key("offering_id"), "left_semi")
+    return db.with_tables(course_offerings=offerings, schedule_sessions=sessions)
+
+
 def dated_offerings(db: Registry) -> DataFrame:
     """The offerings whose term exists, with its name as ``term`` and its dates."""
     return db.offerings.join(db.terms.withColumnRenamed("name", "term"), db.key("term_id"))

@@ -3,76 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import union_all
+from rollbook.operators.merge import last_per_key
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import course_choices, course_moves
-from rollbook.plans.terms import dated_offerings, reporting_term
+from rollbook.plans.terms import TERM_ORDER, dated_offerings, reporting_term
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
 
-# A course's influence on what its student takes next halves in this many days.
-_HALF_LIFE_DAYS = 120
+_TAKER = ["student_id", "course_id"]
 
 
 def recommend_courses(
-    spark: SparkSession, source: Source, top: int = 5, min_share: float = 0.02
+    spark: SparkSession, source: Source, top: int = 5, min_share: float = 0.03
 ) -> DataFrame:
     """Recommend `top` of the latest term's courses to each returning student, best first.
 
     The model is a set of rules "who takes A takes B next", kept where at least `min_share` of the
     moves from A into the term's courses go to B. A course scores the shares of the rules that lead
-    to it from the student's past courses, recent ones counting more. Popular courses, with scores
-    below zero, fill any places left. Nobody is offered a course that they have taken.
+    to it from the student's last term. Popular courses, with scores below zero, fill any places
+    left. Nobody is offered a course that they have taken.
     """
     db = open_registry(spark, source)
     term = reporting_term(db)
-    earlier = dated_offerings(db).where(F.col("start_date") < term.start_date)
-    history = materialize(course_choices(db, earlier))
+    history = course_choices(db, dated_offerings(db).where(F.col("start_date") < term.start_date))
     offered = db.offerings.where(F.col("term_id") == term.term_id)
-    popular = history.groupBy("course_id").count().join(offered, "course_id", "left_semi")
-    candidates = number_rows(popular, [F.desc("count"), "course_id"], "popularity").drop("count")
 
-    age = F.datediff(F.lit(term.start_date), "start_date")
-    learned = history.join(_rules(history, candidates, min_share), "course_id").select(
-        "student_id",
-        F.col("to_course_id").alias("course_id"),
-        (F.col("share") * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)).alias("evidence"),
+    terms_taken = history.select("student_id", *TERM_ORDER)
+    last_terms = last_per_key(terms_taken, ["student_id"], TERM_ORDER)
+    scored = (
+        join_totals(history, last_terms, ["student_id", "term_id"], "left_semi")
+        .join(_rules(history, offered, min_share), "course_id")
+        .groupBy("student_id", F.col("to_course_id").alias("course_id"))
+        .agg(F.round(F.sum("share"), 9).alias("score"))
     )
+    learned = materialize(_best(scored.join(history, _TAKER, "left_anti"), top))
+    served = learned.where(F.col("position") == top)
+    fillers = _popular_for(history.join(served, "student_id", "left_anti"), history, offered, top)
+    return _best(union_all([learned, fillers.join(learned, _TAKER, "left_anti")]), top)
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
     best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
-    taker = ["student_id", "course_id"]
-    return (
-        learned.unionByName(_fillers(history, candidates, top), allowMissingColumns=True)
-        .groupBy(taker)
-        .agg(F.expr("coalesce(round(sum(evidence), 9), 1 / min(popularity) - 2) AS score"))
-        .join(history, taker, "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= top)
-        .select("student_id", "position", "course_id", "score")
-    )
+    ranked = scored.withColumn("position", F.row_number().over(best_first))
+    return ranked.where(F.col("position") <= top).select("student_id", "position", "course_id", "score")
 
 
-def _rules(history: DataFrame, candidates: DataFrame, min_share: float) -> DataFrame:
-    """Each ``course_id`` and candidate ``to_course_id`` that often follows it, with its ``share``."""
-    targets = candidates.selectExpr("course_id AS to_course_id")
+def _rules(history: DataFrame, offered: DataFrame, min_share: float) -> DataFrame:
+    """Each ``course_id`` and offered ``to_course_id`` that often follows it, with its ``share``."""
     moves = (
         course_moves(history)
         .withColumnRenamed("from_course_id", "course_id")
         .where("course_id <> to_course_id")
-        .join(targets, "to_course_id", "left_semi")
+        .join(offered.selectExpr("course_id AS to_course_id"), "to_course_id", "left_semi")
     )
     outflows = moves.groupBy("course_id").agg(F.sum("movers").alias("outflow"))
-    return (
+    return materialize(
         join_totals(moves, outflows, "course_id")
         .selectExpr("course_id", "to_course_id", "movers / outflow AS share")
         .where(F.col("share") >= min_share)
     )
 
 
-def _fillers(history: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
-    """For each student, enough of the most popular candidates that `top` of them are new to them."""
+def _popular_for(own: DataFrame, history: DataFrame, offered: DataFrame, top: int) -> DataFrame:
+    """For each student in `own`, the most popular offered courses that are new to them.
+
+    Going as far down the ranking as the student has past courses, plus `top`, is always enough.
+    """
+    takers = history.groupBy("course_id").count().join(offered, "course_id", "left_semi")
+    ranking = number_rows(takers, [F.desc("count"), "course_id"], "rank")
     return (
-        history.groupBy("student_id")
+        own.groupBy("student_id")
         .count()
-        .selectExpr("student_id", f"explode(sequence(1L, count + {top})) AS popularity")
-        .join(candidates, "popularity")
+        .selectExpr("student_id", f"explode(sequence(1L, count + {top})) AS rank")
+        .join(ranking, "rank")
+        .join(own, _TAKER, "left_anti")
+        .selectExpr(*_TAKER, "1 / rank - 2 AS score")
     )

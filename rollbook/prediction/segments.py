@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from rollbook.sources.releases import publish_table
 from rollbook.sources.scratch import materialize
 
 _FEATURES = ("avg_grade", "drop_share", "course_load")
-_STUDENTS_PER_PARTITION = 200_000
+_STUDENTS_PER_PARTITION = 50_000
 
 
 def student_segments(
@@ -34,20 +34,13 @@ def student_segments(
     ``segment_means``. The same tables give the same segments, however their files are laid out.
     """
     profiles = materialize(_profiles(open_registry(spark, source)))
-    students = profiles.count()
     segmented = profiles.withColumn("segment", F.lit(0))
-    if students:
+    if students := profiles.count():
         points = profiles.withColumn("features", _standardised(profiles))
-        # Seeding samples by position, so positions must depend on nothing but the rows.
-        arranged = points.repartition(
-            math.ceil(students / _STUDENTS_PER_PARTITION), "student_id"
-        ).sortWithinPartitions("student_id")
-        runs = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in range(restarts)]
-        models = run_together(spark, [partial(run.fit, arranged) for run in runs])
-        best = min(models, key=lambda model: round(model.summary.trainingCost / students, 9))
-        centres = [tuple(centre) for centre in best.clusterCenters()]
+        model = _tightest_model(points, students, segments, restarts)
+        centres = [tuple(centre) for centre in model.clusterCenters()]
         numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-        segmented = best.transform(points).select(
+        segmented = model.transform(points).select(
             *profiles.columns, numbers[F.col("prediction")].alias("segment")
         )
     means = segmented.groupBy("segment").agg(
@@ -71,6 +64,19 @@ def _profiles(db: Registry) -> DataFrame:
     return db.existing(totals.dropna(subset="avg_grade"), "students")
 
 
+def _tightest_model(points: DataFrame, students: int, segments: int, restarts: int) -> KMeansModel:
+    # Seeding samples by position, so positions must depend on nothing but the rows.
+    partitions = math.ceil(students / _STUDENTS_PER_PARTITION)
+    arranged = points.repartition(partitions, "student_id").sortWithinPartitions("student_id")
+    # The default solver fails when there are fewer distinct points than segments.
+    runs = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+        for seed in range(restarts)
+    ]
+    models = run_together(points.sparkSession, [partial(run.fit, arranged) for run in runs])
+    return min(models, key=lambda model: round(model.summary.trainingCost / students, 9))
+
+
 def _standardised(profiles: DataFrame) -> Column:
     """The features as a vector, each over its standard deviation. Constant ones become 0."""
     spreads = profiles.agg(*(F.round(F.stddev_pop(name), 9) for name in _FEATURES)).first()

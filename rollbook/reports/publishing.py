@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_active
 from rollbook.operators.frames import union_all
 from rollbook.operators.numbering import number_within
-from rollbook.plans.coursework import enrollments_in
 from rollbook.plans.terms import catalogued_offerings, reporting_term
 from rollbook.reports.term_reports import TERM_REPORTS
 from rollbook.session import run_together
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Layout, latest_release
+from rollbook.sources.scratch import materialize
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator stops the reader from rewriting
 # line breaks inside a value. Such files can't be split for reading, so their length is limited.
@@ -27,6 +27,7 @@ LOSSLESS_CSV = {
     "maxRecordsPerFile": "1000000",
 }
 
+_OFFERING_LABELS = ["offering_id", "term_id", "term", "course_code"]
 _ROSTER_COLUMNS = (
     "enrollment_id",
     "term",
@@ -75,13 +76,20 @@ def export_rosters(spark: SparkSession, source: Source, output_dir: str | None =
     reads back as empty text, and only a grade can be null.
     """
     db = open_registry(spark, source)
+    alphabetical = ["last_name", "first_name", "enrollment_id"]
     attendees = (
-        enrollments_in(db, catalogued_offerings(db), is_active())
+        db.enrollments.where(is_active() & F.isnotnull("offering_id"))
         .join(db.students, "student_id")
-        .select("term_id", *(column for column in _ROSTER_COLUMNS if column != "line_no"))
+        .select("offering_id", *alphabetical, "student_id", "final_grade")
     )
-    alphabetical = ["last_name", "first_name", "enrollment_id"]
-    rosters = number_within(attendees, ["term_id", "offering_id"], alphabetical, "line_no")
+    lists, offerings = run_together(
+        spark,
+        [
+            partial(number_within, attendees, ["offering_id"], alphabetical, "line_no"),
+            partial(materialize, catalogued_offerings(db).select(_OFFERING_LABELS)),
+        ],
+    )
+    rosters = lists.join(offerings, "offering_id")
     release = latest_release(spark, output_dir).publish(
         {"rosters": rosters.select(*_ROSTER_COLUMNS, "term_id")},
         layout=Layout("csv", LOSSLESS_CSV, partition_by=["term_id"]),

@@ -22,7 +22,7 @@ from rollbook.model.policy import NEAR_MARGIN, PASS_MARK
 from rollbook.operators.skew import repeat_rows
 from rollbook.plans.coursework import enrollments_in, unmet_prerequisites, with_seats_left
 from rollbook.plans.meetings import clashing_meetings, held_seats
-from rollbook.plans.terms import term_offerings
+from rollbook.plans.terms import term_offerings, term_timetable
 from rollbook.sources.registry import Source, open_registry
 
 # The report column that counts each letter grade.
@@ -131,8 +131,8 @@ def schedule_conflicts(spark: SparkSession, source: Source, term_id: int | None
     Back-to-back meetings don't clash, nor do those of one offering. Side 1 is the offering with
     the lower id. Repeated enrollments or sessions repeat the row.
     """
-    db = open_registry(spark, source)
-    seats = held_seats(db, term_offerings(db, term_id), "term", "course_id")
+    db = term_timetable(open_registry(spark, source), term_id)
+    seats = held_seats(db, db.offerings, "term", "course_id")
     clashes = clashing_meetings(db, seats).join(db.students, db.key("student_id"))
     for side in (1, 2):
         codes = db.courses.selectExpr(

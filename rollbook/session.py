@@ -12,6 +12,13 @@ T = TypeVar("T")
 SCALE_SETTINGS = {
     # By default Spark leaves a hot join key in one task if splitting it costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled enrollment takes some ten bytes, so Spark's default of 256 MB would let a task
+    # take tens of millions of rows before calling it skewed.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # The JVM never compiles a longer method, and parsing a dump's many columns generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams accept changes however late, so their state must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,7 +49,7 @@ def build_session(
 def apply_scale_settings(spark: SparkSession) -> None:
     """Give the session each of `SCALE_SETTINGS` that its owner has left unset.
 
-    They change no result; they keep hot keys and streaming state from overwhelming an executor.
+    They change no result; they keep hot keys, wide rows and streaming state from slowing a job.
     """
     for key, value in SCALE_SETTINGS.items():
         if spark.conf.get(key, None) is None:

@@ -61,13 +61,17 @@ class Release:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table back with the columns and types that it was written with."""
+        return self.read(name, self.paths(name))
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """Read only some of a table's `paths`."""
         entry = self.tables[name]
         schema = StructType.fromJson(entry["schema"])
-        rows = self.spark.read.load(self.paths(name), entry["format"], schema, **entry["options"])
+        rows = self.spark.read.load(paths, entry["format"], schema, **entry["options"])
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files."""
+        """The folders that hold a table's files, oldest first."""
         return [f"{self.folder}/{part}" for part in self.tables[name]["parts"]]
 
     def unused_part(self, name: str) -> str:

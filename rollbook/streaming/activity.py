@@ -57,7 +57,7 @@ def stream_registration_visits(
         pieces = batch.groupBy("student_id", F.window("first_at", VISIT_GAP)).agg(*_visit_totals())
         if VISITS.name not in release:
             return VISITS.upsert(release, _merge_visits(pieces))
-        published = VISITS.read(release, among=batch.select("student_id").distinct())
+        published = VISITS.read(release, among=batch.select("student_id"))
         visits = _merge_visits(union_all([published, pieces]))
         absorbed = published.join(visits, list(VISITS.key), "left_anti")
         changed = [rows.withColumn(DELETED, F.lit(rows is absorbed)) for rows in (visits, absorbed)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_enrolled
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
+from rollbook.operators.merge import matching
 from rollbook.plans.coursework import enrollments_in, unmet_prerequisites
 from rollbook.plans.meetings import with_meetings
 from rollbook.sources.registry import Registry, Source, open_registry
@@ -44,7 +45,7 @@ def _raise_alerts(
 
     def apply(release: Release, batch: DataFrame) -> Release:
         db = open_registry(spark, source)
-        theirs = db.enrollments.join(batch.select("student_id").distinct(), "student_id", "left_semi")
+        theirs = matching(db.enrollments, batch, ["student_id"])
         return release.draft(append={name: find(db.with_tables(enrollments=theirs), batch)})
 
     registrations = once_each(

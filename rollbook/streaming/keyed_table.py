@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import with_defaults
-from rollbook.operators.merge import last_per_key
+from rollbook.operators.merge import last_per_key, matching
 from rollbook.sources.releases import Release
 
 # An upserted row with this column true removes its key.
@@ -31,11 +31,19 @@ class KeyedTable:
 
     def read(self, release: Release, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, a frame of some key columns, only those that match it."""
-        rows = release[self.name]
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(release.paths(self.name)) > 1:
-            rows = last_per_key(rows, self.key, self.newest_by).select(rows.columns)
+        oldest, *later = release.paths(self.name)
+
+        def wanted(paths: list[str]) -> DataFrame:
+            part = release.read(self.name, paths)
+            return part if among is None else matching(part, among, among.columns)
+
+        rows = wanted([oldest])
+        if later:
+            # The oldest part is the bulk of the table. Only its upserted keys need resolving.
+            upserts = wanted(later)
+            rivals = matching(rows, upserts, self.key).unionByName(upserts)
+            untouched = rows.join(upserts, list(self.key), "left_anti")
+            rows = untouched.unionByName(last_per_key(rivals, self.key, self.newest_by))
         return rows.where(~F.col(DELETED)).drop(DELETED, _RELEASE)
 
     def upsert(self, release: Release, rows: DataFrame) -> Release:

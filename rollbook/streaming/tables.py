@@ -101,7 +101,7 @@ def stream_capacity_status(
                 _SEAT_STATES.read(release).withColumn("gained", F.lit(1)),
             )
         newest = newest_per_seat(valid_changes(db, batch).join(counts, "offering_id", "left_semi"))
-        before = _SEAT_STATES.read(release, among=batch.select(SEAT).distinct()).select(
+        before = _SEAT_STATES.read(release, among=batch.select(SEAT)).select(
             *SEAT, F.struct(*EVENT_ORDER).alias("last_event"), is_enrolled().alias("held")
         )
         moves = (

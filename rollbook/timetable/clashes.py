@@ -10,7 +10,7 @@ from rollbook.operators.intervals import overlap_join
 from rollbook.operators.skew import tiled_join
 from rollbook.plans.coursework import student_enrollments_in
 from rollbook.plans.meetings import clashing_meetings, held_seats
-from rollbook.plans.terms import calendar, dated_offerings, term_offerings
+from rollbook.plans.terms import calendar, dated_offerings, term_offerings, term_timetable
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
 
@@ -46,10 +46,10 @@ def instructor_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def conflict_hotspots(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
     """Find the pairs of offerings that cause timetable clashes, and for how many students."""
-    db = open_registry(spark, source)
+    db = term_timetable(open_registry(spark, source), term_id)
     pair = ["offering_id_1", "offering_id_2"]
     return (
-        clashing_meetings(db, held_seats(db, term_offerings(db, term_id)))
+        clashing_meetings(db, held_seats(db, db.offerings))
         .groupBy(*pair, "student_id")
         .agg(F.sum(F.col("session_rows_1") * F.col("session_rows_2")).alias("session_pairs"))
         .groupBy(pair)

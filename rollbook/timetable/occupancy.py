@@ -9,7 +9,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.intervals import number_runs
 from rollbook.plans.coursework import enrollments_in
 from rollbook.plans.meetings import held_seats, with_meetings
-from rollbook.plans.terms import term_offerings
+from rollbook.plans.terms import term_timetable
 from rollbook.sources.registry import Source, open_registry
 
 HALF_HOUR = 1800
@@ -24,10 +24,10 @@ def student_weekly_load(
 
     Meetings that overlap or touch form one block, so time spent in a clash counts once.
     """
-    db = open_registry(spark, source)
+    db = term_timetable(open_registry(spark, source), term_id)
     day = ["student_id", "day_of_week"]
     by_start = (
-        with_meetings(db, held_seats(db, term_offerings(db, term_id)))
+        with_meetings(db, held_seats(db, db.offerings))
         .where(_IS_PROPER_MEETING)
         .groupBy(*day, "start_time")
         .agg(F.max("end_time").alias("end_time"), F.sum("session_rows").alias("meetings"))
@@ -56,15 +56,13 @@ def weekly_occupancy(spark: SparkSession, source: Source, term_id: int | None =
     A day's 48 half hours are the bits of one number. A student's day is the bitwise or of their
     sessions, so a clash counts once without a row per student and slot.
     """
-    db = open_registry(spark, source)
+    db = term_timetable(open_registry(spark, source), term_id)
     touched = (
         f"shiftleft(2L, int((end_time - 1) div {HALF_HOUR})) "
         f"- shiftleft(1L, int(start_time div {HALF_HOUR}))"
     )
-    sessions = (
-        db.sessions.where(_IS_PROPER_MEETING)
-        .join(term_offerings(db, term_id), "offering_id", "left_semi")
-        .selectExpr("offering_id", "day_of_week", f"{touched} AS slots")
+    sessions = db.sessions.where(_IS_PROPER_MEETING).selectExpr(
+        "offering_id", "day_of_week", f"{touched} AS slots"
     )
     union_of_slots = F.bit_or("slots").alias("slots")
     offering_days = sessions.groupBy("offering_id", "day_of_week").agg(union_of_slots)

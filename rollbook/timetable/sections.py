@@ -1,5 +1,6 @@
 """Who sits where when sections are overfull or clash: waitlists, suggestions and moves."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.model.tables import SEAT
+from rollbook.operators.frames import union_all
 from rollbook.operators.merge import last_per_key
 from rollbook.operators.numbering import number_within
 from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import with_seats_left
 from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats
-from rollbook.plans.terms import term_offerings
+from rollbook.plans.terms import term_offerings, term_timetable
+from rollbook.session import run_together
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.scratch import materialize
 
@@ -44,11 +47,10 @@ def alternative_sections(
 
     Suggestions are independent and reserve nothing; `resection_students` makes a consistent plan.
     """
-    db = open_registry(spark, source)
-    offerings = term_offerings(db, term_id)
-    seats = materialize(held_seats(db, offerings, "course_id").select(*SEAT, "course_id"))
+    db = term_timetable(open_registry(spark, source), term_id)
+    seats = materialize(held_seats(db, db.offerings, "course_id").select(*SEAT, "course_id"))
     leaving = materialize(seats.join(clashing_seats(db, seats), SEAT, "left_semi"))
-    options = fitting_alternatives(db, leaving, seats, with_seats_left(db, offerings))
+    options = fitting_alternatives(db, leaving, seats, with_seats_left(db, db.offerings))
     return options.select("student_id", "offering_id", "alternative_id", "seats_left")
 
 
@@ -57,53 +59,78 @@ def resection_students(spark: SparkSession, source: Source, term_id: int | None
 
     A student moves only to a section with a free seat that fits their week, and only if that ends
     a clash or frees a seat in an overfull section. So every move does good and none does harm. The
-    plan is built in passes, each using the seats and hours that the last one freed, until no such
+    plan is built in steps, each using the seats and hours that the last one freed, until no such
     move is left. A seat is one existing student with status ``enrolled``, however many rows say so.
 
-    Returns one row per seat that ends up elsewhere, with the ``reason`` for its first move.
+    Returns the moves with their ``reason``, to be carried out in the order of ``step``.
     """
-    db = open_registry(spark, source)
-    offerings = term_offerings(db, term_id).select("offering_id", "course_id", _room().alias("room"))
-    seats = held_seats(db, offerings, "course_id").selectExpr(
-        *SEAT, "course_id", "offering_id AS from_offering_id", "string(NULL) AS reason"
+    db = term_timetable(open_registry(spark, source), term_id)
+    db = db.with_tables(schedule_sessions=materialize(db.sessions))
+    seats = materialize(held_seats(db, db.offerings, "course_id").select(*SEAT, "course_id"))
+    sections = _after(
+        db.offerings.select("offering_id", "course_id", _room().alias("seats_left")),
+        seats.selectExpr("offering_id", "1 AS arrivals"),
     )
-    for attempt in count():
-        seats = materialize(seats)
-        moves = _useful_moves(db, offerings, seats, attempt)
+    granted: list[DataFrame] = []
+    for step in count(1):
+        troubled = _troubled_seats(db, seats, sections)
+        moves = _best_moves(db, troubled, seats, sections, step)
         if moves.isEmpty():
             break
-        granted = _within_seats(moves).selectExpr(
-            *SEAT, "alternative_id", "IF(clashes > 0, 'clash', 'overfull') AS motive"
+        granted.append(materialize(_within_seats(moves)))
+        # No move causes trouble, so students without any need never be looked at again.
+        moved = (
+            seats.join(troubled, "student_id", "left_semi")
+            .join(granted[-1].select(*SEAT, "alternative_id"), SEAT, "left")
+            .withColumn("offering_id", F.coalesce("alternative_id", "offering_id"))
+            .select(seats.columns)
+        )
+        traffic = granted[-1].selectExpr(
+            "stack(2, alternative_id, 1, offering_id, -1) AS (offering_id, arrivals)"
         )
-        seats = seats.join(granted, SEAT, "left").selectExpr(
-            "coalesce(alternative_id, offering_id) AS offering_id",
-            "student_id",
-            "course_id",
-            "from_offering_id",
-            "coalesce(reason, motive) AS reason",
+        seats, sections = run_together(
+            spark, [partial(materialize, moved), partial(_after, sections, traffic)]
         )
-    return seats.where("offering_id <> from_offering_id").selectExpr(
-        "student_id", "course_id", "from_offering_id", "offering_id AS to_offering_id", "reason"
+    return union_all([*granted, moves]).selectExpr(
+        "step",
+        "student_id",
+        "course_id",
+        "offering_id AS from_offering_id",
+        "alternative_id AS to_offering_id",
+        "IF(clashes > 0, 'clash', 'overfull') AS reason",
     )
 
 
-def _useful_moves(db: Registry, offerings: DataFrame, seats: DataFrame, attempt: int) -> DataFrame:
-    """Each student's best move. One per student, so that no two moves can clash with each other."""
-    held = seats.groupBy("offering_id").agg(F.count("*").alias("held"))
-    sections = offerings.join(held, "offering_id", "left").withColumn(
-        "seats_left", F.col("room") - or_zero("held")
+def _after(sections: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The sections with their ``seats_left`` lowered by the ``arrivals`` in `traffic`."""
+    net = traffic.groupBy("offering_id").agg(F.sum("arrivals").alias("arrivals"))
+    return materialize(
+        sections.join(net, "offering_id", "left")
+        .withColumn("seats_left", F.col("seats_left") - or_zero("arrivals"))
+        .drop("arrivals")
     )
+
+
+def _troubled_seats(db: Registry, seats: DataFrame, sections: DataFrame) -> DataFrame:
+    """The seats that have ``clashes``, or whose section has an ``excess`` of students."""
     overfull = sections.where("seats_left < 0").selectExpr("offering_id", "-seats_left AS excess")
-    leaving = materialize(
-        join_totals(seats, overfull, "offering_id", "left")
+    return materialize(
+        seats.join(overfull, "offering_id", "left")
         .join(clashing_seats(db, seats), SEAT, "left")
         .dropna("all", subset=["excess", "clashes"])
-        .select(*SEAT, "course_id", "excess", or_zero("clashes").alias("clashes"))
+        .fillna(0, ["excess", "clashes"])
     )
-    options = fitting_alternatives(db, leaving, seats, sections).withColumns(
+
+
+def _best_moves(
+    db: Registry, troubled: DataFrame, seats: DataFrame, sections: DataFrame, step: int
+) -> DataFrame:
+    """Each student's best move. One per student, so that no two moves can clash with each other."""
+    options = fitting_alternatives(db, troubled, seats, sections).withColumns(
         {
-            "gain": F.col("clashes") + F.isnotnull("excess").cast("int"),
-            "lot": F.xxhash64("student_id", "alternative_id", F.lit(attempt)),
+            "step": F.lit(step),
+            "gain": F.col("clashes") + (F.col("excess") > 0).cast("int"),
+            "lot": F.xxhash64(*SEAT, "alternative_id", F.lit(step)),
         }
     )
     return materialize(last_per_key(options, ["student_id"], ["gain", "lot"]))

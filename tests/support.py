@@ -1,16 +1,20 @@
 """Building small registries, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model.tables import GRADE, TABLES
 
+# Term 2 is the latest.
+TERMS = [(1, "Autumn", "2024-09-02", "2024-12-13"), (2, "Spring", "2025-01-27", "2025-05-16")]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -76,6 +80,49 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_matches, got, wanted)), (got, wanted)
 
 
+def students(*ids: int) -> list[tuple]:
+    """Made-up students with the given ids."""
+    return [(n, f"First{n}", f"Last{n}", f"s{n}@example.org", "2024-01-01") for n in ids]
+
+
+def courses(*ids: int, credits: int = 3) -> list[tuple]:
+    """Made-up courses with the given ids, coded ``C<id>``."""
+    return [(n, f"C{n}", f"Course {n}", credits) for n in ids]
+
+
+def numbered(*rows: tuple) -> list[tuple]:
+    """The rows, each after an id that counts from 1."""
+    return [(number, *row) for number, row in enumerate(rows, start=1)]
+
+
+def hours(count: float) -> int:
+    """A time of day, given in hours, as seconds since midnight."""
+    return round(count * 3600)
+
+
+def changes(*events: tuple) -> list[tuple]:
+    """Feed rows from (offering, student, status, grade, event time), each received at once."""
+    return numbered(*((*event, event[-1]) for event in events))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def stop(*_: object) -> None:
+    """Stands in for a step at which a run is stopped."""
+    raise InterruptedError
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
