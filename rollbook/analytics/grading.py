@@ -97,7 +97,7 @@ def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     graded = student_enrollments_in(db, db.existing(dated_offerings(db), "courses"), is_graded())
     attempts = materialize(graded.select(*taker, *order, "final_grade", is_pass().alias("passed")))
     # The order of attempts matters only for the minority who have failed at some point.
-    struggles = matching(attempts, attempts.where(~F.col("passed")), taker)
+    struggles = materialize(matching(attempts, attempts.where(~F.col("passed")), taker))
     grade = hundredths("final_grade")
     failed_first = (
         struggles.withColumn("nth", F.row_number().over(Window.partitionBy(taker).orderBy(order)))

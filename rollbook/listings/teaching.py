@@ -10,6 +10,7 @@ from rollbook.functions.labels import clock_text
 from rollbook.functions.numbers import or_zero
 from rollbook.operators.intervals import overlap_join
 from rollbook.plans.coursework import with_demand, with_seats_left
+from rollbook.plans.meetings import with_meetings
 from rollbook.plans.terms import TERM_ORDER, dated_offerings, term_offerings
 from rollbook.sources.registry import Source, open_registry
 
@@ -132,10 +133,14 @@ def class_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def doubled_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find sessions of one offering that overlap each other, mostly a meeting entered twice."""
-    sessions = open_registry(spark, source).sessions
+    """Find meetings that overlap ``other_sessions`` of their own offering, mostly as copies."""
+    db = open_registry(spark, source)
+    meetings = with_meetings(db, db.ids("course_offerings")).where("start_time < end_time")
+    day = ["offering_id", "day_of_week"]
     return (
-        overlap_join(sessions, sessions, ["offering_id", "day_of_week"])
-        .where("session_id_1 < session_id_2")
-        .select("offering_id", "session_id_1", "session_id_2")
+        overlap_join(meetings, meetings, day)
+        .groupBy(*day, "start_time_1", "end_time_1")
+        .agg(F.sum("session_rows_2") - 1)
+        .toDF(*day, "start_time", "end_time", "other_sessions")
+        .where(F.col("other_sessions") > 0)
     )

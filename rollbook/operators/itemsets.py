@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import suffixed, union_all
@@ -12,6 +14,8 @@ from rollbook.sources.scratch import materialize
 
 MISS_RATE = 0.005
 
+_BITS = 31
+
 
 def frequent_sets(rows: DataFrame, basket: Sequence[str], item: str, min_support: int) -> DataFrame:
     """The sets of two or three items that lie in at least `min_support` baskets (Apriori).
@@ -19,20 +23,36 @@ def frequent_sets(rows: DataFrame, basket: Sequence[str], item: str, min_support
     `rows` holds each basket and item once. Only frequent items are paired, and a triple is only
     formed from two frequent pairs of one basket that start with the same item.
 
+    The few largest baskets are never paired up. They are too few to make a set frequent alone, so
+    every frequent set is found in another basket. Each item carries a bit for each of them that
+    holds it, and a set's common bits complete its count.
+
     Returns:
         ``item_1`` < ``item_2`` < ``item_3``, the last null for a pair, and ``support``.
     """
 
     def frequent(occurrences: DataFrame, *items: str) -> DataFrame:
-        counted = occurrences.groupBy(*items).agg(F.count("*").alias("support"))
+        support = F.count("*") + F.bit_count(F.max("giants"))
+        counted = occurrences.groupBy(*items).agg(support.alias("support"))
         return counted.where(F.col("support") >= min_support)
 
     def extend(occurrences: DataFrame, stem: Sequence[str], last: str, new: str) -> DataFrame:
-        partners = occurrences.withColumnRenamed(last, new)
-        return tiled_join(occurrences, partners, [*basket, *stem]).where(F.col(last) < F.col(new))
-
-    items = rows.select(*basket, F.col(item).alias("item_1"))
-    common = materialize(join_totals(items, frequent(items, "item_1"), "item_1", "left_semi"))
+        partners = occurrences.withColumnsRenamed({last: new, "giants": "their_giants"})
+        return (
+            tiled_join(occurrences, partners, [*basket, *stem])
+            .where(F.col(last) < F.col(new))
+            .selectExpr(*basket, *stem, last, new, "giants & their_giants AS giants")
+        )
+
+    bit = _giant_bit(rows, basket, min(min_support - 1, _BITS))
+    items = rows.select(*basket, F.col(item).alias("item_1"), bit.alias("bit"))
+    common_items = (
+        items.groupBy("item_1")
+        .agg(F.bit_or("bit").alias("giants"), F.count("*").alias("support"))
+        .where(F.col("support") >= min_support)
+        .drop("support")
+    )
+    common = materialize(join_totals(items.where("bit = 0").drop("bit"), common_items, "item_1"))
     pair = ["item_1", "item_2"]
     paired = extend(common, [], *pair)
     pairs = materialize(frequent(paired, *pair))
@@ -41,6 +61,16 @@ def frequent_sets(rows: DataFrame, basket: Sequence[str], item: str, min_support
     return union_all([triples, pairs])
 
 
+def _giant_bit(rows: DataFrame, basket: Sequence[str], giants: int) -> Column:
+    """A bit of its own for the rows of each of the `giants` largest baskets; 0 for the rest."""
+    largest = rows.groupBy(*basket).count().orderBy(F.desc("count"), *basket).take(giants)
+    bit = F.lit(0)
+    for place, found in enumerate(largest):
+        is_found = reduce(and_, (F.col(column) == found[column] for column in basket))
+        bit = F.when(is_found, 1 << place).otherwise(bit)
+    return bit
+
+
 def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) -> DataFrame:
     """Pairs of owners whose sets of members have a Jaccard similarity of at least `threshold`.
 

@@ -25,6 +25,26 @@ def join_totals(
     return rows.join(totals.selectExpr(*restated), keys, how)
 
 
+def hot_values(rows: DataFrame, column: str, share: float = 0.01) -> list:
+    """At most ``1 / share`` values of a column, among them all that hold over `share` of it."""
+    found = rows.dropna(subset=column).freqItems([column], share).first()[0]
+    return sorted(found)
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, salts: int = 256
+) -> DataFrame:
+    """A left join that spreads null keys and the `hot` ones by the values of `spread_by`.
+
+    This is for stateful streams, whose joins adaptive execution doesn't watch over.
+    """
+    is_hot = F.col(key).isin(list(hot)) | F.isnull(key)
+    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import union_all
-from rollbook.operators.merge import last_per_key
-from rollbook.operators.numbering import number_rows
-from rollbook.operators.skew import join_totals
-from rollbook.plans.coursework import course_choices, course_moves
+from rollbook.operators.numbering import number_within
+from rollbook.plans.coursework import course_choices
 from rollbook.plans.terms import TERM_ORDER, dated_offerings, reporting_term
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
@@ -15,69 +12,70 @@ from rollbook.sources.scratch import materialize
 _TAKER = ["student_id", "course_id"]
 
 
-def recommend_courses(
-    spark: SparkSession, source: Source, top: int = 5, min_share: float = 0.03
-) -> DataFrame:
+def recommend_courses(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """Recommend `top` of the latest term's courses to each returning student, best first.
 
-    The model is a set of rules "who takes A takes B next", kept where at least `min_share` of the
-    moves from A into the term's courses go to B. A course scores the shares of the rules that lead
-    to it from the student's last term. Popular courses, with scores below zero, fill any places
-    left. Nobody is offered a course that they have taken.
+    This is MinHash collaborative filtering. Each term of a student falls in a *circle*, the least
+    hash among its courses, so two terms share a circle as often as their courses overlap. A course
+    scores the number of times that it followed a term in the circle of the student's last term.
+    Courses popular with everyone, scored below zero, fill any places left. Nobody is offered a
+    course that they have taken, and no two students or courses are ever paired.
     """
     db = open_registry(spark, source)
     term = reporting_term(db)
     history = course_choices(db, dated_offerings(db).where(F.col("start_date") < term.start_date))
     offered = db.offerings.where(F.col("term_id") == term.term_id)
+    choosable = history.join(offered, "course_id", "left_semi")
 
-    terms_taken = history.select("student_id", *TERM_ORDER)
-    last_terms = last_per_key(terms_taken, ["student_id"], TERM_ORDER)
-    scored = (
-        join_totals(history, last_terms, ["student_id", "term_id"], "left_semi")
-        .join(_rules(history, offered, min_share), "course_id")
-        .groupBy("student_id", F.col("to_course_id").alias("course_id"))
-        .agg(F.round(F.sum("share"), 9).alias("score"))
-    )
-    learned = materialize(_best(scored.join(history, _TAKER, "left_anti"), top))
-    served = learned.where(F.col("position") == top)
-    fillers = _popular_for(history.join(served, "student_id", "left_anti"), history, offered, top)
-    return _best(union_all([learned, fillers.join(learned, _TAKER, "left_anti")]), top)
-
+    terms = _student_terms(history)
+    steps = terms.selectExpr("student_id", "next_term AS term_id", "circle")
+    followers = choosable.join(steps, ["student_id", "term_id"])
+    students = terms.where(F.isnull("next_term"))
+    learned = _favourites(followers, students, history, top).withColumn("score", F.col("votes"))
+    picks = materialize(_best(learned, top))
 
-def _best(scored: DataFrame, top: int) -> DataFrame:
-    best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
-    ranked = scored.withColumn("position", F.row_number().over(best_first))
-    return ranked.where(F.col("position") <= top).select("student_id", "position", "course_id", "score")
+    everyone = {"circle": F.lit(0)}
+    short = students.join(picks.where(F.col("position") == top), "student_id", "left_anti")
+    fillers = (
+        _favourites(choosable.withColumns(everyone), short.withColumns(everyone), history, top)
+        .join(picks, _TAKER, "left_anti")
+        .select(*_TAKER, (-1 / F.col("votes")).alias("score"))
+    )
+    return _best(picks.drop("position").unionByName(fillers), top)
 
 
-def _rules(history: DataFrame, offered: DataFrame, min_share: float) -> DataFrame:
-    """Each ``course_id`` and offered ``to_course_id`` that often follows it, with its ``share``."""
-    moves = (
-        course_moves(history)
-        .withColumnRenamed("from_course_id", "course_id")
-        .where("course_id <> to_course_id")
-        .join(offered.selectExpr("course_id AS to_course_id"), "to_course_id", "left_semi")
-    )
-    outflows = moves.groupBy("course_id").agg(F.sum("movers").alias("outflow"))
+def _student_terms(history: DataFrame) -> DataFrame:
+    """Each term of a student, with its ``circle``, their ``next_term`` and courses ``so_far``."""
+    in_order = Window.partitionBy("student_id").orderBy(TERM_ORDER)
     return materialize(
-        join_totals(moves, outflows, "course_id")
-        .selectExpr("course_id", "to_course_id", "movers / outflow AS share")
-        .where(F.col("share") >= min_share)
+        history.groupBy("student_id", *TERM_ORDER)
+        .agg(F.min(F.xxhash64("course_id")).alias("circle"), F.count("*").alias("courses"))
+        .select(
+            "student_id",
+            "circle",
+            F.lead("term_id").over(in_order).alias("next_term"),
+            F.sum("courses").over(in_order).alias("so_far"),
+        )
     )
 
 
-def _popular_for(own: DataFrame, history: DataFrame, offered: DataFrame, top: int) -> DataFrame:
-    """For each student in `own`, the most popular offered courses that are new to them.
+def _favourites(choices: DataFrame, students: DataFrame, history: DataFrame, top: int) -> DataFrame:
+    """For each student, the courses with the most ``votes`` in their circle that are new to them.
 
-    Going as far down the ranking as the student has past courses, plus `top`, is always enough.
+    Going as far down the ranking as the student has past courses, plus `top`, misses none of the
+    best `top`.
     """
-    takers = history.groupBy("course_id").count().join(offered, "course_id", "left_semi")
-    ranking = number_rows(takers, [F.desc("count"), "course_id"], "rank")
+    votes = choices.groupBy("circle", "course_id").agg(F.count("*").cast("double").alias("votes"))
+    ranking = number_within(votes, ["circle"], [F.desc("votes"), "course_id"], "rank")
     return (
-        own.groupBy("student_id")
-        .count()
-        .selectExpr("student_id", f"explode(sequence(1L, count + {top})) AS rank")
-        .join(ranking, "rank")
-        .join(own, _TAKER, "left_anti")
-        .selectExpr(*_TAKER, "1 / rank - 2 AS score")
+        students.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("so_far") + top)))
+        .join(materialize(ranking), ["circle", "rank"])
+        .join(history, _TAKER, "left_anti")
     )
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
+    position = F.row_number().over(best_first).alias("position")
+    ranked = scored.select("student_id", position, "course_id", "score")
+    return ranked.where(F.col("position") <= top)

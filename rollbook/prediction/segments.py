@@ -1,6 +1,5 @@
 """Grouping students for advising."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -17,7 +16,8 @@ from rollbook.sources.releases import publish_table
 from rollbook.sources.scratch import materialize
 
 _FEATURES = ("avg_grade", "drop_share", "course_load")
-_STUDENTS_PER_PARTITION = 50_000
+_MIN_PARTITIONS = 4
+_STUDENTS_PER_PARTITION = 100_000
 
 
 def student_segments(
@@ -66,7 +66,7 @@ def _profiles(db: Registry) -> DataFrame:
 
 def _tightest_model(points: DataFrame, students: int, segments: int, restarts: int) -> KMeansModel:
     # Seeding samples by position, so positions must depend on nothing but the rows.
-    partitions = math.ceil(students / _STUDENTS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, students // _STUDENTS_PER_PARTITION)
     arranged = points.repartition(partitions, "student_id").sortWithinPartitions("student_id")
     # The default solver fails when there are fewer distinct points than segments.
     runs = [

@@ -33,14 +33,17 @@ class Feed:
 
     def deliveries(self, spark: SparkSession, source: Source) -> DataFrame:
         """The feed as it arrives, repeats included."""
-        db = open_registry(spark, source)
-        folder, name = posixpath.split(str(self.path or db.paths(_CHANGES.name)[0]).rstrip("/"))
         reader = spark.readStream.schema(_CHANGES.ddl)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A plain path must be a folder, but a pattern may also match a single file.
+        # A stream's plain path must be a folder, but a pattern may also match a single file.
+        folder, name = posixpath.split(self._location(spark, source))
         return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
+    def landed(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The deliveries so far, as an ordinary DataFrame."""
+        return spark.read.schema(_CHANGES.ddl).parquet(self._location(spark, source))
+
     def append_to_files(
         self, rows: DataFrame, output: Release, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -78,6 +81,10 @@ class Feed:
             release = apply(release, spark.createDataFrame([], rows.schema)).commit()
         return release
 
+    def _location(self, spark: SparkSession, source: Source) -> str:
+        db = open_registry(spark, source)
+        return str(self.path or db.paths(_CHANGES.name)[0]).rstrip("/")
+
     def _run(self, writer: DataStreamWriter, output: Release, name: str) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{output.folder}/_checkpoints/{name}"

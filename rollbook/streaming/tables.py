@@ -9,6 +9,7 @@ from rollbook.functions.statuses import is_enrolled
 from rollbook.model.policy import ENROLLED
 from rollbook.model.tables import SEAT
 from rollbook.operators.merge import last_per_key
+from rollbook.operators.skew import hot_values, salted_lookup
 from rollbook.plans.feed import EVENT_ORDER, newest_per_seat, valid_changes, with_reasons
 from rollbook.plans.meetings import held_seats
 from rollbook.plans.terms import term_offerings
@@ -23,7 +24,7 @@ _SEAT_STATES = KeyedTable("seat_states", SEAT, newest_by=EVENT_ORDER)
 
 # A stored row has no event. Nulls sort first, so any change supersedes it.
 _NO_EVENT = ("bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
-_CHANGES_PER_FILE = 1_000_000
+_CHANGES_PER_FILE = 250_000
 
 
 def stream_ingest_changes(
@@ -34,22 +35,21 @@ def stream_ingest_changes(
     A change is late if it was received more than an hour after it happened.
     """
     terms = open_registry(spark, source).offerings.select("offering_id", "term_id")
-    landed = (
-        once_each(feed.deliveries(spark, source))
-        .join(terms, "offering_id", "left")
-        .selectExpr(
-            "change_id",
-            *SEAT,
-            "status",
-            "final_grade",
-            "changed_at",
-            "term_id",
-            "date(received_at) AS received_on",
-            "received_at > changed_at + INTERVAL 1 HOUR AS is_late",
-        )
+    busiest = hot_values(feed.landed(spark, source), "offering_id")
+    changes = once_each(feed.deliveries(spark, source))
+    labelled = salted_lookup(changes, terms, "offering_id", busiest, "change_id").selectExpr(
+        "change_id",
+        *SEAT,
+        "status",
+        "final_grade",
+        "changed_at",
+        "term_id",
+        "date(received_at) AS received_on",
+        "received_at > changed_at + INTERVAL 1 HOUR AS is_late",
     )
     # Ids are given on receipt, so this makes one file of a quiet day and splits up a rush.
-    grouped = landed.repartition("received_on", whole_quotient(F.col("change_id"), _CHANGES_PER_FILE))
+    id_block = whole_quotient(F.col("change_id"), _CHANGES_PER_FILE)
+    grouped = labelled.repartition("received_on", id_block)
     output = latest_release(spark, output_dir)
     return feed.append_to_files(grouped, output, "landed_changes", partition_by=["received_on"])
 

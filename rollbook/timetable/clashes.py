@@ -5,42 +5,42 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_enrolled
-from rollbook.operators.graph import greedy_colouring
+from rollbook.operators.colouring import greedy_colouring
+from rollbook.operators.frames import suffixed
 from rollbook.operators.intervals import overlap_join
-from rollbook.operators.skew import tiled_join
 from rollbook.plans.coursework import student_enrollments_in
-from rollbook.plans.meetings import clashing_meetings, held_seats
+from rollbook.plans.meetings import clashing_meetings, held_seats, with_meetings
 from rollbook.plans.terms import calendar, dated_offerings, term_offerings, term_timetable
 from rollbook.sources.registry import Source, open_registry
-from rollbook.sources.scratch import materialize
 
 
 def instructor_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find instructors booked into two meetings at once, also across terms that run side by side.
 
     One side is listed under every term that runs beside its own, so the term can be a join key
-    and meetings from different years are never compared.
+    and meetings from different years are never compared. Copies of a meeting are compared as one,
+    and get their session ids back at the end.
     """
     db = open_registry(spark, source)
     offerings = db.existing(dated_offerings(db), "instructors")
-    meetings = db.sessions.where("start_time < end_time").join(offerings, "offering_id")
+    meetings = with_meetings(db, offerings).where("start_time < end_time")
+    overlaps = F.expr("other.start_date <= end_date AND start_date <= other.end_date")
     alongside = (
         meetings.withColumn("other", F.explode(calendar(db, "term_id", "start_date", "end_date")))
-        .where(
-            "other.term_id = term_id OR (other.start_date <= end_date AND start_date <= other.end_date)"
-        )
+        .where(overlaps | (F.col("other.term_id") == F.col("term_id")))
         .withColumn("term_id", F.col("other.term_id"))
     )
-    return (
-        overlap_join(meetings, alongside, ["instructor_id", "term_id", "day_of_week"])
-        .where("session_id_1 < session_id_2 AND offering_id_1 <> offering_id_2")
-        .selectExpr(
-            "session_id_1 AS session_1",
-            "session_id_2 AS session_2",
-            "instructor_id",
-            "day_of_week",
-            "least(end_time_1, end_time_2) - greatest(start_time_1, start_time_2) AS overlap_seconds",
-        )
+    pairs = overlap_join(meetings, alongside, ["instructor_id", "term_id", "day_of_week"])
+    clashes = pairs.where("offering_id_1 < offering_id_2")
+    for side in ("_1", "_2"):
+        sessions = suffixed(db.sessions, side, keep=["day_of_week"])
+        clashes = clashes.join(sessions, sessions.drop(f"session_id{side}").columns)
+    return clashes.selectExpr(
+        "least(session_id_1, session_id_2) AS session_1",
+        "greatest(session_id_1, session_id_2) AS session_2",
+        "instructor_id",
+        "day_of_week",
+        "least(end_time_1, end_time_2) - greatest(start_time_1, start_time_2) AS overlap_seconds",
     )
 
 
@@ -66,18 +66,12 @@ def exam_slots(spark: SparkSession, source: Source, term_id: int | None = None)
     """
     db = open_registry(spark, source)
     offerings = db.existing(term_offerings(db, term_id), "courses")
-    sittings = materialize(
-        student_enrollments_in(db, offerings, is_enrolled())
-        .selectExpr("student_id", "course_id AS src")
-        .distinct()
-    )
-    shared = tiled_join(sittings, sittings.withColumnRenamed("src", "dst"), ["student_id"])
-    links = materialize(shared.where("src <> dst").select("src", "dst").distinct())
-    slots = greedy_colouring(links).withColumnRenamed("node", "course_id")
+    sittings = student_enrollments_in(db, offerings, is_enrolled())
+    slots = greedy_colouring(sittings, "student_id", "course_id")
     return (
         offerings.select("course_id")
         .distinct()
-        .join(slots, "course_id", "left")
+        .join(slots.withColumnRenamed("node", "course_id"), "course_id", "left")
         .select(
             "course_id",
             or_zero("degree").alias("neighbours"),

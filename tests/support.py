@@ -118,6 +118,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """A result's physical plan as text; the final one if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def stop(*_: object) -> None:
     """Stands in for a step at which a run is stopped."""
     raise InterruptedError

@@ -1,22 +1,29 @@
 """Every job against the SQL that states its result: on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollbook.catalog import JOBS, expected_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
 
+# No plan may hold a join without keys, a window without partitions or a step in Python.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoop|Python|Window .*\n.*\n.*SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Start all selected cases ahead of their tests, since one small job leaves most cores idle."""
 
     def run(name, folder):
-        return JOBS[name](spark, folder).toArrow()
+        result = JOBS[name](spark, folder)
+        table = result.toArrow()
+        assert not UNSCALABLE.search(physical_plan(result))
+        return table
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -12,7 +12,7 @@ from rollbook.operators.intervals import overlap_join, range_join
 from rollbook.operators.itemsets import frequent_sets, similar_sets
 from rollbook.operators.merge import RepeatedKeyError, rows_to_insert, upsert
 from rollbook.operators.numbering import number_rows, number_within
-from rollbook.operators.skew import repeat_rows, tiled_join
+from rollbook.operators.skew import hot_values, repeat_rows, salted_lookup, tiled_join
 from tests.awkward import LONG_MAX, LONG_MIN, TIMES
 from tests.support import settings, sorted_rows
 
@@ -90,6 +90,16 @@ def test_tiled_join_equals_a_plain_join(spark, rng):
     assert sorted_rows(joined) == sorted((k, a, b) for k, a in left for j, b in right if j == k)
 
 
+def test_salted_lookup_equals_a_left_join(spark, rng):
+    rows = [(rng.choice([1, 1, None, n]), n) for n in range(400)]
+    frame = spark.createDataFrame(rows, "k int, n int")
+    lookup = spark.createDataFrame([(k, -k) for k in range(100)], "k int, label int")
+    hot = hot_values(frame, "k", share=0.1)
+    assert 1 in hot and len(hot) <= 10
+    joined = salted_lookup(frame, lookup, "k", hot, spread_by="n", salts=8)
+    assert sorted_rows(joined) == sorted_rows(frame.join(lookup, "k", "left"))
+
+
 def test_repeat_rows_across_blocks(spark):
     counts = [("none", 0), ("one", 1), ("even", 6), ("odd", 7)]
     frame = spark.createDataFrame(counts, "name string, n bigint")
