@@ -1,7 +1,14 @@
 """Rollbook: a university registry's reports, loads and integrity checks as Spark jobs."""
 
 from rollbook.session import build_session
-from rollbook.sources.registry import Registry, open_registry
+from rollbook.sources.registry import Registry, open_registries, open_registry
 from rollbook.sources.releases import Release, latest_release
 
-__all__ = ["Registry", "Release", "build_session", "latest_release", "open_registry"]
+__all__ = [
+    "Registry",
+    "Release",
+    "build_session",
+    "latest_release",
+    "open_registries",
+    "open_registry",
+]

@@ -25,7 +25,7 @@ def course_flows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def frequent_course_sets(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs and triples of courses often taken together, which a timetable must keep apart.
+    """Find the pairs and triples of courses often taken together, which must not clash.
 
     A basket is one student's courses in one term. ``course_3`` is null for a pair.
     """

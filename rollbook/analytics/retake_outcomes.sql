@@ -10,5 +10,6 @@ WITH taker AS (
     FROM taker GROUP BY course_id
 )
 SELECT * EXCLUDE (gain),
-       ((2 * gain + sign(gain) * retook) // nullif(2 * retook, 0) * 0.01)::DECIMAL(7, 2) AS mean_gain
+       ((2 * gain + sign(gain) * retook) // nullif(2 * retook, 0) * 0.01)::DECIMAL(7, 2)
+           AS mean_gain
 FROM course

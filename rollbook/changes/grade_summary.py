@@ -33,7 +33,7 @@ def refresh_grade_summary(
     db = open_registry(spark, source)
     release = latest_release(spark, output_dir)
     if "grade_summary" not in release:
-        stored = _contribution(db.enrollments, F.lit(1)).withColumn("graded_before", F.col("graded"))
+        stored = _contribution(db.enrollments, F.lit(1)).withColumn("graded_before", F.lit(1))
         release = release.publish(
             {"grade_summary": db.existing(_totals(stored), "course_offerings")}
         )

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from rollbook.catalog import JOBS, Job
 from rollbook.session import build_session
+from rollbook.sources.registry import open_registries
 from rollbook.streaming import Feed
 
 
@@ -21,7 +22,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _chosen(job, options)
     if "feed" in inspect.signature(job).parameters:
         arguments["feed"] = Feed(**_chosen(Feed, options))
-    result = job(build_session(options["master"]), options["source"], **arguments)
+    spark, source = build_session(options["master"]), options["source"]
+    if options["load"] is not None:
+        source = open_registries(spark, source).within(options["load"])
+    result = job(spark, source, **arguments)
     if options["save"]:
         result.write.save(options["save"], options["format"], header=True)
     else:
@@ -38,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="the folder that holds the tables")
         _add_options(command, job)
+        command.add_argument("--load", type=int, help="the load to use, if the source has several")
         command.add_argument("--save", metavar="FOLDER", help="a new folder to write the result to")
         command.add_argument("--format", default="parquet", help="the file format for --save")
         command.add_argument("--show", type=int, default=20, help="the number of rows to print")

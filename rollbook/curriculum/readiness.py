@@ -42,7 +42,9 @@ def prerequisites_at_term_start(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def course_eligibility(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def course_eligibility(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """List the term's courses with prerequisites that each student has unlocked but not yet taken.
 
     Only those who passed a course's least-passed prerequisite are considered for it. Otherwise a

@@ -1,6 +1,6 @@
 """Strict reading of JSON records and of the typed values in them.
 
-Spark's casts and JSON reader are forgiving: they take ``12.5`` as an integer, ``2024-2-1`` as a date
+Spark's casts and JSON reader are forgiving: they take ``1e2`` as a decimal, ``2024-2-1`` as a date
 and ``{} junk`` as an object. A load must refuse all of these, so text is matched against its exact
 format first. What doesn't fit becomes null; no input raises an error.
 """

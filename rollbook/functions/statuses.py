@@ -1,4 +1,4 @@
-"""Predicates on ``status`` and ``final_grade``. Statuses compare exactly: case and padding count."""
+"""Predicates on ``status`` and ``final_grade``. In a status, case and padding count."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

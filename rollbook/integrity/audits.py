@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_completed, is_enrolled
 from rollbook.model.policy import COMPLETED, HIGHEST_GRADE, LOWEST_GRADE
 from rollbook.model.rules import DOMAIN, NOT_NULL, PRIMARY_KEY, ROW, RULES, UNIQUE, Rule, rules_of
-from rollbook.model.tables import STORED_TABLES
+from rollbook.model.tables import LOAD_SCOPE, STORED_TABLES
 from rollbook.operators.constraints import (
     as_records,
     key_values,
@@ -16,14 +16,7 @@ from rollbook.operators.constraints import (
     shared_keys,
 )
 from rollbook.operators.frames import union_all
-from rollbook.plans.dumps import (
-    BAD_VALUE,
-    LOAD_SCOPE,
-    UNREADABLE,
-    load_faults,
-    parse_records,
-    typed_only,
-)
+from rollbook.plans.dumps import BAD_VALUE, UNREADABLE, load_faults, parse_records, typed_only
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.scratch import materialize
 
@@ -70,7 +63,7 @@ def audit_not_null(spark: SparkSession, source: Source) -> DataFrame:
     return (
         row_faults(records, rules, [*_ORIGIN, "omitted"])
         .withColumn("column_name", rule_columns())
-        .withColumn("problem", F.expr("IF(array_contains(omitted, column_name), 'omitted', 'null')"))
+        .selectExpr("*", "IF(array_contains(omitted, column_name), 'omitted', 'null') AS problem")
         .drop("rule", "omitted")
     )
 

@@ -26,7 +26,10 @@ def merge_duplicate_students(
     db = open_registry(spark, source)
     merged = materialize(_merged_ids(db.students))
     moved = db.enrollments.join(merged, "student_id", "left").withColumns(
-        {"old_student_id": F.col("student_id"), "student_id": F.coalesce("survivor_id", "student_id")}
+        {
+            "old_student_id": F.col("student_id"),
+            "student_id": F.coalesce("survivor_id", "student_id"),
+        }
     )
     merit = F.struct(
         F.col("status").eqNullSafe(COMPLETED), "final_grade", F.bitwise_not("enrollment_id")

@@ -1,4 +1,4 @@
 SELECT enrollment_id, student_id, end_date, created_at::DATE AS entered_on
-FROM enrollments
-JOIN students USING (student_id) JOIN course_offerings USING (offering_id) JOIN terms USING (term_id)
+FROM enrollments JOIN students USING (student_id)
+JOIN course_offerings USING (offering_id) JOIN terms USING (term_id)
 WHERE end_date < entered_on

@@ -1,5 +1,6 @@
 WITH term_day AS (
-    SELECT term_id, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS class_date
+    SELECT term_id,
+           unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS class_date
     FROM terms
 )
 SELECT session_id, class_date

@@ -1,4 +1,5 @@
-SELECT term, count(*) FILTER (n < 10) AS under_10, count(*) FILTER (n BETWEEN 10 AND 19) AS under_20,
+SELECT term, count(*) FILTER (n < 10) AS under_10,
+       count(*) FILTER (n BETWEEN 10 AND 19) AS under_20,
        count(*) FILTER (n BETWEEN 20 AND 49) AS under_50,
        count(*) FILTER (n BETWEEN 50 AND 99) AS under_100, count(*) FILTER (n > 99) AS from_100
 FROM (

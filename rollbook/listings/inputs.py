@@ -27,7 +27,7 @@ def dumped_table(spark: SparkSession, source: Source, table: str = "enrollments"
 def dumped_creation_times(
     spark: SparkSession, source: Source, load_time: datetime = INTAKE_TIME
 ) -> DataFrame:
-    """Show the creation time that a load would give each dumped student, and if it's the default."""
+    """Show the creation time that a load would give each dumped student, marking the defaults."""
     students = dumped_rows(open_registry(spark, source).load_rows, "students", load_time)
     is_default = F.array_contains("omitted", "created_at")
     return students.select("row_id", "load_id", "created_at", is_default.alias("is_default"))

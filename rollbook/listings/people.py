@@ -88,7 +88,8 @@ def top_credit_earners(spark: SparkSession, source: Source, top: int = 100) -> D
         .groupBy("student_id")
         .agg(F.sum("credits").alias("credits_earned"))
     )
-    return db.existing(earned, "students").orderBy(F.desc("credits_earned"), "student_id").limit(top)
+    ranked = db.existing(earned, "students").orderBy(F.desc("credits_earned"), "student_id")
+    return ranked.limit(top)
 
 
 def instructor_reach(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT * REPLACE (to_seconds(start_time)::TEXT AS start_time, to_seconds(end_time)::TEXT AS end_time)
+SELECT * REPLACE (to_seconds(start_time)::TEXT AS start_time,
+                  to_seconds(end_time)::TEXT AS end_time)
 FROM schedule_sessions

@@ -52,7 +52,8 @@ def borderline_grades(spark: SparkSession, source: Source, margin: float = 2) ->
 def ended_without_credit(spark: SparkSession, source: Source) -> DataFrame:
     """List the enrollments that are over but earned nothing: dropped, failed or never graded."""
     not_passed = F.isnull("final_grade") | (F.col("final_grade") < PASS_MARK)
-    return open_registry(spark, source).enrollments.where(is_dropped() | is_completed() & not_passed)
+    enrollments = open_registry(spark, source).enrollments
+    return enrollments.where(is_dropped() | (is_completed() & not_passed))
 
 
 def enrollment_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +66,8 @@ def enrollment_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         .when(is_dropped(), "withdrawn")
         .otherwise("unknown")
     )
-    return open_registry(spark, source).enrollments.select("enrollment_id", outcome.alias("outcome"))
+    enrollments = open_registry(spark, source).enrollments
+    return enrollments.select("enrollment_id", outcome.alias("outcome"))
 
 
 def backdated_enrollments(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +83,7 @@ def backdated_enrollments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grade_sheets(spark: SparkSession, source: Source) -> DataFrame:
-    """List all completions as an exam board reads them: by course, ungraded first, then best first."""
+    """List all completions for an exam board: by course, the ungraded first, then the best."""
     db = open_registry(spark, source)
     return (
         enrollments_in(db, db.offerings.join(db.courses, "course_id"), is_completed())

@@ -44,7 +44,9 @@ def section_codes(spark: SparkSession, source: Source) -> DataFrame:
     return db.offerings.join(db.courses, "course_id").select("offering_id", code.alias("section"))
 
 
-def teaching_assignments(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def teaching_assignments(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """List the term's offerings with who teaches each; the name is null where nobody known does."""
     db = open_registry(spark, source)
     assigned = term_offerings(db, term_id).join(db.instructors, "instructor_id", "left")
@@ -73,10 +75,13 @@ def class_size_bands(
     bands = {f"under_{hi}": (size >= lo) & (size < hi) for lo, hi in pairwise([0, *edges])}
     bands[f"from_{edges[-1]}"] = size >= edges[-1]
     sized = with_demand(db, dated_offerings(db))
-    return sized.groupBy("term").agg(*(F.count_if(test).alias(name) for name, test in bands.items()))
+    counts = (F.count_if(test).alias(name) for name, test in bands.items())
+    return sized.groupBy("term").agg(*counts)
 
 
-def unused_credit_seats(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def unused_credit_seats(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """Weigh each offering's empty seats by its credits: teaching that is paid for but not taken."""
     db = open_registry(spark, source)
     return (

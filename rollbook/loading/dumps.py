@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.model.rules import FOREIGN_KEY, RULES, Rule, generation, rules_of
-from rollbook.model.tables import STORED_TABLES
+from rollbook.model.tables import LOAD_SCOPE, STORED_TABLES
 from rollbook.operators.constraints import orphans, row_faults, shared_keys
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import join_totals
 from rollbook.plans.dumps import (
-    LOAD_SCOPE,
     UNREADABLE,
     load_faults,
     parse_records,
@@ -26,6 +25,8 @@ from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Layout, Release, latest_release
 from rollbook.sources.scratch import materialize
 
+_RECORD = [*LOAD_SCOPE, "row_id"]
+
 
 def conform_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Coerce raw records to the declared types and tell, field by field, what fitted.
@@ -58,7 +59,8 @@ def _field(column: str) -> str:
         f"CASE WHEN {column} IS NOT NULL THEN 'ok' WHEN array_contains(bad, '{column}') THEN 'bad' "
         f"WHEN array_contains(omitted, '{column}') THEN 'omitted' ELSE 'null' END"
     )
-    return f"struct('{column}' AS column_name, {outcome} AS outcome, string({column}) AS typed_value)"
+    value = f"string({column})"
+    return f"struct('{column}' AS column_name, {outcome} AS outcome, {value} AS typed_value)"
 
 
 def full_refresh(
@@ -128,12 +130,12 @@ def _draft_refresh(db: Registry, output: Release, load_time: datetime | None) ->
     records = materialize(with_load_time(parse_records(db.load_rows), load_time))
     faults = materialize(
         load_faults(records)
-        .groupBy("load_id", "row_id")
+        .groupBy(_RECORD)
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
     accepted = join_totals(records, faults.select("load_id").distinct(), "load_id", "left_anti")
     return output.draft(
-        {**split_tables(accepted), "refused_rows": db.load_rows.join(faults, ["load_id", "row_id"])},
+        {**split_tables(accepted), "refused_rows": db.load_rows.join(faults, _RECORD)},
         notes={"load_time": load_time.isoformat()},
     )
 
@@ -148,22 +150,25 @@ def salvage_load(spark: SparkSession, source: Source, output_dir: str | None = N
     """
     db = open_registry(spark, source)
     records = materialize(parse_records(db.load_rows))
-    carry = [*LOAD_SCOPE, "row_id"]
-    rejected = [records.where(F.isnotnull("fault")).selectExpr("row_id", "fault AS reason")]
-    kept = typed_only(records)
+    typed = typed_only(records)
+
+    def rejecting(rows: DataFrame, reason: str) -> DataFrame:
+        return materialize(rows.select("row_id", F.lit(reason).alias("reason")).distinct())
 
-    def without(rows: DataFrame, reason: str) -> DataFrame:
-        rejected.append(materialize(rows.select("row_id", F.lit(reason).alias("reason")).distinct()))
-        return typed_only(records).join(union_all(rejected[1:]), "row_id", "left_anti")
+    def without(rejections: list[DataFrame]) -> DataFrame:
+        return typed.join(union_all(rejections), "row_id", "left_anti")
 
-    kept = without(row_faults(kept, RULES, carry), "broken_rule")
-    sharing = shared_keys(kept, RULES, carry, LOAD_SCOPE, by="row_id")
-    kept = without(sharing.where("row_id > first"), "repeated_key")
+    rejected = [rejecting(row_faults(typed, RULES, _RECORD), "broken_rule")]
+    sharing = shared_keys(without(rejected), RULES, _RECORD, LOAD_SCOPE, by="row_id")
+    rejected.append(rejecting(sharing.where("row_id > first"), "repeated_key"))
     for foreign_keys in _parents_first():
-        kept = without(orphans(kept, foreign_keys, carry, LOAD_SCOPE), "orphan")
+        orphaned = orphans(without(rejected), foreign_keys, _RECORD, LOAD_SCOPE)
+        rejected.append(rejecting(orphaned, "orphan"))
 
+    untyped = records.where(F.isnotnull("fault")).selectExpr("row_id", "fault AS reason")
+    quarantine = db.load_rows.join(union_all([untyped, *rejected]), "row_id")
     release = latest_release(spark, output_dir).publish(
-        {**split_tables(kept), "quarantine": db.load_rows.join(union_all(rejected), "row_id")}
+        {**split_tables(without(rejected)), "quarantine": quarantine}
     )
     return release["quarantine"].drop("payload")
 

@@ -130,7 +130,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 
 def _least_labels(edges: DataFrame) -> DataFrame:
-    """Per node, the least hashed id that it reaches (``ahead``) and that reaches it (``behind``)."""
+    """Per node, the least hashed id that it reaches, ``ahead``, and that reaches it, ``behind``."""
     arcs = edges.selectExpr(
         "stack(2, true, src, dst, false, dst, src) AS (forward, node, neighbour)"
     )

@@ -115,7 +115,7 @@ def upsert(
         {
             "outcome": F.when(matched, UPDATED).otherwise(KEPT),
             "previous": F.when(matched, F.struct(*values)),
-            **{name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in values},
+            **{name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in values},
         }
     )
     merged = union_all([stored, inserted.withColumn("outcome", F.lit(INSERTED))])

@@ -37,7 +37,7 @@ def course_demand(db: Registry) -> DataFrame:
 
 
 def with_seats_left(db: Registry, offerings: DataFrame) -> DataFrame:
-    """Add ``enrolled_now``, the rows that hold a seat, and ``seats_left``, which can be negative."""
+    """Add ``enrolled_now``, the rows that hold a seat, and ``seats_left``, possibly negative."""
     counted = _with_row_count(db, offerings, db.enrollments.where(is_enrolled()), "enrolled_now")
     return counted.withColumn("seats_left", F.col("capacity") - F.col("enrolled_now"))
 

@@ -1,7 +1,8 @@
 -- Every declared field of every raw record, with its outcome and its typed value as text.
 WITH record AS (
     SELECT row_id, load_id, target_table AS table_name,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                THEN payload END AS body
     FROM load_rows
 ), field AS (
     SELECT row_id, load_id, table_name, column_name,

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import TIME_OF_DAY, json_members, strict_cast
 from rollbook.model.rules import DOMAIN, NOT_NULL, ROW, RULES, rules_of
-from rollbook.model.tables import RECORD_COLUMNS, STORED_TABLES, TIME_OF_DAY_COLUMNS
+from rollbook.model.tables import LOAD_SCOPE, RECORD_COLUMNS, STORED_TABLES, TIME_OF_DAY_COLUMNS
 from rollbook.operators.constraints import rule_name, violations
 from rollbook.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
 BAD_VALUE = "bad_value"
 
-# Every dump is a registry of its own: its ids mean nothing outside it.
-LOAD_SCOPE = ["load_id"]
-
 
 def parse_records(load_rows: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """Read each raw row as a record of its ``table_name``, optionally only those of `tables`.

@@ -61,21 +61,21 @@ def clashing_seats(db: Registry, seats: DataFrame) -> DataFrame:
 
 
 def fitting_alternatives(
-    db: Registry, leaving: DataFrame, seats: DataFrame, sections: DataFrame
+    db: Registry, leaving: DataFrame, seats: DataFrame, sections: DataFrame, *also_equal: str
 ) -> DataFrame:
     """For each seat in `leaving`, the sections of its course that the student could move to.
 
     An ``alternative_id`` has ``seats_left`` in `sections`, isn't among the student's `seats`, and
-    clashes with none of them apart from the one being left.
+    clashes with none of them apart from the one being left. It must also agree with the seat in
+    any columns named in `also_equal`.
     """
     held = seats.select(SEAT)
+    same = ["course_id", *also_equal]
     with_room = sections.where(F.col("seats_left") > 0).selectExpr(
-        "course_id", "offering_id AS alternative_id", "seats_left"
+        *same, "offering_id AS alternative_id", "seats_left"
     )
     already_held = held.withColumnRenamed("offering_id", "alternative_id")
-    options = leaving.join(with_room, "course_id").join(
-        already_held, already_held.columns, "left_anti"
-    )
+    options = leaving.join(with_room, same).join(already_held, already_held.columns, "left_anti")
     proposed = with_meetings(db, options.select(*SEAT, "alternative_id"), "alternative_id")
     unfit = (
         overlap_join(proposed, with_meetings(db, held), ["student_id", "day_of_week"])

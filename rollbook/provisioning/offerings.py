@@ -79,7 +79,9 @@ def round_robin_assign(spark: SparkSession, source: Source) -> DataFrame:
     return deal_to_instructors(db, queued).select(*offerings.columns, "position", "instructor_id")
 
 
-def expand_sessions(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def expand_sessions(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Publish a fresh timetable with two weekly meetings for every offering, and return it."""
     offerings = open_registry(spark, source).ids("course_offerings")
     sessions = standard_week(number_rows(offerings, ["offering_id"], "rank"), "rank")

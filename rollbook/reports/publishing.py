@@ -11,22 +11,11 @@ from rollbook.operators.numbering import number_within
 from rollbook.plans.terms import catalogued_offerings, reporting_term
 from rollbook.reports.term_reports import TERM_REPORTS
 from rollbook.session import run_together
+from rollbook.sources.csv_files import LOSSLESS_CSV
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Layout, latest_release
 from rollbook.sources.scratch import materialize
 
-# RFC 4180 quoting with nothing trimmed. A fixed line separator stops the reader from rewriting
-# line breaks inside a value. Such files can't be split for reading, so their length is limited.
-LOSSLESS_CSV = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "1000000",
-}
-
 _OFFERING_LABELS = ["offering_id", "term_id", "term", "course_code"]
 _ROSTER_COLUMNS = (
     "enrollment_id",

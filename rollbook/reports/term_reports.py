@@ -23,7 +23,7 @@ from rollbook.operators.skew import repeat_rows
 from rollbook.plans.coursework import enrollments_in, unmet_prerequisites, with_seats_left
 from rollbook.plans.meetings import clashing_meetings, held_seats
 from rollbook.plans.terms import term_offerings, term_timetable
-from rollbook.sources.registry import Source, open_registry
+from rollbook.sources.registry import Source, open_registries
 
 # The report column that counts each letter grade.
 BAND_COLUMNS = {"A": "a_90_100", "B": "b_80_89", "C": "c_70_79", "D": "d_60_69", "F": "f_below_60"}
@@ -31,13 +31,15 @@ BAND_COLUMNS = {"A": "a_90_100", "B": "b_80_89", "C": "c_70_79", "D": "d_60_69",
 _CONTACT = ("student_id", "first_name", "last_name", "email")
 
 
-def enrollment_ranking(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def enrollment_ranking(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """Rank the term's courses by enrollments, split by status.
 
     A course's offerings merge, and an offered course that nobody takes shows zeros. The total
     counts every row, so it exceeds the three status counts where statuses are missing or invalid.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     counts = {
         "total_enrollments": F.count("*"),
         "currently_enrolled": F.count_if(is_enrolled()),
@@ -65,7 +67,7 @@ def instructor_workload(
 
     Rows are by name, so namesakes merge. Credits count once per offering.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     sessions = db.sessions.groupBy(db.key("offering_id")).agg(F.count("*").alias("sessions"))
     return (
         term_offerings(db, term_id)
@@ -86,7 +88,7 @@ def grade_distribution(
     spark: SparkSession, source: Source, term_id: int | None = None, pass_mark: float = PASS_MARK
 ) -> DataFrame:
     """Give each course's pass rate, five grade bands and mean grade over its graded completions."""
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     per_course = (
         enrollments_in(db, term_offerings(db, term_id), is_graded())
         .withColumn("letter", letter_grade(F.col("final_grade")))
@@ -114,7 +116,7 @@ def prerequisite_violations(
     A pass in any term counts, this one included, and outweighs any failures. Each enrollment row
     is reported, so a student in two sections of a course appears twice.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     takers = enrollments_in(db, term_offerings(db, term_id), is_active())
     courses = ("enrolled_course", "enrolled_course_title", "missing_prereq", "missing_prereq_title")
     return (
@@ -125,13 +127,15 @@ def prerequisite_violations(
     )
 
 
-def schedule_conflicts(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def schedule_conflicts(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """Find the overlapping meetings in each enrolled student's week.
 
     Back-to-back meetings don't clash, nor do those of one offering. Side 1 is the offering with
     the lower id. Repeated enrollments or sessions repeat the row.
     """
-    db = term_timetable(open_registry(spark, source), term_id)
+    db = term_timetable(open_registries(spark, source), term_id)
     seats = held_seats(db, db.offerings, "term", "course_id")
     clashes = clashing_meetings(db, seats).join(db.students, db.key("student_id"))
     for side in (1, 2):
@@ -168,7 +172,7 @@ def capacity_status(
 
     An offering whose course or instructor is missing is left out.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     return (
         with_seats_left(db, term_offerings(db, term_id))
         .join(db.courses, db.key("course_id"))

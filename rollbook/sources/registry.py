@@ -6,10 +6,12 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.model.tables import TABLES
+from rollbook.model.tables import LOAD_SCOPE, STORED_TABLES, TABLES
 from rollbook.session import apply_scale_settings
 from rollbook.sources import filesystem
+from rollbook.sources.csv_files import read_csv_table
 from rollbook.sources.releases import Release, latest_release
 
 
@@ -20,8 +22,8 @@ def _table(name: str) -> property:
 class Registry:
     """The stored tables and raw inputs, given as DataFrames or found in a folder.
 
-    A table is looked for among `frames`, then in `release`, then as ``<name>.parquet`` in the
-    release's folder.
+    A table is looked for among `frames`, then in `release`, then as ``<name>.parquet`` or
+    ``<name>.csv`` in the release's folder.
 
     Attributes:
         scope: Extra columns, present in every stored table, that separate independent registries
@@ -53,37 +55,47 @@ class Registry:
         self.scope = list(scope)
 
     def __contains__(self, name: str) -> bool:
-        if name in self._given or self.release is None:
-            return name in self._given
-        return filesystem.exists(self.release.spark, self.paths(name)[0])
+        return name in self._given or bool(self._find(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            paths = self.paths(name)
-            self._opened[name] = self.release.spark.read.schema(TABLES[name].ddl).parquet(*paths)
+            self._opened[name] = self._read(name, declared=not self.scope)
         return self._opened[name]
 
-    def paths(self, name: str) -> list[str]:
-        """Where a table's files lie."""
-        if self.release is None:
-            raise KeyError(f"the registry has no folder to find {name!r} in")
-        if name in self.release:
-            return self.release.paths(name)
-        return [f"{self.release.folder}/{name}.parquet"]
-
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, whatever is declared."""
-        if name in self._given:
-            return self._given[name]
-        paths = self.paths(name)
-        return self.release.spark.read.parquet(*paths)
+        return self._given[name] if name in self._given else self._read(name, declared=False)
+
+    def paths(self, name: str) -> list[str]:
+        """Where a table's files lie.
+
+        Raises:
+            FileNotFoundError: If the registry's folder has no such table.
+        """
+        if paths := self._find(name):
+            return paths
+        folder = self.release.folder if self.release else "a registry without a folder"
+        raise FileNotFoundError(f"no table {name} in {folder}")
 
     def with_tables(self, **frames: DataFrame) -> Registry:
         """A registry in which `frames` stand in for the tables of their names."""
         return Registry(self._given | frames, self.release, self.scope)
 
+    def within(self, *values: object) -> Registry:
+        """The single registry whose scope columns have these values, such as one college's load."""
+        tables = {name: self[name] for name in STORED_TABLES}
+        for column, value in zip(self.scope, values, strict=True):
+            tables = {n: t.where(F.col(column) == value).drop(column) for n, t in tables.items()}
+        return Registry(self._given | tables, self.release)
+
+    def create_views(self) -> None:
+        """Make each table that is present available to ``spark.sql`` under its own name."""
+        for name in TABLES:
+            if name in self:
+                self[name].createOrReplaceTempView(name)
+
     def key(self, *columns: str) -> list[str]:
         """The columns to join or group by, so that rows of different scopes never meet."""
         return [*self.scope, *columns]
@@ -109,13 +121,43 @@ class Registry:
             if name in self._given or name not in output or self.paths(name) != output.paths(name)
         }
 
+    def _find(self, name: str) -> list[str]:
+        if self.release is None:
+            return []
+        if name in self.release:
+            return self.release.paths(name)
+        candidates = (f"{self.release.folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+        return next(([p] for p in candidates if filesystem.exists(self.release.spark, p)), [])
+
+    def _read(self, name: str, declared: bool) -> DataFrame:
+        paths = self.paths(name)
+        spark = self.release.spark
+        if paths[0].endswith(".csv"):
+            return read_csv_table(spark, paths[0], TABLES[name])
+        reader = spark.read.schema(TABLES[name].ddl) if declared else spark.read
+        return reader.parquet(*paths)
+
 
 Source = str | os.PathLike | Registry
 
 
-def open_registry(spark: SparkSession, source: Source) -> Registry:
-    """The registry in a folder of Parquet tables or of published releases, or the one given."""
+def open_registries(spark: SparkSession, source: Source) -> Registry:
+    """Open a folder that may hold several loads side by side, as a refresh from dumps leaves it."""
     apply_scale_settings(spark)
     if isinstance(source, Registry):
         return source
-    return Registry(release=latest_release(spark, os.fspath(source)))
+    release = latest_release(spark, os.fspath(source))
+    per_load = "terms" in release and set(LOAD_SCOPE) <= set(release["terms"].columns)
+    return Registry(release=release, scope=LOAD_SCOPE if per_load else ())
+
+
+def open_registry(spark: SparkSession, source: Source) -> Registry:
+    """Open the one registry in a folder of table files or of published releases.
+
+    Raises:
+        ValueError: If the source holds several registries, whose ids would get mixed up.
+    """
+    registry = open_registries(spark, source)
+    if registry.scope:
+        raise ValueError(f"these tables hold a registry per {registry.scope}; use Registry.within")
+    return registry

@@ -46,7 +46,7 @@ def stream_hourly_activity(
 def stream_registration_visits(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
 ) -> DataFrame:
-    """Group each student's registrations and drops into visits, ended by over half an hour of quiet.
+    """Group each student's registrations and drops into visits, split by half an hour of quiet.
 
     No visit is ever closed: each batch is merged with its students' published visits, so a late
     change can extend a visit or join two into one.
@@ -100,7 +100,10 @@ def stream_quick_drops(
     """
     deliveries = feed.deliveries(spark, source).dropna(subset=SEAT)
     registrations = once_each(deliveries.where(is_enrolled())).selectExpr(
-        *SEAT, "change_id AS enroll_change_id", "changed_at AS enrolled_at", "date(changed_at) AS day"
+        *SEAT,
+        "change_id AS enroll_change_id",
+        "changed_at AS enrolled_at",
+        "date(changed_at) AS day",
     )
     drops = once_each(deliveries.where(is_dropped())).selectExpr(
         *SEAT,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.model.tables import RAW_INPUTS
 from rollbook.sources.registry import Source, open_registry
-from rollbook.sources.releases import Release
+from rollbook.sources.releases import Release, latest_release
 from rollbook.sources.scratch import staged
 
 _CHANGES = RAW_INPUTS["enrollment_changes"]
@@ -68,15 +68,16 @@ class Feed:
         batch is a written copy: reading it twice is cheap, and its joins are planned adaptively.
         """
         spark, note = output.spark, f"{name}_batch"
-        release = output
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            nonlocal release
+            # Even a skipped batch is computed, because that is what saves the stream's own state.
             with staged(spark, batch) as copy:
-                if number > release.notes.get(note, -1):
-                    release = apply(release, copy).publish(notes={note: number})
+                newest = latest_release(spark, output.folder)
+                if number > newest.notes.get(note, -1):
+                    apply(newest, copy).publish(notes={note: number})
 
         self._run(rows.writeStream.outputMode(mode).foreachBatch(on_batch), output, name)
+        release = latest_release(spark, output.folder)
         if name not in release:
             release = apply(release, spark.createDataFrame([], rows.schema)).commit()
         return release

@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, changed_at - lag(changed_at) OVER (PARTITION BY student_id ORDER BY changed_at) AS quiet
+    SELECT *,
+           changed_at - lag(changed_at) OVER (PARTITION BY student_id ORDER BY changed_at) AS quiet
     FROM (SELECT DISTINCT * FROM enrollment_changes)
     WHERE student_id IS NOT NULL AND status IN ('enrolled', 'dropped')
 ), numbered AS (

@@ -13,7 +13,7 @@ from rollbook.operators.skew import hot_values, salted_lookup
 from rollbook.plans.feed import EVENT_ORDER, newest_per_seat, valid_changes, with_reasons
 from rollbook.plans.meetings import held_seats
 from rollbook.plans.terms import term_offerings
-from rollbook.sources.registry import Source, open_registry
+from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Release, latest_release
 from rollbook.sources.scratch import staged
 from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
@@ -22,6 +22,7 @@ from rollbook.streaming.keyed_table import KeyedTable
 CURRENT_ENROLLMENTS = KeyedTable("current_enrollments", SEAT, newest_by=EVENT_ORDER)
 _SEAT_STATES = KeyedTable("seat_states", SEAT, newest_by=EVENT_ORDER)
 
+_EVENT = ("change_id", "changed_at")
 # A stored row has no event. Nulls sort first, so any change supersedes it.
 _NO_EVENT = ("bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
 _CHANGES_PER_FILE = 250_000
@@ -63,18 +64,19 @@ def stream_upsert_enrollments(
     changes go to ``invalid_changes``.
     """
     columns = [*SEAT, "status", "final_grade"]
+    output = latest_release(spark, output_dir)
+    if CURRENT_ENROLLMENTS.name not in output:
+        seats = open_registry(spark, source).enrollments.dropna(subset=SEAT)
+        stored = last_per_key(seats, SEAT, ["enrollment_id"]).selectExpr(*columns, *_NO_EVENT)
+        output = CURRENT_ENROLLMENTS.upsert(output, stored).commit()
 
     def apply(release: Release, batch: DataFrame) -> Release:
-        db = open_registry(spark, source)
-        if CURRENT_ENROLLMENTS.name not in release:
-            stored = last_per_key(db.enrollments.dropna(subset=SEAT), SEAT, ["enrollment_id"])
-            release = CURRENT_ENROLLMENTS.upsert(release, stored.selectExpr(*columns, *_NO_EVENT))
-        newest = newest_per_seat(valid_changes(db, batch)).select(*columns, "change_id", "changed_at")
-        invalid = with_reasons(db, batch).dropna(subset="reasons")
-        return CURRENT_ENROLLMENTS.upsert(release, newest).draft(append={"invalid_changes": invalid})
+        judged = with_reasons(open_registry(spark, source), batch)
+        newest = newest_per_seat(judged.where(F.isnull("reasons"))).select(*columns, *_EVENT)
+        draft = release.draft(append={"invalid_changes": judged.where(F.isnotnull("reasons"))})
+        return CURRENT_ENROLLMENTS.upsert(draft, newest)
 
     changes = once_each(feed.deliveries(spark, source))
-    output = latest_release(spark, output_dir)
     release = feed.publish_batches(changes, output, CURRENT_ENROLLMENTS.name, apply)
     return CURRENT_ENROLLMENTS.read(release)
 
@@ -87,37 +89,43 @@ def stream_capacity_status(
     Counts start from the stored enrollments, one seat per existing student. Each batch adjusts
     them by the seats whose newest event it changes, so repeats and stale changes do nothing.
     """
+    output = latest_release(spark, output_dir)
+    if "seat_counts" not in output:
+        output = _opening_counts(open_registry(spark, source), output).commit()
 
     def apply(release: Release, batch: DataFrame) -> Release:
-        db = open_registry(spark, source)
-        if "seat_counts" in release:
-            counts = release["seat_counts"]
-        else:
-            offerings = term_offerings(db)
-            stored = held_seats(db, offerings).selectExpr(*SEAT, f"'{ENROLLED}' AS status", *_NO_EVENT)
-            release = _SEAT_STATES.upsert(release, stored)
-            counts = _adjusted(
-                offerings.withColumn("enrolled_now", F.lit(0)),
-                _SEAT_STATES.read(release).withColumn("gained", F.lit(1)),
-            )
-        newest = newest_per_seat(valid_changes(db, batch).join(counts, "offering_id", "left_semi"))
-        before = _SEAT_STATES.read(release, among=batch.select(SEAT)).select(
-            *SEAT, F.struct(*EVENT_ORDER).alias("last_event"), is_enrolled().alias("held")
-        )
-        moves = (
-            newest.join(before, SEAT, "left")
-            .where(F.isnull("last_event") | (F.struct(*EVENT_ORDER) > F.col("last_event")))
-            .withColumn("gained", is_enrolled().cast("int") - or_zero(F.col("held").cast("int")))
-        )
-        with staged(spark, moves) as moves:
-            states = moves.select(*SEAT, "status", "change_id", "changed_at")
-            return _SEAT_STATES.upsert(release, states).draft({"seat_counts": _adjusted(counts, moves)})
+        return _count_changes(release, valid_changes(open_registry(spark, source), batch))
 
-    output = latest_release(spark, output_dir)
     release = feed.publish_batches(feed.deliveries(spark, source), output, "seat_counts", apply)
     return release["seat_counts"]
 
 
+def _opening_counts(db: Registry, release: Release) -> Release:
+    offerings = term_offerings(db)
+    stored = held_seats(db, offerings).selectExpr(*SEAT, f"'{ENROLLED}' AS status", *_NO_EVENT)
+    seeded = _SEAT_STATES.upsert(release, stored)
+    arrivals = _SEAT_STATES.read(seeded).withColumn("gained", F.lit(1))
+    counts = _adjusted(offerings.withColumn("enrolled_now", F.lit(0)), arrivals)
+    return seeded.draft({"seat_counts": counts})
+
+
+def _count_changes(release: Release, changes: DataFrame) -> Release:
+    counts = release["seat_counts"]
+    before = _SEAT_STATES.read(release, among=changes.select(SEAT)).select(
+        *SEAT, F.struct(*EVENT_ORDER).alias("last_event"), is_enrolled().cast("int").alias("held")
+    )
+    fresh = (
+        newest_per_seat(changes)
+        .join(counts, "offering_id", "left_semi")
+        .join(before, SEAT, "left")
+        .where(F.isnull("last_event") | (F.struct(*EVENT_ORDER) > F.col("last_event")))
+        .withColumn("gained", is_enrolled().cast("int") - or_zero("held"))
+    )
+    with staged(release.spark, fresh) as moves:
+        updated = _SEAT_STATES.upsert(release, moves.select(*SEAT, "status", *_EVENT))
+        return updated.draft({"seat_counts": _adjusted(counts, moves)})
+
+
 def _adjusted(counts: DataFrame, moves: DataFrame) -> DataFrame:
     """Add the seats ``gained`` in `moves` to each offering's count, and label it afresh."""
     gains = moves.groupBy("offering_id").agg(F.sum("gained").alias("gained"))

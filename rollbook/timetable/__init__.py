@@ -2,7 +2,8 @@
 
 from rollbook.timetable.clashes import conflict_hotspots, exam_slots, instructor_conflicts
 from rollbook.timetable.occupancy import student_weekly_load, weekly_occupancy
-from rollbook.timetable.sections import alternative_sections, resection_students, waitlist_positions
+from rollbook.timetable.resectioning import resection_students
+from rollbook.timetable.sections import alternative_sections, waitlist_positions
 
 __all__ = [
     "alternative_sections",

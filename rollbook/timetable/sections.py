@@ -1,32 +1,28 @@
-"""Who sits where when sections are overfull or clash: waitlists, suggestions and moves."""
+"""What to tell students whose section is overfull or clashes: their place in line, and options."""
 
-from functools import partial
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import or_zero
 from rollbook.model.tables import SEAT
-from rollbook.operators.frames import union_all
-from rollbook.operators.merge import last_per_key
 from rollbook.operators.numbering import number_within
 from rollbook.operators.skew import join_totals
 from rollbook.plans.coursework import with_seats_left
 from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats
 from rollbook.plans.terms import term_offerings, term_timetable
-from rollbook.session import run_together
-from rollbook.sources.registry import Registry, Source, open_registry
+from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
 
 
-def waitlist_positions(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
+def waitlist_positions(
+    spark: SparkSession, source: Source, term_id: int | None = None
+) -> DataFrame:
     """Turn over-capacity enrollment into first-come waitlists.
 
     Students queue by their first enrollment id, and those beyond the capacity are listed.
     """
     db = open_registry(spark, source)
-    seats = held_seats(db, term_offerings(db, term_id).withColumn("room", _room()), "room")
+    offerings = term_offerings(db, term_id).withColumn("room", F.greatest("capacity", F.lit(0)))
+    seats = materialize(held_seats(db, offerings, "room"))
     overfull = (
         seats.groupBy("offering_id")
         .agg((F.count("*") - F.max("room")).alias("waitlist_length"))
@@ -52,100 +48,3 @@ def alternative_sections(
     leaving = materialize(seats.join(clashing_seats(db, seats), SEAT, "left_semi"))
     options = fitting_alternatives(db, leaving, seats, with_seats_left(db, db.offerings))
     return options.select("student_id", "offering_id", "alternative_id", "seats_left")
-
-
-def resection_students(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
-    """Plan moves between sections of a course that remove clashes and relieve overfull sections.
-
-    A student moves only to a section with a free seat that fits their week, and only if that ends
-    a clash or frees a seat in an overfull section. So every move does good and none does harm. The
-    plan is built in steps, each using the seats and hours that the last one freed, until no such
-    move is left. A seat is one existing student with status ``enrolled``, however many rows say so.
-
-    Returns the moves with their ``reason``, to be carried out in the order of ``step``.
-    """
-    db = term_timetable(open_registry(spark, source), term_id)
-    db = db.with_tables(schedule_sessions=materialize(db.sessions))
-    seats = materialize(held_seats(db, db.offerings, "course_id").select(*SEAT, "course_id"))
-    sections = _after(
-        db.offerings.select("offering_id", "course_id", _room().alias("seats_left")),
-        seats.selectExpr("offering_id", "1 AS arrivals"),
-    )
-    granted: list[DataFrame] = []
-    for step in count(1):
-        troubled = _troubled_seats(db, seats, sections)
-        moves = _best_moves(db, troubled, seats, sections, step)
-        if moves.isEmpty():
-            break
-        granted.append(materialize(_within_seats(moves)))
-        # No move causes trouble, so students without any need never be looked at again.
-        moved = (
-            seats.join(troubled, "student_id", "left_semi")
-            .join(granted[-1].select(*SEAT, "alternative_id"), SEAT, "left")
-            .withColumn("offering_id", F.coalesce("alternative_id", "offering_id"))
-            .select(seats.columns)
-        )
-        traffic = granted[-1].selectExpr(
-            "stack(2, alternative_id, 1, offering_id, -1) AS (offering_id, arrivals)"
-        )
-        seats, sections = run_together(
-            spark, [partial(materialize, moved), partial(_after, sections, traffic)]
-        )
-    return union_all([*granted, moves]).selectExpr(
-        "step",
-        "student_id",
-        "course_id",
-        "offering_id AS from_offering_id",
-        "alternative_id AS to_offering_id",
-        "IF(clashes > 0, 'clash', 'overfull') AS reason",
-    )
-
-
-def _after(sections: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The sections with their ``seats_left`` lowered by the ``arrivals`` in `traffic`."""
-    net = traffic.groupBy("offering_id").agg(F.sum("arrivals").alias("arrivals"))
-    return materialize(
-        sections.join(net, "offering_id", "left")
-        .withColumn("seats_left", F.col("seats_left") - or_zero("arrivals"))
-        .drop("arrivals")
-    )
-
-
-def _troubled_seats(db: Registry, seats: DataFrame, sections: DataFrame) -> DataFrame:
-    """The seats that have ``clashes``, or whose section has an ``excess`` of students."""
-    overfull = sections.where("seats_left < 0").selectExpr("offering_id", "-seats_left AS excess")
-    return materialize(
-        seats.join(overfull, "offering_id", "left")
-        .join(clashing_seats(db, seats), SEAT, "left")
-        .dropna("all", subset=["excess", "clashes"])
-        .fillna(0, ["excess", "clashes"])
-    )
-
-
-def _best_moves(
-    db: Registry, troubled: DataFrame, seats: DataFrame, sections: DataFrame, step: int
-) -> DataFrame:
-    """Each student's best move. One per student, so that no two moves can clash with each other."""
-    options = fitting_alternatives(db, troubled, seats, sections).withColumns(
-        {
-            "step": F.lit(step),
-            "gain": F.col("clashes") + (F.col("excess") > 0).cast("int"),
-            "lot": F.xxhash64(*SEAT, "alternative_id", F.lit(step)),
-        }
-    )
-    return materialize(last_per_key(options, ["student_id"], ["gain", "lot"]))
-
-
-def _within_seats(moves: DataFrame) -> DataFrame:
-    """Grant moves, best first, while their target has seats and leaving still does some good."""
-    best_first = [F.desc("gain"), "lot", "student_id"]
-    needed = number_within(moves, ["offering_id"], best_first, "departure").where(
-        "clashes > 0 OR departure <= excess"
-    )
-    arriving = number_within(needed, ["alternative_id"], best_first, "arrival")
-    return arriving.where("arrival <= seats_left")
-
-
-def _room() -> Column:
-    """An offering's seats, with a negative capacity read as none."""
-    return F.greatest("capacity", F.lit(0))

@@ -14,8 +14,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 TEXTS = [
     *("", " ", "Ann", "ann", " Ann ", "NULL", "null", "*", "#", "\\N", "a\\", '\\"', '"', '""'),
-    *("O'Neil, Jr.", 'the "Kid"', "two\nlines", "two\r\nlines", "tail\r", "\ttab", "﻿mark"),
-    *("Zoë", "Zoë", "Иван", "￮", "\U0001f600", "a/b=c%20"),
+    *("O'Neil, Jr.", 'the "Kid"', "two\nlines", "two\r\nlines", "tail\r", "\ttab", "\ufeffmark"),
+    *("Zoë", "Zoe\u0308", "Иван", "\uffee", "\U0001f600", "a/b=c%20"),
 ]
 STATUSES = ["enrolled"] * 8 + ["completed"] * 8 + ["dropped"] * 3 + [None, "", "Enrolled", "done "]
 GRADES = [None, None, "-999.99", "-0.01", "0", "45.5", "59.99", "60", "70", "89.99", "90", "999.99"]
@@ -35,14 +35,14 @@ _SOUND_VALUES = {
 }
 _DOUBTFUL_VALUES = [
     *(None, "", " ", "x", 0, 1, 2, "002", -1, 11, 99, True, "1.0", "1e1", "1 1", "\t1", "1\n"),
-    *("١", 2**31, 2**63, "999.995", "999.994", ".5", "5.", "2023-02-29", "2024-2-1"),
+    *("\u0661", 2**31, 2**63, "999.995", "999.994", ".5", "5.", "2023-02-29", "2024-2-1"),
     *("2020-01-01", "24:01", "9:00", "10:60", "2024-01-01T10:00:00", "2024-01-01 24:00:00"),
 ]
-_BROKEN_PAYLOADS = [None, "", "null", "[]", '[{"term_id": 1}]', '{"a": ', "{} x", "{}{}", "{'a': 1}"]
+_BROKEN_PAYLOADS = [None, "", "null", "[]", '[{"term_id":1}]', '{"a": ', "{} x", "{}{}", "{'a': 1}"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all twelve tables. Ids are unique and required columns filled; nothing else holds."""
+    """Rows for all twelve tables. Ids are unique and required columns filled, but no more."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -57,7 +57,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return datetime(2025, 3, 1) + timedelta(day, minutes=pick([0, 0, 15, 30, 61, 1439]))
 
     students, instructors, courses, terms, offerings = map(new_ids, (24, 6, 14, 5, 48))
-    codes = [*(f"{pick(['CS', 'cs', 'MATH', ''])}{n}" for n in range(11)), "", "￮", "\U0001f600"]
+    codes = [f"{pick(['CS', 'cs', 'MATH', ''])}{n}" for n in range(11)]
+    codes += ["", "\uffee", "\U0001f600"]
     term_names = rng.sample(TEXTS, len(terms))
     starts = [date(2025, 3, 1) - timedelta(days) for days in (0, 0, 30, 200, 400)]
     busy_terms = [*terms, *[max(terms[:2])] * 4]
@@ -78,7 +79,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     deletable = (students, offerings, courses, instructors, terms)
     requests = [
-        (n, *(some(ids) if rng.random() < 0.5 else None for ids in deletable), moment(), pick(TEXTS))
+        (n, *(some(ids) if rng.random() < 0.5 else None for ids in deletable))
+        + (moment(), pick(TEXTS))
         for n in new_ids(16)
     ]
     edges = {(some(courses) or 0, some(courses) or 0) for _ in range(18)}

@@ -19,7 +19,8 @@ def test_options_reach_the_job(spark, small, output, capsys):
 
 
 def test_a_result_can_be_saved(spark, small, output):
-    main(["approx_grade_quantiles", small, "--percents", "1", "99", "--save", output, "--format", "csv"])
+    saving = ["--save", output, "--format", "csv"]
+    main(["approx_grade_quantiles", small, "--percents", "1", "99", *saving])
     assert {row.pct for row in spark.read.csv(output, header=True).collect()} == {"1", "99"}
 
 

@@ -14,7 +14,8 @@ GRADED = "status = 'completed' AND final_grade IS NOT NULL"
 
 def test_distinct_students_are_within_five_percent(spark, medium, output):
     periods = defaultdict(list)
-    sql = f"""SELECT name, year(start_date)::TEXT, student_id FROM {OFFERED} JOIN terms USING (term_id)
+    sql = f"""SELECT name, year(start_date)::TEXT, student_id
+              FROM {OFFERED} JOIN terms USING (term_id)
               WHERE {ACTIVE} AND student_id IS NOT NULL"""
     for term, year, student in rows_of(run_sql(medium, sql)):
         for period in (("term", term), ("year", year), ("all", "*")):

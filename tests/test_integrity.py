@@ -41,7 +41,8 @@ def test_merging_twice_changes_nothing_more(spark, awkward, output):
     removed = integrity.merge_duplicate_students(spark, awkward, output).where("action = 'removed'")
     before, once = open_registry(spark, awkward), open_registry(spark, output)
     assert once.enrollments.count() == before.enrollments.count() - removed.count()
-    assert once.students.count() == before.students.count() - once.release["merged_students"].count()
+    merged = once.release["merged_students"]
+    assert once.students.count() == before.students.count() - merged.count()
 
     assert integrity.merge_duplicate_students(spark, output, output).isEmpty()
     twice = open_registry(spark, output)

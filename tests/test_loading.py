@@ -8,7 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from rollbook import Release, latest_release, loading, open_registry, provisioning, reports
+from rollbook import (
+    Release,
+    latest_release,
+    loading,
+    open_registries,
+    open_registry,
+    provisioning,
+    reports,
+)
 from rollbook.model.rules import RULES
 from rollbook.model.tables import SEAT, STORED_TABLES
 from rollbook.operators.constraints import IntegrityError, violations
@@ -25,7 +33,9 @@ def student_record(number, **extra):
 
 def test_rebuild_restores_declared_schemas_and_refuses_a_missing_column(spark, awkward, output):
     db = open_registry(spark, awkward)
-    loose = db.courses.selectExpr("title", "bigint(credits) credits", "course_code", "course_id", "1")
+    loose = db.courses.selectExpr(
+        "title", "bigint(credits) AS credits", "course_code", "course_id", "1 AS extra"
+    )
     loading.rebuild_tables(spark, db.with_tables(courses=loose), output)
     with pytest.raises(ValueError, match="students lacks declared columns: email"):
         loading.rebuild_tables(spark, db.with_tables(students=db.students.drop("email")), output)
@@ -66,11 +76,17 @@ def test_tables_and_reports_of_a_refresh_appear_together(spark, awkward, output)
     folders = {path.name for path in Path(*release.paths("enrollment_ranking")).glob("load_id=*")}
     assert folders == {f"load_id={row.load_id}" for row in ranking.collect()} != set()
 
+    assert_same_rows(reports.enrollment_ranking(spark, output), ranking)
+    one_college = reports.enrollment_ranking(spark, open_registries(spark, output).within(1))
+    assert_same_rows(one_college, ranking.where("load_id = 1").drop("load_id"))
+    with pytest.raises(ValueError, match="a registry per"):
+        provisioning.offering_catalog(spark, output)
+
 
 def test_salvaged_rows_break_no_rule_and_none_is_lost(spark, awkward, output):
     rejected = loading.salvage_load(spark, awkward, output)
     release = latest_release(spark, output)
-    kept = union_all(release[name].selectExpr("*", f"'{name}' table_name") for name in STORED_TABLES)
+    kept = union_all(release[t].selectExpr("*", f"'{t}' AS table_name") for t in STORED_TABLES)
     assert violations(kept, RULES, "table_name", ["load_id"]).isEmpty()
     raw = open_registry(spark, awkward).load_rows
     assert kept.count() + rejected.count() == raw.count()

@@ -128,7 +128,8 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, rng):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if 5 * len(a & b) >= 2 * len(a | b)
     }
-    found = sorted_rows(similar_sets(spark.createDataFrame(rows * 2, "o int, m int"), "o", "m", 0.4))
+    frame = spark.createDataFrame(rows * 2, "owner int, member int")
+    found = sorted_rows(similar_sets(frame, "owner", "member", 0.4))
     assert len(set(found)) == len(found) >= 0.97 * len(expected)
     assert set(found) <= expected
 
@@ -143,7 +144,8 @@ def test_insert_skips_conflicts_but_a_null_key_never_conflicts(spark):
 
 
 def test_upsert_keeps_ids_overwrites_with_null_and_refuses_repeated_keys(spark):
-    target = spark.createDataFrame([(4, "a", 1), (5, "a", 2), (7, "b", 3)], "id long, k string, v int")
+    stored = [(4, "a", 1), (5, "a", 2), (7, "b", 3)]
+    target = spark.createDataFrame(stored, "id bigint, k string, v int")
     batch = spark.createDataFrame([("a", None), ("c", 8), (None, 1), (None, 2)], "k string, v int")
     merged = upsert(target, batch, ["k"], ["v"], "id", ["k", "v"])
     assert sorted_rows(merged.selectExpr("id", "k", "v", "outcome", "previous.v AS old")) == [

@@ -25,11 +25,16 @@ ACCEPTED = {
     TIME_OF_DAY: {"00:00": "0", "09:30:15": "34215", "24:00": "86400", " 24:00:00 ": "86400"},
 }
 REFUSED = {
-    "int": ["", " ", "1.0", "1e1", "2147483648", "\t1", "1\n", "1 1", "١", "--1", "0x1"],
+    "int": ["", " ", "1.0", "1e1", "2147483648", "\t1", "1\n", "1 1", "\u0661", "--1", "0x1"],
     "bigint": ["9223372036854775808", "1L"],
     GRADE: ["999.995", "-1000", ".5", "5.", "71,5", "1e1", "NaN", "9" * 60],
     "date": ["2023-02-29", "2024-2-1", "0000-01-01", "2024-01-01 00:00:00", "2024-13-01", "today"],
-    "timestamp_ntz": ["2024-01-01", "2024-01-01T10:00:00", "2024-01-01 24:00:00", "2024-02-30 01:00:00"],
+    "timestamp_ntz": [
+        "2024-01-01",
+        "2024-01-01T10:00:00",
+        "2024-01-01 24:00:00",
+        "2024-02-30 01:00:00",
+    ],
     TIME_OF_DAY: ["9:00", "24:01", "24:00:01", "10:60", "10:00:60", "36000", "10:00:00.5"],
 }
 
@@ -52,7 +57,7 @@ def test_only_one_standard_json_object_is_readable(spark):
         *(None, "", " ", "null", "7", '"text"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x'),
         *('{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{},{"end": 0}]', '{"a": 1},'),
         *("{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": 1,}'),
-        *('{"a": 01.5}', '{"a": "raw\nbreak"}', '{"a": 1 /* note */}', '{"a": "\\x"}', "﻿{}"),
+        *('{"a": 01.5}', '{"a": "raw\nbreak"}', '{"a": 1 /* note */}', '{"a": "\\x"}', "\ufeff{}"),
     ]
     assert members_of(spark, payloads) == [None] * len(payloads)
 

@@ -25,7 +25,7 @@ SEATS = f"""enrollments JOIN students USING (student_id) JOIN course_offerings U
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_exam_slots_are_clash_free_and_as_early_as_possible(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    offered = f"SELECT course_id FROM course_offerings JOIN courses USING (course_id) WHERE {LATEST}"
+    offered = f"SELECT course_id FROM course_offerings NATURAL JOIN courses WHERE {LATEST}"
     neighbours = {course: set() for (course,) in rows_of(run_sql(folder, offered))}
     taken = f"SELECT list(course_id) FROM {SEATS} GROUP BY student_id"
     for (sitting,) in rows_of(run_sql(folder, taken)):
@@ -58,7 +58,8 @@ class Campus:
         self.meetings, self.held = defaultdict(list), defaultdict(set)
         for _, section, *meeting in rows_of(run_sql(folder, "FROM schedule_sessions")):
             self.meetings[section].append(meeting)
-        for seat in rows_of(run_sql(folder, f"SELECT DISTINCT student_id, offering_id FROM {SEATS}")):
+        seats = run_sql(folder, f"SELECT DISTINCT student_id, offering_id FROM {SEATS}")
+        for seat in rows_of(seats):
             self.take(*seat)
 
     def take(self, student, section):

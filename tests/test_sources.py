@@ -1,14 +1,16 @@
-"""Publishing releases, and where intermediate results go."""
+"""Reading registries, publishing releases, and where intermediate results go."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from rollbook import latest_release
+from rollbook import latest_release, open_registry
 from rollbook.sources.scratch import materialize, shared_folder, staged
-from tests.support import sorted_rows
+from tests.support import TERMS, sorted_rows
 
 
 def test_tables_are_replaced_appended_or_carried_over(spark, output):
@@ -54,6 +56,36 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert {file.exists() for file in passing} == {False}
 
 
+def test_a_database_export_in_csv_reads_with_declared_types(spark, tmp_path):
+    (tmp_path / "students.csv").write_text(
+        "student_id,first_name,last_name,email,created_at\n"
+        '1,"","O""Neil,\nJr.", a@x ,2024-03-10 02:30:00.25\n'
+        "2,\\N,NULL,b@x,\n"
+    )
+    sessions = "session_id,offering_id,day_of_week,start_time,end_time\n1,,2,09:30:00,24:00:00\n"
+    (tmp_path / "schedule_sessions.csv").write_text(sessions)
+    (tmp_path / "course_prerequisites.csv").write_text("course_id,prereq_course_id\n1,two\n")
+    (tmp_path / "instructors.csv").write_text("instructor_id,email,full_name\n1,a@x,Kim\n")
+
+    db = open_registry(spark, tmp_path)
+    assert sorted_rows(db.students) == [
+        (1, "", 'O"Neil,\nJr.', " a@x ", datetime(2024, 3, 10, 2, 30, 0, 250_000)),
+        (2, "\\N", "NULL", "b@x", None),
+    ]
+    assert sorted_rows(db.sessions) == [(1, None, 2, 34200, 86400)]
+    with pytest.raises(PySparkException, match="bad value for prereq_course_id: two"):
+        db.prerequisites.collect()
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        db.instructors.collect()
+    with pytest.raises(FileNotFoundError, match="no table terms"):
+        db["terms"]
+
+
+def test_tables_can_be_queried_in_sql(spark, registry):
+    open_registry(spark, registry(terms=TERMS)).create_views()
+    assert sorted_rows(spark.sql("SELECT name FROM terms")) == [("Autumn",), ("Spring",)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

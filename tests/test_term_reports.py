@@ -37,7 +37,7 @@ def test_report_comes_in_its_order(spark, awkward, report):
 
 def test_latest_term_is_by_start_date_then_id_unless_one_is_named(spark, registry):
     tables = registry(
-        terms=[*TERMS, (3, "Tied", "2025-01-27", "2025-02-01"), (9, "Old", "2020-01-01", "2020-02-01")],
+        terms=[*TERMS, (3, "Tied", *TERMS[1][2:]), (9, "Old", "2020-01-01", "2020-02-01")],
         courses=courses(1),
         course_offerings=numbered(*((1, term, None, 5) for term in (1, 2, 3, 9))),
     )
@@ -50,7 +50,7 @@ def test_ranking_counts_every_row_and_shows_zeros(spark, registry):
     tables = registry(
         terms=TERMS,
         courses=courses(1, 2, 3),
-        course_offerings=numbered((1, 2, None, 5), (1, 2, None, 5), (2, 2, None, 5), (3, 1, None, 5)),
+        course_offerings=numbered(*[(1, 2, None, 5)] * 2, (2, 2, None, 5), (3, 1, None, 5)),
         enrollments=numbered((1, 1, "dropped"), (2, None, None), (2, 1, "Enrolled")),
     )
     assert rows_of(reports.enrollment_ranking(spark, tables).drop("term", "title")) == [
@@ -146,7 +146,8 @@ def test_capacity_labels_and_offerings_without_instructor(spark, registry):
         course_offerings=numbered(*[(1, 2, 1, 10)] * 5, (1, 2, None, 10)),
         enrollments=numbered(*((n, None, "enrolled") for n in taken for _ in range(taken[n]))),
     )
-    assert rows_of(reports.capacity_status(spark, tables).select("seats_left", "capacity_status")) == [
+    report = reports.capacity_status(spark, tables)
+    assert rows_of(report.select("seats_left", "capacity_status")) == [
         (-1, "AT/OVER CAPACITY"),
         (0, "AT/OVER CAPACITY"),
         (1, "NEAR CAPACITY"),
@@ -161,7 +162,7 @@ def test_scopes_are_reported_as_if_alone(spark, awkward, small, report):
 
     def stacked(read):
         north, south, twin = (
-            read(folder).selectExpr(f"'{campus}' AS campus", "*") for campus, folder in campuses.items()
+            read(folder).selectExpr(f"'{name}' AS campus", "*") for name, folder in campuses.items()
         )
         return north.union(south).union(twin)
 
