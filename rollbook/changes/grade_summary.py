@@ -28,7 +28,8 @@ def refresh_grade_summary(
     The first run summarises the stored enrollments; ``graded_before`` keeps that count. Every run
     then takes out what the newly posted seats contributed and puts in what they do now. The
     postings are logged in ``applied_postings`` with the summary, so none counts twice and a
-    correction undoes exactly the posting that it replaces.
+    correction undoes exactly the posting that it replaces. If the stored enrollments change in
+    other ways, start a new `output_dir`.
     """
     db = open_registry(spark, source)
     release = latest_release(spark, output_dir)

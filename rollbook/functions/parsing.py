@@ -28,7 +28,9 @@ _FORMATS = {
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
+_INNER_OBJECT = rf'\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}'
+_SKIPPED = rf'\A\s*+\{{|[^":{{]++|{_JSON_STRING}|{_INNER_OBJECT}|:(?!\s*+[-0-9])'
+_UP_TO_NEXT_NUMBER = rf"\G((?:{_SKIPPED})*+:\s*+)({_JSON_NUMBER})"
 _NUMBER_THAT_READING_ALTERS = r":\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})"
 
 

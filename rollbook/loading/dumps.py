@@ -11,7 +11,6 @@ from rollbook.model.rules import FOREIGN_KEY, RULES, Rule, generation, rules_of
 from rollbook.model.tables import LOAD_SCOPE, STORED_TABLES
 from rollbook.operators.constraints import orphans, row_faults, shared_keys
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import join_totals
 from rollbook.plans.dumps import (
     UNREADABLE,
     load_faults,
@@ -77,32 +76,24 @@ def full_refresh(
     """
     db = open_registry(spark, source)
     release = _draft_refresh(db, latest_release(spark, output_dir), load_time).commit()
-
-    key = ["load_id", "table_name"]
-    offered = (
-        db.load_rows.withColumnRenamed("target_table", "table_name")
-        .groupBy(key)
-        .agg(F.count("*").alias("rows_offered"))
-    )
-    written = (
-        union_all(release[t].select("load_id", F.lit(t).alias("table_name")) for t in STORED_TABLES)
-        .groupBy(key)
-        .agg(F.count("*").alias("rows_written"))
+    rows = union_all(
+        [
+            db.load_rows.selectExpr("load_id", "target_table AS offered_to"),
+            release["refused_rows"].select("load_id", "reasons"),
+            *(release[t].selectExpr("load_id", f"'{t}' AS written_to") for t in STORED_TABLES),
+        ]
     )
-    refused = release["refused_rows"].groupBy("load_id").agg(F.count("*").alias("faults"))
-    return (
-        offered.select("load_id")
-        .distinct()
-        .join(refused, "load_id", "left")
-        .withColumn("table_name", F.explode(F.lit(list(STORED_TABLES))))
-        .join(offered, key, "left")
-        .join(written, key, "left")
-        .select(
-            *key,
-            F.isnull("faults").alias("accepted"),
-            *(or_zero(count).alias(count) for count in ("rows_offered", "rows_written")),
+    tallies = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            (F.count("reasons") == 0).alias("accepted"),
+            F.count_if(F.col("offered_to") == name).alias("rows_offered"),
+            F.count_if(F.col("written_to") == name).alias("rows_written"),
         )
+        for name in STORED_TABLES
     )
+    per_load = rows.groupBy("load_id").agg(F.array(*tallies).alias("tallies"))
+    return per_load.select("load_id", F.inline("tallies"))
 
 
 def refresh_and_report(
@@ -133,7 +124,8 @@ def _draft_refresh(db: Registry, output: Release, load_time: datetime | None) ->
         .groupBy(_RECORD)
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
-    accepted = join_totals(records, faults.select("load_id").distinct(), "load_id", "left_anti")
+    refused = materialize(faults.select("load_id").distinct())
+    accepted = records.join(refused, "load_id", "left_anti")
     return output.draft(
         {**split_tables(accepted), "refused_rows": db.load_rows.join(faults, _RECORD)},
         notes={"load_time": load_time.isoformat()},

@@ -22,6 +22,7 @@ from rollbook.sources.scratch import materialize
 STEPS_PER_WRITE = 4
 
 _ENDS = ("src", "dst")
+_PATHS_PER_EDGE = 4
 
 
 def iterate(
@@ -38,21 +39,26 @@ def iterate(
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` joined by one or more edges, with the least number, ``hops``.
 
-    Each pass extends the longest known paths by all known paths, which doubles the depth covered.
+    Each pass extends the longest known paths by a stride of known paths. While the longest are
+    few, the stride is all that is known, which doubles the depth covered and makes short work of
+    long chains. Where paths multiply, it stops growing, since it would only find them repeatedly.
     """
     paths = edges.select("src", "dst", F.lit(1).alias("hops"))
-    covered = 1
+    few = _PATHS_PER_EDGE * edges.count()
+    covered = stride = 1
     while True:
         longest = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
-        extended = longest.join(paths.withColumnRenamed("src", "via"), "via").select(
-            "src", "dst", (F.col("hops") + covered).alias("hops")
-        )
+        onward = paths.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
+        extended = longest.join(onward, "via").selectExpr("src", "dst", f"hops + {covered} AS hops")
         paths = materialize(
             paths.unionByName(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         )
-        covered *= 2
-        if paths.where(F.col("hops") == covered).isEmpty():
+        covered += stride
+        frontier = paths.where(F.col("hops") == covered).count()
+        if frontier == 0:
             return paths
+        if frontier <= few:
+            stride = covered
 
 
 def reachable_avoiding(starts: DataFrame, edges: DataFrame, barriers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from rollbook.sources.scratch import materialize
 
 _RIDGE = 1e-3
 
-# Predictions are rounded so that the order in which tasks add up floats leaves no trace in them.
+# Weights are rounded so that the order in which tasks add up floats leaves no trace in a score.
 _PLACES = 6
 
 
@@ -35,7 +35,7 @@ def predict_drop_risk(
     return scored.select(
         "enrollment_id",
         F.col("drop").cast("boolean").alias("dropped"),
-        F.round(vector_to_array(F.col("probability"))[1], _PLACES).alias("risk"),
+        (1 / (1 + F.exp(-F.col("score")))).alias("risk"),
     )
 
 
@@ -50,11 +50,11 @@ def predict_final_grade(
     examples = outcome_examples(open_registry(spark, source))
     estimator = LinearRegression(regParam=_RIDGE, solver="normal")
     scored = _fit_and_score(estimator, examples, "grade", (PASS_MARK, HIGHEST_GRADE), output_dir)
-    on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
+    on_scale = F.least(F.greatest("score", F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
     return scored.where(F.col("drop") == 0).select(
         "enrollment_id",
         F.col("grade").alias("actual_grade"),
-        F.round(on_scale, _PLACES).alias("predicted_grade"),
+        on_scale.alias("predicted_grade"),
     )
 
 
@@ -65,7 +65,7 @@ def _fit_and_score(
     prior: Sequence[float],
     output_dir: str | None,
 ) -> DataFrame:
-    """Fit on history, publish the model, load it again and apply it to the current rows.
+    """Fit on history, publish the model, load it again and give current rows its ``score``.
 
     `prior` holds outcomes for a few imagined newcomers. They are lost among real history, but give
     the model something to say where there is none, or where all of it is alike.
@@ -83,4 +83,6 @@ def _fit_and_score(
     model.save(f"{output.folder}/{part}")
     release = output.publish(notes={name: part})
     saved = type(model).load(f"{release.folder}/{release.notes[name]}")
-    return saved.transform(examples.current.select("*", vector))
+    weights = saved.coefficients.toArray().round(_PLACES).tolist()
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
+    return examples.current.withColumn("score", sum(terms) + round(saved.intercept, _PLACES))

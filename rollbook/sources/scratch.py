@@ -50,5 +50,6 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)

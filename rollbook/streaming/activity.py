@@ -10,7 +10,7 @@ from rollbook.operators.intervals import number_runs
 from rollbook.sources.registry import Source
 from rollbook.sources.releases import Release, latest_release
 from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
-from rollbook.streaming.keyed_table import DELETED, KeyedTable
+from rollbook.streaming.keyed_table import KeyedTable
 
 HOURLY_ACTIVITY = KeyedTable("hourly_activity", ["window_start"])
 VISITS = KeyedTable("registration_visits", ["student_id", "first_at"])
@@ -60,8 +60,7 @@ def stream_registration_visits(
         published = VISITS.read(release, among=batch.select("student_id"))
         visits = _merge_visits(union_all([published, pieces]))
         absorbed = published.join(visits, list(VISITS.key), "left_anti")
-        changed = [rows.withColumn(DELETED, F.lit(rows is absorbed)) for rows in (visits, absorbed)]
-        return VISITS.upsert(release, union_all(changed))
+        return VISITS.upsert(release, visits, deleted=absorbed)
 
     relevant = F.isnotnull("student_id") & (is_enrolled() | is_dropped())
     moments = once_each(feed.deliveries(spark, source).where(relevant)).select(

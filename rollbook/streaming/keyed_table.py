@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import with_defaults
 from rollbook.operators.merge import last_per_key, matching
 from rollbook.sources.releases import Release
 
-# An upserted row with this column true removes its key.
-DELETED = "_deleted"
+_DELETED = "_deleted"
 _RELEASE = "_release"
 
 
@@ -44,12 +42,17 @@ class KeyedTable:
             rivals = matching(rows, upserts, self.key).unionByName(upserts)
             untouched = rows.join(upserts, list(self.key), "left_anti")
             rows = untouched.unionByName(last_per_key(rivals, self.key, self.newest_by))
-        return rows.where(~F.col(DELETED)).drop(DELETED, _RELEASE)
-
-    def upsert(self, release: Release, rows: DataFrame) -> Release:
-        """Draft the upsert of `rows`, which must hold each key at most once."""
-        stamped = with_defaults(rows, {DELETED: F.lit(False), _RELEASE: F.lit(release.number + 1)})
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _RELEASE)
+
+    def upsert(
+        self, release: Release, rows: DataFrame, deleted: DataFrame | None = None
+    ) -> Release:
+        """Draft the upsert of `rows` and the removal of `deleted`. No key may come twice."""
+        marked = rows.withColumn(_DELETED, F.lit(False))
+        if deleted is not None:
+            marked = marked.unionByName(deleted.withColumn(_DELETED, F.lit(True)))
+        stamped = marked.withColumn(_RELEASE, F.lit(release.number + 1))
         if self.name not in release or len(release.paths(self.name)) < self.max_parts:
             return release.draft(append={self.name: stamped})
         winners = last_per_key(release[self.name].unionByName(stamped), self.key, self.newest_by)
-        return release.draft({self.name: winners.where(~F.col(DELETED)).select(stamped.columns)})
+        return release.draft({self.name: winners.where(~F.col(_DELETED)).select(stamped.columns)})

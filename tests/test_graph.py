@@ -52,6 +52,13 @@ def test_shortest_paths(edges):
     assert sorted_rows(graph.shortest_paths(edges)) == sorted(expected)
 
 
+def test_shortest_paths_where_paths_multiply(spark):
+    dense = sorted({(n, (2 * n + bit) % 101) for n in range(101) for bit in (0, 1)})
+    found = graph.shortest_paths(spark.createDataFrame(dense, "src bigint, dst bigint"))
+    expected = [(node, *path) for node in range(101) for path in distances(node, dense).items()]
+    assert sorted_rows(found) == sorted(expected)
+
+
 def test_searches_stop_at_their_own_barriers(spark, edges):
     barred = {"free": [], "detour": [NODES[15]], "shut": [NODES[1], NODES[26]]}
     origins = [(who, start, start) for who in barred for start in (NODES[0], NODES[24])]

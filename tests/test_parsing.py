@@ -68,6 +68,12 @@ def test_bare_values_keep_their_spelling(spark):
     assert members_of(spark, [payload, "{}"]) == [expected | {"f": 'x": 1.50', "g": ": 2.0"}, {}]
 
 
+def test_a_nested_value_counts_by_its_compact_text(spark):
+    assert members_of(spark, ['{"a": {"x": 1.5, "y": [2]}, "b": [1, {"z": 2}], "c": 1e2}']) == [
+        {"a": '{"x":1.5,"y":[2]}', "b": '[1,{"z":2}]', "c": "1e2"}
+    ]
+
+
 TRICKY_TEXT = st.text('"\\:,{}[] -0.e1\né', max_size=8)
 VALUES = st.none() | TRICKY_TEXT | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 

@@ -83,9 +83,8 @@ def test_keyed_table_reads_the_same_before_and_after_folding(spark, output):
     table = KeyedTable("scores", ["k"], max_parts=2)
     release, expected = latest_release(spark, output), {}
     for batch in [{1: 1, 2: 2}, {2: None, 3: 3}, {1: 9}, {2: 5, 3: None}]:
-        rows = [(key, value, value is None) for key, value in batch.items()]
-        frame = spark.createDataFrame(rows, "k int, v int, _deleted boolean")
-        release = table.upsert(release, frame).commit()
+        rows = spark.createDataFrame(list(batch.items()), "k int, v int")
+        release = table.upsert(release, rows.dropna(), deleted=rows.where("v IS NULL")).commit()
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert sorted_rows(table.read(release)) == sorted(expected.items())
         assert len(release.paths("scores")) <= 2
