@@ -6,7 +6,6 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import or_zero
 from rollbook.model.rules import FOREIGN_KEY, RULES, Rule, generation, rules_of
 from rollbook.model.tables import LOAD_SCOPE, STORED_TABLES
 from rollbook.operators.constraints import orphans, row_faults, shared_keys

@@ -1,12 +1,10 @@
 """Graph colouring, for nodes that must differ whenever they share a group."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import suffixed
-from rollbook.operators.graph import iterate
+from rollbook.operators.graph import STEPS_PER_WRITE
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.skew import join_totals, tiled_join
 from rollbook.sources.scratch import materialize
@@ -71,8 +69,11 @@ def _free_colours(links: DataFrame, degrees: DataFrame) -> DataFrame:
             .toDF("node", "colour")
         )
 
-    nothing = degrees.limit(0).select("node", F.lit(1))
-    for (_, before), (_, colours) in pairwise(iterate(nothing, choose)):
-        if colours.join(before, ["node", "colour"], "left_anti").isEmpty():
-            break
-    return colours
+    colours = degrees.selectExpr("node", "1 AS colour")
+    while True:
+        before = colours
+        for _ in range(STEPS_PER_WRITE):
+            colours = choose(colours)
+        colours = materialize(colours)
+        if colours.join(before, colours.columns, "left_anti").isEmpty():
+            return colours

@@ -8,15 +8,16 @@ Where an algorithm needs nodes in a random but repeatable order it uses ``xxhash
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import or_zero
+from rollbook.functions.numbers import or_zero, sum_or_zero
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import matching
 from rollbook.operators.skew import join_totals
+from rollbook.session import run_together
 from rollbook.sources.scratch import materialize
 
 STEPS_PER_WRITE = 4
@@ -25,17 +26,6 @@ _ENDS = ("src", "dst")
 _PATHS_PER_EDGE = 4
 
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[int, DataFrame]]:
-    """Apply `step` without end. Every few steps, yield their number and the written state."""
-    for steps in count(1):
-        state = step(state)
-        if steps % STEPS_PER_WRITE == 0:
-            state = materialize(state)
-            yield steps, state
-
-
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` joined by one or more edges, with the least number, ``hops``.
 
@@ -87,7 +77,10 @@ def reachable_avoiding(starts: DataFrame, edges: DataFrame, barriers: DataFrame)
     while not frontier.isEmpty():
         # Most searches end at once, and their barriers need not be shuffled again.
         barriers = materialize(matching(barriers, frontier, owners))
-        levels = [frontier := advance(frontier, barriers) for _ in range(STEPS_PER_WRITE)]
+        levels = []
+        for _ in range(STEPS_PER_WRITE):
+            frontier = advance(frontier, barriers)
+            levels.append(frontier)
         depth += STEPS_PER_WRITE
         nearest = union_all(levels).groupBy(columns).agg(F.min("hops").alias("hops"))
         found.append(materialize(nearest.join(union_all(found), columns, "left_anti")))
@@ -100,20 +93,13 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     The depth is null for a node that lies on a cycle or reaches one.
     """
-
-    def deepen(depths: DataFrame) -> DataFrame:
-        onward = join_totals(edges, depths.withColumnRenamed("node", "dst"), "dst", "left")
-        return onward.groupBy(F.col("src").alias("node")).agg(
-            (or_zero(F.max("depth")) + 1).alias("depth")
-        )
-
-    nothing = edges.limit(0).select(F.col("src").alias("node"), F.lit(0).alias("depth"))
-    # After n steps a node shows its depth or n, whichever is less. Finite depths leave no gaps, so
-    # once no node shows n - 1, those that show n have no finite depth.
-    for steps, depths in iterate(nothing, deepen):
-        if depths.where(F.col("depth") == steps - 1).isEmpty():
+    one_edge = edges.selectExpr("src", "struct(1 AS hops) AS best")
+    # A node shows its depth or the length covered, whichever is less. Finite depths leave no gaps,
+    # so once no node is just short of that length, those that reach it have no finite depth.
+    for covered, depths in _relay(one_edge, edges, F.max):
+        if depths.where(F.col("best.hops") == covered - 1).isEmpty():
             break
-    return depths.withColumn("depth", F.nullif("depth", F.lit(steps)))
+    return depths.selectExpr("src AS node", f"nullif(best.hops, {covered}) AS depth")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -129,38 +115,75 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         settled = F.col("ahead") == F.col("behind")
         groups.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
         sources, targets = (labels.where(~settled).withColumnRenamed("node", end) for end in _ENDS)
-        matching = join_totals(join_totals(edges, sources, "src"), targets, targets.columns)
-        edges = materialize(matching.select(*_ENDS))
+        alike = join_totals(join_totals(edges, sources, "src"), targets, targets.columns)
+        edges = materialize(alike.select(*_ENDS))
         if edges.isEmpty():
             return union_all(groups)
 
 
 def _least_labels(edges: DataFrame) -> DataFrame:
     """Per node, the least hashed id that it reaches, ``ahead``, and that reaches it, ``behind``."""
-    arcs = edges.selectExpr(
-        "stack(2, true, src, dst, false, dst, src) AS (forward, node, neighbour)"
-    )
-    direct = F.struct(F.xxhash64("neighbour").alias("label"), F.lit(1).alias("hops"))
-    relayed = F.col("best").withField("hops", F.col("best.hops") + 1)
-
-    def spread(known: DataFrame) -> DataFrame:
-        offers = known.withColumnRenamed("node", "neighbour")
-        return (
-            join_totals(arcs, offers, ["forward", "neighbour"], "left")
-            .groupBy("forward", "node")
-            .agg(F.min(F.least(direct, relayed)).alias("best"))
-        )
-
-    nothing = arcs.limit(0).select("forward", "node", direct.alias("best"))
-    for steps, known in iterate(nothing, spread):
-        if known.where(F.col("best.hops") == steps).isEmpty():
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
+    one_edge = arcs.selectExpr("forward", "src", "struct(xxhash64(dst) label, 1 hops) AS best")
+    for covered, known in _relay(one_edge, arcs, F.min):
+        if known.where(F.col("best.hops") == covered).isEmpty():
             break
-    return known.groupBy("node").agg(
+    return known.groupBy(F.col("src").alias("node")).agg(
         F.min(F.when(F.col("forward"), F.col("best.label"))).alias("ahead"),
         F.min(F.when(~F.col("forward"), F.col("best.label"))).alias("behind"),
     )
 
 
+def _relay(
+    values: DataFrame, walks: DataFrame, pick: Callable[[str], Column]
+) -> Iterator[tuple[int, DataFrame]]:
+    """Pass the struct ``best`` back along ever longer walks, adding their length to its ``hops``.
+
+    `values` holds what each ``src`` finds over one edge, and `walks` the edges. Each pass yields
+    the length covered so far and every node's `pick` within it. The walks are joined to twice
+    their length whenever that leaves them few, so a long chain takes only a handful of passes.
+    """
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        return offers.groupBy(offers.drop("best").columns).agg(pick("best").alias("best"))
+
+    few = _PATHS_PER_EDGE * walks.count()
+    values = best_of(values)
+    covered = stride = 1
+    while True:
+        further = F.col("best").withField("hops", F.col("best.hops") + stride)
+        offers = values.unionByName(_followed_by(walks, values).withColumn("best", further))
+        values, longer = run_together(
+            walks.sparkSession,
+            [partial(materialize, best_of(offers)), partial(_doubled, walks, at_most=few)],
+        )
+        covered += stride
+        yield covered, values
+        if longer is not None:
+            walks, stride = longer, 2 * stride
+
+
+def _doubled(walks: DataFrame, at_most: int) -> DataFrame | None:
+    """The walks of twice the length, or None if there are over `at_most` ways to join two."""
+    ends = walks.selectExpr("*", "stack(2, dst, true, src, false) AS (via, arrives)")
+    ways = F.count_if("arrives") * F.count_if(~F.col("arrives"))
+    per_node = ends.groupBy(_junction(walks)).agg(ways.alias("ways"))
+    if per_node.agg(sum_or_zero("ways")).first()[0] > at_most:
+        return None
+    return materialize(_followed_by(walks, walks).distinct())
+
+
+def _followed_by(walks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` whose ``src`` ends a walk, moved back to that walk's start."""
+    arriving, leaving = walks.withColumnRenamed("dst", "via"), rows.withColumnRenamed("src", "via")
+    return join_totals(arriving, leaving, _junction(walks)).drop("via")
+
+
+def _junction(walks: DataFrame) -> list[str]:
+    """Where walks meet. Any columns beside their ends keep separate graphs apart."""
+    return [*walks.drop(*_ENDS).columns, "via"]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to `nodes` a ``label`` shared by the values of ``node`` that edges link, either way.
 

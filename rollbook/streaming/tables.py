@@ -20,6 +20,7 @@ from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
 from rollbook.streaming.keyed_table import KeyedTable
 
 CURRENT_ENROLLMENTS = KeyedTable("current_enrollments", SEAT, newest_by=EVENT_ORDER)
+SEAT_COUNTS = KeyedTable("seat_counts", ["offering_id"])
 _SEAT_STATES = KeyedTable("seat_states", SEAT, newest_by=EVENT_ORDER)
 
 _EVENT = ("change_id", "changed_at")
@@ -90,14 +91,14 @@ def stream_capacity_status(
     them by the seats whose newest event it changes, so repeats and stale changes do nothing.
     """
     output = latest_release(spark, output_dir)
-    if "seat_counts" not in output:
+    if SEAT_COUNTS.name not in output:
         output = _opening_counts(open_registry(spark, source), output).commit()
 
     def apply(release: Release, batch: DataFrame) -> Release:
-        return _count_changes(release, valid_changes(open_registry(spark, source), batch))
+        return _count_batch(open_registry(spark, source), release, batch)
 
-    release = feed.publish_batches(feed.deliveries(spark, source), output, "seat_counts", apply)
-    return release["seat_counts"]
+    release = feed.publish_batches(feed.deliveries(spark, source), output, SEAT_COUNTS.name, apply)
+    return SEAT_COUNTS.read(release)
 
 
 def _opening_counts(db: Registry, release: Release) -> Release:
@@ -106,16 +107,16 @@ def _opening_counts(db: Registry, release: Release) -> Release:
     seeded = _SEAT_STATES.upsert(release, stored)
     arrivals = _SEAT_STATES.read(seeded).withColumn("gained", F.lit(1))
     counts = _adjusted(offerings.withColumn("enrolled_now", F.lit(0)), arrivals)
-    return seeded.draft({"seat_counts": counts})
+    return SEAT_COUNTS.upsert(seeded, counts)
 
 
-def _count_changes(release: Release, changes: DataFrame) -> Release:
-    counts = release["seat_counts"]
-    before = _SEAT_STATES.read(release, among=changes.select(SEAT)).select(
+def _count_batch(db: Registry, release: Release, batch: DataFrame) -> Release:
+    counts = SEAT_COUNTS.read(release, among=batch.select("offering_id"))
+    before = _SEAT_STATES.read(release, among=batch.select(SEAT)).select(
         *SEAT, F.struct(*EVENT_ORDER).alias("last_event"), is_enrolled().cast("int").alias("held")
     )
     fresh = (
-        newest_per_seat(changes)
+        newest_per_seat(valid_changes(db, batch))
         .join(counts, "offering_id", "left_semi")
         .join(before, SEAT, "left")
         .where(F.isnull("last_event") | (F.struct(*EVENT_ORDER) > F.col("last_event")))
@@ -123,7 +124,7 @@ def _count_changes(release: Release, changes: DataFrame) -> Release:
     )
     with staged(release.spark, fresh) as moves:
         updated = _SEAT_STATES.upsert(release, moves.select(*SEAT, "status", *_EVENT))
-        return updated.draft({"seat_counts": _adjusted(counts, moves)})
+        return SEAT_COUNTS.upsert(updated, _adjusted(counts, moves))
 
 
 def _adjusted(counts: DataFrame, moves: DataFrame) -> DataFrame:

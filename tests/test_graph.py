@@ -52,11 +52,12 @@ def test_shortest_paths(edges):
     assert sorted_rows(graph.shortest_paths(edges)) == sorted(expected)
 
 
-def test_shortest_paths_where_paths_multiply(spark):
+def test_a_graph_whose_paths_multiply(spark):
     dense = sorted({(n, (2 * n + bit) % 101) for n in range(101) for bit in (0, 1)})
-    found = graph.shortest_paths(spark.createDataFrame(dense, "src bigint, dst bigint"))
+    edges = materialize(spark.createDataFrame(dense, "src bigint, dst bigint"))
     expected = [(node, *path) for node in range(101) for path in distances(node, dense).items()]
-    assert sorted_rows(found) == sorted(expected)
+    assert sorted_rows(graph.shortest_paths(edges)) == sorted(expected)
+    assert partition(graph.cycle_groups(edges)) == [tuple(range(101))]
 
 
 def test_searches_stop_at_their_own_barriers(spark, edges):
@@ -83,6 +84,11 @@ def test_longest_paths(edges):
     assert dict(rows_of(graph.longest_paths(edges))) == {src: depth(src) for src, _ in EDGES}
 
 
+def test_a_chain_of_thousands_is_no_obstacle(spark):
+    chain = spark.range(1, 3000).selectExpr("id AS src", "id - 1 AS dst")
+    assert sorted_rows(graph.longest_paths(chain)) == [(n, n) for n in range(1, 3000)]
+
+
 def test_cycle_groups(edges):
     groups = {tuple(sorted(b for b in distances(a) if a in distances(b))) for a in NODES}
     assert partition(graph.cycle_groups(edges)) == sorted(groups - {()})

@@ -102,6 +102,15 @@ def test_conforming_writes_each_record_typed_or_quarantined(spark, awkward, outp
     assert sum(release[name].count() for name in STORED_TABLES) == raw.count() - faulty.count()
 
 
+def test_ancient_dates_are_loaded_unchanged(spark, registry):
+    values = {"start_date": "0001-01-01", "end_date": "1582-10-10"}
+    values["created_at"] = "0999-12-31 23:59:59"
+    payload = json.dumps(values)
+    dumps = registry(load_rows=numbered((1, "terms", payload), (1, "students", payload)))
+    typed = loading.conform_load(spark, dumps).dropna().select("column_name", "typed_value")
+    assert dict(rows_of(typed)) == values
+
+
 def test_admitting_in_place_appends_without_copying_and_only_once(spark, registry):
     folder = registry(load_rows=numbered((1, "students", student_record(9))))
     once = sorted_rows(loading.admit_students(spark, folder, folder))

@@ -74,6 +74,13 @@ def test_a_nested_value_counts_by_its_compact_text(spark):
     ]
 
 
+def test_long_and_deep_payloads_stop_nothing(spark):
+    text = '"\\' * 200_000
+    wide = {f"member{n}": "x" for n in range(20_000)} | {"text": text, "grade": 71.5}
+    deep = '{"a":' * 5000 + "1.5" + "}" * 5000
+    assert members_of(spark, [json.dumps(wide), deep]) == [wide | {"grade": "71.5"}, None]
+
+
 TRICKY_TEXT = st.text('"\\:,{}[] -0.e1\né', max_size=8)
 VALUES = st.none() | TRICKY_TEXT | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 

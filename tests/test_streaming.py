@@ -1,6 +1,7 @@
 """Streams must reach the same result however the feed is ordered, batched and interrupted."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -21,7 +22,8 @@ def land(folder, *deliveries):
     folder.mkdir(exist_ok=True)
     for rows in deliveries:
         name = f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table("enrollment_changes", rows), folder / name)
+        pq.write_table(arrow_table("enrollment_changes", rows), folder / f".{name}")
+        (folder / f".{name}").rename(folder / name)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +63,24 @@ def test_a_batch_replayed_after_its_release_is_not_doubled(spark, awkward, outpu
     assert latest_release(spark, output).number == 1
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, empty, tmp_path, output):
+    first, second = changes(*[(1, 1, "enrolled", None, "2025-01-01 09:00:00")] * 2)
+    land(tmp_path / "feed", [first])
+    feed = Feed(str(tmp_path / "feed"), every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_hourly_activity, spark, empty, output, feed)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                land(tmp_path / "feed", [first, second])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(running.result().select("changes")) == [(2,)] * 4
+
+
 def test_a_late_change_joins_two_visits(spark, empty, tmp_path, output):
     early, late, between = changes(
         (1, 1, "enrolled", None, "2025-01-01 09:00:00"),
