@@ -17,6 +17,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # For the same reason, a file of a few megabytes is worth reading with more than one task.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method, and parsing a dump's many columns generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams accept changes however late, so their state must not have to fit on the heap.

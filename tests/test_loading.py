@@ -27,6 +27,7 @@ from tests.support import TERMS, assert_same_rows, courses, numbered, rows_of, s
 
 
 def student_record(number, **extra):
+    """The payload of a student who is made up for the test."""
     record = {"student_id": number, "first_name": "A", "last_name": "B", "email": f"{number}@x"}
     return json.dumps(record | extra)
 

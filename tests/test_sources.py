@@ -57,6 +57,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 
 def test_a_database_export_in_csv_reads_with_declared_types(spark, tmp_path):
+    # The people and the faulty files are made up for the test.
     (tmp_path / "students.csv").write_text(
         "student_id,first_name,last_name,email,created_at\n"
         '1,"","O""Neil,\nJr.", a@x ,2024-03-10 02:30:00.25\n'
