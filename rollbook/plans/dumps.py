@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import TIME_OF_DAY, json_members, strict_cast
 from rollbook.model.rules import DOMAIN, NOT_NULL, ROW, RULES, rules_of
-from rollbook.model.tables import LOAD_SCOPE, RECORD_COLUMNS, STORED_TABLES, TIME_OF_DAY_COLUMNS
+from rollbook.model.tables import (
+    LOAD_SCOPE,
+    RECORD_COLUMNS,
+    STORED_TABLES,
+    TIME_OF_DAY_COLUMNS,
+    Table,
+)
 from rollbook.operators.constraints import rule_name, violations
 from rollbook.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
 BAD_VALUE = "bad_value"
 
+# Tests of one column of a record being parsed; {0} stands for its name.
+_IS_OMITTED = "NOT map_contains_key(members, '{0}')"
+_IS_BAD = "({0} IS NULL AND {0}_text IS NOT NULL)"
+
 
 def parse_records(load_rows: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """Read each raw row as a record of its ``table_name``, optionally only those of `tables`.
 
-    A record has ``row_id``, ``load_id``, a typed value for every stored column, and:
+    A record has ``row_id``, ``load_id``, a typed value for every column of those tables, and:
 
     - ``omitted``: the columns of its table that the payload has no member for;
     - ``bad``: those whose value doesn't fit the declared type;
@@ -31,23 +41,30 @@ def parse_records(load_rows: DataFrame, tables: Collection[str] | None = None) -
     rows = load_rows.withColumnRenamed("target_table", "table_name")
     if tables is not None:
         rows = rows.where(F.col("table_name").isin(list(tables)))
+    wanted = [STORED_TABLES[name] for name in tables or STORED_TABLES]
+    columns = list(dict.fromkeys(column for table in wanted for column in table.columns))
     is_stored = F.col("table_name").isin(list(STORED_TABLES))
     texts = (
         _spread(rows)
         .withColumn("members", F.when(is_stored, json_members(F.col("payload"))))
-        .selectExpr("*", *map(_member_text, RECORD_COLUMNS))
+        .selectExpr(
+            *rows.columns,
+            *(_member_text(wanted, column) for column in columns),
+            _columns_where(wanted, _IS_OMITTED) + " AS omitted",
+            "members IS NULL AS is_unreadable",
+        )
     )
-    typed = texts.select("*", *map(_typed_value, RECORD_COLUMNS))
-    return typed.selectExpr(
+    any_bad = " OR ".join(map(_IS_BAD.format, columns))
+    fault = f"CASE WHEN is_unreadable THEN '{UNREADABLE}' WHEN {any_bad} THEN '{BAD_VALUE}' END"
+    return texts.select("*", *map(_typed_value, columns)).selectExpr(
         "row_id",
         "load_id",
         "table_name",
-        *RECORD_COLUMNS,
-        _columns_where("NOT map_contains_key(members, '{0}')") + " AS omitted",
-        _columns_where("{0} IS NULL AND {0}_text IS NOT NULL") + " AS bad",
-        f"CASE WHEN members IS NULL THEN '{UNREADABLE}' "
-        f"WHEN size(bad) > 0 THEN '{BAD_VALUE}' END AS fault",
-        "CASE WHEN fault IS NOT NULL THEN payload END AS payload",
+        *columns,
+        "omitted",
+        _columns_where(wanted, _IS_BAD) + " AS bad",
+        f"{fault} AS fault",
+        f"CASE WHEN is_unreadable OR {any_bad} THEN payload END AS payload",
     )
 
 
@@ -108,8 +125,8 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, "row_id") if len(rows.inputFiles()) < cores else rows
 
 
-def _member_text(column: str) -> str:
-    owners = ", ".join(f"'{t.name}'" for t in STORED_TABLES.values() if column in t.columns)
+def _member_text(tables: list[Table], column: str) -> str:
+    owners = ", ".join(f"'{table.name}'" for table in tables if column in table.columns)
     return f"CASE WHEN table_name IN ({owners}) THEN members['{column}'] END AS {column}_text"
 
 
@@ -118,11 +135,11 @@ def _typed_value(column: str) -> Column:
     return strict_cast(f"{column}_text", value_type).alias(column)
 
 
-def _columns_where(condition: str) -> str:
-    """SQL for the columns of a record's own table that meet `condition`, with {0} for a name."""
+def _columns_where(tables: list[Table], condition: str) -> str:
+    """SQL for the columns of a record's own table that meet `condition`."""
     entry = f"IF({condition}, array('{{0}}'), array())"
     branches = " ".join(
         f"WHEN '{table.name}' THEN concat({', '.join(map(entry.format, table.columns))})"
-        for table in STORED_TABLES.values()
+        for table in tables
     )
     return f"CASE table_name {branches} END"
