@@ -1,14 +1,15 @@
 """Which courses go together: one after another, in one term, or through a shared audience."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_active
 from rollbook.operators.itemsets import frequent_sets, similar_sets
-from rollbook.operators.skew import join_totals
-from rollbook.plans.coursework import course_choices, course_moves, student_enrollments_in
-from rollbook.plans.terms import dated_offerings
+from rollbook.operators.skew import join_totals, tiled_join
+from rollbook.plans.coursework import course_choices, student_enrollments_in
+from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Source, open_registry
+from rollbook.sources.scratch import materialize
 
 
 def course_flows(spark: SparkSession, source: Source) -> DataFrame:
@@ -17,13 +18,36 @@ def course_flows(spark: SparkSession, source: Source) -> DataFrame:
     ``share`` is a flow's part of all flows out of its course.
     """
     db = open_registry(spark, source)
-    flows = course_moves(course_choices(db, dated_offerings(db)))
+    flows = _moves(course_choices(db, dated_offerings(db)))
     outflows = flows.groupBy("from_course_id").agg(F.sum("movers").alias("outflow"))
     return join_totals(flows, outflows, "from_course_id").select(
         *flows.columns, (F.col("movers") / F.col("outflow")).alias("share")
     )
 
 
+def _moves(choices: DataFrame) -> DataFrame:
+    """Count as ``movers`` the students who take ``to_course_id`` right after ``from_course_id``.
+
+    Right after means in the next term in which the student takes anything.
+    """
+    in_term_order = Window.partitionBy("student_id").orderBy(TERM_ORDER)
+    steps = (
+        choices.select("student_id", *TERM_ORDER)
+        .distinct()
+        .select("student_id", "term_id", F.lead("term_id").over(in_term_order).alias("next_term"))
+        .dropna()
+    )
+    departures = join_totals(choices, steps, ["student_id", "term_id"]).selectExpr(
+        "student_id", "next_term", "course_id AS from_course_id"
+    )
+    arrivals = choices.selectExpr("student_id", "term_id AS next_term", "course_id AS to_course_id")
+    return materialize(
+        tiled_join(arrivals, departures, ["student_id", "next_term"])
+        .groupBy("from_course_id", "to_course_id")
+        .agg(F.count_distinct("student_id").alias("movers"))
+    )
+
+
 def frequent_course_sets(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
     """Find the pairs and triples of courses often taken together, which must not clash.
 

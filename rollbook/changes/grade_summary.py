@@ -7,6 +7,7 @@ from rollbook.functions.statuses import is_graded, is_pass
 from rollbook.model.tables import SEAT
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import last_per_key, matching
+from rollbook.operators.skew import join_totals
 from rollbook.plans.feed import EVENT_ORDER, grade_postings
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.releases import latest_release
@@ -50,7 +51,7 @@ def refresh_grade_summary(
         .drop("last")
     )
     adjustments = [
-        _contribution(posted_rows.join(in_force, SEAT, "left_anti"), F.lit(-1)),
+        _contribution(join_totals(posted_rows, in_force, SEAT, "left_anti"), F.lit(-1)),
         _contribution(in_force.join(fresh, SEAT, "left_semi"), -F.col("seat_rows")),
         _contribution(fresh, F.col("seat_rows")),
     ]

@@ -9,7 +9,12 @@ from rollbook.functions.statuses import is_active, is_enrolled, is_graded, is_pa
 from rollbook.operators.graph import reachable_avoiding
 from rollbook.operators.merge import matching
 from rollbook.operators.skew import join_totals
-from rollbook.plans.coursework import enrollments_in, passed_courses, student_enrollments_in
+from rollbook.plans.coursework import (
+    enrollments_in,
+    passed_courses,
+    passed_prerequisites,
+    student_enrollments_in,
+)
 from rollbook.plans.terms import dated_offerings, term_offerings
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
@@ -33,9 +38,9 @@ def prerequisites_at_term_start(spark: SparkSession, source: Source) -> DataFram
         .agg(F.min(F.when(is_pass(), F.col("end_date"))).alias("passed_on"))
         .withColumn("finding", F.expr("IF(passed_on IS NULL, 'failed', 'passed_late')"))
     )
+    needed = student_enrollments_in(db, offerings.join(db.prerequisites, "course_id"), is_active())
     return (
-        student_enrollments_in(db, offerings.join(db.prerequisites, "course_id"), is_active())
-        .join(attempts, _PREPARATION, "left")
+        join_totals(needed, attempts, _PREPARATION, "left")
         .where("passed_on IS NULL OR passed_on >= start_date")
         .select("enrollment_id", *_PREPARATION, "finding")
         .fillna({"finding": "not_completed"})
@@ -54,7 +59,7 @@ def course_eligibility(
     offerings = term_offerings(db, term_id)
     passed = materialize(db.existing(passed_courses(db), "students"))
     preparation = passed.withColumnRenamed(*_EDGE)
-    edges = db.existing(db.prerequisites, "courses").join(offerings, "course_id", "left_semi")
+    edges = matching(db.existing(db.prerequisites, "courses"), offerings, ["course_id"])
 
     passers = preparation.groupBy("prereq_course_id").count()
     rarity = F.struct(or_zero("count"), "prereq_course_id")
@@ -129,10 +134,8 @@ def transitive_prerequisite_gaps(
     follows the gaps found, not the full depth of the curriculum.
     """
     db = open_registry(spark, source)
-    edges = prerequisite_edges(db)
     taking = student_enrollments_in(db, term_offerings(db, term_id), is_active())
     starts = taking.selectExpr(*_TAKER, "course_id AS node").distinct()
-    passed = passed_courses(db).withColumnRenamed("course_id", "node")
-    barriers = materialize(matching(passed, edges.selectExpr("dst AS node"), ["node"]))
-    gaps = reachable_avoiding(starts, edges, barriers)
+    passed = materialize(passed_prerequisites(db).withColumnRenamed("prereq_course_id", "node"))
+    gaps = reachable_avoiding(starts, prerequisite_edges(db), barriers=passed)
     return gaps.selectExpr(*_TAKER, "node AS missing_course_id", "hops")

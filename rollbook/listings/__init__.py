@@ -6,6 +6,7 @@ from rollbook.listings.inputs import (
     delete_impact,
     dumped_creation_times,
     dumped_table,
+    late_registrations,
     planned_capacities,
     stored_table,
 )
@@ -23,7 +24,6 @@ from rollbook.listings.people import (
 )
 from rollbook.listings.results import (
     active_enrollments,
-    backdated_enrollments,
     borderline_grades,
     courses_passed,
     drop_rates,
@@ -58,7 +58,6 @@ from rollbook.listings.teaching import (
 
 __all__ = [
     "active_enrollments",
-    "backdated_enrollments",
     "borderline_grades",
     "class_dates",
     "class_size_bands",
@@ -83,6 +82,7 @@ __all__ = [
     "grade_sheets",
     "instructor_reach",
     "last_active_terms",
+    "late_registrations",
     "mail_addressees",
     "offering_averages",
     "offering_shares",

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
+from rollbook.functions.statuses import is_enrolled
 from rollbook.model.policy import ADDED_OFFERING_CAPACITY, INTAKE_TIME
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import range_join
 from rollbook.operators.skew import join_totals
 from rollbook.plans.dumps import dumped_rows, wall_clock
+from rollbook.plans.feed import valid_changes
+from rollbook.plans.terms import dated_offerings
 from rollbook.sources.registry import Source, open_registry
 
 
@@ -33,6 +36,19 @@ def dumped_creation_times(
     return students.select("row_id", "load_id", "created_at", is_default.alias("is_default"))
 
 
+def late_registrations(spark: SparkSession, source: Source) -> DataFrame:
+    """List the feed's valid registrations made after the first day of their term, for late fees."""
+    db = open_registry(spark, source)
+    made_on = F.col("changed_at").cast("date")
+    return (
+        valid_changes(db, db.changes.where(is_enrolled()))
+        .join(dated_offerings(db), "offering_id")
+        .where(made_on > F.col("start_date"))
+        .select("change_id", *SEAT, F.datediff(made_on, "start_date").alias("days_late"))
+        .distinct()
+    )
+
+
 def planned_capacities(
     spark: SparkSession, source: Source, default_capacity: int = ADDED_OFFERING_CAPACITY
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """What students have taken and passed, and what courses require."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_active, is_enrolled, is_pass
 from rollbook.model.policy import PASS_MARK
-from rollbook.operators.skew import join_totals, tiled_join
+from rollbook.operators.merge import matching
+from rollbook.operators.skew import join_totals
 from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Registry
 from rollbook.sources.scratch import materialize
@@ -54,6 +55,13 @@ def passed_courses(db: Registry, pass_mark: float = PASS_MARK) -> DataFrame:
     return passes.select(db.key("student_id", "course_id")).distinct()
 
 
+def passed_prerequisites(db: Registry, pass_mark: float = PASS_MARK) -> DataFrame:
+    """Like `passed_courses`, as ``prereq_course_id``, for only the courses that others require."""
+    required = db.prerequisites.selectExpr(*db.scope, "prereq_course_id AS course_id")
+    relevant = db.with_tables(course_offerings=matching(db.offerings, required, required.columns))
+    return passed_courses(relevant, pass_mark).withColumnRenamed("course_id", "prereq_course_id")
+
+
 def unmet_prerequisites(db: Registry, takers: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     """Repeat each row of `takers` for every direct prerequisite that its student hasn't passed.
 
@@ -69,10 +77,10 @@ def unmet_prerequisites(db: Registry, takers: DataFrame, pass_mark: float = PASS
             f"title AS {label}_title",
         )
 
-    passed = passed_courses(db, pass_mark).withColumnRenamed("course_id", "prereq_course_id")
+    needed = takers.join(db.prerequisites, db.key("course_id"))
+    passed = passed_prerequisites(db, pass_mark)
     return (
-        takers.join(db.prerequisites, db.key("course_id"))
-        .join(passed, passed.columns, "left_anti")
+        join_totals(needed, passed, passed.columns, "left_anti")
         .join(course_as("course_id", "enrolled_course"), db.key("course_id"))
         .join(course_as("prereq_course_id", "missing_prereq"), db.key("prereq_course_id"))
     )
@@ -82,26 +90,3 @@ def course_choices(db: Registry, offerings: DataFrame) -> DataFrame:
     """Each existing student, term and existing course that they take among dated `offerings`."""
     taken = student_enrollments_in(db, db.existing(offerings, "courses"), is_active())
     return materialize(taken.select("student_id", *TERM_ORDER, "course_id").distinct())
-
-
-def course_moves(choices: DataFrame) -> DataFrame:
-    """Count as ``movers`` the students who take ``to_course_id`` right after ``from_course_id``.
-
-    Right after means in the next term in which the student takes anything.
-    """
-    in_term_order = Window.partitionBy("student_id").orderBy(TERM_ORDER)
-    steps = (
-        choices.select("student_id", *TERM_ORDER)
-        .distinct()
-        .select("student_id", "term_id", F.lead("term_id").over(in_term_order).alias("next_term"))
-        .dropna()
-    )
-    departures = join_totals(choices, steps, ["student_id", "term_id"]).selectExpr(
-        "student_id", "next_term", "course_id AS from_course_id"
-    )
-    arrivals = choices.selectExpr("student_id", "term_id AS next_term", "course_id AS to_course_id")
-    return materialize(
-        tiled_join(arrivals, departures, ["student_id", "next_term"])
-        .groupBy("from_course_id", "to_course_id")
-        .agg(F.count_distinct("student_id").alias("movers"))
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.merge import matching
 from rollbook.operators.numbering import number_within
 from rollbook.plans.coursework import course_choices
 from rollbook.plans.terms import TERM_ORDER, dated_offerings, reporting_term
@@ -25,7 +26,7 @@ def recommend_courses(spark: SparkSession, source: Source, top: int = 5) -> Data
     term = reporting_term(db)
     history = course_choices(db, dated_offerings(db).where(F.col("start_date") < term.start_date))
     offered = db.offerings.where(F.col("term_id") == term.term_id)
-    choosable = history.join(offered, "course_id", "left_semi")
+    choosable = matching(history, offered, ["course_id"])
 
     terms = _student_terms(history)
     steps = terms.selectExpr("student_id", "next_term AS term_id", "circle")

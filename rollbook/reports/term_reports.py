@@ -122,8 +122,8 @@ def prerequisite_violations(
     return (
         unmet_prerequisites(db, takers, pass_mark)
         .join(db.students, db.key("student_id"))
+        .orderBy(*db.scope, "enrolled_course", "student_id", "missing_prereq", "enrollment_id")
         .select(*db.scope, "term", *_CONTACT, *courses)
-        .orderBy(*db.scope, "enrolled_course", "student_id", "missing_prereq")
     )
 
 

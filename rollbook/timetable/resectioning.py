@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import or_zero
 from rollbook.model.tables import SEAT
 from rollbook.operators.frames import union_all
-from rollbook.operators.merge import last_per_key
+from rollbook.operators.merge import last_per_key, matching
 from rollbook.operators.numbering import number_within
 from rollbook.operators.skew import join_totals
 from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats
@@ -58,7 +58,7 @@ def resection_students(
             "stack(2, alternative_id, 1, offering_id, -1) AS (offering_id, arrivals)"
         )
         # No move causes trouble, so students without any need never be looked at again.
-        remaining = seats.join(troubled, "student_id", "left_semi")
+        remaining = matching(seats, troubled, ["student_id"])
         seats, sections = run_together(
             spark, [partial(_moved, remaining, plan[-1]), partial(_after, sections, traffic)]
         )
