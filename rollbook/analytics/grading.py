@@ -63,7 +63,7 @@ def instructor_grading_gap(spark: SparkSession, source: Source) -> DataFrame:
     The colleagues' figures are the course's totals less the instructor's own, so instructors are
     never paired. They are null for someone who teaches a course alone.
     """
-    own = (
+    own = materialize(
         _graded(open_registry(spark, source), "courses", "instructors")
         .groupBy("instructor_id", "course_id")
         .agg(F.count("*").alias("graded"), F.sum(hundredths("final_grade")).alias("points"))

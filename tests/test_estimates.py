@@ -4,6 +4,8 @@ import math
 from collections import defaultdict
 from statistics import mean
 
+import pytest
+
 from rollbook import analytics, latest_release, open_registry
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -12,16 +14,21 @@ ACTIVE = "status IN ('enrolled', 'completed')"
 GRADED = "status = 'completed' AND final_grade IS NOT NULL"
 
 
-def test_distinct_students_are_within_five_percent(spark, medium, output):
+@pytest.fixture(params=["medium", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_students_are_within_five_percent(spark, folder, output):
     periods = defaultdict(list)
     sql = f"""SELECT name, year(start_date)::TEXT, student_id
               FROM {OFFERED} JOIN terms USING (term_id)
               WHERE {ACTIVE} AND student_id IS NOT NULL"""
-    for term, year, student in rows_of(run_sql(medium, sql)):
+    for term, year, student in rows_of(run_sql(folder, sql)):
         for period in (("term", term), ("year", year), ("all", "*")):
             periods[period].append(student)
 
-    estimates = analytics.approx_distinct_students(spark, medium, output).collect()
+    estimates = analytics.approx_distinct_students(spark, folder, output).collect()
     assert sorted((row.level, row.period) for row in estimates) == sorted(periods)
     for row in estimates:
         seen = periods[row.level, row.period]
@@ -31,20 +38,19 @@ def test_distinct_students_are_within_five_percent(spark, medium, output):
     assert max(len(row.students) for row in sketches) < 17_000
 
 
-def test_grade_cut_offs_are_real_grades_of_nearly_the_right_rank(spark, medium, awkward):
+def test_grade_cut_offs_are_real_grades_of_nearly_the_right_rank(spark, folder):
     sql = f"""SELECT term_id, list(final_grade) FROM {OFFERED} JOIN terms USING (term_id)
               WHERE {GRADED} GROUP BY term_id"""
-    for folder in (medium, awkward):
-        terms = dict(rows_of(run_sql(folder, sql)))
-        cut_offs = analytics.approx_grade_quantiles(spark, folder).collect()
-        assert len(cut_offs) == 7 * len(terms)
-        for term, pct, graded, grade in cut_offs:
-            assert graded == len(terms[term]) and grade in terms[term]
-            assert 100 * sum(other < grade for other in terms[term]) <= (pct + 1) * graded
-            assert 100 * sum(other <= grade for other in terms[term]) >= (pct - 1) * graded
+    terms = dict(rows_of(run_sql(folder, sql)))
+    cut_offs = analytics.approx_grade_quantiles(spark, folder).collect()
+    assert len(cut_offs) == 7 * len(terms)
+    for term, pct, graded, grade in cut_offs:
+        assert graded == len(terms[term]) and grade in terms[term]
+        assert 100 * sum(other < grade for other in terms[term]) <= (pct + 1) * graded
+        assert 100 * sum(other <= grade for other in terms[term]) >= (pct - 1) * graded
 
 
-def test_similar_courses_against_all_pairs(spark, medium):
+def test_similar_courses_against_all_pairs(spark, folder):
     sql = f"""
         WITH taken AS (
             SELECT DISTINCT course_id, student_id
@@ -54,27 +60,36 @@ def test_similar_courses_against_all_pairs(spark, medium):
         SELECT a.course_id, b.course_id, count(*), count(*) / (a.n + b.n - count(*)) AS similarity
         FROM sized a JOIN sized b USING (student_id) WHERE a.course_id < b.course_id
         GROUP BY a.course_id, b.course_id, a.n, b.n HAVING similarity >= 0.4"""
-    exact = set(rows_of(run_sql(medium, sql)))
-    found = set(rows_of(analytics.similar_courses(spark, medium)))
+    exact = set(rows_of(run_sql(folder, sql)))
+    found = set(rows_of(analytics.similar_courses(spark, folder)))
     assert found <= exact
     assert len(found) >= 0.97 * len(exact) > 0
 
 
-def test_audit_sample_is_sized_fair_and_repeatable(spark, medium):
+def graded_ids(folder):
     sql = f"""SELECT course_id, list(enrollment_id ORDER BY enrollment_id)
               FROM {OFFERED} JOIN courses USING (course_id) WHERE {GRADED} GROUP BY course_id"""
-    members = dict(rows_of(run_sql(medium, sql)))
-    sample = analytics.grade_audit_sample(spark, medium)
-    drawn = sample.collect()
+    return dict(rows_of(run_sql(folder, sql)))
 
+
+def test_audit_sample_takes_a_twentieth_of_every_course(spark, folder):
+    members = graded_ids(folder)
+    drawn = analytics.grade_audit_sample(spark, folder).collect()
     assert sorted((row.course_id, row.draw, row.population) for row in drawn) == sorted(
         (course, draw + 1, len(ids))
         for course, ids in members.items()
         for draw in range(math.ceil(len(ids) / 20))
     )
-    assert len({row.enrollment_id for row in drawn}) == len(drawn) > 1000
+    assert len({row.enrollment_id for row in drawn}) == len(drawn)
+    assert all(row.enrollment_id in members[row.course_id] for row in drawn)
+
+
+def test_audit_sample_is_fair_and_repeatable(spark, medium):
+    members = graded_ids(medium)
+    sample = analytics.grade_audit_sample(spark, medium)
+    drawn = sample.collect()
     ranks = [(members[r.course_id].index(r.enrollment_id) + 0.5) / r.population for r in drawn]
-    assert 0.45 < mean(ranks) < 0.55
+    assert len(ranks) > 1000 and 0.45 < mean(ranks) < 0.55
 
     db = open_registry(spark, medium)
     reshuffled = db.with_tables(enrollments=db.enrollments.repartition(5))

@@ -14,6 +14,41 @@ from tests.support import TERMS, assert_same_rows, courses, numbered, rows_of, r
 
 FEATURES = ["avg_grade", "drop_share", "course_load"]
 
+LATEST = "(FROM terms ORDER BY start_date DESC, term_id DESC LIMIT 1)"
+ATTENDED = """enrollments JOIN students USING (student_id) JOIN course_offerings USING (offering_id)
+              JOIN terms USING (term_id)"""
+CURRENT = f"{ATTENDED} JOIN courses USING (course_id) SEMI JOIN {LATEST} USING (term_id)"
+VALID = "status IN ('enrolled', 'completed', 'dropped')"
+
+# Every column of a model's result but the last is a plain fact.
+FACTS = {
+    prediction.predict_drop_risk: f"""
+        SELECT enrollment_id, status = 'dropped' AS dropped FROM {CURRENT} WHERE {VALID}""",
+    prediction.predict_final_grade: f"""
+        SELECT enrollment_id, if(status = 'completed', final_grade, NULL) AS actual_grade
+        FROM {CURRENT} WHERE status IN ('enrolled', 'completed')""",
+    prediction.forecast_course_demand: f"""
+        SELECT course_id,
+               count(DISTINCT t.term_id) FILTER (t.start_date < latest.start_date) AS history_terms,
+               count(enrollment_id) FILTER (t.term_id = latest.term_id) AS actual
+        FROM course_offerings JOIN terms t USING (term_id) JOIN courses USING (course_id)
+        LEFT JOIN enrollments USING (offering_id), {LATEST} latest
+        GROUP BY course_id HAVING bool_or(t.term_id = latest.term_id)""",
+    prediction.student_segments: f"""
+        SELECT student_id, avg(final_grade) FILTER (status = 'completed') AS avg_grade,
+               avg((status = 'dropped')::INT) AS drop_share,
+               count(*) / count(DISTINCT term_id) AS course_load
+        FROM {ATTENDED} WHERE {VALID} GROUP BY student_id HAVING avg_grade IS NOT NULL""",
+}
+
+
+@pytest.mark.parametrize("job", FACTS)
+def test_awkward_rows_get_exact_facts_and_a_finite_estimate(spark, awkward, job):
+    result = job(spark, awkward).toArrow()
+    *facts, estimate = result.column_names
+    assert_same_rows(result.select(facts), run_sql(awkward, FACTS[job]))
+    assert all(0 <= value < np.inf for value in result[estimate].to_pylist())
+
 
 def test_drop_risk_ranks_drops_higher_and_is_calibrated(spark, medium):
     scored = prediction.predict_drop_risk(spark, medium).toPandas()
