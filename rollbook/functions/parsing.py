@@ -26,6 +26,9 @@ _FORMATS = {
 }
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Patterns for finding the members whose value is a bare number. Each match goes on from the last
+# and steps over strings and inner objects whole, so digits inside those are left alone.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _INNER_OBJECT = rf'\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}'
@@ -57,6 +60,7 @@ def json_members(payload: Column) -> Column:
     marker = F.xxhash64(payload).cast("string")
     framed = F.concat(F.lit("["), _quote_numbers(payload), F.lit(',{"end":'), marker, F.lit("}]"))
     objects = F.from_json(framed, "array<map<string,string>>", _STANDARD_JSON)
+    # The one-element array gives the parsed objects a name, so the text is parsed only once.
     return F.transform(
         F.array(objects), lambda read: F.when(F.get(read, 1)["end"] == marker, F.get(read, 0))
     )[0]

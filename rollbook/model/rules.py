@@ -1,7 +1,7 @@
 """The 42 integrity rules of the stored tables.
 
 Parquet files enforce nothing, so the rules are kept as data. Audits, load validation and cascading
-deletes are all derived from this list: a rule added here is enforced everywhere.
+deletes are all derived from this one list.
 """
 
 from dataclasses import dataclass
