@@ -11,7 +11,6 @@ from rollbook.functions.statuses import is_enrolled
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
 from rollbook.operators.skew import join_totals
-from rollbook.plans.coursework import student_enrollments_in
 from rollbook.sources.registry import Registry
 
 
@@ -20,11 +19,13 @@ def held_seats(db: Registry, offerings: DataFrame, *columns: str) -> DataFrame:
 
     ``seat_rows`` counts the enrollment rows behind the seat; ``first_enrollment_id`` is the least.
     """
-    return (
-        student_enrollments_in(db, offerings, is_enrolled())
-        .groupBy(db.key(*SEAT, *columns))
+    seats = (
+        db.enrollments.where(is_enrolled())
+        .groupBy(db.key(*SEAT))
         .agg(F.count("*").alias("seat_rows"), F.min("enrollment_id").alias("first_enrollment_id"))
     )
+    key = db.key("offering_id")
+    return db.existing(seats, "students").join(offerings.select(*key, *columns), key)
 
 
 def with_meetings(db: Registry, rows: DataFrame, offering: str = "offering_id") -> DataFrame:

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
-from rollbook.functions.statuses import is_enrolled
 from rollbook.operators.colouring import greedy_colouring
 from rollbook.operators.frames import suffixed
 from rollbook.operators.intervals import overlap_join
-from rollbook.plans.coursework import student_enrollments_in
 from rollbook.plans.meetings import clashing_meetings, held_seats, with_meetings
 from rollbook.plans.terms import calendar, dated_offerings, term_offerings, term_timetable
 from rollbook.sources.registry import Source, open_registry
@@ -66,8 +64,7 @@ def exam_slots(spark: SparkSession, source: Source, term_id: int | None = None)
     """
     db = open_registry(spark, source)
     offerings = db.existing(term_offerings(db, term_id), "courses")
-    sittings = student_enrollments_in(db, offerings, is_enrolled())
-    slots = greedy_colouring(sittings, "student_id", "course_id")
+    slots = greedy_colouring(held_seats(db, offerings, "course_id"), "student_id", "course_id")
     return (
         offerings.select("course_id")
         .distinct()
