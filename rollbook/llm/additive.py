@@ -158,7 +158,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 
 
 def _binned(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    return np.array([np.searchsorted(e, column) for e, column in zip(edges, features.T, strict=True)])
+    return np.array(list(map(np.searchsorted, edges, features.T)))
 
 
 def _cells(bins: np.ndarray, term: Term) -> np.ndarray:

@@ -67,6 +67,11 @@ def table_keys(cells: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The ratio of two counts; a share of nothing is 0."""
+    return part / np.maximum(whole, 1)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability for given log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -12,7 +12,6 @@ no training text is shuffled. Words are runs of letters and digits, compared wit
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -99,7 +98,9 @@ def find_leaks(
     return union_all(leaks)
 
 
-def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def flag_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """Per row ``doc_id``, ``contaminated``, ``n_items`` and the best of its `find_leaks`, if any.
 
     Of items with equal scores, the one with the least id is the best.
@@ -116,7 +117,9 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     )
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
     leaking = broadcast_if_few(find_leaks(documents, benchmark, rule).select("row_key"))
     rows = documents.select(whole_row(documents), _row_key())
@@ -294,7 +297,8 @@ def _passages(
         text, item, place, seed = text[order], item[order], place[order], seed[order]
         leaps = np.cumsum(np.diff(place, prepend=0) > item_words[item])
         stretches = run_bounds(text, item, leaps)
-        stretch, seed = np.divmod(np.unique(owners(stretches) * len(evidence) + seed), len(evidence))
+        distinct = np.unique(owners(stretches) * len(evidence) + seed)
+        stretch, seed = np.divmod(distinct, len(evidence))
         first, last = stretches[:-1], stretches[1:] - 1
         worthy = np.bincount(stretch, evidence[seed]) >= needed[item[first]]
         first, last = first[worthy], last[worthy]

@@ -183,7 +183,9 @@ def _with_cliques(candidates: DataFrame, hashing: CosineHashing, block_weight: i
     A vector's anchor is a fixed member of the most crowded of its buckets.
     """
     members = candidates.select("variant", F.explode("groups").alias("group"))
-    buckets = members.groupBy("group").agg(F.count("*").alias("n"), F.min("variant").alias("anchor"))
+    buckets = members.groupBy("group").agg(
+        F.count("*").alias("n"), F.min("variant").alias("anchor")
+    )
     crowded = materialize(buckets.where(F.col("n") > block_weight / 8))
     anchors = (
         members.join(crowded, "group")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.decontamination import flag_leaks
 from rollbook.llm.embeddings import near_duplicate_vectors
+from rollbook.llm.extraction import train_content_model
 from rollbook.llm.language import train_language_model
 from rollbook.llm.lines import remove_boilerplate
 from rollbook.llm.minhash import Similarity, near_duplicate_groups
@@ -59,7 +60,9 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; see `packing_plan`."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -94,9 +97,16 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         F.unhex(F.md5(content)).alias("digest"),
     )
     sharded = assign_shards(records, shards, F.col("size"), F.col("digest"), F.col("doc_id"))
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    # Shards that are balanced by bytes are cut anew to add one, so no row has a fixed next shard.
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every page's ``page_id``, ``url`` and main text, by a model trained on `labelled` pages."""
+    text = train_content_model(labelled).main_text("html").alias("text")
+    extracted = pages.select("page_id", "url", text)
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def token_file_contents(

@@ -45,7 +45,7 @@ class LanguageModel:
         logits: Per subword bucket, its embedding times the softmax weights. The model is linear,
             so the mean of these equals the softmax layer applied to the mean embedding.
         seen: Per bucket, whether training met it.
-        sharpness, growth: The logits of a text of n subwords count ``sharpness * n ** growth`` fold.
+        sharpness, growth: For n subwords, the mean logits are scaled by ``sharpness * n**growth``.
         min_familiarity: The share of known subwords below which a text is in no learned language.
     """
 
@@ -53,9 +53,9 @@ class LanguageModel:
     logits: np.ndarray
     seen: np.ndarray
     log_priors: np.ndarray
-    sharpness: float
-    growth: float
-    min_familiarity: float
+    sharpness: float = 1.0
+    growth: float = 0.0
+    min_familiarity: float = 0.0
 
     def predict(self, text: str | Column, min_confidence: float = MIN_CONFIDENCE) -> Column:
         """A struct of ``lang``, its calibrated probability ``score``, and ``rejected``.
@@ -116,14 +116,15 @@ def train_language_model(
         raise ValueError(f"{sample_documents} documents can't represent all the languages")
     bags = _sample_bags(rows, counts, sample_documents, seed) if counts else []
     if not len(bags):
-        nothing = np.zeros(_BUCKETS, bool)
-        return LanguageModel((UNDETERMINED,), np.zeros((_BUCKETS, 1)), nothing, np.zeros(1), 1, 0, 0)
+        logits, seen = np.zeros((_BUCKETS, 1)), np.zeros(_BUCKETS, bool)
+        return LanguageModel((UNDETERMINED,), logits, seen, log_priors=np.zeros(1))
 
     languages, targets = np.unique(bags["lang"].to_numpy(), return_inverse=True)
     words = _words(bags["text"])
     buckets, bounds = _subwords(words.folded_vocabulary())
     lengths = np.diff(bounds)[words.codes]
-    buckets, bounds = buckets[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+    buckets = buckets[ranges(bounds[words.codes], lengths)]
+    bounds = bounds_of(lengths)[words.bounds]
     kept_back = _calibration_bags(targets)
     training = np.flatnonzero(~kept_back)
     logits = _descend(buckets, bounds, targets, training, np.random.default_rng(seed))

@@ -173,7 +173,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         links = written.enter_context(staged(spark, links.where("src <> dst")))
         mergers = []
         while links.count() > links_per_task:
-            near = links.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, to)")
+            either_end = F.explode(F.array("src", "dst"))
+            near = links.withColumn("node", either_end).withColumn("to", either_end)
             leader = F.min_by("to", F.xxhash64("to", F.lit(len(mergers)))).alias("leader")
             mergers.append(written.enter_context(staged(spark, near.groupBy("node").agg(leader))))
             for end in ("src", "dst"):

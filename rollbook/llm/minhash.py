@@ -298,8 +298,8 @@ def _overlap_counter(sets: list[np.ndarray], tiles: np.ndarray) -> PairTest:
 
     def overlap(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         width = widths[left]
-        both = words[arrays.ranges(starts[left], width)] & words[arrays.ranges(starts[right], width)]
-        counts = np.bitwise_count(both).astype(np.int64)
+        one, other = (words[arrays.ranges(starts[side], width)] for side in (left, right))
+        counts = np.bitwise_count(one & other).astype(np.int64)
         return arrays.reduce_rows(np.add, counts, arrays.bounds_of(width))
 
     return overlap

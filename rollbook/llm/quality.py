@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import texts as kinds
 from rollbook.llm.additive import AdditiveModel, fit_additive_model
-from rollbook.llm.arrays import bounds_of, list_array, mix, owners, reduce_rows, run_bounds
+from rollbook.llm.arrays import bounds_of, list_array, mix, owners, reduce_rows, run_bounds, share
 from rollbook.llm.frames import broadcast_if_few, uniform_draw
 from rollbook.llm.texts import Texts, ngram_hashes, small_batches, text_or_empty, text_slices
 from rollbook.sources.scratch import staged
@@ -100,13 +100,13 @@ def text_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     n_bytes, n_words, n_lines = (np.diff(b) for b in (batch.bounds, words.bounds, lines.bounds))
 
     def byte_share(kind: int) -> np.ndarray:
-        return _share(np.diff(np.flatnonzero(classes == kind).searchsorted(batch.bounds)), n_bytes)
+        return share(np.diff(np.flatnonzero(classes == kind).searchsorted(batch.bounds)), n_bytes)
 
     def word_mean(values: np.ndarray) -> np.ndarray:
-        return _share(reduce_rows(np.add, values, words.bounds), n_words)
+        return share(reduce_rows(np.add, values, words.bounds), n_words)
 
     def line_mean(values: np.ndarray) -> np.ndarray:
-        return _share(reduce_rows(np.add, values, lines.bounds), n_lines)
+        return share(reduce_rows(np.add, values, lines.bounds), n_lines)
 
     word_bytes, line_bytes = words.ends - words.starts, lines.ends - lines.starts
     first, last = classes[words.starts], classes[words.ends - 1]
@@ -125,7 +125,7 @@ def text_measures(texts: pa.Array) -> dict[str, np.ndarray]:
         "sentence_marks": byte_share(kinds.STOP),
         "other_punctuation": byte_share(kinds.PAUSE),
         "symbols": byte_share(kinds.SYMBOL),
-        "white_space": 1 - _share(reduce_rows(np.add, word_bytes, words.bounds), n_bytes),
+        "white_space": 1 - share(reduce_rows(np.add, word_bytes, words.bounds), n_bytes),
         "log_word_length": np.log1p(word_mean(word_bytes)),
         "log_longest_word": np.log1p(reduce_rows(np.maximum, word_bytes, words.bounds)),
         "short_words": word_mean((word_bytes <= 3) & (first <= kinds.UPPER)),
@@ -158,8 +158,4 @@ def _repetition(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     distinct = np.bincount(text[runs[:-1]], minlength=len(bounds) - 1)
     commonest = reduce_rows(np.maximum, np.diff(runs) - 1, bounds_of(distinct))
     items = np.diff(bounds)
-    return _share(items - distinct, items), _share(commonest, items)
-
-
-def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return part / np.maximum(whole, 1)
+    return share(items - distinct, items), share(commonest, items)
