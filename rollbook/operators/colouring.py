@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import suffixed
+from rollbook.operators.frames import suffixed, union_all
 from rollbook.operators.graph import STEPS_PER_WRITE
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.skew import join_totals, tiled_join
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialized, supersede
 
+_CHOICE = ["node", "colour", "settled"]
 
+
+@materialized
 def greedy_colouring(rows: DataFrame, group: str, node: str) -> DataFrame:
     """Give each node the least positive ``colour`` that none of its senior neighbours has.
 
@@ -49,8 +52,9 @@ def _free_colours(links: DataFrame, degrees: DataFrame) -> DataFrame:
     """The colours of the nodes outside the core that have a senior neighbour.
 
     Seniority goes by the order of magnitude of the degree and then by hash, which keeps chains of
-    seniors short. All nodes choose again at every step until nothing changes, which gives the
-    colours that choosing one by one would.
+    seniors short. Nodes choose again at every step until nothing changes, which gives the
+    colours that choosing one by one would. A node is settled once all its seniors are. It then
+    leaves the loop with its links, and its juniors keep only its colour.
     """
     ranks = degrees.selectExpr("node", "struct(floor(log2(links)), xxhash64(node)) AS rank")
     seniors = materialize(
@@ -60,20 +64,37 @@ def _free_colours(links: DataFrame, degrees: DataFrame) -> DataFrame:
         .select("node", "node_other", "fixed_other")
     )
 
-    def choose(colours: DataFrame) -> DataFrame:
-        return (
-            join_totals(seniors, colours.toDF("node_other", "colour"), "node_other", "left")
-            .groupBy("node")
-            .agg(F.expr("collect_set(int(coalesce(fixed_other, colour, 1))) AS taken"))
-            .selectExpr("node", "array_min(array_except(sequence(1, size(taken) + 1), taken))")
-            .toDF("node", "colour")
-        )
-
-    colours = degrees.selectExpr("node", "1 AS colour")
+    colours = seniors.selectExpr("node", "1 AS colour", "false AS settled").distinct()
     while True:
-        before = colours
+        chosen = before = colours.where("NOT settled").select(_CHOICE)
         for _ in range(STEPS_PER_WRITE):
-            colours = choose(colours)
-        colours = materialize(colours)
-        if colours.join(before, colours.columns, "left_anti").isEmpty():
-            return colours
+            chosen = _choose(seniors, chosen)
+        chosen = chosen.join(before.selectExpr("node", "colour AS before"), "node")
+        colours = supersede(colours, union_all([colours.where("settled").select(_CHOICE), chosen]))
+        if colours.where("colour <> before").isEmpty() or colours.where("NOT settled").isEmpty():
+            return colours.select("node", "colour")
+        settled = colours.where("settled").select("node", "colour")
+        seniors = supersede(
+            seniors,
+            seniors.join(settled, "node", "left_anti")
+            .join(settled.toDF("node_other", "colour"), "node_other", "left")
+            .withColumn("fixed_other", F.coalesce("fixed_other", "colour"))
+            .withColumn("node_other", F.expr("IF(fixed_other IS NULL, node_other, node)"))
+            .drop("colour")
+            .distinct(),
+        )
+
+
+def _choose(seniors: DataFrame, colours: DataFrame) -> DataFrame:
+    """Each node's least free colour. A senior that isn't fixed or among `colours` has colour 1."""
+    least_free = F.expr("array_min(array_except(sequence(1, size(taken) + 1), taken))")
+    return (
+        join_totals(seniors, colours.withColumnRenamed("node", "node_other"), "node_other", "left")
+        .groupBy("node")
+        .agg(
+            F.expr("collect_set(int(coalesce(fixed_other, colour, 1))) AS taken"),
+            F.expr("bool_and(fixed_other IS NOT NULL OR settled IS NOT FALSE) AS settled"),
+        )
+        .withColumn("colour", least_free)
+        .select(_CHOICE)
+    )

@@ -18,7 +18,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.merge import matching
 from rollbook.operators.skew import join_totals
 from rollbook.session import run_together
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import discard, materialize, materialized, supersede
 
 STEPS_PER_WRITE = 4
 
@@ -40,9 +40,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longest = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
         onward = paths.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
         extended = longest.join(onward, "via").selectExpr("src", "dst", f"hops + {covered} AS hops")
-        paths = materialize(
-            paths.unionByName(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        )
+        known = paths.unionByName(extended).groupBy("src", "dst")
+        paths = supersede(paths, known.agg(F.min("hops").alias("hops")))
         covered += stride
         frontier = paths.where(F.col("hops") == covered).count()
         if frontier == 0:
@@ -51,6 +50,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             stride = covered
 
 
+@materialized
 def reachable_avoiding(starts: DataFrame, edges: DataFrame, barriers: DataFrame) -> DataFrame:
     """Search from many starts at once, never entering a barred node.
 
@@ -72,14 +72,14 @@ def reachable_avoiding(starts: DataFrame, edges: DataFrame, barriers: DataFrame)
         return entered.drop("dst").join(closed, closed.columns, "left_anti").distinct()
 
     frontier = materialize(advance(starts.withColumn("hops", F.lit(0)), barriers))
-    found = [frontier]
+    found, closed = [frontier], barriers.select("*")
     depth = 1
     while not frontier.isEmpty():
         # Most searches end at once, and their barriers need not be shuffled again.
-        barriers = materialize(matching(barriers, frontier, owners))
+        closed = supersede(closed, matching(closed, frontier, owners))
         levels = []
         for _ in range(STEPS_PER_WRITE):
-            frontier = advance(frontier, barriers)
+            frontier = advance(frontier, closed)
             levels.append(frontier)
         depth += STEPS_PER_WRITE
         nearest = union_all(levels).groupBy(columns).agg(F.min("hops").alias("hops"))
@@ -102,6 +102,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     return depths.selectExpr("src AS node", f"nullif(best.hops, {covered}) AS depth")
 
 
+@materialized
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a cycle, with a ``label`` shared by all that reach each other.
 
@@ -148,19 +149,22 @@ def _relay(
         return offers.groupBy(offers.drop("best").columns).agg(pick("best").alias("best"))
 
     few = _PATHS_PER_EDGE * walks.count()
-    values = best_of(values)
+    values, walks = best_of(values), walks.select("*")
     covered = stride = 1
     while True:
         further = F.col("best").withField("hops", F.col("best.hops") + stride)
         offers = values.unionByName(_followed_by(walks, values).withColumn("best", further))
+        last = values
         values, longer = run_together(
             walks.sparkSession,
             [partial(materialize, best_of(offers)), partial(_doubled, walks, at_most=few)],
         )
+        discard(last)
         covered += stride
-        yield covered, values
         if longer is not None:
+            discard(walks)
             walks, stride = longer, 2 * stride
+        yield covered, values
 
 
 def _doubled(walks: DataFrame, at_most: int) -> DataFrame | None:
@@ -184,6 +188,7 @@ def _junction(walks: DataFrame) -> list[str]:
     return [*walks.drop(*_ENDS).columns, "via"]
 
 
+@materialized
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to `nodes` a ``label`` shared by the values of ``node`` that edges link, either way.
 
@@ -198,14 +203,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         least_hash = F.least(F.xxhash64("old"), F.min(F.xxhash64("neighbour")))
         renaming = materialize(both_ways.groupBy("old").agg(least_hash.alias("new")))
         renamings.append(renaming)
+        renamed = links
         for end in _ENDS:
-            renamed = links.join(renaming.withColumnRenamed("old", end), end)
-            links = renamed.withColumn(end, F.col("new")).drop("new")
-        links = materialize(
-            links.where("src <> dst")
-            .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            .distinct()
-        )
+            renamed = renamed.join(renaming.withColumnRenamed("old", end), end)
+            renamed = renamed.withColumn(end, F.col("new")).drop("new")
+        renamed = renamed.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        links = supersede(links, renamed.where("src <> dst").distinct())
 
     # Compose the renamings from the smallest up. A name that a later pass never met is hashed once
     # for each of those passes, like all others, which keeps finished components apart.
@@ -235,7 +238,7 @@ def propagate_scores(
     arcs = materialize(join_totals(edges, fan_out.join(sources, "src"), "src"))
     score = (1 - damping) * F.col("weight") + damping * or_zero("inflow")
 
-    inflows = weights.select("node", F.col("weight").cast("double").alias("inflow"))
+    inflows = written = weights.select("node", F.col("weight").cast("double").alias("inflow"))
     for done in range(1, iterations + 1):
         inflows = (
             join_totals(arcs, inflows.withColumnRenamed("node", "src"), "src", "left")
@@ -243,5 +246,5 @@ def propagate_scores(
             .agg(F.sum(score / F.col("fan_out")).alias("inflow"))
         )
         if done % STEPS_PER_WRITE == 0:
-            inflows = materialize(inflows)
+            inflows = written = supersede(written, inflows)
     return weights.join(inflows, "node", "left").withColumn("score", score).drop("inflow")

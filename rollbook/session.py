@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,13 +13,7 @@ T = TypeVar("T")
 SCALE_SETTINGS = {
     # By default Spark leaves a hot join key in one task if splitting it costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A shuffled enrollment takes some ten bytes, so Spark's default of 256 MB would let a task
-    # take tens of millions of rows before calling it skewed.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    # For the same reason, a file of a few megabytes is worth reading with more than one task.
-    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method, and parsing a dump's many columns generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams accept changes however late, so their state must not have to fit on the heap.
@@ -51,7 +46,8 @@ def build_session(
 def apply_scale_settings(spark: SparkSession) -> None:
     """Give the session each of `SCALE_SETTINGS` that its owner has left unset.
 
-    They change no result; they keep hot keys, wide rows and streaming state from slowing a job.
+    They change no result and no partition size; they keep hot keys, wide rows and streaming state
+    from slowing a job.
     """
     for key, value in SCALE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
@@ -61,10 +57,13 @@ def apply_scale_settings(spark: SparkSession) -> None:
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small one never leaves the cluster idle.
 
-    Each action inherits the caller's job group and scheduler pool. Results keep their order.
+    Each inherits the caller's job group, scheduler pool and context. Results keep their order.
     """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

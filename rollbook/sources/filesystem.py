@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the list of a folder's files, last changed, in milliseconds."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _locate(spark, path)

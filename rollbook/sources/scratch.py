@@ -5,8 +5,12 @@ planner its true size, so it is broadcast only when it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,11 @@ from rollbook.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_by_products: ContextVar[list[TemporaryFolder]] = ContextVar("by_products")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -27,16 +36,57 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy, which lasts as long as the application."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once and return a copy, written with the given Parquet `options`.
+
+    The copy lasts until the `materialized` function that made it returns, or else as long as the
+    application.
+    """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, TemporaryFolder(spark, shared_folder(spark)))
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _by_products.get([]).append(folder)
+    copy = _write_and_read(spark, rows, folder, **options)
+    _folder_of[copy] = folder
+    return copy
+
+
+def materialized(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function return a written copy of its result, and remove its other copies."""
+
+    @wraps(compute)
+    def tidily(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer, own = _by_products.get([]), []
+        token = _by_products.set(own)
+        try:
+            result = materialize(compute(*args, **kwargs))
+            outer.append(own.pop())
+            return result
+        finally:
+            _by_products.reset(token)
+            for folder in own:
+                folder.discard()
+
+    return tidily
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Other frames are ignored."""
+    for copy in copies:
+        if folder := _folder_of.pop(copy, None):
+            folder.discard()
+
+
+def supersede(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` the next state of a loop, and `discard` the last."""
+    copy = materialize(rows)
+    discard(state)
+    return copy
 
 
 @contextmanager
@@ -49,7 +99,9 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, **options: str
+) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.mode("append").parquet(folder.path)
+    writer.options(**options).mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
