@@ -28,11 +28,10 @@ _FORMATS = {
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Patterns for finding the members whose value is a bare number. Each match goes on from the last
-# and steps over strings and inner objects whole, so digits inside those are left alone.
+# and steps over strings whole, so digits inside those are left alone and nesting doesn't matter.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_INNER_OBJECT = rf'\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}'
-_SKIPPED = rf'\A\s*+\{{|[^":{{]++|{_JSON_STRING}|{_INNER_OBJECT}|:(?!\s*+[-0-9])'
+_SKIPPED = rf'[^":]++|{_JSON_STRING}|:(?!\s*+[-0-9])'
 _UP_TO_NEXT_NUMBER = rf"\G((?:{_SKIPPED})*+:\s*+)({_JSON_NUMBER})"
 _NUMBER_THAT_READING_ALTERS = r":\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})"
 
@@ -55,10 +54,21 @@ def json_members(payload: Column) -> Column:
 
     A JSON null is a member without a value, so it can be told from an omitted member.
     """
+    marker = F.xxhash64(payload).cast("string")
+    spelt = _read_object(_quote_numbers(payload), marker)
+    # Numbers inside a nested value have been quoted too, so its text comes from the payload as is.
+    restored = F.map_zip_with(
+        spelt,
+        _read_object(payload, marker),
+        lambda _, quoted, plain: F.when(plain.rlike(r"\A[\[{]"), plain).otherwise(quoted),
+    )
+    return F.coalesce(F.when(F.substr(payload, F.lit(2)).contains("{"), restored), spelt)
+
+
+def _read_object(text: Column, marker: Column) -> Column:
     # Spark stops reading after the first value. Reading the payload as the first element of an
     # array, followed by a marker that the payload cannot contain, exposes anything that trails.
-    marker = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), _quote_numbers(payload), F.lit(',{"end":'), marker, F.lit("}]"))
+    framed = F.concat(F.lit("["), text, F.lit(',{"end":'), marker, F.lit("}]"))
     objects = F.from_json(framed, "array<map<string,string>>", _STANDARD_JSON)
     # The one-element array gives the parsed objects a name, so the text is parsed only once.
     return F.transform(

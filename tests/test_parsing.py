@@ -94,3 +94,27 @@ def test_any_flat_object_round_trips(spark, records):
     assert members_of(spark, map(json.dumps, records)) == [
         {name: text(value) for name, value in record.items()} for record in records
     ]
+
+
+def test_a_deeply_nested_member_leaves_the_others_alone(spark):
+    numbers = ["1e2", "59.99499999999999999", "0.0001", "1.50"]
+    found = members_of(spark, [f'{{"x":{{"y":{{}}}},"a":{number}}}' for number in numbers])
+    assert found == [{"x": '{"y":{}}', "a": number} for number in numbers]
+
+
+NESTED = st.recursive(
+    VALUES,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(TRICKY_TEXT, inner, max_size=2),
+    max_leaves=5,
+)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.dictionaries(TRICKY_TEXT, NESTED, max_size=4), min_size=10, max_size=20))
+def test_plain_members_keep_their_text_among_nested_ones(spark, records):
+    payloads = [json.dumps(record) for record in records]
+    for payload, members in zip(payloads, members_of(spark, payloads), strict=True):
+        expected = json.loads(payload, parse_float=str, parse_int=str)
+        assert members.keys() == expected.keys()
+        for name, value in expected.items():
+            assert isinstance(value, list | dict) or members[name] == value
