@@ -11,7 +11,6 @@ linked by the triangle inequality, so they are counted and not compared.
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,7 @@ from rollbook.llm.linking import (
     tile_pairs,
 )
 from rollbook.operators.skew import join_totals
-from rollbook.sources.scratch import materialize, staged
+from rollbook.sources.scratch import materialize, materialized
 
 # An interval is so many times as wide as the distance at the threshold.
 _WIDTH = 5.0
@@ -83,6 +82,7 @@ class CosineHashing:
         return table_keys(cells.reshape(len(units), -1, self.projections)) ^ scopes[:, None]
 
 
+@materialized
 def near_duplicate_vectors(
     vectors: DataFrame,
     within: str | None = None,
@@ -104,49 +104,41 @@ def near_duplicate_vectors(
         Per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least
         id that links lead to) and ``kept`` (whether that is its own).
     """
-    spark = vectors.sparkSession
-    with ExitStack() as scratch:
-
-        def written(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(spark, rows))
-
-        rows = _identified(vectors, within)
-        distinct = written(
-            rows.dropna(subset="variant")
-            .groupBy(*_VECTOR, "scope", "vector")
-            .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        )
-        candidates = written(in_shared_groups(_with_buckets(distinct, hashing)))
-        candidates = written(_with_cliques(candidates, hashing, block_weight))
-        members = candidates.withColumn("group", F.explode("groups")).drop("groups")
-        compared = written(
-            map_tiles(
-                into_tiles(members, block_weight),
-                lambda *tiles: _compare(*tiles, hashing),
-                "variant bigint, digest bigint, links bigint, src bigint, dst bigint",
-            )
-        )
-        cliques = candidates.groupBy("known").agg(
-            F.sum("copies").alias("size"), F.min("node").alias("dst")
-        )
-        implied = join_totals(candidates, cliques, "known").selectExpr(
-            *_VECTOR, "size - copies AS links", "node AS src", "dst"
-        )
-        found = compared.unionByName(written(implied.where("links > 0")))
-        counts = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
-        per_vector = distinct.drop("scope", "vector").join(counts, _VECTOR, "left")
-        rows = written(join_totals(rows.select("vec_id", *_VECTOR), per_vector, _VECTOR, "left"))
-        links = found.select("src", "dst").union(rows.select("vec_id", "node")).distinct()
-        labels = components(links).withColumnRenamed("node", "vec_id")
-        component = F.coalesce("component", "vec_id")
-        return materialize(
-            rows.join(labels, "vec_id", "left").select(
-                "vec_id",
-                F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            )
+    rows = _identified(vectors, within)
+    distinct = materialize(
+        rows.dropna(subset="variant")
+        .groupBy(*_VECTOR, "scope", "vector")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    )
+    candidates = materialize(in_shared_groups(_with_buckets(distinct, hashing)))
+    candidates = materialize(_with_cliques(candidates, hashing, block_weight))
+    members = candidates.withColumn("group", F.explode("groups")).drop("groups")
+    compared = materialize(
+        map_tiles(
+            into_tiles(members, block_weight),
+            lambda *tiles: _compare(*tiles, hashing),
+            "variant bigint, digest bigint, links bigint, src bigint, dst bigint",
         )
+    )
+    cliques = candidates.groupBy("known").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("dst")
+    )
+    implied = join_totals(candidates, cliques, "known").selectExpr(
+        *_VECTOR, "size - copies AS links", "node AS src", "dst"
+    )
+    found = compared.unionByName(materialize(implied.where("links > 0")))
+    counts = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
+    per_vector = distinct.drop("scope", "vector").join(counts, _VECTOR, "left")
+    rows = materialize(join_totals(rows.select("vec_id", *_VECTOR), per_vector, _VECTOR, "left"))
+    links = found.select("src", "dst").union(rows.select("vec_id", "node")).distinct()
+    labels = components(links).withColumnRenamed("node", "vec_id")
+    component = F.coalesce("component", "vec_id")
+    return rows.join(labels, "vec_id", "left").select(
+        "vec_id",
+        F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
 
 
 def _identified(vectors: DataFrame, within: str | None) -> DataFrame:

@@ -6,7 +6,6 @@ of it at a time: a *tile*. Tasks return a few rows per member, never a row per p
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import owners, portions, reduce_rows, run_bounds
 from rollbook.llm.frames import shuffle_partitions
 from rollbook.operators.skew import join_totals
-from rollbook.sources.scratch import materialize, staged
+from rollbook.sources.scratch import materialize, materialized, supersede
 
 BLOCK_WEIGHT = 512
 LINKS_PER_TASK = 1_000_000
@@ -59,25 +58,25 @@ def link_groups(nodes: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WE
         links = map_tiles(tiled, lambda *tiles: _span(*tiles, matcher), "src bigint, dst bigint")
         return materialize(links.distinct())
 
-    with staged(nodes.sparkSession, sizes.where("blocks > 1")) as large:
-        ways = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.lit([0, 1]))
-        block = F.coalesce(2 * _deal(F.col("blocks"), F.col("way")) + F.col("way"), F.lit(0))
-        links = spanned(
-            members.join(large, "group", "left")
-            .withColumn("way", F.explode(ways))
-            .withColumns(dict.fromkeys(["block", "tile_low", "tile_high"], block))
-            .withColumn("known", F.col("node"))
-            .drop("blocks", "way")
-        )
-        if large.isEmpty():
-            return links
-        labelled = (
-            members.join(large, "group", "left_semi")
-            .join(components(links), "node", "left")
-            .withColumn("known", F.coalesce("component", "node"))
-            .drop("component")
-        )
-        return links.unionByName(spanned(into_tiles(labelled, block_weight)))
+    large = materialize(sizes.where("blocks > 1"))
+    ways = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.lit([0, 1]))
+    block = F.coalesce(2 * _deal(F.col("blocks"), F.col("way")) + F.col("way"), F.lit(0))
+    links = spanned(
+        members.join(large, "group", "left")
+        .withColumn("way", F.explode(ways))
+        .withColumns(dict.fromkeys(["block", "tile_low", "tile_high"], block))
+        .withColumn("known", F.col("node"))
+        .drop("blocks", "way")
+    )
+    if large.isEmpty():
+        return links
+    labelled = (
+        members.join(large, "group", "left_semi")
+        .join(components(links), "node", "left")
+        .withColumn("known", F.coalesce("component", "node"))
+        .drop("component")
+    )
+    return links.unionByName(spanned(into_tiles(labelled, block_weight)))
 
 
 def into_tiles(members: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -161,6 +160,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
+@materialized
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with its ``component``: the least node that it can reach.
 
@@ -168,29 +168,27 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     share. Only when the links are counted and at most `links_per_task` does a task finish them.
     Passes are written to the shared folder and removed at the end.
     """
-    spark = links.sparkSession
-    with ExitStack() as written:
-        links = written.enter_context(staged(spark, links.where("src <> dst")))
-        mergers = []
-        while links.count() > links_per_task:
-            either_end = F.explode(F.array("src", "dst"))
-            near = links.withColumn("node", either_end).withColumn("to", either_end)
-            leader = F.min_by("to", F.xxhash64("to", F.lit(len(mergers)))).alias("leader")
-            mergers.append(written.enter_context(staged(spark, near.groupBy("node").agg(leader))))
-            for end in ("src", "dst"):
-                links = links.join(mergers[-1].withColumnRenamed("node", end), end)
-                links = links.withColumn(end, F.col("leader")).drop("leader")
-            links = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            links = written.enter_context(staged(spark, links.where("src <> dst").distinct()))
-
-        labels = links.coalesce(1).mapInArrow(_label_links, "node bigint, component bigint")
-        for merger in reversed(mergers):
-            led = merger.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-            led = led.select("node", F.coalesce("component", "leader").alias("set"))
-            led = written.enter_context(staged(spark, led))
-            least = led.groupBy("set").agg(F.min("node").alias("component"))
-            labels = join_totals(led, least, "set").drop("set")
-        return materialize(labels)
+    links = materialize(links.where("src <> dst"))
+    mergers = []
+    while links.count() > links_per_task:
+        either_end = F.explode(F.array("src", "dst"))
+        near = links.withColumn("node", either_end).withColumn("to", either_end)
+        leader = F.min_by("to", F.xxhash64("to", F.lit(len(mergers)))).alias("leader")
+        mergers.append(materialize(near.groupBy("node").agg(leader)))
+        merged = links
+        for end in ("src", "dst"):
+            merged = merged.join(mergers[-1].withColumnRenamed("node", end), end)
+            merged = merged.withColumn(end, F.col("leader")).drop("leader")
+        merged = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        links = supersede(links, merged.where("src <> dst").distinct())
+
+    labels = links.coalesce(1).mapInArrow(_label_links, "node bigint, component bigint")
+    for merger in reversed(mergers):
+        led = merger.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        led = materialize(led.select("node", F.coalesce("component", "leader").alias("set")))
+        least = led.groupBy("set").agg(F.min("node").alias("component"))
+        labels = join_totals(led, least, "set").drop("set")
+    return labels
 
 
 def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,6 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -33,7 +32,7 @@ from rollbook.llm.linking import (
     link_groups,
 )
 from rollbook.llm.texts import Texts, ngram_hashes, small_batches, text_or_empty, text_slices
-from rollbook.sources.scratch import materialize, staged
+from rollbook.sources.scratch import materialize, materialized
 
 _HASHES_PER_BATCH = 32
 # A signature keeps one byte of each minimum, so different minima agree once in so many times.
@@ -118,6 +117,7 @@ class Similarity:
         return (minima >> 1).astype(np.uint8), keys
 
 
+@materialized
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
@@ -132,43 +132,35 @@ def near_duplicate_groups(
         block_weight: How many short texts of one group a task compares at once. It changes no
             result.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    with ExitStack() as scratch:
-
-        def written(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(spark, rows))
-
-        sketches = written(_sketches(texts, similarity))
-        usable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-        sets = usable.groupBy(_SET).agg(F.min("node").alias("original"), F.count("*").alias("n"))
-        copied = written(sets.where("n > 1").drop("n"))
-        folded = usable.join(copied, _SET).withColumn("node", F.col("original")).drop("original")
-        distinct = usable.join(copied, _SET, "left_anti").unionByName(written(folded.distinct()))
-        candidates = written(in_shared_groups(distinct.drop("digest", "n_shingles")))
-        survivors = link_groups(candidates, _signature_matcher(similarity), block_weight)
-
-        size = F.octet_length("text")
-        clustered = texts.join(broadcast_if_few(components(survivors)), "node").select(
-            "node",
-            F.array("component").alias("groups"),
-            F.least(F.ceil(size / _TEXT_BYTES_PER_WEIGHT), F.lit(block_weight)).alias("weight"),
-            F.xxhash64("text").alias("variant"),
-            text_or_empty().alias("text"),
-        )
-        clustered = written(clustered.where(size > 0).distinct())
-        confirmed = link_groups(clustered, _exact_matcher(similarity), block_weight)
-
-        copies = usable.join(copied, _SET).selectExpr("node AS src", "original AS dst")
-        component = F.coalesce("component", "node")
-        return materialize(
-            sketches.join(components(confirmed.unionByName(copies)), "node", "left").select(
-                F.col("node").alias("doc_id"),
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("node")).alias("kept"),
-            )
-        )
+    sketches = materialize(_sketches(texts, similarity))
+    usable = sketches.where("node IS NOT NULL AND n_shingles > 0")
+    sets = usable.groupBy(_SET).agg(F.min("node").alias("original"), F.count("*").alias("n"))
+    copied = materialize(sets.where("n > 1").drop("n"))
+    folded = usable.join(copied, _SET).withColumn("node", F.col("original")).drop("original")
+    distinct = usable.join(copied, _SET, "left_anti").unionByName(materialize(folded.distinct()))
+    candidates = materialize(in_shared_groups(distinct.drop("digest", "n_shingles")))
+    survivors = link_groups(candidates, _signature_matcher(similarity), block_weight)
+
+    size = F.octet_length("text")
+    clustered = texts.join(broadcast_if_few(components(survivors)), "node").select(
+        "node",
+        F.array("component").alias("groups"),
+        F.least(F.ceil(size / _TEXT_BYTES_PER_WEIGHT), F.lit(block_weight)).alias("weight"),
+        F.xxhash64("text").alias("variant"),
+        text_or_empty().alias("text"),
+    )
+    clustered = materialize(clustered.where(size > 0).distinct())
+    confirmed = link_groups(clustered, _exact_matcher(similarity), block_weight)
+
+    copies = usable.join(copied, _SET).selectExpr("node AS src", "original AS dst")
+    component = F.coalesce("component", "node")
+    return sketches.join(components(confirmed.unionByName(copies)), "node", "left").select(
+        F.col("node").alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("node")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

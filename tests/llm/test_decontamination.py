@@ -22,7 +22,8 @@ def textbook_score(item: list, passage: list) -> int:
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[at] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[at] - 1))
         best, above = max(best, *row), row
     return best
 

@@ -103,11 +103,13 @@ def test_unseen_and_odd_pages(spark):
 
 
 def test_markup_can_supply_the_labels(spark, medium):
-    pages = spark.read.parquet(f"{medium}/pages.parquet").withColumn("text", declared_article("html"))
-    model = train_content_model(pages.where("page_id < 100"))
+    pages = spark.read.parquet(f"{medium}/pages.parquet")
+    labelled = pages.where("page_id < 100").withColumn("text", declared_article("html"))
+    model = train_content_model(labelled)
     held_out = pages.where("page_id >= 100").select("html", model.main_text("html"))
     for html, text in rows_of(held_out):
-        assert text.split("\n\n") == blocks(html[html.index("<article>") : html.index("</article>")])
+        article = html[html.index("<article>") : html.index("</article>")]
+        assert text.split("\n\n") == blocks(article)
 
 
 def test_training_needs_a_labelled_page(spark):

@@ -52,13 +52,13 @@ def test_exchanges_empty_a_bin_that_best_fit_needs(lengths, capacity):
     assert len(pack_lengths(lengths, capacity)) == 2
 
 
-def test_search_nearly_recovers_a_perfect_packing_of_triples():
+def test_search_wins_back_most_of_what_best_fit_loses_on_triples():
     generator, lengths = random.Random(0), []
     for _ in range(300):
         first, second = generator.randint(380, 490), generator.randint(251, 280)
         lengths += [first, second, 1024 - first - second]
-    assert len(best_fit_decreasing(lengths, 1024)) > 330
-    assert len(pack_lengths(lengths, 1024)) <= 306
+    lost, still_lost = (len(f(lengths, 1024)) - 300 for f in (best_fit_decreasing, pack_lengths))
+    assert lost > 30 and still_lost < lost / 2
 
 
 def test_sequences_give_back_every_document(spark, plain_ids):

@@ -57,4 +57,5 @@ def test_job_is_right_on_held_out_documents(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     held_out = quality_scores(spark, medium).where("held_out").join(labels, "doc_id").collect()
     for quality in (0, 1):
-        assert np.mean([row.predicted == quality for row in held_out if row.quality == quality]) > 0.9
+        right = [row.predicted == quality for row in held_out if row.quality == quality]
+        assert np.mean(right) > 0.9

@@ -31,7 +31,8 @@ def sharded(spark, rows, shards, **options):
 @pytest.mark.parametrize(("shards", "cells"), [(1, 256), (7, 2), (12, 256)])
 def test_largest_shard_is_as_small_as_it_can_be(spark, shards, cells):
     generator = random.Random(shards)
-    rows = [(generator.randrange(300), n, int(generator.paretovariate(1.5) * 9)) for n in range(600)]
+    sizes = (int(generator.paretovariate(1.5) * 9) for _ in range(600))
+    rows = [(generator.randrange(300), n, size) for n, size in enumerate(sizes)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = sharded(spark, rows, shards, cells_per_shard=cells)
     result = result.orderBy("shard", "slot").collect()
