@@ -50,14 +50,15 @@ def expected_sql(job: Job) -> str | None:
     """DuckDB SQL for a job's result with default arguments; None if the result isn't fixed.
 
     The SQL lies beside the job's code in ``<job>.sql``. There ``${name}`` stands for the query in
-    ``<name>.sql``, in the same package or in ``plans``.
+    ``<name>.sql``, in the same package or in ``plans``; ``${package/name}`` reaches any other.
     """
     return _read_sql(job.__name__, files(inspect.getmodule(job).__package__))
 
 
 def _read_sql(name: str, folder: Traversable) -> str | None:
     def subquery(match: re.Match[str]) -> str:
-        return "(" + (_read_sql(match[1], folder) or _read_sql(match[1], files(plans))) + ")"
+        places = (folder, files(plans), files(__package__))
+        return f"({next(filter(None, (_read_sql(match[1], place) for place in places)))})"
 
     path = folder / f"{name}.sql"
-    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text()) if path.is_file() else None
+    return re.sub(r"\$\{([\w/]+)\}", subquery, path.read_text()) if path.is_file() else None

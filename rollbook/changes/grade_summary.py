@@ -9,10 +9,11 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.merge import last_per_key, matching
 from rollbook.operators.skew import join_totals
 from rollbook.plans.feed import EVENT_ORDER, grade_postings
-from rollbook.sources.registry import Source, open_registry
+from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import latest_release
 from rollbook.sources.scratch import materialize
 
+_BASIS = "grade_summary_basis"
 _MEASURES = {
     "graded_before": "bigint",
     "graded": "bigint",
@@ -29,16 +30,16 @@ def refresh_grade_summary(
     The first run summarises the stored enrollments; ``graded_before`` keeps that count. Every run
     then takes out what the newly posted seats contributed and puts in what they do now. The
     postings are logged in ``applied_postings`` with the summary, so none counts twice and a
-    correction undoes exactly the posting that it replaces. If the stored enrollments change in
-    other ways, start a new `output_dir`.
+    correction undoes exactly the posting that it replaces. A checksum of the stored tables is
+    kept with the summary; if they have changed since, the summary and its log start afresh.
     """
     db = open_registry(spark, source)
     release = latest_release(spark, output_dir)
-    if "grade_summary" not in release:
+    basis = _checksum(db)
+    if release.notes.get(_BASIS) != basis:
         stored = _contribution(db.enrollments, F.lit(1)).withColumn("graded_before", F.lit(1))
-        release = release.publish(
-            {"grade_summary": db.existing(_totals(stored), "course_offerings")}
-        )
+        summary = db.existing(_totals(stored), "course_offerings")
+        release = release.publish({"grade_summary": summary}, notes={_BASIS: basis})
 
     postings = materialize(grade_postings(db))
     posted_rows = materialize(matching(db.enrollments, postings, SEAT))
@@ -59,10 +60,22 @@ def refresh_grade_summary(
     release = release.publish(
         {"grade_summary": summary.where("graded_before > 0 OR graded > 0")},
         append={"applied_postings": fresh},
+        continued=["grade_summary"],
+        logs={"applied_postings": ["grade_summary"]},
     )
     return release["grade_summary"]
 
 
+def _checksum(db: Registry) -> str:
+    """A digest of all that the summary depends on apart from the feed, in any order of rows."""
+    tables = [db.enrollments, db.ids("course_offerings"), db.ids("students")]
+    hashes = union_all(
+        rows.select(F.xxhash64(F.lit(n), "*", *map(F.isnull, rows.columns)).alias("hash"))
+        for n, rows in enumerate(tables)
+    )
+    return "{}:{}".format(*hashes.agg(F.count("*"), F.bit_xor("hash")).first())
+
+
 def _with_seat_rows(postings: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the number of rows that a posting sets: all stored rows of its seat, or one new row."""
     copies = stored.groupBy(SEAT).agg(F.count("*").alias("seat_rows"))

@@ -16,7 +16,7 @@ from rollbook.operators.constraints import (
     shared_keys,
 )
 from rollbook.operators.frames import union_all
-from rollbook.plans.dumps import BAD_VALUE, UNREADABLE, load_faults, parse_records, typed_only
+from rollbook.plans.dumps import BAD_VALUE, UNREADABLE, fault_counts, parse_records, typed_only
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.scratch import materialize
 
@@ -31,9 +31,7 @@ def validate_load(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_registry(spark, source)
     counts = (
-        load_faults(materialize(parse_records(db.load_rows)))
-        .groupBy("load_id", "reason")
-        .count()
+        fault_counts(materialize(parse_records(db.load_rows).drop("omitted", "bad", "payload")))
         .groupBy("load_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("reason", "count"))).alias("found"))
     )

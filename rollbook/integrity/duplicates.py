@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.model.policy import COMPLETED
 from rollbook.model.tables import SEAT
 from rollbook.operators.skew import join_totals
-from rollbook.sources.registry import Source, open_registry
-from rollbook.sources.releases import latest_release
+from rollbook.plans.editing import Edit
+from rollbook.sources.registry import Source
 from rollbook.sources.scratch import materialize
 
 
@@ -23,7 +23,8 @@ def merge_duplicate_students(
     published with ``merged_students``, the map to surviving ids, and ``enrollment_moves``. The
     latter is returned: each enrollment that was ``moved`` or ``removed``.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     merged = materialize(_merged_ids(db.students))
     moved = db.enrollments.join(merged, "student_id", "left").withColumns(
         {
@@ -49,16 +50,16 @@ def merge_duplicate_students(
         action.alias("action"),
         F.coalesce("best_id", "enrollment_id").alias("kept_enrollment_id"),
     )
-    draft = latest_release(spark, output_dir).draft(
+    moves = materialize(moves.dropna(subset="action"))
+    removed = moves.where(F.col("action") == "removed")
+    release = edit.publish(
         {
-            "enrollment_moves": moves.dropna(subset="action"),
-            "merged_students": merged,
             "students": db.students.join(merged, "student_id", "left_anti"),
-        }
+            "enrollments": moved.join(removed, "enrollment_id", "left_anti"),
+        },
+        reports={"enrollment_moves": moves, "merged_students": merged},
     )
-    removed = draft["enrollment_moves"].where(F.col("action") == "removed")
-    staying = moved.join(removed, "enrollment_id", "left_anti").select(db.enrollments.columns)
-    return draft.publish({"enrollments": staying})["enrollment_moves"]
+    return release["enrollment_moves"]
 
 
 def _merged_ids(students: DataFrame) -> DataFrame:

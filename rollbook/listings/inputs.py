@@ -9,7 +9,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_enrolled
 from rollbook.model.policy import ADDED_OFFERING_CAPACITY, INTAKE_TIME
 from rollbook.model.tables import SEAT
-from rollbook.operators.intervals import range_join
+from rollbook.operators.intervals import count_in_ranges
 from rollbook.operators.skew import join_totals
 from rollbook.plans.dumps import dumped_rows, wall_clock
 from rollbook.plans.feed import valid_changes
@@ -62,11 +62,9 @@ def cohort_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Count the existing students in each plan line's range, to catch a mistyped bound early."""
     db = open_registry(spark, source)
     bounds = ["first_student_id", "last_student_id"]
-    ranges = db.term_plans.select(bounds).distinct()
-    sizes = range_join(ranges, *bounds, db.ids("students"), "student_id").groupBy(bounds).count()
     lines = db.term_plans.select("plan_id", *bounds).distinct()
-    sized = join_totals(lines, sizes, bounds, "left")
-    return sized.select("plan_id", or_zero("count").alias("students"))
+    sized = count_in_ranges(lines, *bounds, db.ids("students"), "student_id", "students")
+    return sized.select("plan_id", "students")
 
 
 def delete_backlog(

@@ -67,11 +67,16 @@ def student_status_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def credit_loads(spark: SparkSession, source: Source, term_id: int | None = None) -> DataFrame:
-    """Total the credits that each student takes in the term, for fees; 0 for those taking none."""
+    """Total the credits that each student takes in the term, for fees; 0 for those taking none.
+
+    A seat is billed once, however many rows state it.
+    """
     db = open_registry(spark, source)
     offerings = term_offerings(db, term_id).join(db.courses, "course_id")
     loads = (
         enrollments_in(db, offerings, is_active())
+        .select("student_id", "offering_id", "credits")
+        .distinct()
         .groupBy("student_id")
         .agg(F.sum("credits").alias("credits"))
     )

@@ -1,3 +1,3 @@
-SELECT student_id, count(*) AS failures, sum(credits)::BIGINT AS credits_owed, email
-FROM ${outstanding_failures} JOIN students USING (student_id) JOIN courses USING (course_id)
+SELECT student_id, count(*) AS failed_courses, sum(credits)::BIGINT AS credits_owed
+FROM ${outstanding_failures} JOIN courses USING (course_id)
 GROUP BY ALL HAVING count(*) >= 2

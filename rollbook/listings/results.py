@@ -134,10 +134,9 @@ def probation_list(spark: SparkSession, source: Source, min_failures: int = 2) -
         outstanding_failures(spark, db)
         .join(db.courses, "course_id")
         .groupBy("student_id")
-        .agg(F.count("*").alias("failures"), F.sum("credits").alias("credits_owed"))
+        .agg(F.count("*").alias("failed_courses"), F.sum("credits").alias("credits_owed"))
     )
-    on_probation = owed.where(F.col("failures") >= min_failures)
-    return on_probation.join(db.students.select("student_id", "email"), "student_id")
+    return owed.where(F.col("failed_courses") >= min_failures)
 
 
 def offering_averages(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.labels import clock_text
 from rollbook.functions.numbers import or_zero
+from rollbook.functions.statuses import is_active
 from rollbook.operators.intervals import overlap_join
-from rollbook.plans.coursework import with_demand, with_seats_left
+from rollbook.plans.coursework import enrollments_in, with_demand
 from rollbook.plans.meetings import with_meetings
 from rollbook.plans.terms import TERM_ORDER, dated_offerings, term_offerings
 from rollbook.sources.registry import Source, open_registry
@@ -82,10 +83,17 @@ def class_size_bands(
 def unused_credit_seats(
     spark: SparkSession, source: Source, term_id: int | None = None
 ) -> DataFrame:
-    """Weigh each offering's empty seats by its credits: teaching that is paid for but not taken."""
+    """Weigh each offering's empty seats by its credits: teaching that is paid for but not taken.
+
+    A student who is enrolled or has completed the offering fills one seat.
+    """
     db = open_registry(spark, source)
+    offerings = term_offerings(db, term_id)
+    attendance = enrollments_in(db, offerings, is_active()).groupBy("offering_id")
+    taken = attendance.agg(F.count_distinct("student_id").alias("taken"))
     return (
-        with_seats_left(db, term_offerings(db, term_id))
+        offerings.join(taken, "offering_id", "left")
+        .withColumn("seats_left", F.col("capacity") - or_zero("taken"))
         .where(F.col("seats_left") > 0)
         .join(db.courses, "course_id")
         .selectExpr("offering_id", "seats_left", "seats_left * credits AS unused_credits")
@@ -93,10 +101,15 @@ def unused_credit_seats(
 
 
 def contact_hours(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each offering's weekly hours of class against its credits; 0 without sessions."""
+    """Set each offering's weekly hours of class against its credits; 0 without sessions.
+
+    A meeting that is stored under several ids counts once.
+    """
     db = open_registry(spark, source)
     weekly = (
         db.sessions.where("start_time < end_time")
+        .drop("session_id")
+        .distinct()
         .groupBy("offering_id")
         .agg(F.expr("sum(end_time - start_time) / 3600 AS hours"))
     )

@@ -2,14 +2,18 @@
 
 from rollbook.loading.catalogue import admit_instructors, reserve_offering_ids, sync_courses
 from rollbook.loading.dumps import conform_load, full_refresh, refresh_and_report, salvage_load
+from rollbook.loading.merging import merge_colleges
 from rollbook.loading.students import admit_students, series_students
 from rollbook.loading.tables import rebuild_tables, renumber_keys
+from rollbook.loading.upkeep import maintain_registry
 
 __all__ = [
     "admit_instructors",
     "admit_students",
     "conform_load",
     "full_refresh",
+    "maintain_registry",
+    "merge_colleges",
     "rebuild_tables",
     "refresh_and_report",
     "renumber_keys",

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import union_all
 from rollbook.operators.merge import KEPT, assign_ids, last_per_key, rows_to_insert, upsert
 from rollbook.plans.dumps import dumped_rows, meets_row_rules
+from rollbook.plans.editing import Edit
 from rollbook.sources.registry import Source, open_registry
-from rollbook.sources.releases import latest_release, publish_table
+from rollbook.sources.releases import publish_table
 from rollbook.sources.scratch import materialize
 
 
@@ -14,31 +16,39 @@ def admit_instructors(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Add the dumps' instructors under new ids, skipping known emails, and return those added."""
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     candidates = dumped_rows(db.load_rows, "instructors").where(meets_row_rules("instructors"))
     newcomers = rows_to_insert(
         db.instructors, candidates.select("row_id", "full_name", "email"), ["email"], ["row_id"]
     )
     numbered = assign_ids(newcomers, db.instructors, "instructor_id", ["row_id"])
     admitted = numbered.select(db.instructors.columns)
-    output = latest_release(spark, output_dir)
-    output.publish(db.copies_for(output, "instructors"), append={"instructors": admitted})
+    edit.publish(append={"instructors": admitted})
     return admitted
 
 
 def sync_courses(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Upsert the dumps' courses by code, and return the courses that were updated or inserted.
 
-    The last sound record of a code to land sets its title and credits. Stored courses keep their
-    ids; new ones are numbered in code order.
+    The last sound record of a code to land sets its title and credits. The faculties' own
+    ``catalogue_rows``, if there are any, count as later than the colleges' ``load_rows``. Stored
+    courses keep their ids and report their old values; new ones are numbered in code order.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     key, values = ["course_code"], ["title", "credits"]
-    sound = dumped_rows(db.load_rows, "courses").where(meets_row_rules("courses"))
-    newest = materialize(last_per_key(sound.select("row_id", *key, *values), key, ["row_id"]))
-    merged = upsert(db.courses, newest, key, values, "course_id", insert_order=key).drop("previous")
-    published = publish_table(spark, output_dir, "courses", merged)
-    return published.where(F.col("outcome") != KEPT)
+    dumps = ["load_rows", "catalogue_rows"] if "catalogue_rows" in db else ["load_rows"]
+    sound = union_all(
+        dumped_rows(db[name], "courses").select(F.lit(rank).alias("rank"), "row_id", *key, *values)
+        for rank, name in enumerate(dumps)
+    ).where(meets_row_rules("courses"))
+    newest = materialize(last_per_key(sound, key, ["rank", "row_id"]))
+    merged = upsert(db.courses, newest, key, values, "course_id", insert_order=key)
+    touched = merged.where(F.col("outcome") != KEPT).selectExpr(
+        "course_id", *key, *values, *(f"previous.{v} AS old_{v}" for v in values), "outcome"
+    )
+    return edit.publish({"courses": merged}, reports={"synced_courses": touched})["synced_courses"]
 
 
 def reserve_offering_ids(

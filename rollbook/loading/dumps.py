@@ -19,7 +19,7 @@ from rollbook.plans.dumps import (
     with_load_time,
 )
 from rollbook.reports.publishing import all_reports
-from rollbook.sources.registry import Registry, Source, open_registry
+from rollbook.sources.registry import Registry, Source, open_registries
 from rollbook.sources.releases import Layout, Release, latest_release
 from rollbook.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def conform_load(spark: SparkSession, source: Source, output_dir: str | None = N
     ``quarantine`` with their payload. A field's outcome is ``ok``, ``null``, ``omitted`` or
     ``bad``. An unreadable record gives a single row, for the column ``*``.
     """
-    records = materialize(parse_records(open_registry(spark, source).load_rows))
+    records = materialize(parse_records(open_registries(spark, source).load_rows))
     quarantine = records.where(F.isnotnull("fault")).selectExpr(
         "row_id", "load_id", "table_name AS target_table", "payload", "fault AS reason", "bad"
     )
@@ -73,7 +73,7 @@ def full_refresh(
     ``refused_rows`` with their reasons. An omitted ``created_at`` becomes `load_time`, by default
     the present in UTC. Returns, per load and table, the verdict and the rows offered and written.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     release = _draft_refresh(db, latest_release(spark, output_dir), load_time).commit()
     rows = union_all(
         [
@@ -106,7 +106,7 @@ def refresh_and_report(
     Each load is its own registry with its own latest term, yet all are reported by the same six
     queries rather than one after another. Returns the enrollment ranking of every accepted load.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     draft = _draft_refresh(db, latest_release(spark, output_dir), load_time)
     loaded = Registry({name: draft[name] for name in STORED_TABLES}, scope=LOAD_SCOPE)
     reports = all_reports(spark, loaded, term_id=None)
@@ -139,7 +139,7 @@ def salvage_load(spark: SparkSession, source: Source, output_dir: str | None = N
     rejected). What is kept breaks no rule and is published as eight tables; the rest goes to
     ``quarantine`` with its payload. Returns the rejected rows.
     """
-    db = open_registry(spark, source)
+    db = open_registries(spark, source)
     records = materialize(parse_records(db.load_rows))
     typed = typed_only(records)
 

@@ -1,4 +1,4 @@
-"""Declared columns of the eight stored tables and the four raw inputs."""
+"""Declared columns of the eight stored tables and the five raw inputs."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -66,6 +66,8 @@ STORED_TABLES = _declare(
     course_prerequisites={"course_id": "bigint", "prereq_course_id": "bigint"},
 )
 
+_DUMP = {"row_id": "bigint", "load_id": "bigint", "target_table": "string", "payload": "string"}
+
 RAW_INPUTS = _declare(
     enrollment_changes={
         "change_id": "bigint",
@@ -97,12 +99,8 @@ RAW_INPUTS = _declare(
         "requested_at": "timestamp_ntz",
         "reason": "string",
     },
-    load_rows={
-        "row_id": "bigint",
-        "load_id": "bigint",
-        "target_table": "string",
-        "payload": "string",
-    },
+    load_rows=_DUMP,
+    catalogue_rows=_DUMP,
 )
 
 TABLES = STORED_TABLES | RAW_INPUTS

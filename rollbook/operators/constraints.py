@@ -129,6 +129,18 @@ def violations(
     return union_all(part.select(*carry, "rule") for part in found)
 
 
+def violation_counts(
+    records: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` of `violations` per scope and rule, without finding the records behind keys."""
+    repeats = key_values(records, rules, scope).groupBy(*scope, "rule", "key_value").count()
+    singles = row_faults(records, rules, scope).unionByName(
+        orphans(records, rules, scope, scope).drop("parent_id")
+    )
+    found = union_all([repeats.where("count > 1"), singles.withColumn("count", F.lit(1))])
+    return found.groupBy(*scope, "rule").agg(F.sum("count").alias("count"))
+
+
 def enforce_rules(tables: Mapping[str, DataFrame], on: Collection[str]) -> None:
     """Check the rules of the tables named in `on`. The other `tables` serve as their parents.
 
@@ -136,8 +148,27 @@ def enforce_rules(tables: Mapping[str, DataFrame], on: Collection[str]) -> None:
         IntegrityError: With the number of rows that break each rule, if any does.
     """
     rules = [rule for rule in RULES if rule.table in on]
-    broken = violations(as_records(tables), rules, "record_key").groupBy(rule_name()).count()
-    if counts := broken.collect():
+    _refuse(violation_counts(as_records(tables), rules))
+
+
+def refuse_new_violations(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], rules: Sequence[Rule]
+) -> None:
+    """Check that no row breaks one of `rules` unless it did so before.
+
+    Raises:
+        IntegrityError: With the number of rows that newly break each rule, if any does.
+    """
+    records = union_all(
+        as_records(tables).withColumn("sign", F.lit(sign))
+        for tables, sign in ((before, -1), (after, 1))
+    )
+    balance = violations(records, rules, "record_key", ["sign"]).groupBy("rule", "record_key")
+    _refuse(balance.agg(F.sum("sign").alias("new")).where("new > 0").groupBy("rule").count())
+
+
+def _refuse(broken: DataFrame) -> None:
+    if counts := broken.select(rule_name(), "count").collect():
         raise IntegrityError(", ".join(f"{rule}: {rows}" for rule, rows in sorted(counts)))
 
 

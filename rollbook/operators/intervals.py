@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import whole_quotient
+from rollbook.functions.numbers import or_zero, whole_quotient
 from rollbook.operators.frames import suffixed
+from rollbook.operators.numbering import number_rows
+from rollbook.operators.skew import join_totals, tiled_join
 
 SLOT_SECONDS = 3600
 
@@ -22,15 +24,16 @@ def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
 
     Each interval is listed under the hours that it covers, and a pair is reported in the hour
     where the later one starts. An interval that doesn't end after its start is listed under its
-    starting hour, which any interval that overlaps it must cover.
+    starting hour, which any interval that overlaps it must cover. A crowded hour is cut into tiles.
     """
     keys = [*on, "_slot"]
     first_slot = whole_quotient(F.col("start_time"), SLOT_SECONDS)
     last_slot = whole_quotient(F.greatest("start_time", F.col("end_time") - 1), SLOT_SECONDS)
     slots = F.explode(F.sequence(first_slot, last_slot))
+    left = suffixed(left.withColumn("_slot", slots), "_1", keep=keys)
+    right = suffixed(right.withColumn("_slot", slots), "_2", keep=keys)
     return (
-        suffixed(left.withColumn("_slot", slots), "_1", keep=keys)
-        .join(suffixed(right.withColumn("_slot", slots), "_2", keep=keys), keys)
+        tiled_join(left, right, keys)
         .where("start_time_1 < end_time_2 AND start_time_2 < end_time_1")
         .where(f"_slot = greatest(start_time_1, start_time_2) div {SLOT_SECONDS}")
         .drop("_slot")
@@ -42,7 +45,8 @@ def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point:
 
     A range is listed under at most 65 buckets, at the finest scale where that many cover it, and a
     point under one bucket for each scale in use. So a range of any width costs no more than the
-    points in and next to it. Ranges with a null or reversed bound match nothing.
+    points in and next to it, and a bucket with many pairs is cut into tiles. Ranges with a null or
+    reversed bound match nothing.
     """
     fitting = " ".join(
         f"WHEN shiftright({high}, {bits}) - shiftright({low}, {bits}) <= {_BUCKETS_PER_RANGE} "
@@ -60,12 +64,35 @@ def range_join(ranges: DataFrame, low: str, high: str, points: DataFrame, point:
         "_scale", F.explode(F.lit(sorted(scales_in_use)).cast("array<int>"))
     ).withColumn("_bucket", F.expr(f"shiftright({point}, _scale)"))
     return (
-        range_buckets.join(point_buckets, ["_scale", "_bucket"])
+        tiled_join(range_buckets, point_buckets, ["_scale", "_bucket"])
         .where(F.col(point).between(F.col(low), F.col(high)))
         .drop("_scale", "_bucket")
     )
 
 
+def count_in_ranges(
+    ranges: DataFrame, low: str, high: str, points: DataFrame, point: str, name: str
+) -> DataFrame:
+    """Add as `name` the number of points that `range_join` would pair with each range.
+
+    No pairs are made. The points before a bound are its place among points and bounds together,
+    less its place among the bounds.
+    """
+    bounds = ranges.where(F.col(low) <= F.col(high)).select(low, high).distinct()
+    marks = bounds.selectExpr("*", f"stack(2, {low}, -1, {high}, 1) AS (_value, _sign)")
+    order = ["_value", "_sign", low, high]
+    line = number_rows(marks, order, "_marks").unionByName(
+        points.selectExpr(f"{point} AS _value", "0 AS _sign").dropna(), allowMissingColumns=True
+    )
+    counts = (
+        number_rows(line, order, "_all")
+        .where("_sign <> 0")
+        .groupBy(low, high)
+        .agg(F.expr("sum(_sign * (_all - _marks))").alias(name))
+    )
+    return join_totals(ranges, counts, [low, high], "left").withColumn(name, or_zero(name))
+
+
 def number_runs(intervals: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """Add ``run``, a number that a group's intervals share if they chain by overlap or touch.
 

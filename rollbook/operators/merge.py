@@ -13,6 +13,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.numbering import Order, number_rows
 from rollbook.operators.skew import join_totals
 from rollbook.session import run_together
+from rollbook.sources.scratch import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -91,32 +92,27 @@ def upsert(
 
     Returns:
         The whole table with two more columns: ``outcome``, which is ``inserted``, ``updated`` or
-        ``kept``, and ``previous``, a struct of the overwritten values.
+        ``kept``, and ``previous``, a struct of the overwritten values. The touched rows have been
+        written down, so selecting only them doesn't read `target` again.
 
     Raises:
         RepeatedKeyError: If the batch repeats a key.
     """
     repeats = batch.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
-    repeated, inserted = run_together(
-        batch.sparkSession,
-        [
-            repeats.first,
-            partial(assign_ids, absent_from(batch, target, key), target, id_column, insert_order),
-        ],
-    )
+    new_values = F.when(F.lit(True) if update_if is None else update_if, F.struct(*values))
+    met = join_totals(target, batch.select(*key, new_values.alias("_new")), key)
+    repeated, met = run_together(batch.sparkSession, [repeats.first, partial(materialize, met)])
     if repeated:
         raise RepeatedKeyError(f"the batch holds a key more than once: {repeated.asDict()}")
 
-    updates = batch if update_if is None else batch.where(update_if)
-    matched = F.col("_new").isNotNull()
-    stored = target.join(
-        updates.select(*key, F.struct(*values).alias("_new")), list(key), "left"
-    ).withColumns(
-        {
-            "outcome": F.when(matched, UPDATED).otherwise(KEPT),
-            "previous": F.when(matched, F.struct(*values)),
-            **{name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in values},
-        }
+    absent = batch.join(met.select(*key).distinct(), list(key), "left_anti")
+    updated = met.dropna(subset="_new").withColumns(
+        {"previous": F.struct(*values), **{name: F.col("_new")[name] for name in values}}
     )
-    merged = union_all([stored, inserted.withColumn("outcome", F.lit(INSERTED))])
+    parts = {
+        KEPT: target.join(updated.select(id_column), id_column, "left_anti"),
+        UPDATED: updated,
+        INSERTED: assign_ids(absent, target, id_column, insert_order),
+    }
+    merged = union_all(rows.withColumn("outcome", F.lit(name)) for name, rows in parts.items())
     return merged.select(*target.columns, "outcome", "previous")

@@ -71,6 +71,31 @@ def restart_numbers(numbered: DataFrame, group: Sequence[str], name: str) -> Dat
     )
 
 
+def count_earlier(
+    rows: DataFrame, group: Sequence[str], index: str, order: Order, name: str
+) -> DataFrame:
+    """Add the number of rows of the group that precede a row both by `index` and by `order`.
+
+    `index` numbers each group from 1, and `order` has no ties. As in a merge sort, the group is cut
+    into runs of 1, 2, 4... indexes. Where a row is in the later half of a run, those of the earlier
+    half that precede it are its rank in the run less its rank in its half.
+    """
+    keys = list(group)
+    heights = rows.groupBy(keys).agg(F.length(F.bin(F.max(index) - 1)).alias("_height"))
+    runs = (
+        join_totals(rows, heights, keys)
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), "_height")))
+        .withColumn("_run", F.expr(f"shiftright({index} - 1, _level)"))
+    )
+    sign = f"(shiftright(2 * ({index} - 1), _level) & 1) - (_run & 1)"
+    counts = (
+        number_within(runs, [*keys, "_level", "_run"], order, "_rank")
+        .groupBy(*keys, index)
+        .agg(F.expr(f"sum(_rank * ({sign}))").alias(name))
+    )
+    return rows.join(counts, [*keys, index])
+
+
 def with_neighbour(
     numbered: DataFrame, number: str, offset: int, columns: Sequence[str], name: str
 ) -> DataFrame:

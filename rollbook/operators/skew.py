@@ -10,6 +10,8 @@ from rollbook.sources.scratch import materialize
 ROWS_PER_TILE = 256
 COPIES_PER_BLOCK = 100_000
 
+_TILE_ASPECT = 8
+
 
 def join_totals(
     rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -51,21 +53,40 @@ def tiled_join(
     """An inner many-to-many join whose large keys are cut into tiles for separate tasks.
 
     Adaptive execution judges skew by a task's input, so it misses a key with few rows in and very
-    many out. Here such a key's left rows are dealt into tiles, and its right rows go to each tile.
+    many out. Here each side of such a key is dealt into bands, and a tile pairs a band of
+    `rows_per_tile` left rows with a somewhat wider band of right rows.
     """
     keys = list(on)
-    sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-    large = sizes.where(F.col("_tiles") > 1)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    lefts, rights = F.count_if("_left") / rows_per_tile, F.count_if(~F.col("_left")) / rows_per_tile
+    large = (
+        sides.dropna()
+        .groupBy(keys)
+        .agg(
+            (lefts * rights > 1).alias("_large"),
+            F.ceil(lefts).alias("_rows"),
+            F.ceil(rights / _TILE_ASPECT).alias("_columns"),
+        )
+        .where("_large")
+    )
     if large.isEmpty():
         return left.join(right, keys)
     large = materialize(large)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = left.join(large, keys, "left").withColumn("_tile", F.pmod(F.hash(*left.columns), tiles))
-    copied = right.join(large, keys, "left").withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
-    dealt, copied = (_scatter(side.drop("_tiles"), [*keys, "_tile"]) for side in (dealt, copied))
-    return dealt.join(copied, [*keys, "_tile"]).drop("_tile")
+    tile = [*keys, "_rows", "_columns"]
+
+    def placed(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        bands = side.join(large, keys, "left").fillna(1, [dealt, copied])
+        return _scatter(
+            bands.select(
+                *side.columns,
+                F.pmod(F.hash(*side.columns), F.col(dealt)).alias(dealt),
+                F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
+            ),
+            tile,
+        )
+
+    tiles = placed(left, "_rows", "_columns").join(placed(right, "_columns", "_rows"), tile)
+    return tiles.drop("_rows", "_columns")
 
 
 def repeat_rows(

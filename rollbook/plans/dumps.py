@@ -15,7 +15,7 @@ from rollbook.model.tables import (
     TIME_OF_DAY_COLUMNS,
     Table,
 )
-from rollbook.operators.constraints import rule_name, violations
+from rollbook.operators.constraints import rule_name, violation_counts, violations
 from rollbook.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
@@ -99,6 +99,13 @@ def load_faults(records: DataFrame) -> DataFrame:
     return untyped.unionByName(broken.select("load_id", "row_id", rule_name().alias("reason")))
 
 
+def fault_counts(records: DataFrame) -> DataFrame:
+    """The ``count`` of `load_faults` for each ``load_id`` and ``reason``."""
+    untyped = records.dropna(subset="fault").groupBy("load_id", F.col("fault").alias("reason"))
+    broken = violation_counts(typed_only(records), RULES, LOAD_SCOPE)
+    return untyped.count().union(broken.select("load_id", rule_name(), "count"))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A time as a literal without a zone, so that the session's time zone cannot shift it."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

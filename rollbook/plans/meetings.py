@@ -12,6 +12,7 @@ from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
 from rollbook.operators.skew import join_totals
 from rollbook.sources.registry import Registry
+from rollbook.sources.scratch import materialize
 
 
 def held_seats(db: Registry, offerings: DataFrame, *columns: str) -> DataFrame:
@@ -19,13 +20,14 @@ def held_seats(db: Registry, offerings: DataFrame, *columns: str) -> DataFrame:
 
     ``seat_rows`` counts the enrollment rows behind the seat; ``first_enrollment_id`` is the least.
     """
+    key = db.key("offering_id")
     seats = (
         db.enrollments.where(is_enrolled())
-        .groupBy(db.key(*SEAT))
+        .join(offerings.select(*key, *columns), key)
+        .groupBy(db.key(*SEAT, *columns))
         .agg(F.count("*").alias("seat_rows"), F.min("enrollment_id").alias("first_enrollment_id"))
     )
-    key = db.key("offering_id")
-    return db.existing(seats, "students").join(offerings.select(*key, *columns), key)
+    return db.existing(seats, "students")
 
 
 def with_meetings(db: Registry, rows: DataFrame, offering: str = "offering_id") -> DataFrame:
@@ -44,7 +46,7 @@ def with_meetings(db: Registry, rows: DataFrame, offering: str = "offering_id")
 
 def clashing_meetings(db: Registry, seats: DataFrame) -> DataFrame:
     """Each two overlapping meetings of one student. Side ``_1`` has the lower offering id."""
-    meetings = with_meetings(db, seats)
+    meetings = materialize(with_meetings(db, seats))
     pairs = overlap_join(meetings, meetings, db.key("student_id", "day_of_week"))
     return pairs.where("offering_id_1 < offering_id_2")
 
@@ -61,22 +63,22 @@ def clashing_seats(db: Registry, seats: DataFrame) -> DataFrame:
     )
 
 
-def fitting_alternatives(
-    db: Registry, leaving: DataFrame, seats: DataFrame, sections: DataFrame, *also_equal: str
-) -> DataFrame:
-    """For each seat in `leaving`, the sections of its course that the student could move to.
+def open_sections(sections: DataFrame, *columns: str) -> DataFrame:
+    """The sections of a course that have ``seats_left``, each as an ``alternative_id``."""
+    return sections.where("seats_left > 0 AND course_id IS NOT NULL").selectExpr(
+        "course_id", "offering_id AS alternative_id", "seats_left", *columns
+    )
+
+
+def fitting_alternatives(db: Registry, options: DataFrame, seats: DataFrame) -> DataFrame:
+    """Of `options`, each a seat and an ``alternative_id``, those that the student could take.
 
-    An ``alternative_id`` has ``seats_left`` in `sections`, isn't among the student's `seats`, and
-    clashes with none of them apart from the one being left. It must also agree with the seat in
-    any columns named in `also_equal`.
+    The alternative isn't among the student's `seats`, and clashes with none of them apart from the
+    one being left.
     """
     held = seats.select(SEAT)
-    same = ["course_id", *also_equal]
-    with_room = sections.where(F.col("seats_left") > 0).selectExpr(
-        *same, "offering_id AS alternative_id", "seats_left"
-    )
     already_held = held.withColumnRenamed("offering_id", "alternative_id")
-    options = leaving.join(with_room, same).join(already_held, already_held.columns, "left_anti")
+    options = materialize(options.join(already_held, already_held.columns, "left_anti"))
     proposed = with_meetings(db, options.select(*SEAT, "alternative_id"), "alternative_id")
     unfit = (
         overlap_join(proposed, with_meetings(db, held), ["student_id", "day_of_week"])

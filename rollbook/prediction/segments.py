@@ -17,7 +17,6 @@ from rollbook.sources.scratch import materialize
 
 _FEATURES = ("avg_grade", "drop_share", "course_load")
 _MIN_PARTITIONS = 4
-_STUDENTS_PER_PARTITION = 100_000
 
 
 def student_segments(
@@ -26,18 +25,33 @@ def student_segments(
     output_dir: str | None = None,
     segments: int = 5,
     restarts: int = 3,
+    max_iterations: int = 300,
+    tolerance: float = 0.01,
+    students_per_task: int = 100_000,
 ) -> DataFrame:
     """Cluster graded students into advising groups by grades, drops and course load.
 
     K-means runs on the standardised features from `restarts` seeds, and the tightest result is
     kept. Segments are numbered by rising average grade, and their means are published as
     ``segment_means``. The same tables give the same segments, however their files are laid out.
+
+    Args:
+        tolerance: A run has converged once no centre moves by more standard deviations than this.
+        students_per_task: Sizes the tasks. Seeds are drawn per task, so it also acts as a seed.
+
+    Raises:
+        RuntimeError: If no run has converged before `max_iterations`.
     """
     profiles = materialize(_profiles(open_registry(spark, source)))
     segmented = profiles.withColumn("segment", F.lit(0))
     if students := profiles.count():
         points = profiles.withColumn("features", _standardised(profiles))
-        model = _tightest_model(points, students, segments, restarts)
+        # The default solver fails when there are fewer distinct points than segments.
+        runs = [
+            KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=tolerance, solver="row")
+            for seed in range(restarts)
+        ]
+        model = _tightest_model(points, runs, students, students_per_task)
         centres = [tuple(centre) for centre in model.clusterCenters()]
         numbers = F.lit([sorted(centres).index(centre) for centre in centres])
         segmented = model.transform(points).select(
@@ -64,16 +78,16 @@ def _profiles(db: Registry) -> DataFrame:
     return db.existing(totals.dropna(subset="avg_grade"), "students")
 
 
-def _tightest_model(points: DataFrame, students: int, segments: int, restarts: int) -> KMeansModel:
+def _tightest_model(
+    points: DataFrame, runs: list[KMeans], students: int, students_per_task: int
+) -> KMeansModel:
     # Seeding samples by position, so positions must depend on nothing but the rows.
-    partitions = max(_MIN_PARTITIONS, students // _STUDENTS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, students // students_per_task)
     arranged = points.repartition(partitions, "student_id").sortWithinPartitions("student_id")
-    # The default solver fails when there are fewer distinct points than segments.
-    runs = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
-        for seed in range(restarts)
-    ]
     models = run_together(points.sparkSession, [partial(run.fit, arranged) for run in runs])
+    models = [model for model in models if model.summary.numIter < model.getMaxIter()]
+    if not models:
+        raise RuntimeError("k-means has not converged; raise max_iterations or the tolerance")
     return min(models, key=lambda model: round(model.summary.trainingCost / students, 9))
 
 

@@ -1,6 +1,6 @@
 """Building terms from the planning sheets: offerings, teachers, meetings and cohorts."""
 
-from rollbook.provisioning.cohorts import append_cohorts, enroll_cohorts
+from rollbook.provisioning.cohorts import append_cohorts, enroll_cohorts, seed_cohort_grades
 from rollbook.provisioning.offerings import (
     expand_sessions,
     offering_catalog,
@@ -8,11 +8,13 @@ from rollbook.provisioning.offerings import (
     repeat_offerings,
     round_robin_assign,
 )
+from rollbook.provisioning.plan_lines import commit_plan_lines
 from rollbook.provisioning.prerequisites import resolve_prerequisites
 from rollbook.provisioning.terms import provision_terms
 
 __all__ = [
     "append_cohorts",
+    "commit_plan_lines",
     "enroll_cohorts",
     "expand_sessions",
     "offering_catalog",
@@ -21,4 +23,5 @@ __all__ = [
     "repeat_offerings",
     "resolve_prerequisites",
     "round_robin_assign",
+    "seed_cohort_grades",
 ]

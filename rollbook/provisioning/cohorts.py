@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_completed
-from rollbook.model.tables import SEAT
+from rollbook.model.policy import COMPLETED
+from rollbook.model.tables import GRADE, SEAT
 from rollbook.operators.intervals import range_join
-from rollbook.operators.merge import absent_from, assign_ids, first_per_key
-from rollbook.plans.terms import catalogued_offerings
+from rollbook.operators.merge import KEPT, absent_from, assign_ids, first_per_key, upsert
+from rollbook.plans.editing import Edit
+from rollbook.plans.terms import catalogued_offerings, reporting_term
 from rollbook.sources.registry import Registry, Source, open_registry
-from rollbook.sources.releases import latest_release
 from rollbook.sources.scratch import materialize
 
 
@@ -27,9 +28,11 @@ def append_cohorts(spark: SparkSession, source: Source, output_dir: str | None =
     """Append past completions cohort by cohort, where one conflict refuses the whole cohort.
 
     A seat conflicts if it is stored already or an earlier line offers it. Appended rows get new
-    ids and keep their ``plan_id``. Returns each line's rows offered, conflicts and rows appended.
+    ids, and are logged with their ``plan_id`` in ``cohort_enrollments``. Returns each line's rows
+    offered, conflicts and rows appended.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     lines = db.term_plans.where(is_completed())
     offered = materialize(cohort_rows(db, lines, catalogued_offerings(db)))
     free = materialize(absent_from(first_per_key(offered, SEAT, ["plan_id"]), db.enrollments, SEAT))
@@ -51,15 +54,49 @@ def append_cohorts(spark: SparkSession, source: Source, output_dir: str | None =
         "enrollment_id",
         ["plan_id", *SEAT],
     )
-    output = latest_release(spark, output_dir)
-    release = output.publish(
-        db.copies_for(output, "enrollments"),
-        append={"enrollments": appended.select(*db.enrollments.columns, "plan_id")},
+    row = ["enrollment_id", *SEAT]
+    release = edit.publish(
+        append={"enrollments": appended}, logs={"cohort_enrollments": appended[[*row, "plan_id"]]}
     )
-    written = _count_by_line(release["enrollments"], "rows_appended")
+    read_back = release["cohort_enrollments"].join(release["enrollments"], row, "left_semi")
+    written = _count_by_line(read_back, "rows_appended")
     return verdicts.join(written, "plan_id", "left").fillna({"rows_appended": 0})
 
 
+def seed_cohort_grades(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    latest_base: int = 55,
+    latest_span: int = 45,
+    earlier_base: int = 70,
+    earlier_span: int = 25,
+) -> DataFrame:
+    """Complete the planned completed cohorts with stand-in grades, to fill a test registry.
+
+    A grade is a base plus the remainder of the student's id divided by a span, so it varies within
+    a cohort and is the same on every run. By default only the latest term has failing grades.
+    Returns each seat with its grade, and whether it was ``inserted`` or ``updated``.
+    """
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
+    student = F.col("student_id")
+    is_latest = F.col("term_id") == reporting_term(db).term_id
+    grade = F.when(is_latest, latest_base + student % latest_span).otherwise(
+        earlier_base + student % earlier_span
+    )
+    grades = materialize(
+        cohort_rows(db, db.term_plans.where(is_completed()), catalogued_offerings(db))
+        .join(db.offerings, "offering_id")
+        .select(*SEAT, F.lit(COMPLETED).alias("status"), grade.cast(GRADE).alias("final_grade"))
+        .distinct()
+    )
+    merged = upsert(db.enrollments, grades, SEAT, ["status", "final_grade"], "enrollment_id", SEAT)
+    seeded = merged.where(F.col("outcome") != KEPT).select(*SEAT, "final_grade", "outcome")
+    release = edit.publish({"enrollments": merged}, reports={"seeded_grades": seeded.distinct()})
+    return release["seeded_grades"]
+
+
 def cohort_rows(db: Registry, lines: DataFrame, offerings: DataFrame) -> DataFrame:
     """One row per distinct plan line, offering that it names, and existing student in its range.
 

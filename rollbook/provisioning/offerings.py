@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from rollbook.model import policy
 from rollbook.model.tables import STORED_TABLES
+from rollbook.operators.constraints import IntegrityError
 from rollbook.operators.frames import conform
 from rollbook.operators.merge import assign_ids
 from rollbook.operators.numbering import number_rows, number_within
-from rollbook.plans.terms import catalogued_offerings, term_offerings
+from rollbook.plans.editing import Edit
+from rollbook.plans.terms import catalogued_offerings, reporting_term, term_offerings
 from rollbook.sources.registry import Registry, Source, open_registry
-from rollbook.sources.releases import latest_release, publish_table
+from rollbook.sources.releases import publish_table
 
 
 def offering_catalog(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,7 +32,8 @@ def plan_offerings(
     They go to the instructor with the least id until someone is assigned; without instructors
     nothing is opened. A course planned for an unknown term is opened without a term.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     lines = db.term_plans.join(db.courses, "course_code").join(
         db.terms.withColumnRenamed("name", "term_name"), "term_name", "left"
     )
@@ -41,8 +44,7 @@ def plan_offerings(
     )
     numbered = assign_ids(staffed, db.offerings, "offering_id", ["term_id", "course_code"])
     opened = conform(numbered, STORED_TABLES["course_offerings"])
-    output = latest_release(spark, output_dir)
-    output.publish(db.copies_for(output, "course_offerings"), append={"course_offerings": opened})
+    edit.publish(append={"course_offerings": opened})
     return opened
 
 
@@ -57,8 +59,14 @@ def repeat_offerings(
 
     The copies belong to `into_term_id`, or to no term until one is set. They are returned with
     the offering that each was ``copied_from``.
+
+    Raises:
+        IntegrityError: If `into_term_id` names no term.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
+    if into_term_id is not None and reporting_term(db, into_term_id).term_id is None:
+        raise IntegrityError(f"there is no term {into_term_id}")
     copies = (
         term_offerings(db, term_id)
         .withColumnRenamed("offering_id", "copied_from")
@@ -66,8 +74,7 @@ def repeat_offerings(
     )
     numbered = assign_ids(copies, db.offerings, "offering_id", ["copied_from"])
     added = conform(numbered, STORED_TABLES["course_offerings"])
-    output = latest_release(spark, output_dir)
-    output.publish(db.copies_for(output, "course_offerings"), append={"course_offerings": added})
+    edit.publish(append={"course_offerings": added})
     return numbered.select(*added.columns, "copied_from")
 
 

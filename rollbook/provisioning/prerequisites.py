@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.registry import Registry, Source, open_registry
-from rollbook.sources.releases import latest_release
+from rollbook.plans.editing import Edit
+from rollbook.sources.registry import Registry, Source
 from rollbook.sources.scratch import materialize
 
 EDGE = ["course_id", "prereq_course_id"]
@@ -17,7 +17,8 @@ def resolve_prerequisites(
 
     An edge is ``added``, already ``present``, or ``refused`` because a course can't require itself.
     """
-    db = open_registry(spark, source)
+    edit = Edit(spark, source, output_dir)
+    db = edit.db
     stored = db.prerequisites.withColumn("is_stored", F.lit(True))
     outcome = (
         F.when(F.col("course_id") == F.col("prereq_course_id"), "refused")
@@ -29,11 +30,7 @@ def resolve_prerequisites(
         .join(stored, EDGE, "left")
         .select(*EDGE, "plan_lines", outcome.alias("outcome"))
     )
-    added = resolved.where(F.col("outcome") == "added").select(EDGE)
-    output = latest_release(spark, output_dir)
-    output.publish(
-        db.copies_for(output, "course_prerequisites"), append={"course_prerequisites": added}
-    )
+    edit.publish(append={"course_prerequisites": resolved.where(F.col("outcome") == "added")})
     return resolved
 
 

@@ -110,16 +110,15 @@ class Registry:
             rows = rows.join(self.ids(table), self.key(TABLES[table].id_column), "left_semi")
         return rows
 
-    def copies_for(self, output: Release, *names: str) -> dict[str, DataFrame]:
-        """The tables that must be copied into `output` before rows can be appended to them there.
+    def is_current_in(self, output: Release, name: str) -> bool:
+        """Whether this registry's table is the very one that `output` holds."""
+        return name not in self._given and name in output and self._find(name) == output.paths(name)
 
-        A job that publishes into the folder it reads needs no copy, and writes only its new rows.
-        """
-        return {
-            name: self[name]
-            for name in names
-            if name in self._given or name not in output or self.paths(name) != output.paths(name)
-        }
+    def version(self, name: str) -> tuple | None:
+        """A value that changes with a table's files; None for a table given as a DataFrame."""
+        if name in self._given:
+            return None
+        return tuple((p, filesystem.modified_at(self.release.spark, p)) for p in self.paths(name))
 
     def _find(self, name: str) -> list[str]:
         if self.release is None:

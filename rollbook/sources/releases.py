@@ -4,6 +4,9 @@ Each table is written to a new folder, ``<output>/<table>/<release>-<tag>``. A s
 ``<output>/_releases/<release>.json``, is created last and names the folders that make up each
 table. Readers follow the newest manifest, so a run that stops midway changes nothing they see,
 and a job can safely replace a table that it is reading. Nothing is overwritten or removed.
+
+A *log* is a table that records what was done to others, such as which changes they already hold.
+It leaves the manifest when one of these is replaced by something that doesn't continue it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -47,7 +50,7 @@ class Release:
     release that it is based on until it is committed.
 
     Attributes:
-        notes: Small facts that are published with the tables, such as how far a feed was applied.
+        notes: Small facts that are published with the tables, such as the time of a load.
     """
 
     spark: SparkSession
@@ -74,6 +77,10 @@ class Release:
         """The folders that hold a table's files, oldest first."""
         return [f"{self.folder}/{part}" for part in self.tables[name]["parts"]]
 
+    def subjects(self, log: str) -> list[str]:
+        """The tables that a log is about."""
+        return self.tables[log].get("subjects", [])
+
     def unused_part(self, name: str) -> str:
         """A path, relative to the output folder, that the next release may write to."""
         return f"{name}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -84,28 +91,46 @@ class Release:
         append: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
         layout: Layout = PARQUET,
+        continued: Collection[str] = (),
+        logs: Mapping[str, Collection[str]] | None = None,
     ) -> Release:
         """Write tables side by side, without showing them to readers.
 
         Args:
             replace: Tables whose earlier content is superseded. Tables not named carry over.
-            append: Rows to add, after any replacement. They may bring extra columns.
+            append: Rows to add, after any replacement.
             notes: Notes to add or change.
             layout: The file layout of everything written by this call.
+            continued: The replaced tables that were made from their last version, and so keep
+                their logs.
+            logs: For each log written by this call, the tables that it is about.
+
+        Raises:
+            ValueError: If appended rows don't have the columns of their table.
         """
-        replace, append = replace or {}, append or {}
+        replace, append, logs = replace or {}, append or {}, logs or {}
+        reloaded = set(replace) - set(continued)
+        tables = {
+            name: entry
+            for name, entry in self.tables.items()
+            if name not in replace and reloaded.isdisjoint(self.subjects(name))
+        }
         batches = [*replace.items(), *append.items()]
-        parts = run_together(
-            self.spark, [partial(self._write, name, rows, layout) for name, rows in batches]
-        )
-        tables = {name: entry for name, entry in self.tables.items() if name not in replace}
+        parts = [self.unused_part(name) for name, _ in batches]
         for (name, rows), part in zip(batches, parts, strict=True):
+            earlier = tables.get(name, {"schema": rows.schema.jsonValue(), "parts": []})
+            expected = StructType.fromJson(earlier["schema"]).simpleString()
+            if rows.schema.simpleString() != expected:
+                raise ValueError(f"rows appended to {name} must have its columns: {expected}")
             tables[name] = {
                 "format": layout.format,
                 "options": dict(layout.options),
                 "schema": rows.schema.jsonValue(),
-                "parts": [*tables.get(name, {}).get("parts", []), part],
+                "parts": [*earlier["parts"], part],
+                "subjects": sorted(logs.get(name, ())),
             }
+        writes = zip(batches, parts, strict=True)
+        run_together(self.spark, [partial(self._write, rows, p, layout) for (_, rows), p in writes])
         return dataclasses.replace(self, tables=tables, notes={**self.notes, **(notes or {})})
 
     def commit(self) -> Release:
@@ -122,15 +147,13 @@ class Release:
         """`draft` and `commit` in one step."""
         return self.draft(replace, **changes).commit()
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
-        part = self.unused_part(name)
+    def _write(self, rows: DataFrame, part: str, layout: Layout) -> None:
         rows.write.save(
             f"{self.folder}/{part}",
             layout.format,
             partitionBy=list(layout.partition_by) or None,
             **layout.options,
         )
-        return part
 
 
 def latest_release(spark: SparkSession, folder: str | None) -> Release:

@@ -13,7 +13,7 @@ from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
 from rollbook.streaming.keyed_table import KeyedTable
 
 HOURLY_ACTIVITY = KeyedTable("hourly_activity", ["window_start"])
-VISITS = KeyedTable("registration_visits", ["student_id", "first_at"])
+VISITS = KeyedTable("registration_visits", ["student_id", "first_at"], found_by=["student_id"])
 
 VISIT_GAP = "30 minutes"
 
@@ -57,7 +57,7 @@ def stream_registration_visits(
         pieces = batch.groupBy("student_id", F.window("first_at", VISIT_GAP)).agg(*_visit_totals())
         if VISITS.name not in release:
             return VISITS.upsert(release, _merge_visits(pieces))
-        published = VISITS.read(release, among=batch.select("student_id"))
+        published = VISITS.read(release, among=batch)
         visits = _merge_visits(union_all([published, pieces]))
         absorbed = published.join(visits, list(VISITS.key), "left_anti")
         return VISITS.upsert(release, visits, deleted=absorbed)
@@ -90,12 +90,18 @@ def _merge_visits(pieces: DataFrame) -> DataFrame:
 
 
 def stream_quick_drops(
-    spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    feed: Feed = AVAILABLE_FILES,
+    salts: int = 8,
 ) -> DataFrame:
     """Match registrations with drops of the same seat within 24 hours, to spot seat holding.
 
     Either may arrive first. A drop is listed under its own date and the one before, so the join
-    only ever compares it with registrations of those two days.
+    only ever compares it with registrations of those two days. A seat's registrations are dealt
+    among `salts` keys and its drops copied to each, so a busy seat spreads over that many tasks.
+    The keys are part of the stream's state: keep `salts` the same for one `output_dir`.
     """
     deliveries = feed.deliveries(spark, source).dropna(subset=SEAT)
     registrations = once_each(deliveries.where(is_enrolled())).selectExpr(
@@ -103,6 +109,7 @@ def stream_quick_drops(
         "change_id AS enroll_change_id",
         "changed_at AS enrolled_at",
         "date(changed_at) AS day",
+        f"pmod(hash(change_id), {salts}) AS salt",
     )
     drops = once_each(deliveries.where(is_dropped())).selectExpr(
         *SEAT,
@@ -110,8 +117,9 @@ def stream_quick_drops(
         "changed_at AS dropped_at",
         "explode(array(date(changed_at), date(changed_at) - 1)) AS day",
     )
+    every_salt = F.explode(F.lit(list(range(salts))))
     matches = (
-        registrations.join(drops, [*SEAT, "day"])
+        registrations.join(drops.withColumn("salt", every_salt), [*SEAT, "day", "salt"])
         .where("dropped_at BETWEEN enrolled_at AND enrolled_at + INTERVAL 24 HOURS")
         .select("enroll_change_id", "drop_change_id", *SEAT, "enrolled_at", "dropped_at")
     )

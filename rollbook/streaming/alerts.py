@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_enrolled
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
-from rollbook.operators.merge import matching
 from rollbook.plans.coursework import enrollments_in, unmet_prerequisites
 from rollbook.plans.meetings import with_meetings
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Release, latest_release
+from rollbook.sources.scratch import discard, materialize, materialized
 from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
+from rollbook.streaming.lookups import Lookups
 
 
 def stream_prerequisite_alerts(
@@ -23,14 +24,16 @@ def stream_prerequisite_alerts(
 
     Only stored passes count, and a later drop withdraws no alert.
     """
-    return _raise_alerts(spark, source, output_dir, feed, "prerequisite_alerts", _missing_passes)
+    name, tables = "prerequisite_alerts", ["course_offerings"]
+    return _raise_alerts(spark, source, output_dir, feed, name, _missing_passes, tables)
 
 
 def stream_clash_alerts(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
 ) -> DataFrame:
     """Raise an alert for each stored offering of the same term that a registration clashes with."""
-    return _raise_alerts(spark, source, output_dir, feed, "clash_alerts", _clashes)
+    name, tables = "clash_alerts", ["course_offerings", "schedule_sessions"]
+    return _raise_alerts(spark, source, output_dir, feed, name, _clashes, tables)
 
 
 def _raise_alerts(
@@ -40,13 +43,27 @@ def _raise_alerts(
     feed: Feed,
     name: str,
     find: Callable[[Registry, DataFrame], DataFrame],
+    by_offering: list[str],
 ) -> DataFrame:
-    """Append what `find` makes of each batch of new registrations to the table `name`."""
+    """Append what `find` makes of each batch of new registrations to the table `name`.
 
-    def apply(release: Release, batch: DataFrame) -> Release:
+    It sees only the rows of the batch's students, and of the tables in `by_offering` only the rows
+    of those students' offerings.
+    """
+    lookups = Lookups()
+
+    @materialized
+    def alerts(batch: DataFrame) -> DataFrame:
         db = open_registry(spark, source)
-        theirs = matching(db.enrollments, batch, ["student_id"])
-        return release.draft(append={name: find(db.with_tables(enrollments=theirs), batch)})
+        db = lookups.narrowed(db, batch, "student_id", "students", "enrollments")
+        db = db.with_tables(enrollments=materialize(db.enrollments))
+        involved = batch.select("offering_id").union(db.enrollments.select("offering_id"))
+        return find(lookups.narrowed(db, involved, "offering_id", *by_offering), batch)
+
+    def apply(release: Release, batch: DataFrame) -> Release:
+        draft = release.draft(append={name: (found := alerts(batch))})
+        discard(found)
+        return draft
 
     registrations = once_each(
         feed.deliveries(spark, source).where(is_enrolled()).select("change_id", *SEAT).dropna()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.merge import last_per_key, matching
-from rollbook.sources.releases import Release
+from rollbook.sources.releases import Layout, Release
+from rollbook.streaming.lookups import BUCKET, SMALL_ROW_GROUPS, bucket_filter, with_bucket
 
 _DELETED = "_deleted"
 _RELEASE = "_release"
@@ -17,23 +18,30 @@ _RELEASE = "_release"
 class KeyedTable:
     """Upserts are appended, and reading keeps the winning row of each key.
 
+    Rows are stored in the order of their bucket, so looking up a few keys reads a few row groups.
+
     Attributes:
         newest_by: The columns that decide between rows of one key; by default the later upsert.
+        found_by: The key columns by which rows are looked up; by default all of them.
         max_parts: With this many appended parts, the next upsert folds them all into one.
     """
 
     name: str
     key: Sequence[str]
     newest_by: Sequence[str] = (_RELEASE,)
+    found_by: Sequence[str] = ()
     max_parts: int = 32
 
     def read(self, release: Release, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, a frame of some key columns, only those that match it."""
+        """The current rows; with `among`, only those that match one of its rows in `found_by`."""
         oldest, *later = release.paths(self.name)
+        found_by = self.found_by or self.key
+        near = None if among is None else bucket_filter(among, found_by)
 
         def wanted(paths: list[str]) -> DataFrame:
             part = release.read(self.name, paths)
-            return part if among is None else matching(part, among, among.columns)
+            part = part if near is None else part.where(near)
+            return part if among is None else matching(part, among, found_by)
 
         rows = wanted([oldest])
         if later:
@@ -42,7 +50,7 @@ class KeyedTable:
             rivals = matching(rows, upserts, self.key).unionByName(upserts)
             untouched = rows.join(upserts, list(self.key), "left_anti")
             rows = untouched.unionByName(last_per_key(rivals, self.key, self.newest_by))
-        return rows.where(~F.col(_DELETED)).drop(_DELETED, _RELEASE)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _RELEASE, BUCKET)
 
     def upsert(
         self, release: Release, rows: DataFrame, deleted: DataFrame | None = None
@@ -52,7 +60,14 @@ class KeyedTable:
         if deleted is not None:
             marked = marked.unionByName(deleted.withColumn(_DELETED, F.lit(True)))
         stamped = marked.withColumn(_RELEASE, F.lit(release.number + 1))
-        if self.name not in release or len(release.paths(self.name)) < self.max_parts:
-            return release.draft(append={self.name: stamped})
-        winners = last_per_key(release[self.name].unionByName(stamped), self.key, self.newest_by)
-        return release.draft({self.name: winners.where(~F.col(_DELETED)).select(stamped.columns)})
+        stamped = with_bucket(stamped, self.found_by or self.key)
+        layout = Layout(options=SMALL_ROW_GROUPS)
+        if self.name not in release:
+            return release.draft({self.name: stamped.orderBy(BUCKET, *self.key)}, layout=layout)
+        stored = release[self.name]
+        if len(release.paths(self.name)) < self.max_parts:
+            part = stamped.select(stored.columns).sortWithinPartitions(BUCKET)
+            return release.draft(append={self.name: part}, layout=layout)
+        winners = last_per_key(stored.unionByName(stamped), self.key, self.newest_by)
+        folded = winners.where(~F.col(_DELETED)).select(stored.columns)
+        return release.draft({self.name: folded.orderBy(BUCKET, *self.key)}, layout=layout)

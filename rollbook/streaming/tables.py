@@ -18,6 +18,7 @@ from rollbook.sources.releases import Release, latest_release
 from rollbook.sources.scratch import staged
 from rollbook.streaming.feed import AVAILABLE_FILES, Feed, once_each
 from rollbook.streaming.keyed_table import KeyedTable
+from rollbook.streaming.lookups import Lookups
 
 CURRENT_ENROLLMENTS = KeyedTable("current_enrollments", SEAT, newest_by=EVENT_ORDER)
 SEAT_COUNTS = KeyedTable("seat_counts", ["offering_id"])
@@ -71,8 +72,10 @@ def stream_upsert_enrollments(
         stored = last_per_key(seats, SEAT, ["enrollment_id"]).selectExpr(*columns, *_NO_EVENT)
         output = CURRENT_ENROLLMENTS.upsert(output, stored).commit()
 
+    lookups = Lookups()
+
     def apply(release: Release, batch: DataFrame) -> Release:
-        judged = with_reasons(open_registry(spark, source), batch)
+        judged = with_reasons(lookups.parents_of(open_registry(spark, source), batch), batch)
         newest = newest_per_seat(judged.where(F.isnull("reasons"))).select(*columns, *_EVENT)
         draft = release.draft(append={"invalid_changes": judged.where(F.isnotnull("reasons"))})
         return CURRENT_ENROLLMENTS.upsert(draft, newest)
@@ -94,8 +97,10 @@ def stream_capacity_status(
     if SEAT_COUNTS.name not in output:
         output = _opening_counts(open_registry(spark, source), output).commit()
 
+    lookups = Lookups()
+
     def apply(release: Release, batch: DataFrame) -> Release:
-        return _count_batch(open_registry(spark, source), release, batch)
+        return _count_batch(lookups.parents_of(open_registry(spark, source), batch), release, batch)
 
     release = feed.publish_batches(feed.deliveries(spark, source), output, SEAT_COUNTS.name, apply)
     return SEAT_COUNTS.read(release)
@@ -111,8 +116,8 @@ def _opening_counts(db: Registry, release: Release) -> Release:
 
 
 def _count_batch(db: Registry, release: Release, batch: DataFrame) -> Release:
-    counts = SEAT_COUNTS.read(release, among=batch.select("offering_id"))
-    before = _SEAT_STATES.read(release, among=batch.select(SEAT)).select(
+    counts = SEAT_COUNTS.read(release, among=batch)
+    before = _SEAT_STATES.read(release, among=batch).select(
         *SEAT, F.struct(*EVENT_ORDER).alias("last_event"), is_enrolled().cast("int").alias("held")
     )
     fresh = (

@@ -4,12 +4,14 @@ from rollbook.timetable.clashes import conflict_hotspots, exam_slots, instructor
 from rollbook.timetable.occupancy import student_weekly_load, weekly_occupancy
 from rollbook.timetable.resectioning import resection_students
 from rollbook.timetable.sections import alternative_sections, waitlist_positions
+from rollbook.timetable.waitlists import promote_waitlists
 
 __all__ = [
     "alternative_sections",
     "conflict_hotspots",
     "exam_slots",
     "instructor_conflicts",
+    "promote_waitlists",
     "resection_students",
     "student_weekly_load",
     "waitlist_positions",

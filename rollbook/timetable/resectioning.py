@@ -11,17 +11,17 @@ from rollbook.model.tables import SEAT
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import last_per_key, matching
 from rollbook.operators.numbering import number_within
-from rollbook.operators.skew import join_totals
-from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats
+from rollbook.operators.skew import join_totals, tiled_join
+from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats, open_sections
 from rollbook.plans.terms import term_timetable
 from rollbook.session import run_together
 from rollbook.sources.registry import Registry, Source, open_registry
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import discard, materialize, materialized, supersede
 
-# A student looks at about this many sections in the first step, and twice as many in each next.
-_FIRST_LOOK = 16
+_ALIKE = ["course_id", "pattern"]
 
 
+@materialized
 def resection_students(
     spark: SparkSession, source: Source, term_id: int | None = None
 ) -> DataFrame:
@@ -36,32 +36,31 @@ def resection_students(
     """
     db = term_timetable(open_registry(spark, source), term_id)
     db = db.with_tables(schedule_sessions=materialize(db.sessions))
-    per_course = db.offerings.groupBy("course_id").agg(F.count("*").alias("siblings"))
-    offerings = materialize(join_totals(db.offerings, per_course, "course_id", "left"))
-    most_siblings = offerings.agg(F.max("siblings")).first()[0] or 0
+    offerings = _described_offerings(db)
     of_course = ["course_id", "siblings"]
     seats = materialize(held_seats(db, offerings, *of_course).select(*SEAT, *of_course))
     sections = _after(
-        offerings.selectExpr("offering_id", *of_course, "greatest(capacity, 0) AS seats_left"),
+        offerings.selectExpr("offering_id", *_ALIKE, "greatest(capacity, 0) AS seats_left"),
         seats.selectExpr("offering_id", "1 AS arrivals"),
     )
 
     plan = []
     for step in count(1):
-        look = min(_FIRST_LOOK << (step - 1), max(most_siblings, 1))
-        troubled = _troubled_seats(db, seats, sections)
-        wishes = _best_moves(db, troubled, seats, sections, step, look)
-        if look >= most_siblings and wishes.isEmpty():
+        troubled, vacancies = run_together(
+            spark, [partial(_troubled_seats, db, seats, sections), partial(_vacancies, sections)]
+        )
+        wishes = _best_moves(db, troubled, seats, vacancies, step)
+        if wishes.isEmpty():
             break
         plan.append(_granted(wishes))
         traffic = plan[-1].selectExpr(
             "stack(2, alternative_id, 1, offering_id, -1) AS (offering_id, arrivals)"
         )
         # No move causes trouble, so students without any need never be looked at again.
-        remaining = matching(seats, troubled, ["student_id"])
         seats, sections = run_together(
-            spark, [partial(_moved, remaining, plan[-1]), partial(_after, sections, traffic)]
+            spark, [partial(_moved, seats, troubled, plan[-1]), partial(_after, sections, traffic)]
         )
+        discard(troubled, vacancies, wishes)
     return union_all([*plan, wishes]).selectExpr(
         "step",
         "student_id",
@@ -72,10 +71,28 @@ def resection_students(
     )
 
 
+@materialized
+def _described_offerings(db: Registry) -> DataFrame:
+    """Add the ``siblings`` of each offering's course, and a hash of its meetings, ``pattern``."""
+    times = ["day_of_week", "start_time", "end_time"]
+    meetings = db.sessions.select("offering_id", *times).dropna().distinct()
+    patterns = meetings.groupBy("offering_id").agg(F.bit_xor(F.xxhash64(*times)).alias("pattern"))
+    per_course = db.offerings.groupBy("course_id").agg(F.count("*").alias("siblings"))
+    offerings = db.offerings.join(patterns, "offering_id", "left").fillna({"pattern": 0})
+    return join_totals(offerings, per_course, "course_id", "left")
+
+
+@materialized
+def _vacancies(sections: DataFrame) -> DataFrame:
+    """The open sections, each with its ``place`` among those of its course and pattern."""
+    return number_within(open_sections(sections, "pattern"), _ALIKE, ["alternative_id"], "place")
+
+
+@materialized
 def _troubled_seats(db: Registry, seats: DataFrame, sections: DataFrame) -> DataFrame:
     """The movable seats that have ``clashes``, or whose section has an ``excess`` of students."""
     overfull = sections.where("seats_left < 0").selectExpr("offering_id", "-seats_left AS excess")
-    return materialize(
+    return (
         seats.where(F.col("siblings") > 1)
         .join(overfull, "offering_id", "left")
         .join(clashing_seats(db, seats), SEAT, "left")
@@ -84,51 +101,72 @@ def _troubled_seats(db: Registry, seats: DataFrame, sections: DataFrame) -> Data
     )
 
 
+@materialized
 def _best_moves(
-    db: Registry, troubled: DataFrame, seats: DataFrame, sections: DataFrame, step: int, look: int
+    db: Registry, troubled: DataFrame, seats: DataFrame, vacancies: DataFrame, step: int
 ) -> DataFrame:
     """Each student's best move. One per student, so that no two moves can clash with each other.
 
-    A course's sections are dealt into lanes of about `look`, and each student tries one lane. By
-    the time that a course with very many sections is searched whole, few are still searching.
+    Every troubled seat meets every open meeting pattern of its course. Sections with one pattern
+    fit the same weeks, so of those a student draws just one more than they could already hold.
     """
-
-    def in_lane(rows: DataFrame, by: str) -> DataFrame:
-        return rows.withColumn("lane", F.expr(f"pmod(hash({by}, {step}), ceil(siblings / {look}))"))
-
-    options = fitting_alternatives(
-        db, in_lane(troubled, "student_id"), seats, in_lane(sections, "offering_id"), "lane"
-    ).selectExpr(
+    taker = ["student_id", "course_id"]
+    holding = seats.groupBy(taker).agg(F.count("*").alias("held"))
+    patterns = vacancies.groupBy(_ALIKE).agg(F.count("*").alias("places"))
+    drawn = (
+        tiled_join(join_totals(troubled, holding, taker), patterns, ["course_id"])
+        .selectExpr("*", "explode(sequence(1, least(held + 1, places))) AS draw")
+        .selectExpr("*", f"pmod(hash(student_id, {step}) + draw, places) + 1 AS place")
+        .join(vacancies, [*_ALIKE, "place"])
+    )
+    options = fitting_alternatives(db, drawn, seats).selectExpr(
         "*",
         f"{step} AS step",
-        "clashes + int(excess > 0) AS gain",
+        "2 * clashes + int(excess > 0) AS gain",
         f"xxhash64(student_id, offering_id, alternative_id, {step}) AS lot",
     )
-    return materialize(last_per_key(options, ["student_id"], ["gain", "lot"]))
+    return last_per_key(options, ["student_id"], ["gain", "lot"])
 
 
+@materialized
 def _granted(wishes: DataFrame) -> DataFrame:
-    """Grant moves, best first, while their target has seats and leaving still does some good."""
+    """Grant moves, best first, while their target has seats and leaving still does some good.
+
+    Where a student with a clash loses out, the course's other seats wait for their next try.
+    """
+    contested = (
+        wishes.where("clashes > 0")
+        .groupBy("course_id", "alternative_id", "seats_left")
+        .count()
+        .where("count > seats_left")
+        .selectExpr("course_id", "0L AS clashes")
+        .distinct()
+    )
     best_first = [F.desc("gain"), "lot", "student_id"]
-    leaving = number_within(wishes, ["offering_id"], best_first, "departure")
+    urgent = join_totals(wishes, contested, contested.columns, "left_anti")
+    leaving = number_within(urgent, ["offering_id"], best_first, "departure")
     needed = leaving.where("clashes > 0 OR departure <= excess")
     arriving = number_within(needed, ["alternative_id"], best_first, "arrival")
-    return materialize(arriving.where("arrival <= seats_left"))
+    return arriving.where("arrival <= seats_left")
 
 
-def _moved(seats: DataFrame, moves: DataFrame) -> DataFrame:
-    return materialize(
-        seats.join(moves.select(*SEAT, "alternative_id"), SEAT, "left")
+def _moved(seats: DataFrame, troubled: DataFrame, moves: DataFrame) -> DataFrame:
+    """The seats of the students in `troubled`, after the `moves`."""
+    return supersede(
+        seats,
+        matching(seats, troubled, ["student_id"])
+        .join(moves.select(*SEAT, "alternative_id"), SEAT, "left")
         .withColumn("offering_id", F.coalesce("alternative_id", "offering_id"))
-        .select(seats.columns)
+        .select(seats.columns),
     )
 
 
 def _after(sections: DataFrame, traffic: DataFrame) -> DataFrame:
     """The sections with their ``seats_left`` lowered by the ``arrivals`` in `traffic`."""
     net = traffic.groupBy("offering_id").agg(F.sum("arrivals").alias("arrivals"))
-    return materialize(
+    return supersede(
+        sections,
         sections.join(net, "offering_id", "left")
         .withColumn("seats_left", F.col("seats_left") - or_zero("arrivals"))
-        .drop("arrivals")
+        .drop("arrivals"),
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.model.tables import SEAT
 from rollbook.operators.numbering import number_within
-from rollbook.operators.skew import join_totals
+from rollbook.operators.skew import join_totals, tiled_join
 from rollbook.plans.coursework import with_seats_left
-from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats
+from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats, open_sections
 from rollbook.plans.terms import term_offerings, term_timetable
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.scratch import materialize
@@ -46,5 +46,6 @@ def alternative_sections(
     db = term_timetable(open_registry(spark, source), term_id)
     seats = materialize(held_seats(db, db.offerings, "course_id").select(*SEAT, "course_id"))
     leaving = materialize(seats.join(clashing_seats(db, seats), SEAT, "left_semi"))
-    options = fitting_alternatives(db, leaving, seats, with_seats_left(db, db.offerings))
+    sections = open_sections(with_seats_left(db, db.offerings))
+    options = fitting_alternatives(db, tiled_join(leaving, sections, ["course_id"]), seats)
     return options.select("student_id", "offering_id", "alternative_id", "seats_left")

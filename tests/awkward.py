@@ -42,7 +42,7 @@ _BROKEN_PAYLOADS = [None, "", "null", "[]", '[{"term_id":1}]', '{"a": ', "{} x",
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all twelve tables. Ids are unique and required columns filled, but no more."""
+    """Rows for all declared tables. Ids are unique and required columns filled, but no more."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -114,7 +114,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "term_plans": plans + rng.choices(plans, k=10),
         "delete_requests": requests + rng.choices(requests, k=4),
         "load_rows": _dumps(rng),
+        "catalogue_rows": [
+            (n, n % 2, pick(["courses"] * 9 + ["terms"]), _course_record(rng, codes))
+            for n in range(-9, 40)
+        ],
+    }
+
+
+def _course_record(rng: random.Random, stored_codes: list[str]) -> str:
+    record = {
+        "course_code": rng.choice([*stored_codes[::2], "1@x", "2@x", "new", "New", None]),
+        "title": rng.choice([*TEXTS, None]),
+        "credits": rng.choice([0, 1, 4, "10", 11, "x", None]),
     }
+    return json.dumps(record)
 
 
 def _dumps(rng: random.Random) -> list[tuple]:

@@ -42,7 +42,7 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def write_registry(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write all twelve tables to `folder`, empty unless given, and return its path."""
+    """Write all declared tables to `folder`, empty unless given, and return its path."""
     assert set(tables) <= set(TABLES)
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
@@ -108,14 +108,17 @@ def changes(*events: tuple) -> list[tuple]:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -1,10 +1,12 @@
 """Applying the feed in pieces, again, or after a stop must equal applying it once."""
 
+from decimal import Decimal
+
 import pytest
 
-from rollbook import Release, changes, latest_release, open_registry
+from rollbook import Release, changes, latest_release, loading, open_registry
 from rollbook.catalog import expected_sql
-from tests.support import assert_same_rows, run_sql, stop
+from tests.support import assert_same_rows, numbered, run_sql, sorted_rows, stop, students
 
 
 @pytest.mark.parametrize("job", [changes.apply_enrollment_changes, changes.register_enrollments])
@@ -47,3 +49,53 @@ def test_grade_summary_follows_corrections_in_any_order(spark, awkward, output):
         delivered = db.with_tables(enrollment_changes=db.changes.where(part))
         summary = changes.refresh_grade_summary(spark, delivered, output)
     assert_same_rows(summary, run_sql(awkward, expected_sql(changes.refresh_grade_summary)))
+
+
+def two_student_registry(registry, *events):
+    """Student 1 holds a grade of 50 in the only offering; `events` are (student, status, grade)."""
+    return registry(
+        students=students(1, 2),
+        course_offerings=[(1, None, None, None, 5)],
+        enrollments=[(1, 1, 1, "completed", "50")],
+        enrollment_changes=numbered(*((1, *event, "2025-01-01", "2025-01-01") for event in events)),
+    )
+
+
+@pytest.mark.parametrize("job", [changes.apply_enrollment_changes, changes.register_enrollments])
+def test_a_reload_starts_the_feed_afresh(spark, registry, output, job):
+    folder = two_student_registry(registry, (1, "dropped", None), (2, "enrolled", None))
+    first = sorted_rows(job(spark, folder, output))
+    table = open_registry(spark, output).enrollments
+    loading.rebuild_tables(spark, folder, output)
+    assert sorted_rows(job(spark, folder, output)) == first
+    assert_same_rows(open_registry(spark, output).enrollments, table)
+    assert table.count() == 2
+
+
+def test_a_late_lower_id_is_applied_but_undoes_nothing(spark, registry, output):
+    events = [(2, "enrolled", None), (1, "completed", "10"), (1, "completed", "90")]
+    db = open_registry(spark, two_student_registry(registry, *events))
+    early = db.with_tables(enrollment_changes=db.changes.where("change_id = 3"))
+    changes.apply_enrollment_changes(spark, early, output)
+    assert sorted_rows(changes.apply_enrollment_changes(spark, db, output)) == [
+        (1, 1, 1, "completed", Decimal(90), "updated"),
+        (2, 1, 2, "enrolled", None, "inserted"),
+    ]
+
+
+def test_outcomes_survive_other_edits_in_place(spark, registry):
+    folder = two_student_registry(registry, (1, "dropped", None), (2, "enrolled", None))
+    changes.apply_enrollment_changes(spark, folder, folder)
+    assert changes.register_enrollments(spark, folder, folder).isEmpty()
+    again = changes.apply_enrollment_changes(spark, folder, folder)
+    assert [row[-1] for row in sorted_rows(again)] == ["updated", "inserted"]
+
+
+def test_grade_summary_notices_grades_posted_behind_its_back(spark, registry):
+    folder = two_student_registry(registry, (1, "completed", "90"), (2, "completed", "80"))
+    db = open_registry(spark, folder)
+    before_the_feed = db.with_tables(enrollment_changes=db.changes.limit(0))
+    changes.refresh_grade_summary(spark, before_the_feed, folder)
+    changes.post_grades(spark, folder, folder)
+    summary = changes.refresh_grade_summary(spark, folder, folder)
+    assert sorted_rows(summary) == [(1, 2, 2, 2, Decimal(170))]

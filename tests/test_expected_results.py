@@ -2,8 +2,10 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.catalog import JOBS, expected_sql
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -14,12 +16,33 @@ OPEN_ENDED = [name for name in JOBS if name not in STATED]
 # No plan may hold a join without keys, a window without partitions or a step in Python.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoop|Python|Window .*\n.*\n.*SinglePartition")
 
+# Whether the running case has the plans of its writes inspected. Once per job is enough.
+INSPECTING = ContextVar("inspecting", default=False)
+
+
+@pytest.fixture(scope="module")
+def guarded_writes():
+    """Hold every intermediate and published write to the same standard as a job's result."""
+
+    def guarded(write):
+        def inspected_write(writer, *args, **kwargs):
+            assert not (INSPECTING.get() and UNSCALABLE.search(physical_plan(writer._df)))
+            return write(writer, *args, **kwargs)
+
+        return inspected_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, method, guarded(getattr(DataFrameWriter, method)))
+        yield
+
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, awkward, guarded_writes):
     """Start all selected cases ahead of their tests, since one small job leaves most cores idle."""
 
     def run(name, folder):
+        INSPECTING.set(folder == awkward)
         result = JOBS[name](spark, folder)
         table = result.toArrow()
         assert not UNSCALABLE.search(physical_plan(result))

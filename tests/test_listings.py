@@ -1,7 +1,19 @@
 """What the listings promise beyond their rows: order, and the effect of their options."""
 
+import pytest
+
 from rollbook import listings, open_registry, provisioning
-from tests.support import TERMS, assert_same_rows, numbered, rows_of
+from rollbook.operators.constraints import IntegrityError
+from tests.support import (
+    TERMS,
+    assert_same_rows,
+    courses,
+    hours,
+    numbered,
+    rows_of,
+    sorted_rows,
+    students,
+)
 
 
 def test_grade_sheets_put_the_ungraded_first_and_then_the_best(spark, awkward):
@@ -41,3 +53,20 @@ def test_repeated_offerings_land_in_the_named_term(spark, registry, output):
     assert rows_of(copies) == [(7, 7, 2, 8, 30, 4)]
     expected = open_registry(spark, tables).offerings.union(copies.drop("copied_from"))
     assert_same_rows(open_registry(spark, output).offerings, expected)
+    with pytest.raises(IntegrityError, match="no term 3"):
+        provisioning.repeat_offerings(spark, tables, output, into_term_id=3)
+
+
+def test_completed_and_repeated_seats_and_doubled_sessions_count_once(spark, registry):
+    meeting = (1, 1, hours(9), hours(10.5))
+    tables = registry(
+        terms=TERMS,
+        courses=courses(1, credits=4),
+        students=students(1, 2, 3),
+        course_offerings=[(1, 1, 2, None, 5)],
+        schedule_sessions=numbered(meeting, meeting, (1, 2, hours(9), hours(10))),
+        enrollments=numbered(*[(1, 1, "enrolled")] * 3, (1, 2, "completed"), (1, 3, "dropped")),
+    )
+    assert rows_of(listings.unused_credit_seats(spark, tables)) == [(1, 3, 12)]
+    assert sorted_rows(listings.credit_loads(spark, tables)) == [(1, 4), (2, 4), (3, 0)]
+    assert rows_of(listings.contact_hours(spark, tables)) == [(1, 4, 2.5)]

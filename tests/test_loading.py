@@ -171,15 +171,16 @@ def test_provisioning_publishes_nothing_that_breaks_a_rule(spark, registry, outp
 
 def test_appended_cohorts_have_fresh_ids_and_free_seats(spark, small, output):
     report = provisioning.append_cohorts(spark, small, output).collect()
-    table = latest_release(spark, output)["enrollments"]
+    release = latest_release(spark, output)
+    table, log = release["enrollments"], release["cohort_enrollments"]
     rows = table.collect()
     seats = Counter((row.offering_id, row.student_id) for row in rows)
-    appended = [row for row in rows if row.plan_id is not None]
+    appended = log.collect()
     assert len(appended) == sum(line.rows_appended for line in report) > 0
     assert all(seats[row.offering_id, row.student_id] == 1 for row in appended)
     assert len({row.enrollment_id for row in rows}) == len(rows)
     stored = open_registry(spark, small).enrollments
-    assert_same_rows(table.where("plan_id IS NULL").drop("plan_id"), stored)
+    assert_same_rows(table.join(log, "enrollment_id", "left_anti"), stored)
 
 
 def test_new_edges_and_offerings_join_the_stored_ones(spark, awkward, output):

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import with_defaults
-from rollbook.operators.intervals import overlap_join, range_join
+from rollbook.operators.intervals import count_in_ranges, overlap_join, range_join
 from rollbook.operators.itemsets import frequent_sets, similar_sets
 from rollbook.operators.merge import RepeatedKeyError, rows_to_insert, upsert
-from rollbook.operators.numbering import number_rows, number_within
+from rollbook.operators.numbering import count_earlier, number_rows, number_within
 from rollbook.operators.skew import hot_values, repeat_rows, salted_lookup, tiled_join
 from tests.awkward import LONG_MAX, LONG_MIN, TIMES
 from tests.support import settings, sorted_rows
@@ -79,13 +79,57 @@ def test_range_join_handles_any_width(spark, rng):
     ]
 
 
-def test_tiled_join_equals_a_plain_join(spark, rng):
+def largest_task_share(pairs) -> float:
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_crowded_hour_is_paired_in_many_tasks(spark):
+    hour = spark.range(0, 2500, 1, 1).selectExpr("id", "1 day", "0 start_time", "9 end_time")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = overlap_join(hour, hour, ["day"])
+        assert pairs.count() == 2500**2 and largest_task_share(pairs) < 0.25
+
+
+def test_wide_ranges_are_expanded_in_many_tasks(spark):
+    ranges = spark.range(100, numPartitions=1).selectExpr("id AS lo", "id + 49999 AS hi")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = range_join(ranges, "lo", "hi", spark.range(60_000, numPartitions=1), "id")
+        assert pairs.count() == 100 * 50_000 and largest_task_share(pairs) < 0.3
+
+
+def test_points_in_ranges_are_counted_without_pairing(spark, rng):
+    points = [*rng.choices(range(40), k=60), LONG_MIN, LONG_MAX]
+    ranges = [(n, *rng.choices([*points, None, -1], k=2)) for n in range(150)]
+    counted = count_in_ranges(
+        spark.createDataFrame(ranges, "id int, lo bigint, hi bigint"),
+        "lo",
+        "hi",
+        spark.createDataFrame([(point,) for point in points], "point bigint"),
+        "point",
+        "size",
+    )
+    assert sorted_rows(counted.select("id", "size")) == [
+        (n, sum(None not in (lo, hi) and lo <= p <= hi for p in points)) for n, lo, hi in ranges
+    ]
+
+
+def test_rows_earlier_in_two_orders_are_counted(spark, rng):
+    rows = [(n, *row) for n in (1, 2, 16, 37) for row in enumerate(rng.sample(range(99), n), 1)]
+    frame = spark.createDataFrame(rows, "k int, i bigint, v int")
+    assert sorted_rows(count_earlier(frame, ["k"], "i", ["v"], "earlier")) == [
+        (k, i, v, sum(k == g and j < i and w < v for g, j, w in rows)) for k, i, v in rows
+    ]
+
+
+@pytest.mark.parametrize("rows_per_tile", [2, 8])
+def test_tiled_join_equals_a_plain_join(spark, rng, rows_per_tile):
     left, right = ([(rng.choice([1] * 9 + [2, 3]), n % 40) for n in range(60)] for _ in range(2))
     joined = tiled_join(
         spark.createDataFrame(left, "k int, a int"),
         spark.createDataFrame(right, "k int, b int"),
         ["k"],
-        rows_per_tile=8,
+        rows_per_tile,
     )
     assert sorted_rows(joined) == sorted((k, a, b) for k, a in left for j, b in right if j == k)
 

@@ -164,3 +164,8 @@ def test_segments_are_tight_settled_and_repeatable(spark, medium, output):
     db = open_registry(spark, medium)
     reshuffled = db.with_tables(enrollments=db.enrollments.repartition(5))
     assert_same_rows(prediction.student_segments(spark, reshuffled), segmented)
+
+
+def test_segments_that_have_not_converged_are_refused(spark, small):
+    with pytest.raises(RuntimeError, match="has not converged"):
+        prediction.student_segments(spark, small, max_iterations=1, restarts=1)

@@ -119,3 +119,59 @@ def test_an_overfull_section_sheds_only_its_excess_and_clashes_go_first(spark, r
         enrollments=numbered(*((1, n, "enrolled") for n in (1, 2, 3, 4)), (3, 2, "enrolled")),
     )
     assert rows_of(timetable.resection_students(spark, tables)) == [(1, 2, 1, 1, 2, "clash")]
+
+
+def test_a_clash_gets_the_last_seat_however_many_sections_there_are(spark, registry):
+    offerings, sessions, seats = [(1, 0, 2, None, 99)], [(1, 1, hours(9), hours(11))], []
+    for course, sections in enumerate([16, 17, 48] * 4, start=1):
+        capacities = [1, 1, *[0] * (sections - 2)]
+        offerings += [(100 * course + n, course, 2, None, c) for n, c in enumerate(capacities)]
+        sessions.append((100 * course, 1, hours(10), hours(12)))
+        seats += [(100 * course, course), (100 * course, 100 + course), (1, course)]
+    tables = registry(
+        terms=TERMS,
+        students=students(*range(200)),
+        course_offerings=offerings,
+        schedule_sessions=numbered(*sessions),
+        enrollments=numbered(*((*seat, "enrolled") for seat in seats)),
+    )
+    assert sorted_rows(timetable.resection_students(spark, tables)) == [
+        (1, course, course, 100 * course, 100 * course + 1, "clash") for course in range(1, 13)
+    ]
+
+
+def replay_waitlists(folder):
+    """The queues, stepped through one event at a time."""
+    rooms = f"SELECT offering_id, greatest(capacity, 0) FROM course_offerings WHERE {LATEST}"
+    room = dict(rows_of(run_sql(folder, rooms)))
+    stored = f"""SELECT offering_id, student_id, 'enrolled', NULL FROM {SEATS}
+                 GROUP BY offering_id, student_id ORDER BY min(enrollment_id)"""
+    feed = """SELECT offering_id, student_id, status, changed_at
+              FROM (SELECT DISTINCT * FROM enrollment_changes) JOIN students USING (student_id)
+              ORDER BY changed_at, change_id"""
+    queues, last = defaultdict(list), {}
+    for sql in (stored, feed):
+        for offering, student, status, moment in rows_of(run_sql(folder, sql)):
+            queue = queues[offering]
+            if status == "enrolled" and student not in queue and offering in room:
+                queue.append(student)
+                last[offering, student] = ("seated" if len(queue) <= room[offering] else None, None)
+            elif status in ("dropped", "completed") and student in queue:
+                if queue.index(student) < room[offering] < len(queue):
+                    last[offering, queue[room[offering]]] = ("promoted", moment)
+                queue.remove(student)
+    for (offering, student), (outcome, moment) in sorted(last.items()):
+        present = student in queues[offering]
+        if outcome or not present:
+            yield offering, student, outcome or "gave_up", moment, present, None
+        else:
+            position = queues[offering].index(student) + 1 - room[offering]
+            yield offering, student, "waiting", None, False, position
+
+
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+def test_waitlists_equal_stepping_through_the_feed(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    expected = list(replay_waitlists(folder))
+    assert {row[2] for row in expected} == {"seated", "promoted", "gave_up", "waiting"}
+    assert sorted_rows(timetable.promote_waitlists(spark, folder)) == expected

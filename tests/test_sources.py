@@ -1,6 +1,7 @@
 """Reading registries, publishing releases, and where intermediate results go."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,18 +10,47 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rollbook import latest_release, open_registry
-from rollbook.sources.scratch import materialize, shared_folder, staged
+from rollbook.session import run_together
+from rollbook.sources.scratch import materialize, materialized, shared_folder, staged, supersede
 from tests.support import TERMS, sorted_rows
 
 
 def test_tables_are_replaced_appended_or_carried_over(spark, output):
     first = latest_release(spark, output).publish({name: spark.range(1) for name in "abc"})
-    first.publish({"a": spark.range(5, 6)}, append={"b": spark.range(1, 2).selectExpr("*", "'x'")})
+    first.publish({"a": spark.range(5, 6)}, append={"b": spark.range(1, 2)})
     newest = latest_release(spark, output)
-    assert [sorted_rows(newest[name]) for name in "abc"] == [[(5,)], [(0, None), (1, "x")], [(0,)]]
+    assert [sorted_rows(newest[name]) for name in "abc"] == [[(5,)], [(0,), (1,)], [(0,)]]
     assert sorted_rows(first["a"]) == [(0,)]
 
 
+def test_an_append_cannot_change_the_columns(spark, output):
+    release = latest_release(spark, output).publish({"a": spark.range(1)})
+    with pytest.raises(ValueError, match="must have its columns"):
+        release.publish(append={"a": spark.range(1).selectExpr("*", "'x' AS extra")})
+
+
+def test_a_log_lasts_until_its_table_is_reloaded(spark, output):
+    rows = spark.range(1)
+    logged = latest_release(spark, output).publish({"a": rows, "log": rows}, logs={"log": ["a"]})
+    assert "log" in logged.draft({"a": rows}, continued=["a"]).draft(append={"a": rows})
+    assert "log" not in logged.draft({"a": rows})
+
+
+def test_a_materialized_loop_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    @materialized
+    def count_up(rows):
+        for _ in range(4):
+            rows = supersede(rows, rows.selectExpr("id + 1 AS id"))
+            assert len(set(shared.iterdir()) - before) == 1
+        return run_together(spark, [partial(materialize, rows)] * 2)[0]
+
+    assert sorted_rows(count_up(spark.range(1))) == [(4,)]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_failed_write_publishes_nothing(spark, output):
     release = latest_release(spark, output).publish({"a": spark.range(1)})
     failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS id")

@@ -13,7 +13,16 @@ from rollbook import Release, latest_release, open_registry, streaming
 from rollbook.catalog import JOBS, expected_sql
 from rollbook.streaming import Feed
 from rollbook.streaming.keyed_table import KeyedTable
-from tests.support import arrow_table, assert_same_rows, changes, rows_of, run_sql, sorted_rows
+from rollbook.streaming.lookups import Lookups
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    changes,
+    rows_of,
+    run_sql,
+    settings,
+    sorted_rows,
+)
 
 STREAMS = [name for name in streaming.__all__ if name in JOBS]
 
@@ -108,3 +117,34 @@ def test_keyed_table_reads_the_same_before_and_after_folding(spark, output):
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert sorted_rows(table.read(release)) == sorted(expected.items())
         assert len(release.paths("scores")) <= 2
+
+
+def bytes_read(spark) -> int:
+    """All bytes that the application has read from files so far."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(per_system.getBytesRead() for per_system in statistics)
+
+
+def test_a_small_batch_reads_a_small_part_of_large_tables(spark, output):
+    large = spark.range(1_500_000).selectExpr("id AS enrollment_id", "xxhash64(id) AS student_id")
+    batch = large.limit(10).select("student_id")
+    keyed, lookups = KeyedTable("keyed", ["student_id"]), Lookups()
+    release = keyed.upsert(latest_release(spark, output), large).publish({"enrollments": large})
+
+    def stored():
+        db = open_registry(spark, output)
+        return lookups.narrowed(db, batch, "student_id", "enrollments").enrollments
+
+    def cost(rows):
+        before = bytes_read(spark)
+        return rows.selectExpr("sum(enrollment_id)").first()[0], bytes_read(spark) - before
+
+    stored()
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        _, whole = cost(keyed.read(release).where("student_id % 2 = 0"))
+        for rows in (stored(), keyed.read(release, among=batch)):
+            total, part = cost(rows)
+            assert total == 45 and 0 < part < whole / 4
+
+    release.publish({"enrollments": large.limit(3)})
+    assert stored().count() == 3
