@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # What an element's tag, class, id or role says about it.
-CONTENT, CLUTTER, COMMENTS, HEADER, FORM, HIDDEN, LINK = (1 << bit for bit in range(7))
+STORY, CONTENT, CLUTTER, COMMENTS, HEADER, FORM, HIDDEN, LINK = (1 << bit for bit in range(8))
 
 # Elements that start a new block of text, by the part that they play.
 KINDS = range(12)
@@ -25,7 +25,8 @@ _BLOCK_TAGS = {
 }
 # Tags, and words in names, that web authors commonly use for each part of a page.
 _CUE_WORDS = {
-    CONTENT: "article main content post entry story prose",
+    STORY: "article post entry story prose",
+    CONTENT: "main content",
     CLUTTER: (
         "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar "
         "skip footer foot contentinfo copyright legal imprint aside sidebar side rail widget "

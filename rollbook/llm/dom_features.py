@@ -8,8 +8,14 @@ import numpy as np
 from rollbook.llm import dom
 from rollbook.llm.arrays import bounds_of, share
 from rollbook.llm.dom import Forest
+from rollbook.llm.tree_model import Trees
+
+# Texts and elements have their own weights, and so do pages with and without a marked article.
+ROLES = 4
 
 _SHORT_TEXT = 40
+# Of several articles, the one with the headline wins whatever their lengths.
+_LEADS = 1 << 40
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 
@@ -57,8 +63,8 @@ class Shape:
         return [named & place for place in (inside, over, before, after)]
 
 
-def node_features(forest: Forest, shape: Shape) -> np.ndarray:
-    """One row of features for each node of a forest with at least one page."""
+def described_trees(forest: Forest, shape: Shape) -> Trees:
+    """The nodes of a forest with at least one page, each with its features and its role."""
     kinds, cues = shape.kinds, np.array(forest.cues)
     own_chars = np.fromiter(map(len, forest.texts), int, len(kinds))
     own_linked, own_cued = np.array(forest.linked), np.array(forest.cued)
@@ -69,18 +75,20 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     # A form or a badly named box around the whole page says nothing about what is inside it.
     holds_heart = shape.below((kinds == dom.TITLE) | (kinds == dom.MAIN)) > 0
     wraps_page = holds_heart & (blocks > 2) & (plain > 0.5 * shape.of_page(plain))
-    cues = np.where(wraps_page, cues & (dom.CONTENT | dom.HEADER), cues)
+    cues = np.where(wraps_page, cues & (dom.STORY | dom.CONTENT | dom.HEADER), cues)
     aside_cues = (dom.CLUTTER, dom.COMMENTS, dom.FORM)
     asides = [shape.above(cues & cue > 0) > 0 for cue in aside_cues]
     is_aside, in_header = np.any(asides, axis=0), shape.above(cues & dom.HEADER > 0) > 0
-    declared = (cues & dom.CONTENT > 0) & ~is_aside & (cues & dom.HEADER == 0) & (plain > 0)
+    declared = (cues & (dom.STORY | dom.CONTENT) > 0) & (cues & dom.HEADER == 0)
+    declared &= ~is_aside & (plain > 0)
     in_content = shape.above(declared) > 0
     in_masthead = shape.above((cues & dom.HEADER > 0) & ~in_content) > 0
     own_prose = own_plain * ~is_aside * ~in_masthead
     prose = shape.below(own_prose)
 
-    is_box = np.isin(kinds, [dom.BOX, dom.ARTICLE, dom.MAIN]) | ((kinds == dom.CELL) & (blocks > 1))
-    box, group = shape.nearest(is_box), shape.nearest(is_box & (blocks > 1))
+    lays_out = (kinds == dom.CELL) & ((blocks > 1) | (blocks == blocks[shape.parents]))
+    is_box = np.isin(kinds, [dom.BOX, dom.ARTICLE, dom.MAIN]) | lays_out
+    box, group = shape.nearest(is_box), shape.nearest(is_box & ((blocks > 1) | declared))
     repeated = _repeats_sibling(forest, shape)
     in_series = shape.above(repeated & (blocks > 1)) > 0
     headline = shape.best(_headline_scores(forest, shape, own_plain * ~is_aside, in_masthead))
@@ -89,7 +97,8 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     body_blocks = shape.below(is_body & (sentences | (own_chars >= _SHORT_TEXT)))
     story = shape.nearest(body_blocks > 0)[headline]
     densest = shape.best(np.bincount(group, own_prose, len(kinds)))
-    top_article = shape.best((declared & (kinds == dom.ARTICLE)) * (prose + 1000 * holds_heart))
+    _, leads, _, _ = shape.around(headline)
+    top_article = shape.best((declared & (cues & dom.STORY > 0)) * (prose + _LEADS * leads))
     short_blocks = shape.below((kinds == dom.TEXT) & (own_chars < _SHORT_TEXT) & ~sentences)
     controls = shape.below(np.array(forest.controls))
     copyright_signs = shape.below(np.fromiter(("©" in t for t in forest.texts), bool, len(kinds)))
@@ -131,7 +140,9 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
         *described(group),
         *(place for at in (headline, story, densest, top_article) for place in shape.around(at)),
     ]
-    return np.array(features, np.float32).T
+    roles = (kinds == dom.TEXT) + 2 * (kinds[top_article] != dom.ROOT)
+    depths = shape.above(kinds != dom.ROOT)
+    return Trees(shape.parents, depths, roles, np.array(features, np.float32).T)
 
 
 def _headline_scores(

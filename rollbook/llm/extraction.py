@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import dom
 from rollbook.llm.dom import Forest
-from rollbook.llm.dom_features import Shape, node_features
+from rollbook.llm.dom_features import ROLES, Shape, described_trees
 from rollbook.llm.frames import uniform_draw
 from rollbook.llm.texts import text_or_empty, text_slices
-from rollbook.llm.tree_model import TreeModel, Trees, fit_tree_model
+from rollbook.llm.tree_model import TreeModel, fit_tree_model
 
-SAMPLE_PAGES = 1_000
-SAMPLE_NODES = 100_000
+SAMPLE_PAGES = 1_500
+SAMPLE_NODES = 150_000
 SAMPLE_PAGE_BYTES = 128 << 10
 
 _RIDGE = 0.1
@@ -42,7 +42,10 @@ class ContentModel:
         Scripts, styles and hidden elements never count. Null, an empty page and a page without
         content give empty text. Broken or cut-off markup is read as far as it goes.
         """
-        return _chosen_text(html, lambda *page: self.tree_model.marginals(_trees(*page)) >= 0.5)
+        return _chosen_text(html, self._holds_content)
+
+    def _holds_content(self, forest: Forest, shape: Shape) -> np.ndarray:
+        return self.tree_model.marginals(described_trees(forest, shape)) >= 0.5
 
 
 def train_content_model(
@@ -70,7 +73,7 @@ def train_content_model(
         raise ValueError("there are no labelled pages to learn from")
     shape = Shape(forest)
     states = shape.below(np.array(is_content)) > 0
-    return ContentModel(fit_tree_model(_trees(forest, shape), states, roles=2, ridge=_RIDGE))
+    return ContentModel(fit_tree_model(described_trees(forest, shape), states, ROLES, _RIDGE))
 
 
 def sample_of_pages(pages: DataFrame, size: int, page_bytes: int = SAMPLE_PAGE_BYTES) -> DataFrame:
@@ -113,12 +116,6 @@ def _chosen_text(html: str | Column, choose: Callable[[Forest, Shape], np.ndarra
     return chosen_text(text_or_empty(html))
 
 
-def _trees(forest: Forest, shape: Shape) -> Trees:
-    depths = shape.above(shape.kinds != dom.ROOT)
-    roles = (shape.kinds == dom.TEXT).astype(int)
-    return Trees(shape.parents, depths, roles, node_features(forest, shape))
-
-
 def _find_blocks(texts: list[str], main_text: str) -> list[bool]:
     """Mark the nodes that make up a main text. Of equal texts, those nearest to the rest count."""
     wanted = Counter(filter(None, (" ".join(b.split()) for b in main_text.split(_BETWEEN_BLOCKS))))

@@ -35,7 +35,7 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """``weights[feature, role]``, and ``couplings[child's role, parent's state, child's state]``."""
+    """``weights[feature, role]`` and ``couplings[child's role, parent state, child state]``."""
 
     weights: np.ndarray
     couplings: np.ndarray

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm.dom import Forest
-from rollbook.llm.dom_features import Shape, node_features
+from rollbook.llm.dom_features import Shape, described_trees
 from rollbook.llm.extraction import declared_article, train_content_model
 from rollbook.llm.jobs import page_texts
 from rollbook.llm.tree_model import TreeModel, Trees
@@ -69,7 +69,7 @@ def test_any_markup_gives_a_tree_with_finite_features(scraps):
     forest.add_page("".join(f"<{scrap}>x" for scrap in scraps))
     shape = Shape(forest)
     assert (shape.parents <= shape.nodes).all() and (shape.ends <= shape.ends[shape.parents]).all()
-    assert np.isfinite(node_features(forest, shape)).all()
+    assert np.isfinite(described_trees(forest, shape).features).all()
 
 
 def test_messages_give_the_marginals_of_enumeration():
