@@ -89,7 +89,8 @@ def test_validation_finds_exactly_the_planted_fault_of_each_load(spark, dumps):
 
 @pytest.mark.parametrize("kind", ["not_null", "primary_key", "unique"])
 def test_audits_of_the_dumps_name_the_same_loads(spark, dumps, kind):
-    found = getattr(integrity, f"audit_{kind}")(spark, dumps).select("load_id", "table_name")
+    load = "bigint(source)" if kind == "unique" else "load_id"
+    found = getattr(integrity, f"audit_{kind}")(spark, dumps).selectExpr(load, "table_name")
     expected = [(load, fault[0]) for load, fault in enumerate(FAULTS) if fault[1] == kind]
     assert sorted_rows(found.distinct()) == expected
 
