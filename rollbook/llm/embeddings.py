@@ -11,7 +11,7 @@ linked by the triangle inequality, so they are counted and not compared.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,25 +47,35 @@ class CosineHashing:
         threshold: The least cosine of two linked vectors.
         miss_probability: The chance that a pair right at the threshold shares no bucket. It sets
             the number of tables. Closer pairs are missed far less.
-        projections: Per table. Each one more leaves unrelated vectors a quarter of the chance to
-            share a bucket, and takes a fifth more tables.
+        projections: Per table, at least. Each one more leaves unrelated vectors a quarter of the
+            chance to share a bucket, and takes a fifth more tables.
     """
 
     threshold: float = 0.98
-    miss_probability: float = 1e-3
-    projections: int = 12
+    miss_probability: float = 1e-5
+    projections: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold and miss_probability must lie between 0 and 1")
 
+    def sized_for(self, vectors: int) -> "CosineHashing":
+        """With enough projections that a vector meets less than one unrelated vector per table."""
+        needed = math.log(max(vectors, 1)) / -math.log(self._agreement(cosine=0))
+        return replace(self, projections=max(self.projections, math.ceil(needed) + 2))
+
     def tables(self) -> int:
         """The number of tables that keeps within the miss probability."""
-        straddles = math.sqrt(2 / math.pi) / _WIDTH * (1 - math.exp(-(_WIDTH**2) / 2))
-        collides = (math.erf(_WIDTH / math.sqrt(2)) - straddles) ** self.projections
+        collides = self._agreement(self.threshold) ** self.projections
         return math.ceil(math.log(self.miss_probability) / math.log1p(-collides))
 
+    def _agreement(self, cosine: float) -> float:
+        """The chance that one projection puts two vectors with this cosine in the same interval."""
+        ratio = _WIDTH * math.sqrt((1 - self.threshold) / (1 - cosine))
+        straddles = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
+        return math.erf(ratio / math.sqrt(2)) - straddles
+
     def buckets(self, units: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in every table. Different scopes share no buckets.
 
@@ -110,6 +120,7 @@ def near_duplicate_vectors(
         .groupBy(*_VECTOR, "scope", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
+    hashing = hashing.sized_for(distinct.count())
     candidates = materialize(in_shared_groups(_with_buckets(distinct, hashing)))
     candidates = materialize(_with_cliques(candidates, hashing, block_weight))
     members = candidates.withColumn("group", F.explode("groups")).drop("groups")

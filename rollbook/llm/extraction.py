@@ -79,7 +79,8 @@ def train_content_model(
 def sample_of_pages(pages: DataFrame, size: int, page_bytes: int = SAMPLE_PAGE_BYTES) -> DataFrame:
     """At most `size` distinct rows with at most `page_bytes` of ``html``, in a random order."""
     draw = uniform_draw(0, "html")
-    drawn = pages.where((draw * pages.count() < size) & (F.octet_length("html") <= page_bytes))
+    distinct = pages.agg(F.approx_count_distinct("html")).first()[0]
+    drawn = pages.where((draw * distinct < size) & (F.octet_length("html") <= page_bytes))
     return drawn.distinct().orderBy(draw, *pages.columns).limit(size)
 
 

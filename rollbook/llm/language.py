@@ -111,10 +111,13 @@ def train_language_model(
         ValueError: If there are more languages than `sample_documents`.
     """
     rows = labelled.select("lang", "text").dropna()
-    counts = dict(rows.groupBy("lang").count().limit(sample_documents + 1).collect())
-    if len(counts) > sample_documents:
+    tallies = rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    tallies = tallies.limit(sample_documents + 1).collect()
+    if len(tallies) > sample_documents:
         raise ValueError(f"{sample_documents} documents can't represent all the languages")
-    bags = _sample_bags(rows, counts, sample_documents, seed) if counts else []
+    counts = {lang: documents for lang, documents, _ in tallies}
+    rates = {lang: sample_documents / len(tallies) / distinct for lang, _, distinct in tallies}
+    bags = _sample_bags(rows, rates, sample_documents, seed) if rates else []
     if not len(bags):
         logits, seen = np.zeros((_BUCKETS, 1)), np.zeros(_BUCKETS, bool)
         return LanguageModel((UNDETERMINED,), logits, seen, log_priors=np.zeros(1))
@@ -146,12 +149,11 @@ def train_language_model(
     )
 
 
-def _sample_bags(rows: DataFrame, counts: dict[str, int], documents: int, seed: int) -> pa.Table:
+def _sample_bags(rows: DataFrame, rates: dict[str, float], documents: int, seed: int) -> pa.Table:
     """``lang`` and ``text`` of bags of words, each sampled document's bags in a row."""
-    quota = documents / len(counts)
-    shares = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, quota / n)))
+    rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col("lang")]
     drawn = rows.select("lang", text_or_empty().alias("text")).withColumn(
-        "draw", uniform_draw(seed, "text") / shares[F.col("lang")]
+        "draw", uniform_draw(seed, "text") / rate
     )
 
     def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

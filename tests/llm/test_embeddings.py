@@ -58,13 +58,13 @@ def test_links_equal_brute_force_on_hard_rows(spark, block_weight):
     rows += [(20, rows[0][1], 2), (21, rows[0][1], None), (22, rows[0][1], None), rows[5]]
     rows += [(None, rows[0][1], 1)]
     frame = with_clashes(spark.createDataFrame(rows, COLUMNS))
-    hashing = CosineHashing(miss_probability=1e-7, projections=6)
+    hashing = CosineHashing(miss_probability=1e-7)
     found = near_duplicate_vectors(frame, "label", hashing, block_weight)
     assert Counter(rows_of(found)) == brute_force(rows)
 
 
 def test_tables_find_pairs_at_the_threshold_and_part_unrelated_ones():
-    generator, hashing = np.random.default_rng(0), CosineHashing()
+    generator, hashing = np.random.default_rng(0), CosineHashing(0.98, 1e-3).sized_for(20_000)
     one, across = np.linalg.qr(generator.normal(size=(20_000, 64, 2)))[0].transpose(2, 0, 1)
     close = 0.98 * one + math.sqrt(1 - 0.98**2) * across
     own, near, far = (hashing.buckets(v, np.zeros(len(v), np.int64)) for v in (one, close, across))

@@ -49,6 +49,12 @@ def test_training_does_not_depend_on_the_layout(spark, model):
     assert np.array_equal(again.logits, model.logits)
 
 
+def test_a_few_texts_in_many_copies_are_all_learned(spark):
+    copies = [(n, prose(0, 60, lang), lang) for lang in SYLLABLES for n in range(1000)]
+    model = train_language_model(documents(spark, copies), sample_documents=6)
+    assert model.languages == tuple(SYLLABLES)
+
+
 def test_nothing_to_learn_from(spark):
     untrained = train_language_model(documents(spark, []))
     assert predictions(spark, untrained, ["words"]) == [("und", 0.0, True)]
