@@ -1,5 +1,6 @@
 """Rollbook: a university registry's reports, loads and integrity checks as Spark jobs."""
 
+from rollbook.plans.editing import guard_edits
 from rollbook.session import build_session
 from rollbook.sources.registry import Registry, open_registries, open_registry
 from rollbook.sources.releases import Release, latest_release
@@ -8,6 +9,7 @@ __all__ = [
     "Registry",
     "Release",
     "build_session",
+    "guard_edits",
     "latest_release",
     "open_registries",
     "open_registry",
