@@ -7,6 +7,7 @@ by word (Smith and Waterman, 1981).
 
 The benchmark is cut into panels of bounded size, and each panel's index is broadcast in turn, so
 no training text is shuffled. Words are runs of letters and digits, compared without regard to case.
+In Chinese and Japanese, each character is a word.
 """
 
 import math
@@ -34,6 +35,8 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _RARE_EVIDENCE, _COMMON_EVIDENCE, _ENOUGH_EVIDENCE = 3, 1, 6
 # A seed in more items than this, and more than most seeds of its item, is a shared template.
 _TEMPLATE_ITEMS = 32
+# The range of first bytes of kana and Han characters, which take three bytes in UTF-8.
+_UNSPACED_LEADS = (0xE3, 0xE9)
 _FILTER_BITS = 23
 _HITS_AT_ONCE = 1 << 20
 
@@ -306,7 +309,8 @@ def _passages(
 
 
 def _hashed_words(texts: Texts) -> tuple[Words, np.ndarray]:
-    words = texts.words(texts.classes() <= DIGIT)
+    signs = np.flatnonzero((texts.data >= _UNSPACED_LEADS[0]) & (texts.data <= _UNSPACED_LEADS[1]))
+    words = texts.words(texts.classes() <= DIGIT, breaks=np.concatenate([signs, signs + 3]))
     return words, words.hashes(words.folded_vocabulary())
 
 

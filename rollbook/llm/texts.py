@@ -88,11 +88,13 @@ class Texts:
         classes[wide] = found[which][np.cumsum(encoded >= _FIRST_LEAD_BYTE) - 1]
         return classes
 
-    def words(self, inside: np.ndarray) -> Words:
-        """The longest runs of bytes marked `inside`, none of them reaching into the next text."""
+    def words(self, inside: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+        """The longest runs of bytes marked `inside` that cross neither texts nor `breaks`."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.bounds] = False
+        if breaks is not None:
+            joined[breaks] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         coded = binary_array(self.data[inside], bounds_of(ends - starts)).dictionary_encode()

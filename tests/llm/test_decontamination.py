@@ -91,6 +91,13 @@ def test_an_item_is_found_however_common_its_words(spark):
     assert sorted_rows(leaks.select("doc_id", "item_id")) == [(n, 7) for n in range(1, 200, 2)]
 
 
+def test_an_edited_item_is_found_in_text_without_spaces(spark):
+    item = "太阳系中哪一颗行星的体积最大并且卫星最多"
+    rows = [(1, f"今天老师问我们{item.replace('并且', '而且')}大家都不知道"), (2, "今天老师问我们")]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert rows_of(leaks.select("doc_id", "begin", "end")) == [(1, 7, 7 + len(item))]
+
+
 def test_empty_tables(spark):
     assert flag_leaks(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     for items in ([], [(1, "?")]):
