@@ -12,6 +12,8 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,10 +22,10 @@ from rollbook.llm.arrays import binary_array, bounds_of, ranges
 from rollbook.llm.texts import Texts
 
 ENCODE_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 1_000_000
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_FRAGMENTS = 2_000_000
+REMEMBERED_IDS = 10_000_000
 
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 1024
 
 # The split pattern of byte-level tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,69 +61,97 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        state = SimpleNamespace(
-            tokenizer=tokenizer,
-            special_as_text=special_as_text,
-            fragments=pa.array([], pa.binary()),
-            ids=np.zeros(0, "<u4"),
-            lengths=np.zeros(0, np.int64),
-        )
+        state = SimpleNamespace(tokenizer=tokenizer, special_as_text=special_as_text, memo=None)
         by_fragment = _respects_cuts(json.loads(tokenizer.to_str()))
         return cls(spark.sparkContext.broadcast(state), end_id, by_fragment)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids and then the end id, as little-endian uint32 values and their bounds."""
-        batch, memo = Texts.of(texts), self.shared.value
+        batch = Texts.of(texts)
         cuts = _cuts(batch) if self.by_fragment else np.unique(batch.bounds)
-        # Remembered fragments come first, so they keep their codes and new ones follow.
-        coded = pa.chunked_array([memo.fragments, binary_array(batch.data, cuts)])
-        coded = coded.combine_chunks().dictionary_encode()
-        codes = coded.indices.to_numpy()[len(memo.fragments) :]
-        new_ids, new_lengths = self._tokenize(coded.dictionary[len(memo.fragments) :])
-        known_ids = np.concatenate([memo.ids, *new_ids])
-        known_lengths = np.concatenate([memo.lengths, *new_lengths])
-        known_bounds = bounds_of(known_lengths)
-
-        # Frequent fragments tend to be met early, so the memo forgets from its end.
-        fitting = np.searchsorted(Texts.of(coded.dictionary).bounds, REMEMBERED_BYTES, "right") - 1
-        kept = min(REMEMBERED_FRAGMENTS, int(fitting))
-        memo.fragments, memo.lengths = coded.dictionary[:kept], known_lengths[:kept]
-        memo.ids = known_ids[: known_bounds[kept]]
-
-        lengths = known_lengths[codes]
-        ids = known_ids[ranges(known_bounds[codes], lengths)]
-        bounds = bounds_of(lengths)[np.searchsorted(cuts, batch.bounds)]
+        coded = binary_array(batch.data, cuts).dictionary_encode()
+        pool, starts, lengths = self._memo().look_up(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        ids = pool[ranges(starts[codes], lengths[codes])]
+        bounds = bounds_of(lengths[codes])[np.searchsorted(cuts, batch.bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _tokenize(self, fragments: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        tokenizer = self.shared.value.tokenizer
-        tokenizer.encode_special_tokens = self.shared.value.special_as_text
-        ids, lengths = [], []
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[start : start + _FRAGMENTS_PER_CALL].cast(pa.string()).to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return ids, lengths
+    def _memo(self) -> "_Memo":
+        state = self.shared.value
+        if state.memo is None or state.memo.used > REMEMBERED_IDS:
+            state.tokenizer.encode_special_tokens = state.special_as_text
+            state.memo = _Memo(state.tokenizer, self.by_fragment)
+        return state.memo
+
+
+class _Memo:
+    """The ids of fragments met before. A 128-bit hash picks a slot, which a newcomer takes."""
+
+    def __init__(self, tokenizer: Tokenizer, by_fragment: bool) -> None:
+        self.tokenizer, self.by_fragment = tokenizer, by_fragment
+        # Per slot: both halves of a hash, and the start and length of its ids in the pool.
+        self.slots = np.zeros((REMEMBERED_FRAGMENTS, 4), np.int64)
+        self.pool = np.zeros(0, "<u4")
+        self.used = 0
+
+    def look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and the start and length there of each fragment's ids."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, fragments.to_numpy(False)))
+        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        slot = hashes[:, 0] % len(self.slots)
+        found = self.slots.take(slot, axis=0)
+        new = np.flatnonzero((found[:, 0] != hashes[:, 0]) | (found[:, 1] != hashes[:, 1]))
+        texts = fragments.take(new).cast(pa.string())
+        plain = pc.match_substring_regex(texts, "^ ?[A-Za-z]+$").to_numpy(False) & self.by_fragment
+        for chosen, tokenize in ((plain, self._plain_word_ids), (~plain, self._fragment_ids)):
+            places, words = new[chosen], texts.filter(chosen)
+            for first in range(0, len(words), _FRAGMENTS_PER_CALL):
+                some = slice(first, first + _FRAGMENTS_PER_CALL)
+                ids, lengths = tokenize(words[some])
+                starts = self._store(ids) + bounds_of(lengths)[:-1]
+                found[places[some]] = np.column_stack([hashes[places[some]], starts, lengths])
+        self.slots[slot[new]] = found[new]
+        return self.pool, found[:, 2], found[:, 3]
+
+    def _fragment_ids(self, fragments: pa.Array) -> tuple[list[int], np.ndarray]:
+        texts = fragments.to_numpy(False).tolist()
+        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(fragments))
+
+    def _plain_word_ids(self, words: pa.Array) -> tuple[list[int], np.ndarray]:
+        """ASCII letters, with any space before them, are one word and go straight to the model."""
+        normalizer, tokenize = self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        if normalizer and normalizer.normalize_str("A") == "a":
+            words = pc.ascii_lower(words)
+        [(spaced, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        tokens = list(map(tokenize, pc.replace_substring(words, " ", spaced[:-1]).to_numpy(False)))
+        return [token.id for word in tokens for token in word], np.fromiter(map(len, tokens), int)
+
+    def _store(self, ids: list[int]) -> int:
+        start, end = self.used, self.used + len(ids)
+        if end > len(self.pool):
+            self.pool = np.resize(self.pool, end * 3 // 2)
+        self.pool[start:end], self.used = ids, end
+        return start
 
 
 def _cuts(texts: Texts) -> np.ndarray:
     """The bounds of fragments: the ends of texts, and places that no token can straddle.
 
-    These lie before a space that has no white space on one of its sides, before a line feed that
-    follows a visible character, and before a full stop or comma that follows a letter.
+    These lie before a space that has no white space on one of its sides, around a line feed between
+    visible characters, and between a letter and most ASCII punctuation or a digit.
     """
-    before, here = texts.data[:-1], texts.data[1:]
-    after_visible = (before > 0x20) & (before < 0x7F)
-    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    space = here == ord(" ")
-    cut = np.zeros(len(texts.data) + 1, bool)
-    cut[1:-1] = after_visible & (space | (here == ord("\n")))
-    cut[1:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
-
-    others = np.flatnonzero(space & ~after_visible) + 1
+    data = texts.data
+    visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    line_end = visible[:-1] & (data[1:] == ord("\n"))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = line_end | (visible[:-1] & space[1:]) | (letter[:-1] & (data[1:] <= ord(";")))
+    cut[2:-1] |= line_end[:-1] & visible[2:]
+
+    others = np.flatnonzero(space[1:] & ~visible[:-1]) + 1
     others = others[~np.isin(others + 1, texts.bounds)]
-    following = texts.data[others + 1]
+    following = data[others + 1]
     cut[others[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
     cut[texts.bounds] = True
     return np.flatnonzero(cut)
@@ -143,7 +173,9 @@ def _respects_cuts(config: dict) -> bool:
 
     def is_uncut(token: dict) -> bool:
         greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not greedy and not set(token["content"]) & set(" \n.,")
+        name = token["content"]
+        whole = len(_cuts(Texts.of(pa.array([name])))) == 2 and name.split() == [name]
+        return whole and not greedy and not name.isalpha()
 
     match steps(config["pre_tokenizer"], "pretokenizers"):
         case [only]:

@@ -32,6 +32,7 @@ def encoded(encoder: Encoder, texts: list[str | None]) -> list[list[int]]:
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_fragments_give_the_ids_of_the_whole_text(spark, plain_ids, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_FRAGMENTS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 500)
     encoder = Encoder.load(spark, tokenizer_file(name), end_id=7)
     assert encoder.by_fragment
     text = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=30).map("".join)
@@ -50,7 +51,8 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, tmp_path):
     tokenizer.save(path := str(tmp_path / "spaced.json"))
     encoder = Encoder.load(spark, path, end_id=0)
     assert not encoder.by_fragment
-    assert encoded(encoder, ["One, two.\nThree"]) == [[*tokenizer.encode("One, two.\nThree").ids, 0]]
+    text = "One, two.\nThree"
+    assert encoded(encoder, [text]) == [[*tokenizer.encode(text).ids, 0]]
 
 
 def test_special_token_names_can_be_plain_text(spark):
