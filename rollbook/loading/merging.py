@@ -11,7 +11,6 @@ from rollbook.model.tables import RECORD_COLUMNS, STORED_TABLES
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import INSERTED, rows_to_insert
 from rollbook.operators.numbering import number_rows, restart_numbers
-from rollbook.operators.skew import join_totals
 from rollbook.plans.dumps import fault_counts, parse_records, with_load_time
 from rollbook.plans.editing import Edit
 from rollbook.sources.registry import Registry, Source
