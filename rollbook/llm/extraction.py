@@ -31,9 +31,9 @@ _BETWEEN_BLOCKS = "\n\n"
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A trained extractor."""
+    """A trained extractor. Without a `tree_model` it keeps all visible text."""
 
-    tree_model: TreeModel
+    tree_model: TreeModel | None
 
     def main_text(self, html: str | Column) -> Column:
         """The main text of a whole page: its blocks in order, with a blank line between them.
@@ -45,6 +45,8 @@ class ContentModel:
         return _chosen_text(html, self._holds_content)
 
     def _holds_content(self, forest: Forest, shape: Shape) -> np.ndarray:
+        if self.tree_model is None:
+            return np.ones(len(shape.nodes), bool)
         return self.tree_model.marginals(described_trees(forest, shape)) >= 0.5
 
 
@@ -58,10 +60,7 @@ def train_content_model(
 
     The model is fitted to a random sample of at most `sample_pages` distinct pages, each of at most
     `sample_page_bytes`, which ends once it has `sample_nodes` nodes. Rows with a null in either
-    column are ignored, as are other columns.
-
-    Raises:
-        ValueError: If there is no page to learn from.
+    column are ignored, as are other columns. With no page to learn from, the model drops no block.
     """
     pages = labelled.select("html", "text").dropna()
     forest, is_content = Forest(), []
@@ -70,7 +69,7 @@ def train_content_model(
             forest.add_page(html)
             is_content += _find_blocks(forest.texts[len(is_content) :], text)
     if not is_content:
-        raise ValueError("there are no labelled pages to learn from")
+        return ContentModel(None)
     shape = Shape(forest)
     states = shape.below(np.array(is_content)) > 0
     return ContentModel(fit_tree_model(described_trees(forest, shape), states, ROLES, _RIDGE))

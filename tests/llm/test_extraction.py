@@ -112,6 +112,8 @@ def test_markup_can_supply_the_labels(spark, medium):
         assert text.split("\n\n") == blocks(article)
 
 
-def test_training_needs_a_labelled_page(spark):
-    with pytest.raises(ValueError, match="no labelled pages"):
-        train_content_model(spark.createDataFrame([], "html string, text string"))
+def test_empty_tables(spark):
+    unlabelled = spark.createDataFrame([], "html string, text string")
+    pages = spark.createDataFrame([(1, "u", "<nav>a</nav><script>b</script>c")], PAGES)
+    assert rows_of(page_texts(pages, unlabelled)) == [(1, "u", "a\n\nc", 4)]
+    assert page_texts(pages.limit(0), unlabelled).collect() == []
