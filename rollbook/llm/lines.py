@@ -29,6 +29,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    spare_copies_from: int | None = None,
 ) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least `min_sites` sites.
 
@@ -36,6 +37,10 @@ def remove_boilerplate(
     text stays null and has no lines; a text of nothing but boilerplate becomes empty. A row with a
     null site is cleaned but counts for no site. Repeated rows, and rows that share an id or have
     none, are each cleaned by their own text.
+
+    Args:
+        spare_copies_from: A text of at least this many characters that would lose everything is
+            taken for a widely copied document and left whole, so that one copy can be kept later.
     """
     with staged(documents.sparkSession, line_occurrences(documents, site)) as occurrences:
         boilerplate = widespread_lines(occurrences, min_sites, sketch_bits)
@@ -54,13 +59,16 @@ def remove_boilerplate(
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     text = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
+    is_spared = F.lit(False)
+    if spare_copies_from is not None:
+        is_spared = ~F.col("rest").rlike(r"\S") & (F.length("row.text") >= spare_copies_from)
     cleaned = (
         F.col("row")
-        .withField("text", text)
+        .withField("text", F.when(is_spared, F.col("row.text")).otherwise(F.col("rest")))
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
-        .withField("n_removed", F.array_size("removed"))
+        .withField("n_removed", F.when(is_spared, 0).otherwise(F.array_size("removed")))
     )
-    return split.select(cleaned.alias("row")).select("row.*")
+    return split.withColumn("rest", text).select(cleaned.alias("row")).select("row.*")
 
 
 def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:

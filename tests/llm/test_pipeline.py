@@ -25,6 +25,7 @@ def test_each_stage_removes_its_own_cases(spark, tables):
     rows += [(100, None, "xa"), (101, "", "xa"), (102, "1 2 3", "xa"), (103, "совсем другой язык")]
     rows += [(200, "kari tomu\n", "xa", "s0")]
     rows += [(300, CLEAN[0][1], "xa"), (301, edited(CLEAN[1][1], 0, 1), "xb"), rows[4]]
+    rows += [(310 + n, prose(310, 80), "xa", f"s{n}") for n in range(6)]
     rows += [(400, f"{prose(400, 60, 'xb')} {edited(ITEM, 0, 3)}", "xb")]
     rows += [(500, prose(500, 3000)), (None, prose(501, 50))]
     folder = tables(rows)
@@ -37,7 +38,7 @@ def test_each_stage_removes_its_own_cases(spark, tables):
         assert docs.dtypes == given.dtypes
         lost = before.select("doc_id").exceptAll(docs.select("doc_id"))
         removed.append(sorted(row.doc_id for row in lost.collect()))
-    assert removed == [[100, 101, 102, 103], [200], [5, 300, 301], [400]]
+    assert removed == [[100, 101, 102, 103], [200], [5, 300, 301, *range(311, 316)], [400]]
 
     kept = {row.doc_id: row for row in docs.collect()}
     assert [kept[row[0]][:5] for row in CLEAN] == [(*row, len(row[1])) for row in CLEAN]
