@@ -15,6 +15,9 @@ from rollbook.llm.lines import remove_boilerplate
 from rollbook.llm.minhash import drop_near_duplicates
 from rollbook.sources.scratch import materialize
 
+# In characters. Anything shorter that consists of shared lines alone is boilerplate.
+SHORTEST_COPIED_DOCUMENT = 200
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that the model rejects.
@@ -28,10 +31,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share, and documents that had nothing else.
 
-    ``n_chars`` follows the new text. Documents that lose no line are unchanged.
+    ``n_chars`` follows the new text. Documents that lose no line are unchanged. So is a longer one
+    that is shared from end to end: it is a copy, and the next stage keeps one of those.
     """
     others = whole_row(docs).withField("text", F.lit(None).cast("string")).alias("others")
-    cleaned = remove_boilerplate(docs.select(others, "doc_id", "source", "text"))
+    texts = docs.select(others, "doc_id", "source", "text")
+    cleaned = remove_boilerplate(texts, spare_copies_from=SHORTEST_COPIED_DOCUMENT)
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
     row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
