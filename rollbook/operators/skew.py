@@ -57,18 +57,7 @@ def tiled_join(
     `rows_per_tile` left rows with a somewhat wider band of right rows.
     """
     keys = list(on)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    lefts, rights = F.count_if("_left") / rows_per_tile, F.count_if(~F.col("_left")) / rows_per_tile
-    large = (
-        sides.dropna()
-        .groupBy(keys)
-        .agg(
-            (lefts * rights > 1).alias("_large"),
-            F.ceil(lefts).alias("_rows"),
-            F.ceil(rights / _TILE_ASPECT).alias("_columns"),
-        )
-        .where("_large")
-    )
+    large = large_keys(left, right, keys, rows_per_tile)
     if large.isEmpty():
         return left.join(right, keys)
     large = materialize(large)
@@ -89,6 +78,25 @@ def tiled_join(
     return tiles.drop("_rows", "_columns")
 
 
+def large_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
+) -> DataFrame:
+    """The join keys with over `rows_per_tile` squared pairs, and the grid of tiles for each."""
+    if left is right:
+        sizes = left.groupBy(*on).count().selectExpr(*on, "count AS _left", "count AS _right")
+    else:
+        sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+        sizes = sides.groupBy(*on).agg(
+            F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")
+        )
+    lefts, rights = F.col("_left") / rows_per_tile, F.col("_right") / rows_per_tile
+    return (
+        sizes.dropna()
+        .where(lefts * rights > 1)
+        .select(*on, F.ceil(lefts).alias("_rows"), F.ceil(rights / _TILE_ASPECT).alias("_columns"))
+    )
+
+
 def repeat_rows(
     rows: DataFrame, copies: str, index: str, copies_per_block: int = COPIES_PER_BLOCK
 ) -> DataFrame:
