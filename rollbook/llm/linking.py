@@ -42,17 +42,21 @@ def in_shared_groups(nodes: DataFrame) -> DataFrame:
 def link_groups(nodes: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """Links ``src``, ``dst`` that connect whatever the matching pairs within groups connect.
 
-    A large group is first dealt into blocks in two independent ways. If most of it is alike, that
-    connects it with work in proportion to its size. Then all members that are still apart are
-    compared, so no match is lost.
+    A large group is first dealt into blocks in two independent ways, with its most central member
+    in every block of one. If most members match each other or that one, this connects them with
+    work in proportion to their number. Then all members that are still apart are compared, so no
+    match is lost.
 
     Args:
-        nodes: A written table with ``node``, ``groups`` (an array), ``weight`` and ``variant``, a
-            hash of the further columns, which the matcher reads.
+        nodes: A written table with ``node``, ``groups`` (an array), ``weight``, ``centrality`` and
+            ``variant``, a hash of the further columns, which the matcher reads.
         matcher: Given the rows of some tiles and the tiles' bounds, makes a test for row pairs.
     """
     members = nodes.withColumn("group", F.explode("groups")).drop("groups")
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
+    # One number with the centrality in its top bits keeps the aggregation a cheap one.
+    rank = F.expr("shiftleft(bigint(centrality), 48) | shiftrightunsigned(variant, 16)")
+    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
+    sizes = members.groupBy("group").agg(blocks, F.max(rank).alias("hub"))
 
     def spanned(tiled: DataFrame) -> DataFrame:
         links = map_tiles(tiled, lambda *tiles: _span(*tiles, matcher), "src bigint, dst bigint")
@@ -60,13 +64,16 @@ def link_groups(nodes: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WE
 
     large = materialize(sizes.where("blocks > 1"))
     ways = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.lit([0, 1]))
-    block = F.coalesce(2 * _deal(F.col("blocks"), F.col("way")) + F.col("way"), F.lit(0))
+    dealt = F.array(_deal(F.expr("ifnull(blocks, 1)"), F.col("way")))
+    is_hub = (rank == F.col("hub")) & (F.col("way") == 0)
+    places = F.when(is_hub, F.expr("sequence(0, blocks - 1)")).otherwise(dealt)
     links = spanned(
         members.join(large, "group", "left")
         .withColumn("way", F.explode(ways))
-        .withColumns(dict.fromkeys(["block", "tile_low", "tile_high"], block))
+        .withColumn("place", F.explode(places))
+        .withColumns(dict.fromkeys(["block", "tile_low", "tile_high"], F.expr("2 * place + way")))
         .withColumn("known", F.col("node"))
-        .drop("blocks", "way")
+        .drop("blocks", "hub", "way", "place", "centrality")
     )
     if large.isEmpty():
         return links
@@ -116,7 +123,10 @@ def into_tiles(members: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFram
 
 
 def map_tiles(
-    tiled: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str
+    tiled: DataFrame,
+    work: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
+    schema: str,
+    weight_at_once: int = 8 * BLOCK_WEIGHT,
 ) -> DataFrame:
     """Call `work` with the rows of a few whole tiles, block by block, and the tiles' bounds."""
 
@@ -124,7 +134,7 @@ def map_tiles(
         for rows in _whole_tiles(batches):
             bounds = _tile_bounds(rows)
             weights = reduce_rows(np.add, rows["weight"].to_numpy(), bounds)
-            for tiles in portions(weights, 8 * BLOCK_WEIGHT):
+            for tiles in portions(weights, weight_at_once):
                 some = bounds[tiles.start : tiles.stop + 1]
                 yield work(rows[some[0] : some[-1]], some - some[0])
 

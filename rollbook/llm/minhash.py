@@ -140,11 +140,16 @@ def near_duplicate_groups(
     folded = usable.join(copied, _SET).withColumn("node", F.col("original")).drop("original")
     distinct = usable.join(copied, _SET, "left_anti").unionByName(materialize(folded.distinct()))
     candidates = materialize(in_shared_groups(distinct.drop("digest", "n_shingles")))
+    # An original shares more of its bands than each of its edited copies does.
+    candidates = candidates.withColumn("centrality", F.array_size("groups"))
     survivors = link_groups(candidates, _signature_matcher(similarity), block_weight)
 
+    centralities = candidates.groupBy("node").agg(F.max("centrality").alias("centrality"))
+    clusters = materialize(components(survivors).join(centralities, "node"))
     size = F.octet_length("text")
-    clustered = texts.join(broadcast_if_few(components(survivors)), "node").select(
+    clustered = texts.join(broadcast_if_few(clusters), "node").select(
         "node",
+        "centrality",
         F.array("component").alias("groups"),
         F.least(F.ceil(size / _TEXT_BYTES_PER_WEIGHT), F.lit(block_weight)).alias("weight"),
         F.xxhash64("text").alias("variant"),

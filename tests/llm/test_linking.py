@@ -7,8 +7,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import linking
 from rollbook.llm.arrays import run_bounds
-from rollbook.llm.linking import TILE, components, into_tiles, tile_pairs
+from rollbook.llm.linking import TILE, components, into_tiles, link_groups, tile_pairs
 from tests.llm.corpus import least_reachable
 
 
@@ -37,6 +38,25 @@ def test_a_large_core_is_copied_once_per_block_of_the_rest(spark):
     assert into_tiles(members(spark, [0] * 5000), block_weight=50).count() == 0
 
 
+def test_copies_that_match_only_their_original_need_no_further_tiles(spark, monkeypatch):
+    def matcher(rows, _):
+        is_original = rows["node"].to_numpy() == 77
+        return lambda left, right: is_original[left] | is_original[right]
+
+    def recorded(*arguments):
+        tiled.append(into_tiles(*arguments))
+        return tiled[-1]
+
+    tiled = []
+    monkeypatch.setattr(linking, "into_tiles", recorded)
+    nodes = spark.range(600).selectExpr(
+        "id node", "id variant", "array(1L) groups", "1 weight", "int(id = 77) centrality"
+    )
+    found = components(link_groups(nodes, matcher, block_weight=16))
+    assert found.where("component = 0").count() == 600
+    assert [tiles.count() for tiles in tiled] == [0]
+
+
 @pytest.mark.parametrize("links_per_task", [10_000, 60])
 def test_components_of_chains_stars_and_scraps(spark, links_per_task):
     generator = random.Random(1)
