@@ -4,13 +4,13 @@ For unit vectors, a cosine of at least c is a distance of at most sqrt(2 - 2c).
 several Gaussian projections into intervals, and vectors that share all of them share a bucket.
 Cosines are then computed within buckets, in double precision.
 
-Hot spots cost work in proportion to their size. Equal vectors are folded into one. In a crowded
-bucket, the vectors within half the threshold angle of one anchor are a clique: any two of them are
-linked by the triangle inequality, so they are counted and not compared.
+Hot spots are tamed in three ways. Equal vectors are folded into one. Vectors that fill the same
+crowded buckets in table after table form a *crowd*, and are compared with each other only once.
+And the members of a crowd within half the threshold angle of one centre are a *clique*: any two of
+them are linked by the triangle inequality, so they are counted and not compared at all.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -122,22 +122,9 @@ def near_duplicate_vectors(
     )
     hashing = hashing.sized_for(distinct.count())
     candidates = materialize(in_shared_groups(_with_buckets(distinct, hashing)))
-    candidates = materialize(_with_cliques(candidates, hashing, block_weight))
-    members = candidates.withColumn("group", F.explode("groups")).drop("groups")
-    compared = materialize(
-        map_tiles(
-            into_tiles(members, block_weight),
-            lambda *tiles: _compare(*tiles, hashing),
-            "variant bigint, digest bigint, links bigint, src bigint, dst bigint",
-        )
-    )
-    cliques = candidates.groupBy("known").agg(
-        F.sum("copies").alias("size"), F.min("node").alias("dst")
-    )
-    implied = join_totals(candidates, cliques, "known").selectExpr(
-        *_VECTOR, "size - copies AS links", "node AS src", "dst"
-    )
-    found = compared.unionByName(materialize(implied.where("links > 0")))
+    candidates = materialize(_with_crowds(candidates, hashing, block_weight))
+    compared = _compared_links(candidates, hashing, block_weight)
+    found = materialize(compared.unionByName(_clique_links(candidates)))
     counts = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
     per_vector = distinct.drop("scope", "vector").join(counts, _VECTOR, "left")
     rows = materialize(join_totals(rows.select("vec_id", *_VECTOR), per_vector, _VECTOR, "left"))
@@ -180,28 +167,52 @@ def _with_buckets(distinct: DataFrame, hashing: CosineHashing) -> DataFrame:
     return distinct.withColumn("groups", buckets("vector", "scope"))
 
 
-def _with_cliques(candidates: DataFrame, hashing: CosineHashing, block_weight: int) -> DataFrame:
-    """Add ``known``, which the members of a clique share and which is unique otherwise.
+def _with_crowds(candidates: DataFrame, hashing: CosineHashing, block_weight: int) -> DataFrame:
+    """Add ``crowd``, null outside any, and ``clique``, which is unique outside any.
 
-    A vector's anchor is a fixed member of the most crowded of its buckets.
+    A crowd is named after the least vector in any of its members' crowded buckets. A vector's
+    centre is the least vector of the most crowded of its buckets.
     """
     members = candidates.select("variant", F.explode("groups").alias("group"))
-    buckets = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.min("variant").alias("anchor")
-    )
+    buckets = members.groupBy("group").agg(F.count("*").alias("n"), F.min("variant").alias("least"))
     crowded = materialize(buckets.where(F.col("n") > block_weight / 8))
-    anchors = (
+    crowds = (
         members.join(crowded, "group")
         .groupBy("variant")
-        .agg(F.max_by("anchor", F.struct("n", "anchor")).alias("anchor"))
-        .join(candidates.selectExpr("variant AS anchor", "vector AS centre"), "anchor")
+        .agg(F.min("least").alias("crowd"), F.max(F.struct("n", "least")).least.alias("centre"))
+        .join(candidates.selectExpr("variant AS centre", "vector AS central"), "centre")
     )
     half_angle = math.cos(math.acos(hashing.threshold) / 2) + _CLIQUE_MARGIN
-    is_close = _cosine(F.col("vector"), F.coalesce("centre", "vector")) >= half_angle
+    is_close = _cosine(F.col("vector"), F.coalesce("central", "vector")) >= half_angle
+    clique = F.when(F.isnotnull("crowd") & is_close, F.xxhash64("crowd", "centre"))
     return (
-        candidates.join(anchors, "variant", "left")
-        .withColumn("known", F.coalesce(F.when(is_close, F.col("anchor")), F.col("variant")))
-        .drop("anchor", "centre")
+        candidates.join(crowds, "variant", "left")
+        .withColumn("clique", F.coalesce(clique, "variant"))
+        .drop("centre", "central")
+    )
+
+
+def _clique_links(candidates: DataFrame) -> DataFrame:
+    """For each member of a clique, its number of ``links`` in there and one that connects it."""
+    cliques = candidates.groupBy("clique").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("dst")
+    )
+    members = join_totals(candidates, cliques, "clique").where("size > copies")
+    return members.selectExpr(*_VECTOR, "size - copies AS links", "node AS src", "dst")
+
+
+def _compared_links(candidates: DataFrame, hashing: CosineHashing, block_weight: int) -> DataFrame:
+    """Like `_clique_links` for all other pairs: within crowds, and else within buckets."""
+    in_buckets = candidates.withColumn("group", F.explode("groups")).withColumn(
+        "known", F.coalesce("crowd", "variant")
+    )
+    in_crowds = candidates.dropna(subset="crowd").selectExpr("*", "crowd group", "clique known")
+    members = in_buckets.unionByName(in_crowds).drop("groups", "crowd", "clique")
+    return map_tiles(
+        into_tiles(members, block_weight),
+        lambda *tiles: _compare(*tiles, hashing),
+        "variant bigint, digest bigint, links bigint, src bigint, dst bigint",
+        weight_at_once=BLOCK_WEIGHT,
     )
 
 
@@ -213,15 +224,17 @@ def _compare(rows: pa.Table, tiles: np.ndarray, hashing: CosineHashing) -> pa.Re
     units = _units(rows["vector"].combine_chunks())
     known, copies, scope = (rows[name].to_numpy() for name in ("known", "copies", "scope"))
     buckets = hashing.buckets(units, scope)
-    table = (buckets == rows["group"].to_numpy()[:, None]).argmax(axis=1)
+    is_own = buckets == rows["group"].to_numpy()[:, None]
+    in_bucket, table = is_own.any(axis=1), is_own.argmax(axis=1)
+    close = (units @ units.T >= hashing.threshold) & (scope == scope[:, None])
+    close &= known != known[:, None]
     labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for left, right in tile_pairs(rows, tiles):
-        open_pairs = (known[left] != known[right]) & (scope[left] == scope[right])
-        left, right = left[open_pairs], right[open_pairs]
-        first_meeting = (buckets[left] == buckets[right]).argmax(axis=1) == table[left]
-        left, right = left[first_meeting], right[first_meeting]
-        close = np.einsum("ij,ij->i", units[left], units[right]) >= hashing.threshold
-        left, right = left[close], right[close]
+    for pairs in tile_pairs(rows, tiles):
+        left, right = np.compress(close[pairs], pairs, axis=1)
+        met_before = in_bucket[left]
+        one, other = left[met_before], right[met_before]
+        met_before[in_bucket[left]] = (buckets[one] == buckets[other]).argmax(axis=1) < table[one]
+        left, right = left[~met_before], right[~met_before]
         links[left] += copies[right]
         links[right] += copies[left]
         labels = merge_labels(labels, left, right)
