@@ -7,6 +7,7 @@ the ids of the whole text for a fraction of the work. Other tokenizers get whole
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rollbook.llm.arrays import binary_array, bounds_of, ranges
+from rollbook.llm.arrays import binary_array, bounds_of, bytes_and_bounds, ranges
 from rollbook.llm.texts import Texts
 
 ENCODE_BYTES = 4 << 20
@@ -29,6 +30,8 @@ _FRAGMENTS_PER_CALL = 1024
 
 # The split pattern of byte-level tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin, Greek and Cyrillic letters that neither compose with their neighbours nor fall apart.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įĹ-žΑ-ΡΣ-Ωά-ώЀ-џ]"
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -70,10 +73,10 @@ class Encoder:
         batch = Texts.of(texts)
         cuts = _cuts(batch) if self.by_fragment else np.unique(batch.bounds)
         coded = binary_array(batch.data, cuts).dictionary_encode()
-        pool, starts, lengths = self._memo().look_up(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        ids = pool[ranges(starts[codes], lengths[codes])]
-        bounds = bounds_of(lengths[codes])[np.searchsorted(cuts, batch.bounds)]
+        encoded = self._memo().look_up(coded.dictionary).take(coded.indices)
+        data, byte_bounds = bytes_and_bounds(encoded)
+        ids = data.view("<u4")
+        bounds = byte_bounds[np.searchsorted(cuts, batch.bounds)] // ids.itemsize
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _memo(self) -> "_Memo":
@@ -93,16 +96,18 @@ class _Memo:
         self.slots = np.zeros((REMEMBERED_FRAGMENTS, 4), np.int64)
         self.pool = np.zeros(0, "<u4")
         self.used = 0
+        self.spellings = _spellings(tokenizer) if by_fragment else {}
 
-    def look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and the start and length there of each fragment's ids."""
+    def look_up(self, fragments: pa.Array) -> pa.Array:
+        """The bytes of each fragment's ids."""
         digests = b"".join(map(xxhash.xxh3_128_digest, fragments.to_numpy(False)))
         hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
         slot = hashes[:, 0] % len(self.slots)
         found = self.slots.take(slot, axis=0)
         new = np.flatnonzero((found[:, 0] != hashes[:, 0]) | (found[:, 1] != hashes[:, 1]))
         texts = fragments.take(new).cast(pa.string())
-        plain = pc.match_substring_regex(texts, "^ ?[A-Za-z]+$").to_numpy(False) & self.by_fragment
+        is_word = pc.match_substring_regex(texts, f"^ ?{_LETTER}+$").to_numpy(False)
+        plain = is_word & self.by_fragment
         for chosen, tokenize in ((plain, self._plain_word_ids), (~plain, self._fragment_ids)):
             places, words = new[chosen], texts.filter(chosen)
             for first in range(0, len(words), _FRAGMENTS_PER_CALL):
@@ -111,7 +116,7 @@ class _Memo:
                 starts = self._store(ids) + bounds_of(lengths)[:-1]
                 found[places[some]] = np.column_stack([hashes[places[some]], starts, lengths])
         self.slots[slot[new]] = found[new]
-        return self.pool, found[:, 2], found[:, 3]
+        return binary_array(self.pool[ranges(found[:, 2], found[:, 3])], bounds_of(found[:, 3]))
 
     def _fragment_ids(self, fragments: pa.Array) -> tuple[list[int], np.ndarray]:
         texts = fragments.to_numpy(False).tolist()
@@ -119,12 +124,9 @@ class _Memo:
         return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(fragments))
 
     def _plain_word_ids(self, words: pa.Array) -> tuple[list[int], np.ndarray]:
-        """ASCII letters, with any space before them, are one word and go straight to the model."""
-        normalizer, tokenize = self.tokenizer.normalizer, self.tokenizer.model.tokenize
-        if normalizer and normalizer.normalize_str("A") == "a":
-            words = pc.ascii_lower(words)
-        [(spaced, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
-        tokens = list(map(tokenize, pc.replace_substring(words, " ", spaced[:-1]).to_numpy(False)))
+        """Letters, with any space before them, are one word and can go straight to the model."""
+        spelt = "\n".join(words.to_numpy(False)).translate(self.spellings).split("\n")
+        tokens = list(map(self.tokenizer.model.tokenize, spelt))
         return [token.id for word in tokens for token in word], np.fromiter(map(len, tokens), int)
 
     def _store(self, ids: list[int]) -> int:
@@ -135,6 +137,18 @@ class _Memo:
         return start
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer writes each `_LETTER`, and a space before a word, for its model."""
+
+    def spelt(word: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        [(spelling, _)] = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return spelling
+
+    letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+    return str.maketrans({letter: spelt(letter) for letter in letters} | {" ": spelt(" a")[:-1]})
+
+
 def _cuts(texts: Texts) -> np.ndarray:
     """The bounds of fragments: the ends of texts, and places that no token can straddle.
 

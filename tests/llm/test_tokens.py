@@ -43,6 +43,8 @@ def test_fragments_give_the_ids_of_the_whole_text(spark, plain_ids, monkeypatch,
         assert encoded(encoder, texts) == [[*plain_ids(name, text), 7] for text in texts]
 
     check()
+    alphabet = " ".join(f"a{chr(code) * 2}" for code in range(0x21, 0x530))
+    assert encoded(encoder, [alphabet]) == [[*plain_ids(name, alphabet), 7]]
 
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, tmp_path):
