@@ -15,10 +15,11 @@ from rollbook.llm.arrays import sigmoid
 Term = tuple[int, ...]
 
 _BINS = 32
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 0.1
 _RIDGE = 2.0
 _MOST_CYCLES = 400
-_PATIENCE = 15
+_PATIENCE = 5
+_LEAST_GAIN_PER_ROW = 1e-4
 _BAGS = 5
 _ROWS_TO_VALIDATE = 50
 _CYCLES_UNVALIDATED = 40
@@ -80,16 +81,16 @@ class _Booster:
         """Cycle through `terms` and return their tables as they were when validation was best."""
         cells = {term: _cells(self.bins, term) for term in terms}
         tables = {term: np.zeros((_BINS,) * len(term)) for term in terms}
-        validated = self.training < len(self.targets)
+        validating = len(self.targets) - self.training
         least_loss, best, best_cycle = self._validation_loss(), (tables, self.log_odds), 0
-        for cycle in range(_MOST_CYCLES if validated else _CYCLES_UNVALIDATED):
+        for cycle in range(_MOST_CYCLES if validating else _CYCLES_UNVALIDATED):
             tables = dict(tables)
             for term in terms:
                 sums = self._histogram(cells[term], len(term), self._derivatives())
                 step = _LEARNING_RATE * _tree(sums, depth=2)[0]
                 tables[term] = tables[term] + step
                 self.log_odds = self.log_odds + step.ravel()[cells[term]]
-            if (loss := self._validation_loss()) <= least_loss:
+            if (loss := self._validation_loss()) <= least_loss - _LEAST_GAIN_PER_ROW * validating:
                 least_loss, best, best_cycle = loss, (tables, self.log_odds), cycle
             elif cycle - best_cycle >= _PATIENCE:
                 break
