@@ -61,10 +61,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def table_keys(cells: np.ndarray) -> np.ndarray:
     """Hash integer cells of shape (rows, tables, width) to one signed key per row and table."""
-    keys = mix(np.arange(1, cells.shape[1] + 1, dtype=np.uint64))
-    for column in np.moveaxis(cells, 2, 0):
-        keys = mix(keys + column.astype(np.uint64))
-    return keys.view(np.int64)
+    _, tables, width = cells.shape
+    salts, factors = np.split(mix(np.arange(1, tables + width + 1, dtype=np.uint64)), [tables])
+    return mix(cells.astype(np.uint64) @ (factors | np.uint64(1)) + salts).view(np.int64)
 
 
 def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ from rollbook.sources.scratch import materialize, materialized
 # An interval is so many times as wide as the distance at the threshold.
 _WIDTH = 5.0
 _GRID = 2.0**20
-_ROWS_PER_PROJECTION = 2048
+_ROWS_PER_PROJECTION = 1024
 _CLIQUE_MARGIN = 1e-9
 _VECTOR = ["variant", "digest"]
 
@@ -87,8 +87,10 @@ class CosineHashing:
         offsets = generator.random(count)
         width = _WIDTH * math.sqrt(2 - 2 * self.threshold)
         directions = np.round(generator.standard_normal((units.shape[1], count)) * _GRID)
-        projected = np.round(units * _GRID) @ directions / _GRID**2
-        cells = np.floor(projected / width + offsets).astype(np.int64)
+        projected = np.round(units * _GRID) @ directions
+        projected *= 1 / (width * _GRID**2)
+        projected += offsets
+        cells = np.floor(projected, out=projected).astype(np.int64)
         return table_keys(cells.reshape(len(units), -1, self.projections)) ^ scopes[:, None]
 
 
@@ -123,8 +125,8 @@ def near_duplicate_vectors(
     hashing = hashing.sized_for(distinct.count())
     candidates = materialize(in_shared_groups(_with_buckets(distinct, hashing)))
     candidates = materialize(_with_crowds(candidates, hashing, block_weight))
-    compared = _compared_links(candidates, hashing, block_weight)
-    found = materialize(compared.unionByName(_clique_links(candidates)))
+    compared = materialize(_compared_links(candidates, hashing, block_weight))
+    found = compared.unionByName(materialize(_clique_links(candidates)))
     counts = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
     per_vector = distinct.drop("scope", "vector").join(counts, _VECTOR, "left")
     rows = materialize(join_totals(rows.select("vec_id", *_VECTOR), per_vector, _VECTOR, "left"))
@@ -219,7 +221,7 @@ def _compared_links(candidates: DataFrame, hashing: CosineHashing, block_weight:
 def _compare(rows: pa.Table, tiles: np.ndarray, hashing: CosineHashing) -> pa.RecordBatch:
     """Per linked row, the rows that it links with in these tiles, and a link that connects them.
 
-    Two vectors may share many buckets. They are compared only in that of the first such table.
+    Two vectors may share many buckets. They are counted only in that of the first such table.
     """
     units = _units(rows["vector"].combine_chunks())
     known, copies, scope = (rows[name].to_numpy() for name in ("known", "copies", "scope"))
@@ -231,10 +233,10 @@ def _compare(rows: pa.Table, tiles: np.ndarray, hashing: CosineHashing) -> pa.Re
     labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for pairs in tile_pairs(rows, tiles):
         left, right = np.compress(close[pairs], pairs, axis=1)
-        met_before = in_bucket[left]
-        one, other = left[met_before], right[met_before]
-        met_before[in_bucket[left]] = (buckets[one] == buckets[other]).argmax(axis=1) < table[one]
-        left, right = left[~met_before], right[~met_before]
+        bucketed = np.flatnonzero(in_bucket[left])
+        one, other = left[bucketed], right[bucketed]
+        met_before = (buckets[one] == buckets[other]).argmax(axis=1) < table[one]
+        left, right = np.delete([left, right], bucketed[met_before], axis=1)
         links[left] += copies[right]
         links[right] += copies[left]
         labels = merge_labels(labels, left, right)
