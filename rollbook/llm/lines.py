@@ -68,7 +68,9 @@ def remove_boilerplate(
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
         .withField("n_removed", F.when(is_spared, 0).otherwise(F.array_size("removed")))
     )
-    return split.withColumn("rest", text).select(cleaned.alias("row")).select("row.*")
+    # As a generator's output, the new text is built once however often callers go on to use it.
+    rebuilt = split.select("*", F.stack(F.lit(1), text).alias("rest"))
+    return rebuilt.select(cleaned.alias("row")).select("row.*")
 
 
 def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
