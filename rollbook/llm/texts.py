@@ -29,7 +29,9 @@ def text_or_empty(text: str | Column = "text") -> Column:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `limit` bytes, which bound a task's working memory."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(

@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 from rollbook.llm.arrays import binary_array, bounds_of, bytes_and_bounds, ranges
 from rollbook.llm.texts import Texts
 
-ENCODE_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 2_000_000
-REMEMBERED_IDS = 10_000_000
+ENCODE_BYTES = 2 << 20
+REMEMBERED_FRAGMENTS = 1_200_000
+REMEMBERED_IDS = 6_000_000
 
 _FRAGMENTS_PER_CALL = 1024
 
