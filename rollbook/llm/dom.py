@@ -45,10 +45,13 @@ _CUE_OF = {word: cue for cue, words in _CUE_WORDS.items() for word in words.spli
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _OUTER_TAGS = frozenset(["html", "head", "body"])
 _CONTROL_TAGS = frozenset(["input", "button", "select", "textarea"])
-_END_OF_UNSEEN = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "script style title noscript template iframe svg select textarea".split()
+# Elements whose text labels a control, or shows only in a browser that can't play them.
+_MUTE_TAGS = frozenset("audio button canvas datalist meter object progress video".split())
+_TAGS_OF_UNSEEN = {
+    tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*+)>?", re.IGNORECASE)
+    for tag in "script style title noscript noframes template iframe svg select textarea".split()
 }
+_NESTING_TAGS = frozenset(["svg", "template"])
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ["li"],
@@ -61,7 +64,7 @@ _ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -142,19 +145,19 @@ class _PageReader:
                 continue
             if tag in _CONTROL_TAGS:
                 self.forest.controls[self.stack[-1][1]] += 1
-            if tag not in _END_OF_UNSEEN:
+            if tag not in _TAGS_OF_UNSEEN:
                 self._start_tag(tag, attributes)
-            elif not attributes.endswith("/"):
-                end = _END_OF_UNSEEN[tag].search(html, at)
+            elif not _closes_itself(attributes):
+                end, after = _end_of_unseen(html, tag, at)
                 if tag == "title":
-                    self.forest.titles[-1] = " ".join(_decoded(html[at : end.start()]).split())
-                at = end.end()
+                    self.forest.titles[-1] = " ".join(_decoded(html[at:end]).split())
+                at = after
         self._text(html[at:])
         self._close(0)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         kind = _KIND_OF.get(tag)
-        if tag in _EMPTY_TAGS or (kind is None and attributes.endswith(('"/', " /"))):
+        if tag in _EMPTY_TAGS or (kind is None and _closes_itself(attributes)):
             # One line break is a space, but two in a row leave a blank line, which ends a block.
             if tag == "hr" or (tag == "br" and self.run[-1:] == ["\n"]):
                 self._end_block()
@@ -162,7 +165,7 @@ class _PageReader:
                 self.run.append("\n")
             return
         cues, classes = _read_attributes(attributes) if attributes else (0, "")
-        cues |= _CUE_OF.get(tag, 0)
+        cues |= HIDDEN if tag in _MUTE_TAGS else _CUE_OF.get(tag, 0)
         if kind is None:
             if tag == "a":
                 self._end_tag(tag)
@@ -181,7 +184,7 @@ class _PageReader:
 
     def _end_tag(self, tag: str) -> None:
         places = self.places[tag]
-        if places and (tag in _KIND_OF or places[-1] > self.stack[-1][2]):
+        if places and (tag in _KIND_OF or tag in _MUTE_TAGS or places[-1] > self.stack[-1][2]):
             self._close(places[-1])
         elif tag == "p":
             self._end_block()
@@ -218,6 +221,27 @@ class _PageReader:
         self.run, self.linked, self.cued = [], 0, 0
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    return attributes.endswith(('"/', "'/")) or "=" not in attributes.rsplit(maxsplit=1)[-1]
+
+
+def _end_of_unseen(html: str, tag: str, start: int) -> tuple[int, int]:
+    """The span of the end tag of an element that is skipped whole, or else the page's end."""
+    depth = 1
+    for found in _TAGS_OF_UNSEEN[tag].finditer(html, start):
+        closes, attributes = found.groups()
+        if closes:
+            depth -= 1
+        elif tag in _NESTING_TAGS and not _closes_itself(attributes):
+            depth += 1
+        if not depth:
+            return found.span()
+    return len(html), len(html)
+
+
 def _decoded(raw: str) -> str:
     """Text with its character references decoded. An absurdly long number is no character."""
     return unescape(re.sub(r"&#\d{32,};?", "�", raw))

@@ -39,8 +39,9 @@ class ContentModel:
         """The main text of a whole page: its blocks in order, with a blank line between them.
 
         Character references are decoded, and white space within a block becomes one space.
-        Scripts, styles and hidden elements never count. Null, an empty page and a page without
-        content give empty text. Broken or cut-off markup is read as far as it goes.
+        Scripts, styles, buttons, hidden elements and the stand-in text of media never count. Null,
+        an empty page and a page without content give empty text. Broken or cut-off markup is read
+        as far as it goes.
         """
         return _chosen_text(html, self._holds_content)
 

@@ -55,6 +55,15 @@ def unnamed_page(seed: int) -> tuple[str, str]:
         ('<p>a<span hidden>x</span>b<div style="display: none"><p>y</div>c', ["ab", "c"]),
         ("</div></b>stray</p>ends<div class='cut", ["stray", "ends"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>Watch <video><source src=a>No video here.</video>this", ["Watch this"]),
+        ("<div><object><p>Get the plug-in</object>a<canvas>chart</div>b", ["a", "b"]),
+        ("<pre>make all<button>Copy</button></pre><p class=video>a", ["make all", "a"]),
+        ("a<svg><svg><svg/></svg><text>x</text></svg>b", ["ab"]),
+        ("<template><template>x</template><p>y</template>a", ["a"]),
+        ("<script>x = '<script>'</script>a", ["a"]),
+        ("<iframe src=/embed/>x</iframe>a<script src='b.js'/>b", ["ab"]),
+        ("a<svg id=x\n/>b<script defer/>c", ["abc"]),
+        ("a<!-->b<!--->c<!-- x --!>d", ["abcd"]),
     ],
 )
 def test_reading_blocks(html, expected):
