@@ -24,16 +24,14 @@ def stream_prerequisite_alerts(
 
     Only stored passes count, and a later drop withdraws no alert.
     """
-    name, tables = "prerequisite_alerts", ["course_offerings"]
-    return _raise_alerts(spark, source, output_dir, feed, name, _missing_passes, tables)
+    return _raise_alerts(spark, source, output_dir, feed, "prerequisite_alerts", _missing_passes)
 
 
 def stream_clash_alerts(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
 ) -> DataFrame:
     """Raise an alert for each stored offering of the same term that a registration clashes with."""
-    name, tables = "clash_alerts", ["course_offerings", "schedule_sessions"]
-    return _raise_alerts(spark, source, output_dir, feed, name, _clashes, tables)
+    return _raise_alerts(spark, source, output_dir, feed, "clash_alerts", _clashes)
 
 
 def _raise_alerts(
@@ -42,13 +40,12 @@ def _raise_alerts(
     output_dir: str | None,
     feed: Feed,
     name: str,
-    find: Callable[[Registry, DataFrame], DataFrame],
-    by_offering: list[str],
+    find: Callable[[Registry, DataFrame, Lookups], DataFrame],
 ) -> DataFrame:
     """Append what `find` makes of each batch of new registrations to the table `name`.
 
-    It sees only the rows of the batch's students, and of the tables in `by_offering` only the rows
-    of those students' offerings.
+    It sees only the batch's students, with their enrollments and offerings, and looks up what it
+    needs of other tables.
     """
     lookups = Lookups()
 
@@ -58,7 +55,8 @@ def _raise_alerts(
         db = lookups.narrowed(db, batch, "student_id", "students", "enrollments")
         db = db.with_tables(enrollments=materialize(db.enrollments))
         involved = batch.select("offering_id").union(db.enrollments.select("offering_id"))
-        return find(lookups.narrowed(db, involved, "offering_id", *by_offering), batch)
+        db = lookups.narrowed(db, involved, "offering_id", "course_offerings")
+        return find(db.with_tables(course_offerings=materialize(db.offerings)), batch, lookups)
 
     def apply(release: Release, batch: DataFrame) -> Release:
         draft = release.draft(append={name: (found := alerts(batch))})
@@ -71,13 +69,17 @@ def _raise_alerts(
     return feed.publish_batches(registrations, latest_release(spark, output_dir), name, apply)[name]
 
 
-def _missing_passes(db: Registry, registrations: DataFrame) -> DataFrame:
+def _missing_passes(db: Registry, registrations: DataFrame, lookups: Lookups) -> DataFrame:
+    db = lookups.narrowed(db, db.offerings, "course_id", "course_prerequisites")
+    named = db.prerequisites.selectExpr("explode(array(course_id, prereq_course_id)) AS course_id")
+    db = lookups.narrowed(db, named, "course_id", "courses")
     takers = db.existing(registrations, "students").join(db.offerings, "offering_id")
     unmet = unmet_prerequisites(db, takers)
     return unmet.select("change_id", "student_id", "enrolled_course", "missing_prereq")
 
 
-def _clashes(db: Registry, registrations: DataFrame) -> DataFrame:
+def _clashes(db: Registry, registrations: DataFrame, lookups: Lookups) -> DataFrame:
+    db = lookups.narrowed(db, db.offerings, "offering_id", "schedule_sessions")
     terms = db.offerings.select("offering_id", "term_id")
     wanted = registrations.select(SEAT).distinct().join(terms, "offering_id")
     held = enrollments_in(db, terms, is_enrolled()).select(*SEAT, "term_id").distinct()
