@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import owners, portions, reduce_rows, run_bounds
-from rollbook.llm.frames import shuffle_partitions
+from rollbook.llm.frames import broadcast_if_few, shuffle_partitions
 from rollbook.operators.skew import join_totals
 from rollbook.sources.scratch import materialize, materialized, supersede
 
@@ -34,7 +34,7 @@ def in_shared_groups(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.select("variant", F.explode("groups").alias("group"))
     shared = materialize(members.groupBy("group").count().where("count > 1").drop("count"))
-    narrowed = members.join(shared, "group", "left_semi").groupBy("variant")
+    narrowed = members.join(broadcast_if_few(shared), "group", "left_semi").groupBy("variant")
     narrowed = narrowed.agg(F.collect_set("group").alias("groups"), F.lit(1).alias("weight"))
     return nodes.drop("groups").join(narrowed, "variant")
 
