@@ -6,11 +6,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rollbook import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_registry
+from tests.support import physical_plan, write_registry
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +70,20 @@ def registry(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of everything that the test writes, as it is written."""
+    plans = []
+
+    def recorded(write):
+        def recording_write(writer, *args, **kwargs):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *args, **kwargs)
+
+        return recording_write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recorded(getattr(DataFrameWriter, method)))
+    return plans
