@@ -1,5 +1,6 @@
 """Joins and expansions that spread a hot key over many tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from rollbook.sources.scratch import materialize
 
 ROWS_PER_TILE = 256
 COPIES_PER_BLOCK = 100_000
+ROWS_PER_TASK = 500_000
 
 _TILE_ASPECT = 8
 
@@ -27,6 +29,20 @@ def join_totals(
     return rows.join(totals.selectExpr(*restated), keys, how)
 
 
+def portioned(rows: DataFrame, keys: Sequence[str], size: int, ranged: bool = False) -> DataFrame:
+    """Shuffle about `size` rows by `keys` into tasks of about `ROWS_PER_TASK` rows at most.
+
+    Spark sizes tasks by compressed bytes, and aggregates before it shuffles. Where most groups have
+    only a few rows, a task so holds millions of groups and saves little. A grouping, window or join
+    that includes `keys` runs within these portions instead, and needs no other shuffle. One value
+    of `keys` stays in one task, so they must be fine-grained. `ranged` keeps near keys together.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows
+    tasks = max(math.ceil(size / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return (rows.repartitionByRange if ranged else rows.repartition)(tasks, *keys)
+
+
 def hot_values(rows: DataFrame, column: str, share: float = 0.01) -> list:
     """At most ``1 / share`` values of a column, among them all that hold over `share` of it."""
     found = rows.dropna(subset=column).freqItems([column], share).first()[0]

@@ -7,7 +7,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_active, is_enrolled, is_pass
 from rollbook.model.policy import PASS_MARK
 from rollbook.operators.merge import matching
-from rollbook.operators.skew import join_totals
+from rollbook.operators.skew import join_totals, portioned
 from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Registry
 from rollbook.sources.scratch import materialize
@@ -23,6 +23,12 @@ def student_enrollments_in(db: Registry, offerings: DataFrame, condition: Column
     return db.existing(enrollments_in(db, offerings, condition), "students")
 
 
+def by_student(db: Registry, enrollments: DataFrame) -> DataFrame:
+    """Those of some enrollment rows that name a student, `portioned` for work on each student."""
+    named = enrollments.where(F.isnotnull("student_id"))
+    return portioned(named, db.key("student_id"), db.enrollments.count())
+
+
 def with_demand(db: Registry, offerings: DataFrame) -> DataFrame:
     """Add ``demand``: each offering's number of enrollment rows, whatever their status."""
     return _with_row_count(db, offerings, db.enrollments, "demand")

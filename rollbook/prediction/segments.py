@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import hundredths
 from rollbook.functions.statuses import has_valid_status, is_dropped, is_graded
-from rollbook.plans.coursework import enrollments_in
+from rollbook.plans.coursework import by_student, enrollments_in
 from rollbook.session import run_together
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import publish_table
@@ -66,8 +66,9 @@ def student_segments(
 
 def _profiles(db: Registry) -> DataFrame:
     grade = F.when(is_graded(), hundredths("final_grade"))
+    rows = enrollments_in(db, db.existing(db.offerings, "terms"), has_valid_status())
     totals = (
-        enrollments_in(db, db.existing(db.offerings, "terms"), has_valid_status())
+        by_student(db, rows)
         .groupBy("student_id")
         .agg(
             F.try_divide(F.sum(grade), 100 * F.count(grade)).alias("avg_grade"),

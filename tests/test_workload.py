@@ -1,14 +1,18 @@
 """What jobs shuffle, hold in one task and send to the driver. All rows are made up for the test."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import open_registry
+from rollbook import open_registry, prediction
+from rollbook.catalog import JOBS, expected_sql
 from rollbook.loading import upkeep
 from rollbook.loading.tables import reload_tables
 from rollbook.model.rules import RULES
+from rollbook.operators import skew
 from rollbook.operators.constraints import IntegrityError, refuse_new_violations
-from tests.support import numbered
+from tests.support import assert_same_rows, numbered, physical_plan, run_sql
 
 
 def test_the_guard_reads_the_old_tables_only_for_rules_that_are_broken(spark, registry):
@@ -32,3 +36,25 @@ def test_upkeep_compares_each_new_content_once(spark, registry, output, monkeypa
     lines = upkeep._history("enrollments", open_registry(spark, same).enrollments, states)
     assert [line[3:7] for line in lines] == [(2, 0, 0, 0), (2, 0, 0, 1), (2, 0, 0, 1)]
     assert len(compared) == 1
+
+
+@pytest.fixture
+def portion_keys(spark, awkward, written, monkeypatch):
+    """Run a job in tiny portions, check its rows, and list the keys by which it made portions."""
+
+    def run(name, expected=None):
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", 50, raising=False)
+        result = JOBS[name](spark, awkward)
+        plans = "".join([*written, physical_plan(result)])
+        assert_same_rows(result, expected or run_sql(awkward, expected_sql(JOBS[name])))
+        found = re.findall(r"partitioning\((.*), \d+\), REPARTITION_BY_NUM", plans)
+        return {re.sub(r"#\d+L?| ASC NULLS FIRST", "", keys) for keys in found}
+
+    return run
+
+
+def test_student_profiles_are_built_in_portions(spark, awkward, portion_keys):
+    whole = prediction.student_segments(spark, awkward).toArrow()
+    assert "student_id" in portion_keys("student_segments", whole)
+    profiles = prediction.segments._profiles(open_registry(spark, awkward))
+    assert "REPARTITION_BY_NUM" in physical_plan(profiles)
