@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -54,6 +56,21 @@ def apply_scale_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark` whose joins send no rows through the driver.
+
+    A broadcast side is gathered anew for every join, which adds up in a loop of many joins.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold in every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for planner in ("spark.sql", "spark.sql.adaptive"):
+        session.conf.set(f"{planner}.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small one never leaves the cluster idle.
 

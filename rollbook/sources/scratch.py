@@ -82,6 +82,14 @@ def discard(*copies: DataFrame) -> None:
             folder.discard()
 
 
+def hand_over(copy: DataFrame, spark: SparkSession) -> DataFrame:
+    """Open a result of `materialize` in another session, to be used and discarded there."""
+    folder = _folder_of.pop(copy)
+    reopened = spark.read.schema(copy.schema).parquet(folder.path)
+    _folder_of[reopened] = folder
+    return reopened
+
+
 def supersede(state: DataFrame, rows: DataFrame) -> DataFrame:
     """`materialize` the next state of a loop, and `discard` the last."""
     copy = materialize(rows)

@@ -14,9 +14,9 @@ from rollbook.operators.numbering import number_within
 from rollbook.operators.skew import join_totals, tiled_join
 from rollbook.plans.meetings import clashing_seats, fitting_alternatives, held_seats, open_sections
 from rollbook.plans.terms import term_timetable
-from rollbook.session import run_together
+from rollbook.session import run_together, without_broadcasts
 from rollbook.sources.registry import Registry, Source, open_registry
-from rollbook.sources.scratch import discard, materialize, materialized, supersede
+from rollbook.sources.scratch import discard, hand_over, materialize, materialized, supersede
 
 _ALIKE = ["course_id", "pattern"]
 
@@ -44,6 +44,10 @@ def resection_students(
         seats.selectExpr("offering_id", "1 AS arrivals"),
     )
 
+    # Every step joins the term's tables dozens of times, so they stay on the executors.
+    planner = without_broadcasts(spark)
+    db = Registry({"schedule_sessions": hand_over(db.sessions, planner)})
+    seats, sections = hand_over(seats, planner), hand_over(sections, planner)
     plan = []
     for step in count(1):
         troubled, vacancies = run_together(
@@ -61,7 +65,7 @@ def resection_students(
             spark, [partial(_moved, seats, troubled, plan[-1]), partial(_after, sections, traffic)]
         )
         discard(troubled, vacancies, wishes)
-    return union_all([*plan, wishes]).selectExpr(
+    return union_all(hand_over(moves, spark) for moves in [*plan, wishes]).selectExpr(
         "step",
         "student_id",
         "course_id",

@@ -5,14 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import open_registry, prediction
+from rollbook import open_registry, prediction, timetable
 from rollbook.catalog import JOBS, expected_sql
 from rollbook.loading import upkeep
 from rollbook.loading.tables import reload_tables
 from rollbook.model.rules import RULES
 from rollbook.operators import skew
 from rollbook.operators.constraints import IntegrityError, refuse_new_violations
-from tests.support import assert_same_rows, numbered, physical_plan, run_sql
+from tests.support import (
+    TERMS,
+    assert_same_rows,
+    courses,
+    numbered,
+    physical_plan,
+    run_sql,
+    sorted_rows,
+    students,
+)
 
 
 def test_the_guard_reads_the_old_tables_only_for_rules_that_are_broken(spark, registry):
@@ -58,3 +67,20 @@ def test_student_profiles_are_built_in_portions(spark, awkward, portion_keys):
     assert "student_id" in portion_keys("student_segments", whole)
     profiles = prediction.segments._profiles(open_registry(spark, awkward))
     assert "REPARTITION_BY_NUM" in physical_plan(profiles)
+
+
+def test_resectioning_steps_broadcast_nothing(spark, registry, written):
+    folder = registry(
+        terms=TERMS,
+        courses=courses(1),
+        students=students(1),
+        course_offerings=[(1, 1, 2, None, 0), (2, 1, 2, None, 5)],
+        enrollments=[(1, 1, 1, "enrolled")],
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    moves = timetable.resection_students(spark, folder)
+    assert sorted_rows(moves) == [(1, 1, 1, 1, 2, "overfull")]
+    steps = [plan for plan in written if "alternative_id" in plan]
+    assert steps and not any("Broadcast" in plan for plan in steps)
+    assert moves.sparkSession is spark
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
