@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import join_totals
+from rollbook.operators.skew import join_totals, portioned
 from rollbook.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -47,17 +47,18 @@ def number_within(
     """Number the rows of each group from 1. The group columns must not hold nulls.
 
     Groups of more than `hot_above` rows are spread over many tasks. The others are proven small,
-    and take the cheaper way of a window.
+    and take the cheaper way of a window, in tasks of a bounded size.
     """
     keys = list(group)
     rows = materialize(rows)
     hot = rows.groupBy(keys).count().where(F.col("count") > hot_above)
     number = F.row_number().over(Window.partitionBy(keys).orderBy(_sort_key(order))).cast("bigint")
-    if hot.isEmpty():
-        return rows.withColumn(name, number)
+    size = rows.count()
+    if size <= hot_above or hot.isEmpty():
+        return portioned(rows, keys, size).withColumn(name, number)
     hot = materialize(hot)
     spread = number_rows(rows.join(hot, keys, "left_semi"), [*keys, *order], name)
-    windowed = rows.join(hot, keys, "left_anti").withColumn(name, number)
+    windowed = portioned(rows.join(hot, keys, "left_anti"), keys, size).withColumn(name, number)
     return windowed.unionByName(restart_numbers(spread, keys, name)).select(*rows.columns, name)
 
 

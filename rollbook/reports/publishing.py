@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_active
 from rollbook.operators.frames import union_all
 from rollbook.operators.numbering import number_within
+from rollbook.plans.coursework import by_student, enrollments_in
 from rollbook.plans.terms import catalogued_offerings, reporting_term
 from rollbook.reports.term_reports import TERM_REPORTS
 from rollbook.session import run_together
 from rollbook.sources.csv_files import LOSSLESS_CSV
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Layout, latest_release
-from rollbook.sources.scratch import materialize
 
 _OFFERING_LABELS = ["offering_id", "term_id", "term", "course_code"]
 _ROSTER_COLUMNS = (
@@ -66,19 +66,13 @@ def export_rosters(spark: SparkSession, source: Source, output_dir: str | None =
     """
     db = open_registry(spark, source)
     alphabetical = ["last_name", "first_name", "enrollment_id"]
+    # Lines are numbered last, so that the files are sorted and written by the same bounded tasks.
     attendees = (
-        db.enrollments.where(is_active() & F.isnotnull("offering_id"))
+        by_student(db, enrollments_in(db, catalogued_offerings(db), is_active()))
         .join(db.students, "student_id")
-        .select("offering_id", *alphabetical, "student_id", "final_grade")
+        .select(*_OFFERING_LABELS, *alphabetical, "student_id", "final_grade")
     )
-    lists, offerings = run_together(
-        spark,
-        [
-            partial(number_within, attendees, ["offering_id"], alphabetical, "line_no"),
-            partial(materialize, catalogued_offerings(db).select(_OFFERING_LABELS)),
-        ],
-    )
-    rosters = lists.join(offerings, "offering_id")
+    rosters = number_within(attendees, ["offering_id"], alphabetical, "line_no")
     release = latest_release(spark, output_dir).publish(
         {"rosters": rosters.select(*_ROSTER_COLUMNS, "term_id")},
         layout=Layout("csv", LOSSLESS_CSV, partition_by=["term_id"]),

@@ -84,3 +84,8 @@ def test_resectioning_steps_broadcast_nothing(spark, registry, written):
     assert steps and not any("Broadcast" in plan for plan in steps)
     assert moves.sparkSession is spark
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_rosters_are_numbered_and_written_in_portions(portion_keys, written):
+    assert "offering_id" in portion_keys("export_rosters")
+    assert "Join" not in written[-1]
