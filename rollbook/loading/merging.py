@@ -10,7 +10,7 @@ from rollbook.model.rules import FOREIGN_KEY, UNIQUE, rules_of
 from rollbook.model.tables import RECORD_COLUMNS, STORED_TABLES
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import INSERTED, rows_to_insert
-from rollbook.operators.numbering import number_rows, restart_numbers
+from rollbook.operators.numbering import number_rows
 from rollbook.plans.dumps import fault_counts, parse_records, with_load_time
 from rollbook.plans.editing import Edit
 from rollbook.sources.registry import Registry, Source
@@ -45,15 +45,16 @@ def merge_colleges(
     edit = Edit(spark, source, output_dir)
     db = edit.db
     dumps = edit.unlogged(db.load_rows, "load_id", "merged_records")
-    records = materialize(with_load_time(parse_records(dumps), load_time))
+    parsed = with_load_time(parse_records(dumps), load_time)
+    records = materialize(parsed.drop("omitted", "bad", "payload"))
     faults = materialize(fault_counts(records))
     accepted = materialize(records.join(faults.select("load_id"), "load_id", "left_anti"))
 
     ids = materialize(_merged_ids(db, accepted))
-    own_ids = ids.select("row_id", "merged_id", "outcome")
+    own_ids = ids.select("row_id", "table_name", "merged_id", "outcome")
     entities = (
         _repointed(accepted, table.name, ids)
-        .join(own_ids, "row_id")
+        .join(own_ids.where(F.col("table_name") == table.name).drop("table_name"), "row_id")
         .withColumn(table.id_column, F.col("merged_id"))
         for table in _ENTITIES
     )
@@ -78,16 +79,17 @@ def _merged_ids(db: Registry, records: DataFrame) -> DataFrame:
         "load_id",
         "table_name",
         F.coalesce(*own_ids).alias("local_id"),
-        # A record that is known by nothing else is known by its row, and so matches no other.
-        F.coalesce(*_KNOWN_BY.values(), F.col("row_id").cast("string")).alias("known_as"),
+        F.coalesce(*_KNOWN_BY.values()).alias("known_as"),
     )
+    # Most records are known by nothing. They match no other, and so only need numbering.
+    can_match = F.col("table_name").isin(list(_KNOWN_BY))
     identity = ["table_name", "known_as"]
     stored = union_all(
         db[name].select(F.lit(name), column, STORED_TABLES[name].id_column).toDF(*identity, "id")
         for name, column in _KNOWN_BY.items()
     )
     winners = materialize(
-        union_all([entities, stored])
+        union_all([entities.where(can_match), stored])
         .groupBy(identity)
         .agg(F.min("id").alias("merged_id"), F.min("row_id").alias("first_row"))
         .dropna(subset="first_row")
@@ -96,16 +98,27 @@ def _merged_ids(db: Registry, records: DataFrame) -> DataFrame:
         db[t.name].selectExpr(f"'{t.name}' AS table_name", f"ifnull(max({t.id_column}), 0) AS top")
         for t in _ENTITIES
     )
-    new = number_rows(winners.where(F.isnull("merged_id")), ["table_name", "first_row"], "number")
-    new = restart_numbers(new, ["table_name"], "number").join(greatest, "table_name")
+    unmatched = entities.where(~can_match).withColumnRenamed("row_id", "first_row")
+    newcomers = union_all([winners.where(F.isnull("merged_id")), unmatched])
+    new = number_rows(newcomers, ["table_name", "first_row"], "number")
+    starts = new.groupBy("table_name").agg(F.min("number").alias("start"))
+    shifts = starts.join(greatest, "table_name").selectExpr("table_name", "top + 1 - start")
+    shift = F.lit(None).cast("bigint")
+    for name, amount in shifts.collect():
+        shift = F.when(F.col("table_name") == name, amount).otherwise(shift)
+    new = new.withColumn("merged_id", F.col("number") + shift)
     winners = union_all(
         [
             winners.dropna(subset="merged_id").drop("first_row"),
-            new.selectExpr(*identity, "top + number AS merged_id", "first_row"),
+            new.where(can_match).select(*identity, "merged_id", "first_row"),
         ]
     )
+    judged = [
+        entities.where(can_match).join(winners, identity),
+        new.where(~can_match).withColumn("row_id", F.col("first_row")),
+    ]
     outcome = F.when(F.col("row_id") == F.col("first_row"), INSERTED).otherwise(MATCHED)
-    return entities.join(winners, identity).select(
+    return union_all(judged).select(
         "row_id", "load_id", "table_name", "local_id", "merged_id", outcome.alias("outcome")
     )
 

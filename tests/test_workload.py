@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import open_registry, prediction, timetable
+from rollbook import loading, open_registry, prediction, timetable
 from rollbook.catalog import JOBS, expected_sql
-from rollbook.loading import upkeep
+from rollbook.loading import merging, upkeep
 from rollbook.loading.tables import reload_tables
 from rollbook.model.rules import RULES
 from rollbook.operators import skew
@@ -89,3 +89,20 @@ def test_resectioning_steps_broadcast_nothing(spark, registry, written):
 def test_rosters_are_numbered_and_written_in_portions(portion_keys, written):
     assert "offering_id" in portion_keys("export_rosters")
     assert "Join" not in written[-1]
+
+
+def test_merging_matches_only_the_records_that_can_match(spark, registry, monkeypatch):
+    dump = [(1, "course_offerings", f'{{"offering_id": {n}, "capacity": 5}}') for n in (2, 1)]
+    folder = registry(course_offerings=[(7, None, None, None, 5)], load_rows=numbered(*dump))
+    materialize, matched = merging.materialize, []
+
+    def counting(rows):
+        copy = materialize(rows)
+        if "known_as" in copy.columns:
+            matched.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(merging, "materialize", counting)
+    merged = loading.merge_colleges(spark, folder).select("row_id", "outcome", "offering_id")
+    assert sorted_rows(merged) == [(1, "inserted", 8), (2, "inserted", 9)]
+    assert matched == [0]
