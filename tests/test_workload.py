@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import loading, open_registry, prediction, timetable
+from rollbook import integrity, loading, open_registry, prediction, timetable
 from rollbook.catalog import JOBS, expected_sql
 from rollbook.loading import merging, upkeep
 from rollbook.loading.tables import reload_tables
@@ -106,3 +106,10 @@ def test_merging_matches_only_the_records_that_can_match(spark, registry, monkey
     merged = loading.merge_colleges(spark, folder).select("row_id", "outcome", "offering_id")
     assert sorted_rows(merged) == [(1, "inserted", 8), (2, "inserted", 9)]
     assert matched == [0]
+
+
+def test_orphans_are_found_without_shuffling_the_records(spark, registry):
+    folder = registry(students=students(1), enrollments=[(1, None, 1), (2, None, 9), (3, None, 9)])
+    orphans = integrity.audit_foreign_keys(spark, folder)
+    assert "hashpartitioning" not in physical_plan(orphans)
+    assert sorted_rows(orphans) == [("enrollments", key, "student_id", 9) for key in "23"]
