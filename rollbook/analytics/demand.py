@@ -7,6 +7,7 @@ from rollbook.functions.labels import subject
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_active
 from rollbook.operators.frames import union_all
+from rollbook.operators.skew import portioned
 from rollbook.plans.coursework import course_demand, enrollments_in
 from rollbook.plans.terms import TERM_ORDER, catalogued_offerings
 from rollbook.sources.registry import Source, open_registry
@@ -69,15 +70,17 @@ def seat_utilization_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .select("offering_id", "term", subject("course_code").alias("subject"), "capacity")
     )
     taken = enrollments_in(db, offerings.drop("capacity"), is_active())
+    levels = ("subject", "term", "all")
+    headcounts = F.array(*(F.count_if(f"counts_in_{level}") for level in levels))
     return (
-        union_all([offerings, taken])
+        union_all([offerings, _subjects_taken(taken, db.enrollments.count())])
         .rollup("term", "subject")
         .agg(
-            _rollup_level("subject", "term", "all").alias("level"),
+            _rollup_level(*levels).alias("level"),
             F.count("capacity").alias("offerings"),
             F.sum("capacity").alias("seats"),
-            F.count("status").alias("taken"),
-            F.count_distinct("student_id").alias("headcount"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("taken"),
+            headcounts[F.bit_count(F.grouping_id())].alias("headcount"),
         )
         .fillna("*", ["term", "subject"])
         .select("level", "term", "subject", "offerings", "seats", "taken", "headcount")
@@ -85,6 +88,34 @@ def seat_utilization_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _subjects_taken(taken: DataFrame, size: int) -> DataFrame:
+    """The ``count`` of rows per student, term and subject, and the levels where it adds a head.
+
+    Each student is marked once per subject, per term and in all, so that headcounts are plain sums.
+    """
+    # Rows without a student add no head. Their own ids spread them over the tasks.
+    student = F.col("student_id")
+    holder = {"holder": F.coalesce(student, "enrollment_id"), "known": student.isNotNull()}
+
+    def is_first(*within: str) -> Column:
+        order = Window.partitionBy(*holder, *within).orderBy("term", "subject")
+        return F.col("known") & (F.row_number().over(order) == 1)
+
+    return (
+        portioned(taken.withColumns(holder), ["holder"], size)
+        .groupBy(*holder, "term", "subject")
+        .count()
+        .select(
+            "term",
+            "subject",
+            "count",
+            F.col("known").alias("counts_in_subject"),
+            is_first("term").alias("counts_in_term"),
+            is_first().alias("counts_in_all"),
+        )
+    )
+
+
 def approx_distinct_students(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

@@ -113,3 +113,7 @@ def test_orphans_are_found_without_shuffling_the_records(spark, registry):
     orphans = integrity.audit_foreign_keys(spark, folder)
     assert "hashpartitioning" not in physical_plan(orphans)
     assert sorted_rows(orphans) == [("enrollments", key, "student_id", 9) for key in "23"]
+
+
+def test_headcounts_are_marked_in_portions(portion_keys):
+    assert "holder" in portion_keys("seat_utilization_rollup")
