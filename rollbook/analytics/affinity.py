@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.statuses import is_active
 from rollbook.operators.itemsets import frequent_sets, similar_sets
-from rollbook.operators.skew import join_totals, tiled_join
+from rollbook.operators.skew import join_totals, portioned, tiled_join
 from rollbook.plans.coursework import course_choices, student_enrollments_in
 from rollbook.plans.terms import TERM_ORDER, dated_offerings
 from rollbook.sources.registry import Source, open_registry
@@ -31,8 +31,9 @@ def _moves(choices: DataFrame) -> DataFrame:
     Right after means in the next term in which the student takes anything.
     """
     in_term_order = Window.partitionBy("student_id").orderBy(TERM_ORDER)
+    size = choices.count()
     steps = (
-        choices.select("student_id", *TERM_ORDER)
+        portioned(choices.select("student_id", *TERM_ORDER), ["student_id"], size)
         .distinct()
         .select("student_id", "term_id", F.lead("term_id").over(in_term_order).alias("next_term"))
         .dropna()
@@ -41,8 +42,9 @@ def _moves(choices: DataFrame) -> DataFrame:
         "student_id", "next_term", "course_id AS from_course_id"
     )
     arrivals = choices.selectExpr("student_id", "term_id AS next_term", "course_id AS to_course_id")
+    moves = tiled_join(arrivals, departures, ["student_id", "next_term"])
     return materialize(
-        tiled_join(arrivals, departures, ["student_id", "next_term"])
+        portioned(moves, ["from_course_id", "to_course_id", "student_id"], size)
         .groupBy("from_course_id", "to_course_id")
         .agg(F.count_distinct("student_id").alias("movers"))
     )

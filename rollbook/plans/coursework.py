@@ -94,5 +94,6 @@ def unmet_prerequisites(db: Registry, takers: DataFrame, pass_mark: float = PASS
 
 def course_choices(db: Registry, offerings: DataFrame) -> DataFrame:
     """Each existing student, term and existing course that they take among dated `offerings`."""
-    taken = student_enrollments_in(db, db.existing(offerings, "courses"), is_active())
-    return materialize(taken.select("student_id", *TERM_ORDER, "course_id").distinct())
+    taken = by_student(db, enrollments_in(db, db.existing(offerings, "courses"), is_active()))
+    choices = taken.select("student_id", *TERM_ORDER, "course_id").distinct()
+    return materialize(db.existing(choices, "students"))

@@ -117,3 +117,8 @@ def test_orphans_are_found_without_shuffling_the_records(spark, registry):
 
 def test_headcounts_are_marked_in_portions(portion_keys):
     assert "holder" in portion_keys("seat_utilization_rollup")
+
+
+def test_course_flows_are_counted_in_portions(portion_keys):
+    moves = "from_course_id, to_course_id, student_id"
+    assert {"student_id", moves} <= portion_keys("course_flows")
