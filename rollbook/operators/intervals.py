@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import or_zero, whole_quotient
 from rollbook.operators.frames import suffixed
 from rollbook.operators.numbering import number_rows
-from rollbook.operators.skew import join_totals, large_keys, tiled_join
+from rollbook.operators.skew import join_totals, tiled_join, untiled_join
 
 SLOT_SECONDS = 3600
 
@@ -31,7 +31,7 @@ def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     last_slot = whole_quotient(F.greatest("start_time", F.col("end_time") - 1), SLOT_SECONDS)
     slots = F.explode(F.sequence(first_slot, last_slot))
     # Counting by key is much cheaper than counting by hour, and mostly settles the matter.
-    join = DataFrame.join if large_keys(left, right, on).isEmpty() else tiled_join
+    join = untiled_join(left, right, on) or tiled_join
     left = suffixed(left.withColumn("_slot", slots), "_1", keep=keys)
     right = suffixed(right.withColumn("_slot", slots), "_2", keep=keys)
     return (

@@ -1,7 +1,8 @@
 """Joins and expansions that spread a hot key over many tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,10 +74,9 @@ def tiled_join(
     `rows_per_tile` left rows with a somewhat wider band of right rows.
     """
     keys = list(on)
-    large = large_keys(left, right, keys, rows_per_tile)
-    if large.isEmpty():
-        return left.join(right, keys)
-    large = materialize(large)
+    if join := untiled_join(left, right, keys, rows_per_tile):
+        return join(left, right, keys)
+    large = materialize(large_keys(left, right, keys, rows_per_tile))
     tile = [*keys, "_rows", "_columns"]
 
     def placed(side: DataFrame, dealt: str, copied: str) -> DataFrame:
@@ -94,20 +94,39 @@ def tiled_join(
     return tiles.drop("_rows", "_columns")
 
 
+def untiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
+) -> Callable[[DataFrame, DataFrame, list[str]], DataFrame] | None:
+    """An inner join sized for these sides, by `on` or by finer keys; None if a key needs tiles.
+
+    It works in portions, unless one key would overfill a portion. Adaptive execution splits those.
+    """
+    pairs, largest, size = (
+        _key_sizes(left, right, on)
+        .selectExpr("max(double(_left) * _right)", "max(_left + _right)", "sum(_left + _right)")
+        .first()
+    )
+    if size and pairs > rows_per_tile**2:
+        return None
+    if not size or largest > ROWS_PER_TASK:
+        return DataFrame.join
+    return partial(portioned_join, size=size)
+
+
+def portioned_join(
+    left: DataFrame, right: DataFrame, keys: list[str], size: int, how: str = "inner"
+) -> DataFrame:
+    """Join by fine-grained `keys`, with the `size` rows of both sides `portioned` alike."""
+    return portioned(left, keys, size).join(portioned(right, keys, size), keys, how)
+
+
 def large_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """The join keys with over `rows_per_tile` squared pairs, and the grid of tiles for each."""
-    if left is right:
-        sizes = left.groupBy(*on).count().selectExpr(*on, "count AS _left", "count AS _right")
-    else:
-        sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
-        sizes = sides.groupBy(*on).agg(
-            F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")
-        )
     lefts, rights = F.col("_left") / rows_per_tile, F.col("_right") / rows_per_tile
     return (
-        sizes.dropna()
+        _key_sizes(left, right, on)
         .where(lefts * rights > 1)
         .select(*on, F.ceil(lefts).alias("_rows"), F.ceil(rights / _TILE_ASPECT).alias("_columns"))
     )
@@ -128,6 +147,18 @@ def repeat_rows(
     return _scatter(blocks, blocks.columns).withColumn(index, F.explode(in_block)).drop("_first")
 
 
+def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each join key without a null, and its rows on the ``_left`` and on the ``_right``."""
+    if left is right:
+        sizes = left.groupBy(*on).count().selectExpr(*on, "count AS _left", "count AS _right")
+    else:
+        sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+        sizes = sides.groupBy(*on).agg(
+            F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")
+        )
+    return sizes.dropna()
+
+
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle into a fixed number of partitions, which Spark won't merge for looking small."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -122,3 +122,7 @@ def test_headcounts_are_marked_in_portions(portion_keys):
 def test_course_flows_are_counted_in_portions(portion_keys):
     moves = "from_course_id, to_course_id, student_id"
     assert {"student_id", moves} <= portion_keys("course_flows")
+
+
+def test_baskets_are_paired_in_portions(portion_keys):
+    assert "student_id, term_id" in portion_keys("frequent_course_sets")
