@@ -7,7 +7,7 @@ from rollbook.functions.numbers import or_zero
 from rollbook.functions.statuses import is_active, is_completed, is_dropped, is_enrolled
 from rollbook.operators.merge import last_per_key
 from rollbook.operators.numbering import number_rows
-from rollbook.plans.coursework import enrollments_in, passed_courses
+from rollbook.plans.coursework import by_student, enrollments_in, passed_courses
 from rollbook.plans.terms import TERM_ORDER, dated_offerings, term_offerings
 from rollbook.sources.registry import Source, open_registry
 
@@ -74,7 +74,7 @@ def credit_loads(spark: SparkSession, source: Source, term_id: int | None = None
     db = open_registry(spark, source)
     offerings = term_offerings(db, term_id).join(db.courses, "course_id")
     loads = (
-        enrollments_in(db, offerings, is_active())
+        by_student(db, enrollments_in(db, offerings, is_active()))
         .select("student_id", "offering_id", "credits")
         .distinct()
         .groupBy("student_id")

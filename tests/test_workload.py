@@ -126,3 +126,7 @@ def test_course_flows_are_counted_in_portions(portion_keys):
 
 def test_baskets_are_paired_in_portions(portion_keys):
     assert "student_id, term_id" in portion_keys("frequent_course_sets")
+
+
+def test_credits_are_totalled_in_portions(portion_keys):
+    assert "student_id" in portion_keys("credit_loads")
