@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.statuses import is_enrolled
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
-from rollbook.operators.skew import join_totals
+from rollbook.operators.skew import join_totals, portioned
 from rollbook.sources.registry import Registry
 from rollbook.sources.scratch import materialize
 
@@ -21,9 +21,9 @@ def held_seats(db: Registry, offerings: DataFrame, *columns: str) -> DataFrame:
     ``seat_rows`` counts the enrollment rows behind the seat; ``first_enrollment_id`` is the least.
     """
     key = db.key("offering_id")
+    rows = db.enrollments.where(is_enrolled()).join(offerings.select(*key, *columns), key)
     seats = (
-        db.enrollments.where(is_enrolled())
-        .join(offerings.select(*key, *columns), key)
+        portioned(rows, db.key(*SEAT), db.enrollments.count())
         .groupBy(db.key(*SEAT, *columns))
         .agg(F.count("*").alias("seat_rows"), F.min("enrollment_id").alias("first_enrollment_id"))
     )

@@ -130,3 +130,7 @@ def test_baskets_are_paired_in_portions(portion_keys):
 
 def test_credits_are_totalled_in_portions(portion_keys):
     assert "student_id" in portion_keys("credit_loads")
+
+
+def test_seats_are_folded_in_portions(portion_keys):
+    assert "offering_id, student_id" in portion_keys("waitlist_positions")
