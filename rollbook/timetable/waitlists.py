@@ -35,9 +35,7 @@ def promote_waitlists(spark: SparkSession, source: Source, term_id: int | None =
     """
     db = open_registry(spark, source)
     offerings = term_offerings(db, term_id).withColumn("room", F.greatest("capacity", F.lit(0)))
-    stays = number_within(_stays(db, offerings), _QUEUE, ["entry"], "place")
-    last_to_leave = [F.desc_nulls_first("exit"), "place"]
-    stays = materialize(count_earlier(stays, _QUEUE, "place", last_to_leave, "ahead"))
+    stays = _with_ahead(number_within(_stays(db, offerings), _QUEUE, ["entry"], "place"))
 
     seated = stays.where("ahead < room")
     takers, leavers = run_together(
@@ -60,6 +58,29 @@ def promote_waitlists(spark: SparkSession, source: Source, term_id: int | None =
     )
 
 
+@materialized
+def _with_ahead(stays: DataFrame) -> DataFrame:
+    """Add ``ahead``: how many earlier stays are still there as a stay ends, or in the end.
+
+    Stays that never end are ahead of all later ones, which their numbers alone tell. So only the
+    stays that end have to be compared with each other.
+    """
+    lasting, ended = run_together(
+        stays.sparkSession,
+        [
+            partial(number_within, stays.where(kind), _QUEUE, ["place"], "nth")
+            for kind in ("exit IS NULL", "exit IS NOT NULL")
+        ],
+    )
+    ended = count_earlier(ended, _QUEUE, "nth", [F.desc("exit"), "place"], "leave_later")
+    return union_all(
+        [
+            lasting.selectExpr(*stays.columns, "nth - 1 AS ahead"),
+            ended.selectExpr(*stays.columns, "place - nth + leave_later AS ahead"),
+        ]
+    )
+
+
 def _stays(db: Registry, offerings: DataFrame) -> DataFrame:
     """Each stay with the moments of its ``entry`` and, if it has ended, its ``exit``.
 

@@ -12,9 +12,11 @@ from rollbook.loading.tables import reload_tables
 from rollbook.model.rules import RULES
 from rollbook.operators import skew
 from rollbook.operators.constraints import IntegrityError, refuse_new_violations
+from rollbook.timetable import waitlists
 from tests.support import (
     TERMS,
     assert_same_rows,
+    changes,
     courses,
     numbered,
     physical_plan,
@@ -134,3 +136,27 @@ def test_credits_are_totalled_in_portions(portion_keys):
 
 def test_seats_are_folded_in_portions(portion_keys):
     assert "offering_id, student_id" in portion_keys("waitlist_positions")
+
+
+def test_only_stays_that_end_are_compared_with_each_other(spark, registry, monkeypatch):
+    folder = registry(
+        terms=TERMS,
+        students=students(1, 2, 3, 4),
+        course_offerings=[(1, None, 2, None, 1)],
+        enrollments=numbered(*((1, student, "enrolled") for student in (1, 2, 3, 4))),
+        enrollment_changes=changes(
+            (1, 2, "dropped", None, "2025-02-01"), (1, 1, "dropped", None, "2025-02-02")
+        ),
+    )
+    count, sizes = waitlists.count_earlier, []
+    monkeypatch.setattr(
+        waitlists, "count_earlier", lambda rows, *a: sizes.append(rows.count()) or count(rows, *a)
+    )
+    stays = timetable.promote_waitlists(spark, folder).select("student_id", "outcome", "position")
+    assert sorted_rows(stays) == [
+        (1, "seated", None),
+        (2, "gave_up", None),
+        (3, "promoted", None),
+        (4, "waiting", 1),
+    ]
+    assert sizes == [2]
