@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import suffixed, union_all
-from rollbook.operators.skew import join_totals, tiled_join
-from rollbook.sources.scratch import materialize
+from rollbook.operators.skew import join_totals, portioned, portioned_join, tiled_join
+from rollbook.sources.scratch import materialize, supersede
 
 MISS_RATE = 0.005
 
@@ -82,12 +82,18 @@ def similar_sets(rows: DataFrame, owner: str, member: str, threshold: float) ->
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    members = materialize(rows.selectExpr(f"{owner} AS owner", f"{member} AS member").distinct())
-    candidates = _candidates(members, threshold)
+    listed = materialize(rows.selectExpr(f"{owner} AS owner", f"{member} AS member"))
+    size = listed.count()
+    # Stored in ranges of owners, so that a task holds the long signatures of only its own few.
+    in_ranges = portioned(listed, listed.columns, size, ranged=True)
+    members = supersede(listed, in_ranges.distinct())
+    candidates = materialize(_candidates(members, threshold))
     # Side 1 is the smaller set, so checking a pair costs no more than that set's size.
+    size += candidates.agg(F.sum("size_1")).first()[0] or 0
+    probes = candidates.join(members.withColumnRenamed("owner", "owner_1"), "owner_1")
+    others = members.withColumnRenamed("owner", "owner_2")
     shared = (
-        candidates.join(members.withColumnRenamed("owner", "owner_1"), "owner_1")
-        .join(members.withColumnRenamed("owner", "owner_2"), ["owner_2", "member"], "left_semi")
+        portioned_join(probes, others, others.columns, size, "left_semi")
         .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared"))
     )

@@ -160,3 +160,7 @@ def test_only_stays_that_end_are_compared_with_each_other(spark, registry, monke
         (4, "waiting", 1),
     ]
     assert sizes == [2]
+
+
+def test_shared_students_are_counted_in_portions(portion_keys):
+    assert {"owner, member", "owner_2, member"} <= portion_keys("similar_courses")
