@@ -1,15 +1,17 @@
 """Alerts on registrations as they arrive, judged against the stored tables of that moment."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.statuses import is_enrolled
+from rollbook.functions.statuses import is_completed, is_enrolled
 from rollbook.model.tables import SEAT
 from rollbook.operators.intervals import overlap_join
-from rollbook.plans.coursework import enrollments_in, unmet_prerequisites
+from rollbook.plans.coursework import by_student, enrollments_in, unmet_prerequisites
 from rollbook.plans.meetings import with_meetings
+from rollbook.session import run_together
 from rollbook.sources.registry import Registry, Source, open_registry
 from rollbook.sources.releases import Release, latest_release
 from rollbook.sources.scratch import discard, materialize, materialized
@@ -24,14 +26,15 @@ def stream_prerequisite_alerts(
 
     Only stored passes count, and a later drop withdraws no alert.
     """
-    return _raise_alerts(spark, source, output_dir, feed, "prerequisite_alerts", _missing_passes)
+    name = "prerequisite_alerts"
+    return _raise_alerts(spark, source, output_dir, feed, name, is_completed(), _missing_passes)
 
 
 def stream_clash_alerts(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
 ) -> DataFrame:
     """Raise an alert for each stored offering of the same term that a registration clashes with."""
-    return _raise_alerts(spark, source, output_dir, feed, "clash_alerts", _clashes)
+    return _raise_alerts(spark, source, output_dir, feed, "clash_alerts", is_enrolled(), _clashes)
 
 
 def _raise_alerts(
@@ -40,12 +43,13 @@ def _raise_alerts(
     output_dir: str | None,
     feed: Feed,
     name: str,
+    relevant: Column,
     find: Callable[[Registry, DataFrame, Lookups], DataFrame],
 ) -> DataFrame:
     """Append what `find` makes of each batch of new registrations to the table `name`.
 
-    It sees only the batch's students, with their enrollments and offerings, and looks up what it
-    needs of other tables.
+    It sees only the batch's students, with their `relevant` enrollments and offerings, and looks up
+    what it needs of other tables.
     """
     lookups = Lookups()
 
@@ -53,7 +57,7 @@ def _raise_alerts(
     def alerts(batch: DataFrame) -> DataFrame:
         db = open_registry(spark, source)
         db = lookups.narrowed(db, batch, "student_id", "students", "enrollments")
-        db = db.with_tables(enrollments=materialize(db.enrollments))
+        db = db.with_tables(enrollments=materialize(db.enrollments.where(relevant)))
         involved = batch.select("offering_id").union(db.enrollments.select("offering_id"))
         db = lookups.narrowed(db, involved, "offering_id", "course_offerings")
         return find(db.with_tables(course_offerings=materialize(db.offerings)), batch, lookups)
@@ -82,13 +86,15 @@ def _clashes(db: Registry, registrations: DataFrame, lookups: Lookups) -> DataFr
     db = lookups.narrowed(db, db.offerings, "offering_id", "schedule_sessions")
     terms = db.offerings.select("offering_id", "term_id")
     wanted = registrations.select(SEAT).distinct().join(terms, "offering_id")
-    held = enrollments_in(db, terms, is_enrolled()).select(*SEAT, "term_id").distinct()
+    enrolled = by_student(db, enrollments_in(db, terms, is_enrolled()))
+    held = enrolled.select(*SEAT, "term_id").distinct()
+    # Both sides are read twice, to size their join and to make it.
+    weeks = run_together(
+        registrations.sparkSession,
+        [partial(materialize, with_meetings(db, seats)) for seats in (wanted, held)],
+    )
     clashes = (
-        overlap_join(
-            with_meetings(db, wanted),
-            with_meetings(db, held),
-            ["student_id", "term_id", "day_of_week"],
-        )
+        overlap_join(*weeks, ["student_id", "term_id", "day_of_week"])
         .where("offering_id_1 <> offering_id_2")
         .groupBy("student_id", "offering_id_1", "offering_id_2")
         .agg(F.count_distinct("day_of_week"))

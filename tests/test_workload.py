@@ -164,3 +164,9 @@ def test_only_stays_that_end_are_compared_with_each_other(spark, registry, monke
 
 def test_shared_students_are_counted_in_portions(portion_keys):
     assert {"owner, member", "owner_2, member"} <= portion_keys("similar_courses")
+
+
+def test_clash_alerts_read_only_held_seats_and_pair_them_in_portions(portion_keys, written):
+    assert "student_id, term_id, day_of_week, _slot" in portion_keys("stream_clash_alerts")
+    scans = [plan for plan in written if "enrollment_id" in plan]
+    assert scans and all("EqualTo(status,enrolled)" in plan for plan in scans)
