@@ -162,8 +162,9 @@ def test_only_stays_that_end_are_compared_with_each_other(spark, registry, monke
     assert sizes == [2]
 
 
-def test_shared_students_are_counted_in_portions(portion_keys):
-    assert {"owner, member", "owner_2, member"} <= portion_keys("similar_courses")
+def test_shared_students_are_counted_in_portions(spark, awkward, portion_keys):
+    whole = JOBS["similar_courses"](spark, awkward).toArrow()
+    assert {"owner, member", "owner_2, member"} <= portion_keys("similar_courses", whole)
 
 
 def test_clash_alerts_read_only_held_seats_and_pair_them_in_portions(portion_keys, written):
