@@ -27,7 +27,7 @@ from rollbook.model.rules import (
 )
 from rollbook.model.tables import RECORD_COLUMNS, STORED_TABLES
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import join_totals
+from rollbook.operators.skew import join_totals, rows_among
 from rollbook.session import run_together
 from rollbook.sources.scratch import discard, materialize, materialized
 
@@ -136,7 +136,7 @@ def orphans(
     key = present.columns
     mentions = wanted.selectExpr(*key, "false AS found").union(present.selectExpr(*key, "true"))
     missing = mentions.groupBy(key).agg(F.bool_or("found").alias("found")).where("NOT found")
-    return wanted.join(materialize(missing.select(key)), key, "left_semi").drop("parent")
+    return rows_among(wanted, materialize(missing.select(key))).drop("parent")
 
 
 def violations(

@@ -44,6 +44,23 @@ def portioned(rows: DataFrame, keys: Sequence[str], size: int, ranged: bool = Fa
     return (rows.repartitionByRange if ranged else rows.repartition)(tasks, *keys)
 
 
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `rows` that match one of `ids`, which must be narrow, distinct and cheap to count.
+
+    Once the ids outgrow the broadcast threshold, a plain join sorts all rows, however few match.
+    Here the rows only stream past the ids. One portion of ids is broadcast. More are shuffled, and
+    adaptive execution splits hot keys, unless the ids are so many that they must be `portioned`.
+    """
+    keys, size = ids.columns, ids.count()
+    if size <= ROWS_PER_TASK:
+        return rows.join(F.broadcast(ids), keys, "left_semi")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size > ROWS_PER_TASK * partitions:
+        rows, ids = portioned(rows, keys, size), portioned(ids, keys, size)
+    # Spark would move a semi join ahead of the shuffle into portions.
+    return rows.join(ids.hint("shuffle_hash"), keys)
+
+
 def hot_values(rows: DataFrame, column: str, share: float = 0.01) -> list:
     """At most ``1 / share`` values of a column, among them all that hold over `share` of it."""
     found = rows.dropna(subset=column).freqItems([column], share).first()[0]

@@ -21,6 +21,7 @@ from tests.support import (
     numbered,
     physical_plan,
     run_sql,
+    settings,
     sorted_rows,
     students,
 )
@@ -117,6 +118,39 @@ def test_orphans_are_found_without_shuffling_the_records(spark, registry):
     assert sorted_rows(orphans) == [("enrollments", key, "student_id", 9) for key in "23"]
 
 
+@pytest.mark.parametrize(
+    ("missing", "shuffles"),
+    [(10, set()), (30, {"ENSURE_REQUIREMENTS"}), (90, {"REPARTITION_BY_NUM"})],
+)
+def test_orphans_are_never_sorted_however_many_ids_are_missing(
+    spark, registry, monkeypatch, missing, shuffles
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    seats = numbered(*((None, student) for student in [None, *range(missing + 1)] * 2))
+    folder = registry(students=students(0), enrollments=seats)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        orphans = integrity.audit_foreign_keys(spark, folder)
+        plan, found = physical_plan(orphans), sorted_rows(orphans)
+    lost = [("enrollments", str(n), "student_id", parent) for n, _, parent in seats if parent]
+    assert sorted(found) == sorted(lost)
+    assert "Sort" not in plan
+    assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plan)) == shuffles
+
+
+def test_a_hot_parent_is_split_when_many_ids_are_missing(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5_000)
+    cluster_like = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 0) AS k", "id")
+    with settings(spark, cluster_like):
+        kept = skew.rows_among(rows, spark.range(0, 30_000, 2).toDF("k"))
+        assert sorted(row.id for row in kept.collect()) == [n for n in range(30_000) if n % 6 != 3]
+    assert "ShuffledHashJoin(skew=true)" in physical_plan(kept)
+
+
 def test_headcounts_are_marked_in_portions(portion_keys):
     assert "holder" in portion_keys("seat_utilization_rollup")
 
