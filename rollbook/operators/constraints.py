Check merge_colleges' added rows against only the stored rows in reach

Symptom: merge_colleges rechecked the whole registry before publishing, with the added rows and again without them, although it only appends.
Evidence: on the 0.08 GB tables that check made 54 million of the job's 87 million row reads and 224 of its 315 shuffled MB.
Fix: an edit that only appends now runs the same rules on the added rows and the stored rows that could share a key with one or be its parent. Edits that rewrite a table are checked as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2067 -> 1201 s, shuffle 3.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 2.92 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 8918 -> 4169 s, shuffle 33.93 -> 8.11 GB, spill 10.11 -> 0.98 GB, read 43.05 -> 16.71 GB, longest task 61 -> 66 s, peak JVM execution memory of a task 973 -> 885 MB; with hot keys, at 1 GB of input CPU 2362 -> 1176 s, shuffle 8.52 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 2.90 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -9,7 +9,8 @@ that separate independent sets of tables, within which keys are compared.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,6 +178,29 @@ def enforce_rules(tables: Mapping[str, DataFrame], on: Collection[str]) -> None:
     _refuse(violation_counts(as_records(tables), rules))
 
 
+def within_reach(
+    stored: Mapping[str, DataFrame], added: Mapping[str, DataFrame], rules: Sequence[Rule]
+) -> dict[str, DataFrame]:
+    """The `stored` tables without the rows that cannot matter to `rules` when rows are `added`.
+
+    A stored row matters if it has the key of an added row or is the parent of one, so its ids must
+    lie within the range of the added ones. New ids follow the stored ones, so that leaves few.
+    A table with a text key stays whole if it gains a row.
+    """
+    ids = [column for column in RECORD_COLUMNS if column.endswith("_id")]
+    ranges = (F.struct(F.min(column), F.max(column)).alias(column) for column in ids)
+    matters = dict.fromkeys(stored, F.lit(False))
+    for span in as_records(added).groupBy("table_name").agg(*ranges).collect():
+        for rule in (rule for rule in rules if rule.table == span.table_name):
+            if rule.kind == FOREIGN_KEY:
+                parent_id = F.col(STORED_TABLES[rule.parent].id_column)
+                matters[rule.parent] |= parent_id.between(*span[rule.columns[0]])
+            elif rule.kind in (PRIMARY_KEY, UNIQUE):
+                in_range = (F.col(c).between(*span[c]) for c in rule.columns if c in ids)
+                matters[rule.table] |= reduce(and_, in_range, F.lit(True))
+    return {name: rows.where(matters[name]) for name, rows in stored.items()}
+
+
 def refuse_new_violations(
     before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], rules: Sequence[Rule]
 ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model.rules import RULES
 from rollbook.model.tables import STORED_TABLES
-from rollbook.operators.constraints import refuse_new_violations
+from rollbook.operators.constraints import refuse_new_violations, within_reach
 from rollbook.operators.frames import conform
 from rollbook.operators.skew import join_totals
 from rollbook.sources.registry import Source, open_registry
@@ -83,15 +83,22 @@ class Edit:
             logs=dict.fromkeys(logs | reports, edited),
         )
         if check or draft.notes.get(_GUARDED):
-            self._check(draft, edited)
+            self._check(draft, edited, only_appends=not rewrite)
         return draft.commit()
 
-    def _check(self, draft: Release, edited: Collection[str]) -> None:
+    def _check(self, draft: Release, edited: Collection[str], only_appends: bool) -> None:
         rules = [rule for rule in RULES if rule.table in edited or rule.parent in edited]
+        if not rules:
+            return
         involved = {name for rule in rules for name in (rule.table, rule.parent) if name}
         before = {name: self.db[name] for name in sorted(involved)}
-        if rules:
-            refuse_new_violations(before, before | {name: draft[name] for name in edited}, rules)
+        if only_appends:
+            added = {name: draft.read(name, draft.paths(name)[-1:]) for name in sorted(edited)}
+            before = _declared(within_reach(before, added, rules))
+            after = {name: before[name].unionByName(rows) for name, rows in added.items()}
+        else:
+            after = {name: draft[name] for name in edited}
+        refuse_new_violations(before, before | after, rules)
 
 
 def _declared(tables: Tables) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from rollbook.loading.tables import reload_tables
 from rollbook.model.rules import RULES
 from rollbook.operators import skew
 from rollbook.operators.constraints import IntegrityError, refuse_new_violations
+from rollbook.plans import editing
 from rollbook.timetable import waitlists
 from tests.support import (
     TERMS,
@@ -111,6 +112,25 @@ def test_merging_matches_only_the_records_that_can_match(spark, registry, monkey
     assert matched == [0]
 
 
+def test_merging_checks_only_the_stored_rows_that_added_ones_can_reach(
+    spark, registry, monkeypatch
+):
+    folder = registry(
+        students=students(1, 2, 3),
+        course_offerings=[(n, None, None, None, 5) for n in (1, 2)],
+        enrollments=numbered((1, 1), (1, 1), (2, 2), (2, 404), (None, None)),
+        load_rows=numbered(
+            (1, "course_offerings", '{"offering_id": 1, "capacity": 5}'),
+            (1, "enrollments", '{"enrollment_id": 1, "offering_id": 1}'),
+        ),
+    )
+    checked = []
+    monkeypatch.setattr(editing, "refuse_new_violations", lambda *a: checked.extend(a[:2]))
+    loading.merge_colleges(spark, folder)
+    before, after = ({n: size for n, t in c.items() if (size := t.count())} for c in checked)
+    assert (before, after) == ({}, {"course_offerings": 1, "enrollments": 1})
+
+
 def test_orphans_are_found_without_shuffling_the_records(spark, registry):
     folder = registry(students=students(1), enrollments=[(1, None, 1), (2, None, 9), (3, None, 9)])
     orphans = integrity.audit_foreign_keys(spark, folder)
