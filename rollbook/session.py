Read stream_upsert_enrollments' table in one pass

Symptom: stream_upsert_enrollments scanned and shuffled the bulk of its table twice, and its upserts three times, to return the current rows.
Evidence: on the 0.07 GB tables that read took 9.4 million of the job's 22.7 million row reads and 210 of its 537 shuffled MB, for a table of 4.2 million rows.
Fix: when the upserts are too large to broadcast, a keyed table now meets them in one full outer join and keeps the newer side. Small upserts and lookups keep the old plan, which never shuffles the bulk.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1144 -> 979 s, shuffle 5.05 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.21 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 453 -> 403 MB; at 6 GB of input CPU 4606 -> 3736 s, shuffle 34.34 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 13.28 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 992 -> 1000 s, shuffle 4.32 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 555 -> 369 MB.

@@ -56,6 +56,11 @@ def apply_scale_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts in a join; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def without_broadcasts(spark: SparkSession) -> SparkSession:
     """A session with the settings of `spark` whose joins send no rows through the driver.
 

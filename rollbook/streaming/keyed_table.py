@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.merge import last_per_key, matching
+from rollbook.session import broadcast_limit
+from rollbook.sources import filesystem
 from rollbook.sources.releases import Layout, Release
 from rollbook.streaming.lookups import BUCKET, SMALL_ROW_GROUPS, bucket_filter, with_bucket
 
@@ -44,7 +46,10 @@ class KeyedTable:
             return part if among is None else matching(part, among, found_by)
 
         rows = wanted([oldest])
-        if later:
+        if later and among is None and not _fit_a_broadcast(release.spark, later):
+            # The oldest part has to be shuffled, so one join does all the work.
+            rows = self._overlaid(rows, wanted(later))
+        elif later:
             # The oldest part is the bulk of the table. Only its upserted keys need resolving.
             upserts = wanted(later)
             rivals = matching(rows, upserts, self.key).unionByName(upserts)
@@ -71,3 +76,17 @@ class KeyedTable:
         winners = last_per_key(stored.unionByName(stamped), self.key, self.newest_by)
         folded = winners.where(~F.col(_DELETED)).select(stored.columns)
         return release.draft({self.name: folded.orderBy(BUCKET, *self.key)}, layout=layout)
+
+    def _overlaid(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
+        """The winning row of each key, in one pass over `rows`, which hold each key once."""
+        upserts = last_per_key(upserts, self.key, self.newest_by)
+        values = [column for column in upserts.columns if column not in self.key]
+        # The side that lacks a key is all nulls, which sort first.
+        winner = F.greatest(*(F.struct(*(side[c] for c in values)) for side in (rows, upserts)))
+        winners = rows.join(upserts, list(self.key), "full").select(*self.key, winner.alias("_row"))
+        others = [f"_row.{column}" for column in rows.columns if column in values]
+        return winners.select(*self.key, *others)
+
+
+def _fit_a_broadcast(spark: SparkSession, paths: list[str]) -> bool:
+    return sum(filesystem.size(spark, path) for path in paths) <= broadcast_limit(spark)

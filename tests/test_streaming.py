@@ -18,6 +18,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     changes,
+    physical_plan,
     rows_of,
     run_sql,
     settings,
@@ -119,6 +120,27 @@ def test_keyed_table_reads_the_same_before_and_after_folding(spark, output):
         assert len(release.paths("scores")) <= 2
 
 
+@pytest.mark.parametrize("newest_by", [["at"], ["_release"]])
+def test_upserts_too_large_to_broadcast_meet_the_table_in_one_pass(spark, output, newest_by):
+    table = KeyedTable("scores", ["k"], newest_by)
+    release = latest_release(spark, output)
+    for batch in [
+        [("a", 1, None), ("b", 2, 5), ("c", 3, 1), ("z", 4, None), ("e", 5, 1), ("f", None, 1)],
+        [(None, 1, 1), ("late", 2, 4), ("gone", 3, 2), ("d", 4, None), ("g", 6, 2), ("h", None, 2)],
+        [],
+        [("late", 6, 1), ("i", 7, None), ("j", None, 3)],
+    ]:
+        rows = spark.createDataFrame(batch, "v string, k int, at int")
+        kept, gone = rows.where("v IS DISTINCT FROM 'gone'"), rows.where("v = 'gone'")
+        release = table.upsert(release, kept, deleted=gone).commit()
+    past_broadcast_keys = table.read(release)
+    assert "FullOuter" not in physical_plan(past_broadcast_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        in_one_pass = table.read(release)
+        assert physical_plan(in_one_pass).count("FileScan") == 2
+        assert_same_rows(in_one_pass, past_broadcast_keys)
+
+
 def bytes_read(spark) -> int:
     """All bytes that the application has read from files so far."""
     statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
