@@ -75,10 +75,11 @@ def stream_upsert_enrollments(
     lookups = Lookups()
 
     def apply(release: Release, batch: DataFrame) -> Release:
-        judged = with_reasons(lookups.parents_of(open_registry(spark, source), batch), batch)
-        newest = newest_per_seat(judged.where(F.isnull("reasons"))).select(*columns, *_EVENT)
-        draft = release.draft(append={"invalid_changes": judged.where(F.isnotnull("reasons"))})
-        return CURRENT_ENROLLMENTS.upsert(draft, newest)
+        db = lookups.parents_of(open_registry(spark, source), batch)
+        with staged(spark, with_reasons(db, batch)) as judged:
+            newest = newest_per_seat(judged.where(F.isnull("reasons"))).select(*columns, *_EVENT)
+            draft = release.draft(append={"invalid_changes": judged.where(F.isnotnull("reasons"))})
+            return CURRENT_ENROLLMENTS.upsert(draft, newest)
 
     changes = once_each(feed.deliveries(spark, source))
     release = feed.publish_batches(changes, output, CURRENT_ENROLLMENTS.name, apply)

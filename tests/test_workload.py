@@ -5,7 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import integrity, loading, open_registry, prediction, timetable
+from rollbook import (
+    integrity,
+    latest_release,
+    loading,
+    open_registry,
+    prediction,
+    streaming,
+    timetable,
+)
 from rollbook.catalog import JOBS, expected_sql
 from rollbook.loading import merging, upkeep
 from rollbook.loading.tables import reload_tables
@@ -225,3 +233,25 @@ def test_clash_alerts_read_only_held_seats_and_pair_them_in_portions(portion_key
     assert "student_id, term_id, day_of_week, _slot" in portion_keys("stream_clash_alerts")
     scans = [plan for plan in written if "enrollment_id" in plan]
     assert scans and all("EqualTo(status,enrolled)" in plan for plan in scans)
+
+
+def test_upserted_changes_are_judged_once(spark, registry, output, written):
+    feed = changes(
+        (1, 1, "dropped", None, "2025-02-01"),
+        (1, 2, "enrolled", None, None),
+        (None, 9, None, None, "2025-02-01"),
+    )
+    folder = registry(
+        students=students(1, 2),
+        course_offerings=[(1, None, None, None, 5)],
+        enrollments=numbered((1, 1, "enrolled"), (1, 1, "completed"), (None, 1, "enrolled")),
+        enrollment_changes=feed * 2,
+    )
+    current = streaming.stream_upsert_enrollments(spark, folder, output)
+    assert sum("_has_student" in plan for plan in written) == 1
+    assert sorted_rows(current.drop("final_grade", "changed_at")) == [
+        (1, 1, "dropped", 1),
+        (1, 2, "enrolled", 2),
+    ]
+    invalid = latest_release(spark, output)["invalid_changes"].select("change_id", "reasons")
+    assert sorted_rows(invalid) == [(3, "null_offering,unknown_student,bad_status")]
