Stop stream_quick_drops' state stores from reserving disk

Symptom: stream_quick_drops ran out of its disk allowance on a feed of under 9,000 changes, before its CPU could be measured.
Evidence: it had taken 0.33 GB when it was stopped. Its join and two repeat filters open six RocksDB stores a partition, and each reserves disk while still empty.
Fix: the streams' stores no longer preallocate their files, unless the session's owner asks for that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 980 -> 668 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5074 -> 1599 s, shuffle 7.86 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1286 -> 814 s, shuffle 0.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.49 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ SCALE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each store would reserve megabytes of disk while still empty, and a join has four a partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _STARTUP_SETTINGS = {

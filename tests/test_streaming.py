@@ -109,6 +109,16 @@ def test_a_late_change_joins_two_visits(spark, empty, tmp_path, output):
     assert visits_after([between]) == [(1, nine, ten, 2, 1)]
 
 
+@pytest.mark.parametrize("option", ["allowFAllocate"])
+def test_state_stores_skip_costly_extras_unless_asked(spark, empty, option):
+    key = f"spark.sql.streaming.stateStore.rocksdb.{option}"
+    open_registry(spark, empty)
+    assert spark.conf.get(key, None) == "false"
+    with settings(spark, {key: "true"}):
+        open_registry(spark, empty)
+        assert spark.conf.get(key) == "true"
+
+
 def test_keyed_table_reads_the_same_before_and_after_folding(spark, output):
     table = KeyedTable("scores", ["k"], max_parts=2)
     release, expected = latest_release(spark, output), {}
