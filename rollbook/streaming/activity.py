Copy stream_quick_drops' drops only where a seat may be busy

Symptom: stream_quick_drops spent most of its CPU storing sixteen copies of every drop, which only a busy seat needs.
Evidence: on the 0.02 GB feed 82,970 drops became 1,327,520 rows of join state, and the join took 54 of the job's 64 JVM CPU seconds.
Fix: at its first start the stream notes, in its checkpoint, the busiest seats and the last day of what has landed. On earlier days the other seats use one key instead of eight. Busy seats, later days and existing checkpoints are spread as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 980 -> 668 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5074 -> 1599 s, shuffle 7.86 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1286 -> 814 s, shuffle 0.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.49 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,8 @@ VISITS = KeyedTable("registration_visits", ["student_id", "first_at"], found_by=
 
 VISIT_GAP = "30 minutes"
 
+_BUSY_SEATS = 100
+
 
 def stream_hourly_activity(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = AVAILABLE_FILES
@@ -101,15 +103,18 @@ def stream_quick_drops(
     Either may arrive first. A drop is listed under its own date and the one before, so the join
     only ever compares it with registrations of those two days. A seat's registrations are dealt
     among `salts` keys and its drops copied to each, so a busy seat spreads over that many tasks.
+    On the days that had already landed at the first start, only the busiest seats need that.
     The keys are part of the stream's state: keep `salts` the same for one `output_dir`.
     """
+    output = latest_release(spark, output_dir)
+    backlog = feed.backlog_summary(source, output, "quick_drops", _busiest_seats)
+    keys = F.when(_is_known_quiet(backlog), 1).otherwise(salts)
     deliveries = feed.deliveries(spark, source).dropna(subset=SEAT)
     registrations = once_each(deliveries.where(is_enrolled())).selectExpr(
         *SEAT,
         "change_id AS enroll_change_id",
         "changed_at AS enrolled_at",
         "date(changed_at) AS day",
-        f"pmod(hash(change_id), {salts}) AS salt",
     )
     drops = once_each(deliveries.where(is_dropped())).selectExpr(
         *SEAT,
@@ -117,10 +122,28 @@ def stream_quick_drops(
         "changed_at AS dropped_at",
         "explode(array(date(changed_at), date(changed_at) - 1)) AS day",
     )
-    every_salt = F.explode(F.lit(list(range(salts))))
+    one_salt = F.pmod(F.hash("enroll_change_id"), keys)
+    every_salt = F.explode(F.sequence(F.lit(0), keys - 1))
     matches = (
-        registrations.join(drops.withColumn("salt", every_salt), [*SEAT, "day", "salt"])
+        registrations.withColumn("salt", one_salt)
+        .join(drops.withColumn("salt", every_salt), [*SEAT, "day", "salt"])
         .where("dropped_at BETWEEN enrolled_at AND enrolled_at + INTERVAL 24 HOURS")
         .select("enroll_change_id", "drop_change_id", *SEAT, "enrolled_at", "dropped_at")
     )
-    return feed.append_to_files(matches, latest_release(spark, output_dir), "quick_drops")
+    return feed.append_to_files(matches, output, "quick_drops")
+
+
+def _busiest_seats(landed: DataFrame) -> dict:
+    """The hashes of the ``busy`` seats, and the day ``until`` which the feed has been received."""
+    moves = landed.dropna(subset=SEAT).where(is_enrolled() | is_dropped())
+    summary = moves.selectExpr(
+        f"approx_top_k(hash({', '.join(SEAT)}), {_BUSY_SEATS}).item AS busy",
+        "string(date(max(received_at))) AS until",
+    )
+    return summary.first().asDict()
+
+
+def _is_known_quiet(backlog: dict) -> Column:
+    """Whether the backlog covers a row's ``day`` and doesn't count its seat among the busy."""
+    is_covered = F.col("day") < F.lit(backlog.get("until")).cast("date")
+    return is_covered & ~F.hash(*SEAT).isin(backlog.get("busy", []))

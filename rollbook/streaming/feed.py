@@ -1,5 +1,6 @@
 """Reading the change feed as a stream, and running a stream into a sink exactly once."""
 
+import json
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.model.tables import RAW_INPUTS
+from rollbook.sources import filesystem
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.releases import Release, latest_release
 from rollbook.sources.scratch import staged
@@ -44,6 +46,25 @@ class Feed:
         """The deliveries so far, as an ordinary DataFrame."""
         return spark.read.schema(_CHANGES.ddl).parquet(self._location(spark, source))
 
+    def backlog_summary(
+        self, source: Source, output: Release, name: str, summarize: Callable[[DataFrame], dict]
+    ) -> dict:
+        """What `summarize` made of the deliveries that had landed when a stream first started.
+
+        It is kept in the stream's checkpoint, so every restart gets the same. It is empty if the
+        stream started without one.
+        """
+        spark, checkpoint = output.spark, _checkpoint(output, name)
+        path = f"{checkpoint}/backlog.json"
+        if filesystem.exists(spark, path):
+            return json.loads(filesystem.read_text(spark, path))
+        has_started = filesystem.exists(spark, checkpoint)
+        if has_started or not filesystem.exists(spark, self._location(spark, source)):
+            return {}
+        summary = summarize(self.landed(spark, source))
+        filesystem.create_text(spark, path, json.dumps(summary))
+        return summary
+
     def append_to_files(
         self, rows: DataFrame, output: Release, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -88,7 +109,7 @@ class Feed:
 
     def _run(self, writer: DataStreamWriter, output: Release, name: str) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        checkpoint = f"{output.folder}/_checkpoints/{name}"
+        checkpoint = _checkpoint(output, name)
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
@@ -102,3 +123,7 @@ AVAILABLE_FILES = Feed()
 def once_each(deliveries: DataFrame) -> DataFrame:
     """Drop repeat deliveries, however far apart. The state is one id per change."""
     return deliveries.dropDuplicates(["change_id"])
+
+
+def _checkpoint(output: Release, name: str) -> str:
+    return f"{output.folder}/_checkpoints/{name}"

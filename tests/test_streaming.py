@@ -8,10 +8,11 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from rollbook import Release, latest_release, open_registry, streaming
 from rollbook.catalog import JOBS, expected_sql
-from rollbook.streaming import Feed
+from rollbook.streaming import Feed, activity
 from rollbook.streaming.keyed_table import KeyedTable
 from rollbook.streaming.lookups import Lookups
 from tests.support import (
@@ -109,6 +110,69 @@ def test_a_late_change_joins_two_visits(spark, empty, tmp_path, output):
     assert visits_after([between]) == [(1, nine, ten, 2, 1)]
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """Gathers how many rows each batch adds to the state of a stream's join."""
+    added, stop = [], StreamingQuery.stop
+
+    def recording_stop(query):
+        operators = (o for batch in query.recentProgress for o in batch.stateOperators)
+        added.extend(o.numRowsUpdated for o in operators if "Join" in o.operatorName)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recording_stop)
+    return added
+
+
+def test_only_busy_seats_and_new_days_have_their_drops_copied(
+    spark, empty, tmp_path, output, monkeypatch, joined_rows
+):
+    monkeypatch.setattr(activity, "_BUSY_SEATS", 1, raising=False)
+    rows = changes(
+        *[(1, 1, "enrolled", None, "2025-01-01 09:00:00")] * 3,
+        (1, 1, "dropped", None, "2025-01-01 10:00:00"),
+        (2, 1, "dropped", None, "2025-01-02 09:00:00"),
+        (3, 1, "dropped", None, "2025-01-05 09:00:00"),
+        *[(2, 1, "enrolled", None, "2025-01-01 09:00:00")] * 8,
+        (3, 1, "enrolled", None, "2025-01-04 09:00:00"),
+        (3, 1, "enrolled", None, "2025-01-05 09:00:00"),
+        (3, 1, "dropped", None, "2025-01-09 09:00:00"),
+    )
+    feed = Feed(str(tmp_path / "feed"))
+    for deliveries in (rows[:6], rows[5:]):
+        land(tmp_path / "feed", deliveries)
+        pairs = streaming.stream_quick_drops(spark, empty, output, feed)
+    expected = [(n, 4) for n in (1, 2, 3)] + [(n, 5) for n in range(7, 15)] + [(15, 6), (16, 6)]
+    assert sorted_rows(pairs.select("enroll_change_id", "drop_change_id")) == expected
+    assert joined_rows == [3 + (8 + 8) + (1 + 1) + (8 + 1), 10 + (8 + 8)]
+
+
+@pytest.mark.parametrize("at_first", ["no folder", "no files", "no summary", "odd rows"])
+def test_quick_drops_resume_however_they_started(
+    spark, empty, tmp_path, output, monkeypatch, at_first
+):
+    monkeypatch.setattr(activity, "_BUSY_SEATS", 1, raising=False)
+    rows = changes(
+        *[(1, 1, "enrolled", None, "2025-01-01 09:00:00")] * 4,
+        *[(2, 1, "dropped", None, None), (2, 1, "enrolled", None, None)] * 3,
+        (None, 1, "enrolled", None, "2025-02-01"),
+        (None, 1, "dropped", None, "2025-02-01"),
+        (3, 1, "dropped", None, "2025-02-01"),
+        (1, 1, None, None, "2025-01-01 09:00:00"),
+        (1, 1, "dropped", None, "2025-01-02 09:00:00"),
+    )
+    feed = Feed(str(tmp_path / "feed"))
+    if at_first != "no folder":
+        land(tmp_path / "feed", *([] if at_first == "no files" else [rows[:-1]]))
+    with monkeypatch.context() as patch:
+        if at_first == "no summary":
+            patch.setattr(Feed, "backlog_summary", lambda *_: {}, raising=False)
+        assert streaming.stream_quick_drops(spark, empty, output, feed).isEmpty()
+    land(tmp_path / "feed", rows)
+    pairs = streaming.stream_quick_drops(spark, empty, output, feed)
+    assert [row[:2] for row in sorted_rows(pairs)] == [(n, 15) for n in (1, 2, 3, 4)]
+
+
 @pytest.mark.parametrize("option", ["allowFAllocate"])
 def test_state_stores_skip_costly_extras_unless_asked(spark, empty, option):
     key = f"spark.sql.streaming.stateStore.rocksdb.{option}"
