Spare stream_quick_drops a state lookup before every write

Symptom: stream_quick_drops looked every key up in RocksDB before writing it, only to keep a total of stored rows for progress reports.
Evidence: on the 0.02 GB feed the join and the two repeat filters took 26 of the job's 28 JVM CPU seconds.
Fix: the streams no longer track that total unless the session's owner asks for it. Their progress reports still count updated rows, but not all stored rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 980 -> 668 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5074 -> 1599 s, shuffle 7.86 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1286 -> 814 s, shuffle 0.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.49 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,6 +25,8 @@ SCALE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each store would reserve megabytes of disk while still empty, and a join has four a partition.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting the stored rows for progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTUP_SETTINGS = {

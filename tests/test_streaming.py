@@ -173,7 +173,7 @@ def test_quick_drops_resume_however_they_started(
     assert [row[:2] for row in sorted_rows(pairs)] == [(n, 15) for n in (1, 2, 3, 4)]
 
 
-@pytest.mark.parametrize("option", ["allowFAllocate"])
+@pytest.mark.parametrize("option", ["allowFAllocate", "trackTotalNumberOfRows"])
 def test_state_stores_skip_costly_extras_unless_asked(spark, empty, option):
     key = f"spark.sql.streaming.stateStore.rocksdb.{option}"
     open_registry(spark, empty)
