Scan stored enrollments once for merge_colleges' rule check

Symptom: merge_colleges' rule check still read all stored enrollments three times, to keep none of them.
Evidence: on the 0.08 GB tables each of its three searches read 5.1 million rows, 4.0 million of them enrollments whose row groups could not be skipped.
Fix: for a growing table that is keyed by ids, the stored rows in reach are written to scratch once, searched there and removed after the check.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2067 -> 1201 s, shuffle 3.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 2.92 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 8918 -> 4169 s, shuffle 33.93 -> 8.11 GB, spill 10.11 -> 0.98 GB, read 43.05 -> 16.71 GB, longest task 61 -> 66 s, peak JVM execution memory of a task 973 -> 885 MB; with hot keys, at 1 GB of input CPU 2362 -> 1176 s, shuffle 8.52 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 2.90 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -185,12 +185,14 @@ def within_reach(
 
     A stored row matters if it has the key of an added row or is the parent of one, so its ids must
     lie within the range of the added ones. New ids follow the stored ones, so that leaves few.
-    A table with a text key stays whole if it gains a row.
+    A table with a text key stays whole if it gains a row. The other growing tables are read once:
+    what is left of them is materialized, for the caller to `discard`.
     """
     ids = [column for column in RECORD_COLUMNS if column.endswith("_id")]
     ranges = (F.struct(F.min(column), F.max(column)).alias(column) for column in ids)
     matters = dict.fromkeys(stored, F.lit(False))
-    for span in as_records(added).groupBy("table_name").agg(*ranges).collect():
+    spans = as_records(added).groupBy("table_name").agg(*ranges).collect()
+    for span in spans:
         for rule in (rule for rule in rules if rule.table == span.table_name):
             if rule.kind == FOREIGN_KEY:
                 parent_id = F.col(STORED_TABLES[rule.parent].id_column)
@@ -198,7 +200,10 @@ def within_reach(
             elif rule.kind in (PRIMARY_KEY, UNIQUE):
                 in_range = (F.col(c).between(*span[c]) for c in rule.columns if c in ids)
                 matters[rule.table] |= reduce(and_, in_range, F.lit(True))
-    return {name: rows.where(matters[name]) for name, rows in stored.items()}
+    near = {name: rows.where(matters[name]) for name, rows in stored.items()}
+    whole = {rule.table for rule in rules_of(UNIQUE) if set(rule.columns).isdisjoint(ids)}
+    thinned = {span.table_name for span in spans} - whole
+    return {name: materialize(rows) if name in thinned else rows for name, rows in near.items()}
 
 
 def refuse_new_violations(

@@ -11,6 +11,7 @@ from rollbook.operators.frames import conform
 from rollbook.operators.skew import join_totals
 from rollbook.sources.registry import Source, open_registry
 from rollbook.sources.releases import Release, Tables, latest_release
+from rollbook.sources.scratch import discard
 
 _GUARDED = "guarded"
 
@@ -92,13 +93,17 @@ class Edit:
             return
         involved = {name for rule in rules for name in (rule.table, rule.parent) if name}
         before = {name: self.db[name] for name in sorted(involved)}
-        if only_appends:
-            added = {name: draft.read(name, draft.paths(name)[-1:]) for name in sorted(edited)}
-            before = _declared(within_reach(before, added, rules))
+        if not only_appends:
+            refuse_new_violations(before, before | {name: draft[name] for name in edited}, rules)
+            return
+        added = {name: draft.read(name, draft.paths(name)[-1:]) for name in sorted(edited)}
+        near = within_reach(before, added, rules)
+        try:
+            before = _declared(near)
             after = {name: before[name].unionByName(rows) for name, rows in added.items()}
-        else:
-            after = {name: draft[name] for name in edited}
-        refuse_new_violations(before, before | after, rules)
+            refuse_new_violations(before, before | after, rules)
+        finally:
+            discard(*near.values())
 
 
 def _declared(tables: Tables) -> dict[str, DataFrame]:

@@ -132,11 +132,17 @@ def test_merging_checks_only_the_stored_rows_that_added_ones_can_reach(
             (1, "enrollments", '{"enrollment_id": 1, "offering_id": 1}'),
         ),
     )
-    checked = []
-    monkeypatch.setattr(editing, "refuse_new_violations", lambda *a: checked.extend(a[:2]))
+    sizes, files = [], []
+
+    def recording(before, after, _):
+        for tables in (before, after):
+            sizes.append({name: size for name, rows in tables.items() if (size := rows.count())})
+        files.extend(after["enrollments"].inputFiles())
+
+    monkeypatch.setattr(editing, "refuse_new_violations", recording)
     loading.merge_colleges(spark, folder)
-    before, after = ({n: size for n, t in c.items() if (size := t.count())} for c in checked)
-    assert (before, after) == ({}, {"course_offerings": 1, "enrollments": 1})
+    assert sizes == [{}, {"course_offerings": 1, "enrollments": 1}]
+    assert files and not any(folder in file for file in files)
 
 
 def test_orphans_are_found_without_shuffling_the_records(spark, registry):
